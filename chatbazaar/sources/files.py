@@ -1,0 +1,96 @@
+"""Folders and small control files, on whatever file system Spark is configured for."""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder named by a Hadoop path, such as `hdfs://...` or `file:/...`."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._at("").getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def child(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._at(name))
+
+    def names(self) -> list[str]:
+        """The folder's entries in name order; none if it does not exist."""
+        if not self.has(""):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at("")))
+
+    def read_text(self, name: str) -> str:
+        stream = self._fs.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, name: str, text: str) -> bool:
+        """Make a file appear whole, by renaming a draft. False if the name is already taken."""
+        if self.has(name):
+            return False
+        draft = self._at(f".draft-{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(bytearray(text.encode()))
+        finally:
+            stream.close()
+        return self._fs.rename(draft, self._at(name))
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry within this folder or its subfolders."""
+        self._fs.mkdirs(self._at(new_name).getParent())
+        if not self._fs.rename(self._at(name), self._at(new_name)):
+            raise OSError(f"could not move {name} to {new_name} in {self.path}")
+
+    def _at(self, name: str):
+        return self._hadoop_path(f"{self.path}/{name}")
+
+
+class TemporaryFolder(Folder):
+    """A newly made folder with a random name, removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._made = self._at("")
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)
+
+
+class RunFolder(Folder):
+    """The working folder of one named run, which outlives the process so that the run can resume.
+
+    The run marks the folder when it creates it and never adopts an unmarked one, so everything
+    that it clears is something that it wrote.
+    """
+
+    _MARK = "_run"
+
+    def __init__(self, spark: SparkSession, parent: str, run_id: str):
+        if not run_id.replace("-", "").replace("_", "").isalnum():
+            raise ValueError(f"a run id holds only letters, digits, '-' and '_', not {run_id!r}")
+        super().__init__(spark, f"{parent}/run-{run_id}")
+        if not self.has(self._MARK):
+            if any(not name.startswith(".draft-") for name in self.names()):
+                raise FileExistsError(f"{self.path} exists and was not made by run {run_id}")
+            self.create_text(self._MARK, run_id)
+
+    def clear_stage(self, stage: str) -> None:
+        """Remove what one of this run's stages wrote."""
+        if not stage.isidentifier():
+            raise ValueError(f"not a stage name: {stage!r}")
+        self._fs.delete(self._at(stage), True)

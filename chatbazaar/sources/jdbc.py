@@ -1,0 +1,192 @@
+"""A table store in a SQL database, for dashboards that read from one."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import closing, contextmanager
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chatbazaar.operators.frames import one_row, stack
+from chatbazaar.session import run_together
+from chatbazaar.sources.scratch import scratch_path
+from chatbazaar.sources.store import (
+    REMOVED,
+    FolderStore,
+    Replace,
+    Store,
+    Upsert,
+    Write,
+    check_one_write_per_table,
+)
+
+_MARKS = "store_marks"
+_STAGING_PREFIX = "staging_"
+_KEY_TEXT_TYPE = "VARCHAR(1000)"
+
+
+def open_store(
+    spark: SparkSession, location: str | None, options: Mapping[str, str] | None = None
+) -> Store:
+    """The store at a folder or `jdbc:` URL; without one, a new store that ends with the session."""
+    if location and str(location).startswith("jdbc:"):
+        return JdbcStore(spark, location, options)
+    return FolderStore(spark, location or scratch_path(spark, "store"))
+
+
+class JdbcStore:
+    """Tables in the current schema of a database.
+
+    Executors write each result to a staging table in parallel. One transaction then moves all of
+    them into place inside the database, so readers never see a half-loaded set.
+
+    Options of Spark's JDBC source, such as `user` and `password`, come from session settings that
+    start with `spark.chatbazaar.jdbc.` and from `options`. `numPartitions` limits the connections
+    per table.
+    """
+
+    SETTINGS_PREFIX = "spark.chatbazaar.jdbc."
+    DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "1000"}
+
+    def __init__(self, spark: SparkSession, url: str, options: Mapping[str, str] | None = None):
+        self.spark = spark
+        self._url = url
+        configured = {
+            key.removeprefix(self.SETTINGS_PREFIX): value
+            for key, value in spark.conf.getAll.items()
+            if key.startswith(self.SETTINGS_PREFIX)
+        }
+        self._options = {**self.DEFAULT_OPTIONS, **configured, **(options or {})}
+
+    def tables(self) -> list[str]:
+        names = self._all_tables() - {_MARKS}
+        return sorted(name for name in names if not name.startswith(_STAGING_PREFIX))
+
+    def read(self, table: str) -> DataFrame:
+        """A table, read over several connections if its first column is an integer."""
+        rows = self._reader().option("dbtable", table).load()
+        column, kind = rows.dtypes[0]
+        if kind not in ("int", "bigint"):
+            return rows
+        quoted = self._quoted(column)
+        bounds = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}"
+        low, high = self._reader().option("query", bounds).load().first()
+        if low is None:
+            return rows
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high}
+        return self._reader().options(dbtable=table, **ranges).load()
+
+    def mark(self, name: str) -> int | None:
+        if _MARKS not in self._all_tables():
+            return None
+        marks = self.read(_MARKS)
+        found = marks.where(marks["name"] == name).first()
+        return found["number"] if found else None
+
+    def publish(
+        self,
+        writes: Sequence[Write],
+        marks: Mapping[str, int] | None = None,
+        last: Callable[[], Write] | None = None,
+    ) -> None:
+        check_one_write_per_table(writes)
+        if marks:
+            rows = stack(one_row(self.spark, name=k, number=v) for k, v in marks.items())
+            rows = rows.withColumn("number", rows["number"].cast("bigint"))
+            writes = [*writes, Upsert(_MARKS, rows, ["name"])]
+        staged: dict[str, Write] = {}
+        try:
+            self._stage(writes, staged)
+            if last:
+                self._stage([last()], staged)
+            self._transact([sql for item in staged.items() for sql in self._moves(*item)])
+        finally:
+            self._transact([f"DROP TABLE {name}" for name in self._all_tables() & set(staged)])
+
+    def _stage(self, writes: Sequence[Write], staged: dict[str, Write]) -> None:
+        """Fill a new staging table per write, noting its name in `staged` before it exists."""
+        added = {f"{_STAGING_PREFIX}{uuid.uuid4().hex}": write for write in writes}
+        staged.update(added)
+        existing = self._all_tables()
+        for staging, write in added.items():
+            if write.table not in existing:
+                self._create(write.table, write.rows.drop(REMOVED), write)
+            self._create(staging, _staged_rows(write), write)
+        run_together(self.spark, [partial(self._fill, *item) for item in added.items()])
+
+    def _create(self, table: str, like: DataFrame, write: Write) -> None:
+        """Create an empty table. Text keys get a type that every database can compare."""
+        writer = like.limit(0).write.format("jdbc").options(url=self._url, **self._options)
+        key = write.key if isinstance(write, Upsert) else like.columns[:1]
+        texts = [f"{name} {_KEY_TEXT_TYPE}" for name in key if (name, "string") in like.dtypes]
+        if texts:
+            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        writer.option("dbtable", table).save()
+
+    def _fill(self, staging: str, write: Write) -> None:
+        _staged_rows(write).write.jdbc(self._url, staging, "append", self._options)
+
+    def _moves(self, staging: str, write: Write) -> Iterator[str]:
+        """The statements that move one staged write into its table."""
+        columns = ", ".join(self._quoted(name) for name in write.rows.drop(REMOVED).columns)
+        insert = f"INSERT INTO {write.table} ({columns}) SELECT {columns} FROM {staging}"
+        if isinstance(write, Replace):
+            yield f"DELETE FROM {write.table}"
+        if isinstance(write, Upsert):
+            same_key = " AND ".join(
+                f"{staging}.{name} = {write.table}.{name}" for name in map(self._quoted, write.key)
+            )
+            matched = f"EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+            yield f"DELETE FROM {write.table} WHERE {matched}"
+            insert += f" WHERE {self._quoted(REMOVED)} = 0"
+        yield insert
+
+    def _transact(self, statements: Sequence[str]) -> None:
+        with self._connection() as connection:
+            connection.setAutoCommit(False)
+            try:
+                with closing(connection.createStatement()) as statement:
+                    for sql in statements:
+                        statement.executeUpdate(sql)
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _all_tables(self) -> set[str]:
+        names = set()
+        with self._connection() as connection:
+            catalog, schema = connection.getCatalog(), connection.getSchema()
+            with closing(connection.getMetaData().getTables(catalog, schema, "%", None)) as found:
+                while found.next():
+                    if found.getString("TABLE_TYPE") in ("TABLE", "BASE TABLE"):
+                        names.add(found.getString("TABLE_NAME").lower())
+        return names
+
+    @contextmanager
+    def _connection(self):
+        """A connection made the way Spark makes its own, so the same jars and options apply."""
+        jvm = self.spark._jvm
+        settings = jvm.PythonUtils.toScalaMap(self._options)
+        options_class = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
+        connect = self._dialect().createConnectionFactory(options_class(self._url, _MARKS, settings))
+        with closing(connect.apply(-1)) as connection:
+            yield connection
+
+    def _dialect(self):
+        return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self._url)
+
+    def _quoted(self, column: str) -> str:
+        return self._dialect().quoteIdentifier(column)
+
+    def _reader(self):
+        return self.spark.read.format("jdbc").options(url=self._url, **self._options)
+
+
+def _staged_rows(write: Write) -> DataFrame:
+    if not isinstance(write, Upsert):
+        return write.rows
+    rows = write.flagged_rows
+    return rows.withColumn(REMOVED, rows[REMOVED].cast("int"))

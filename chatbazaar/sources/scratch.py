@@ -1,0 +1,71 @@
+"""Intermediate results in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor, cuts the lineage of iterative jobs and gives
+the optimizer true sizes. Everything lies in one subfolder of `spark.checkpoint.dir` that the
+application creates for itself and that goes when the application ends.
+"""
+
+from __future__ import annotations
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from chatbazaar.sources.files import TemporaryFolder
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """A new, unused path that every executor can reach."""
+    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(
+    rows: DataFrame, partition_by: str | None = None, reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute the rows once, write them down and return what was written.
+
+    `reader` is the session to read them back in, if not that of `rows`.
+    """
+    spark = reader or rows.sparkSession
+    path = scratch_path(spark, "table")
+    rows.write.parquet(path, partitionBy=partition_by)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used within a block at its end, as a long-running job must."""
+    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    token = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _application_folder(spark: SparkSession) -> str:
+    shared = _shared_folder(spark)
+    place = (spark.sparkContext.applicationId, shared)
+    if place not in _application_folders:
+        _application_folders[place] = TemporaryFolder(spark, shared, "chatbazaar").path
+    return _application_folders[place]
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"

@@ -1,0 +1,224 @@
+"""A set of named tables that changes all at once or not at all."""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Protocol
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from chatbazaar.errors import ConcurrentPublishError
+from chatbazaar.operators.joins import with_key_not_in
+from chatbazaar.operators.keyed import latest_per_key
+from chatbazaar.schemas import Table
+from chatbazaar.session import run_together
+from chatbazaar.sources.files import Folder
+
+REMOVED = "_removed"
+
+
+@dataclass(frozen=True)
+class Replace:
+    """Make `rows` the whole content of a table."""
+
+    table: str
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class Append:
+    """Add `rows` to a table. In a keyed table their keys must be new."""
+
+    table: str
+    rows: DataFrame
+
+
+@dataclass(frozen=True)
+class Upsert:
+    """Replace or add `rows` by their `key`, at a cost that follows their number.
+
+    A row that is true in the optional `REMOVED` column takes its key out of the table instead.
+    """
+
+    table: str
+    rows: DataFrame
+    key: Sequence[str]
+
+    @property
+    def flagged_rows(self) -> DataFrame:
+        has_flag = REMOVED in self.rows.columns
+        return self.rows if has_flag else self.rows.withColumn(REMOVED, F.lit(False))
+
+
+Write = Replace | Append | Upsert
+
+
+class Store(Protocol):
+    """What jobs need from a place that keeps tables."""
+
+    spark: SparkSession
+
+    def tables(self) -> list[str]:
+        """The names of the tables, in order."""
+
+    def read(self, table: str) -> DataFrame:
+        """A table's current rows."""
+
+    def mark(self, name: str) -> int | None:
+        """A number that was published along with tables, such as the last batch applied."""
+
+    def publish(
+        self,
+        writes: Sequence[Write],
+        marks: Mapping[str, int] | None = None,
+        last: Callable[[], Write] | None = None,
+    ) -> None:
+        """Apply at most one write per table, creating missing tables, and set marks, atomically.
+
+        `last` supplies one more write once the others are on disk, such as an audit row that
+        needs to know how long they took.
+        """
+
+
+def read_or_empty(store: Store, table: Table) -> DataFrame:
+    return store.read(table.name) if table.name in store.tables() else table.empty(store.spark)
+
+
+def create_missing(store: Store, tables: Mapping[str, DataFrame]) -> None:
+    """Publish those of the tables that the store does not have yet."""
+    existing = store.tables()
+    missing = [Replace(name, rows) for name, rows in tables.items() if name not in existing]
+    if missing:
+        store.publish(missing)
+
+
+def check_one_write_per_table(writes: Sequence[Write]) -> None:
+    if len({write.table for write in writes}) < len(writes):
+        raise ValueError("a table can be written only once per publication")
+
+
+class FolderStore:
+    """Parquet tables under one folder.
+
+    Data always goes to new subfolders. A numbered JSON manifest then lists the subfolders that
+    make up each table, so readers see a publication whole or not at all, and a job that dies
+    leaves the previous version intact. Nothing is overwritten or deleted.
+
+    An instance works on the version that it opened or last published. The file system must
+    refuse a rename onto an existing file, as HDFS does, or there must be one writer at a time.
+    """
+
+    # Upserts pile up as change sets that readers resolve; this many are folded into the table.
+    MAX_CHANGE_SETS = 16
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self._root = Folder(spark, root)
+        self._manifests = self._root.child("_versions")
+        self.version = self._latest_version()
+        self._state = {"tables": {}, "marks": {}}
+        if self.version:
+            self._state = json.loads(self._manifests.read_text(_manifest_name(self.version)))
+
+    def tables(self) -> list[str]:
+        return sorted(self._state["tables"])
+
+    def mark(self, name: str) -> int | None:
+        return self._state["marks"].get(name)
+
+    def read(self, table: str) -> DataFrame:
+        if table not in self._state["tables"]:
+            raise LookupError(f"no table {table!r} in {self._root.path}")
+        entry = self._state["tables"][table]
+        rows = self._scan(entry["columns"], entry["parts"])
+        if not entry["changes"]:
+            return rows
+        columns = f"{entry['columns']}, {REMOVED} boolean, _version bigint"
+        changes = self._scan(columns, entry["changes"])
+        if len(entry["changes"]) > 1:
+            changes = latest_per_key(changes, entry["key"], ["_version"])
+        return _apply_changes(rows, changes, entry["key"])
+
+    def publish(
+        self,
+        writes: Sequence[Write],
+        marks: Mapping[str, int] | None = None,
+        last: Callable[[], Write] | None = None,
+    ) -> None:
+        check_one_write_per_table(writes)
+        entries = run_together(self.spark, [partial(self._stage, write) for write in writes])
+        staged = {write.table: entry for write, entry in zip(writes, entries)}
+        if last:
+            closing = last()
+            staged[closing.table] = self._stage(closing)
+        state = {
+            "tables": {**self._state["tables"], **staged},
+            "marks": {**self._state["marks"], **(marks or {})},
+        }
+        if not self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(state)):
+            raise ConcurrentPublishError(f"{self._root.path} changed after version {self.version}")
+        self.version, self._state = self.version + 1, state
+
+    def unused_folders(self) -> list[str]:
+        """Data folders that only older versions or failed jobs used, for a retention policy."""
+        entries = self._state["tables"].values()
+        used = {part for entry in entries for part in entry["parts"] + entry["changes"]}
+        return [
+            f"{self._root.path}/{table}/{name}"
+            for table in self.tables()
+            for name in self._root.child(table).names()
+            if f"{table}/{name}" not in used
+        ]
+
+    def _stage(self, write: Write) -> dict:
+        """Write the data for one table and return its next manifest entry."""
+        entry = self._state["tables"].get(write.table)
+        rows = write.rows
+        if entry and not isinstance(write, Replace):
+            stored = self.read(write.table)
+            if dict(stored.dtypes) != dict(rows.drop(REMOVED).dtypes):
+                raise ValueError(f"{write.table} has columns {stored.dtypes}, not {rows.dtypes}")
+            if isinstance(write, Append):
+                return {**entry, "parts": [*entry["parts"], self._write(write.table, rows)]}
+            if len(entry["changes"]) < self.MAX_CHANGE_SETS:
+                version = F.lit(self.version + 1).cast("bigint")
+                part = self._write(write.table, write.flagged_rows.withColumn("_version", version))
+                return {**entry, "key": list(write.key), "changes": [*entry["changes"], part]}
+            rows = _apply_changes(stored, write.flagged_rows, list(write.key))
+        elif isinstance(write, Upsert):
+            rows = write.flagged_rows.where(~F.col(REMOVED)).drop(REMOVED)
+        columns = ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+        return {"columns": columns, "parts": [self._write(write.table, rows)], "changes": []}
+
+    def _write(self, table: str, rows: DataFrame) -> str:
+        part = f"{table}/{self.version + 1:08d}-{uuid.uuid4().hex}"
+        rows.write.parquet(f"{self._root.path}/{part}")
+        return part
+
+    def _scan(self, columns: str, parts: Sequence[str]) -> DataFrame:
+        paths = (f"{self._root.path}/{part}" for part in parts)
+        return self.spark.read.schema(columns).parquet(*paths)
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving steps finds the last without a listing."""
+        version, step = 0, 1
+        while step:
+            if self._manifests.has(_manifest_name(version + step)):
+                version, step = version + step, step * 2
+            else:
+                step //= 2
+        return version
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:08d}.json"
+
+
+def _apply_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
+    kept = changes.where(~F.col(REMOVED)).select(*rows.columns)
+    return with_key_not_in(rows, changes, key).unionByName(kept)

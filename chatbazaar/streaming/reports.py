@@ -1,0 +1,70 @@
+"""Keeping analytic tables current from a feed of rows that are only ever added.
+
+Spark's state store maintains the same summary that the batch job computes. Distinct counts need no
+sets in that state: each (sender, chat) or (day, sender) is a row of its own, so a huge chat is
+spread over all partitions. After a batch, only the report rows behind changed summary rows are
+shaped again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from chatbazaar.analytics.catalog import REPORTS, SUMMARIES, Resources
+from chatbazaar.operators.frames import empty_like
+from chatbazaar.operators.joins import with_key_in, with_key_not_in
+from chatbazaar.schemas import ANALYTIC_TABLES
+from chatbazaar.sources.store import REMOVED, Replace, Store, Upsert, read_or_empty
+from chatbazaar.streaming.runtime import Batch, Sink, start
+
+
+def track_reports(
+    rows: DataFrame, reports: Sequence[str], resources: Resources, sink: Sink
+) -> StreamingQuery:
+    """Maintain analytic tables that share one summary. `resources` has their static lookups."""
+    (summary_name,) = {REPORTS[name].summary for name in reports}
+    summary, store = SUMMARIES[summary_name], sink.store
+    running = summary.of(rows)
+    summary_table = f"{reports[0]}_{summary_name}"
+
+    if summary_table not in store.tables():
+        nothing = empty_like(running)
+        silent = {name: REPORTS[name].build(nothing, resources) for name in reports}
+        seeds = [Replace(name, stamped(name, table)) for name, table in silent.items()]
+        store.publish([Upsert(summary_table, nothing, summary.key), *seeds])
+
+    def handle(changed: DataFrame, batch: Batch) -> None:
+        unchanged = with_key_not_in(store.read(summary_table), changed, summary.key)
+        current = unchanged.unionByName(changed)
+        refreshed = [
+            refresh(store, name, current, resources, changed.select(REPORTS[name].key))
+            for name in reports
+        ]
+        batch.publish(store, [Upsert(summary_table, changed, summary.key), *refreshed])
+
+    return start(running, sink, "update", handle)
+
+
+def refresh(
+    store: Store, name: str, summary: DataFrame, resources: Resources, touched: DataFrame
+) -> Upsert:
+    """Shape a report's rows anew for the `touched` keys. A key left without a row is removed."""
+    report, table = REPORTS[name], ANALYTIC_TABLES[name]
+    (key,) = table.key
+    touched = touched.dropna().distinct()
+    if report.names and report.key.endswith("_id"):
+        resources = {report.names: with_key_in(resources[report.names], touched.toDF("id"), "id")}
+    rows = report.build(with_key_in(summary, touched.toDF(report.key), report.key), resources)
+    stored = with_key_in(read_or_empty(store, table), touched.toDF(key), key)
+    merged = rows.withColumn("_kept", F.lit(True)).join(stored.select(key, "updated_at"), key, "full")
+    inserted_at = F.coalesce("updated_at", F.current_timestamp())
+    changes = merged.withColumns({"updated_at": inserted_at, REMOVED: F.col("_kept").isNull()})
+    return Upsert(name, table.conform(changes, REMOVED), table.key)
+
+
+def stamped(name: str, rows: DataFrame) -> DataFrame:
+    return ANALYTIC_TABLES[name].conform(rows.withColumn("updated_at", F.current_timestamp()))
