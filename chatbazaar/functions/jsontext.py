@@ -66,6 +66,18 @@ def read_as(value: Column, sql_type: str) -> Column:
     return F.when(json_type == sql_type.upper(), value.try_cast(sql_type))
 
 
+def unescape_surrogates(json_text: Column) -> Column:
+    """Write characters such as emoji, which Spark's JSON writer escapes, as themselves again."""
+    pair = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
+    pieces = F.transform(
+        F.regexp_extract_all(json_text, F.lit(rf"{pair}|\\.|[^\\]++"), 0),
+        lambda piece: F.when(
+            piece.rlike(pair), F.parse_json(F.concat(F.lit('"'), piece, F.lit('"'))).cast("string")
+        ).otherwise(piece),
+    )
+    return F.when(json_text.contains("\\uD"), F.array_join(pieces, "")).otherwise(json_text)
+
+
 def parse_string_array(text: Column) -> Column:
     """The strings of a JSON array that holds nothing but strings; null for any other text."""
     strings = read_as(parse_whole(text), "array<string>")

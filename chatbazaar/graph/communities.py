@@ -7,14 +7,16 @@ from pyspark.sql import functions as F
 
 from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.functions.numbers import money_total, or_zero
-from chatbazaar.operators.joins import lookup, repeated_lookups
+from chatbazaar.operators.joins import lookup, lookup_each, repeated_lookups
 from chatbazaar.operators.ordering import top_per_group
 from chatbazaar.sources.scratch import materialize
 
 ITERATIONS = 6
 LABELS_PER_NODE = 3
+# Ties to a chat with more members than this, or to a user in more chats, weaken in proportion.
+CLOSE_KNIT_SIZE = 50
 # Every node casts this many whole votes. Integer sums make the result exactly repeatable.
-_VOTES = 10_000
+_VOTES = 1_000_000
 
 
 def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
@@ -22,16 +24,17 @@ def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> Da
 
     Every chat starts as a label. Users and chats then take turns to adopt the labels that their
     neighbours vote for, and split their own votes among their strongest few. Holding several lets
-    overlapping chats grow together where single labels would freeze each chat apart, and since a
-    huge public group votes no louder than a private chat, it does not swallow its members.
+    overlapping chats grow together where single labels would freeze each chat apart. Votes are
+    weighted by the strength of the tie, or a huge public group would merge all communities.
 
     See Gregory, "Finding overlapping communities in networks by label propagation" (2010).
     """
+    ties = materialize(_with_strength(memberships))
     with (
-        repeated_lookups(memberships, "user_id", spread_by="chat_id") as chats_of,
-        repeated_lookups(memberships, "chat_id", spread_by="user_id") as members_of,
+        repeated_lookups(ties, "user_id", spread_by="chat_id") as chats_of,
+        repeated_lookups(ties, "chat_id", spread_by="user_id") as members_of,
     ):
-        own = memberships.withColumns({"label": F.col("chat_id"), "votes": F.lit(_VOTES)})
+        own = ties.withColumns({"label": F.col("chat_id"), "votes": F.lit(_VOTES)})
         of_users = _strongest(own, "user_id")
         for iteration in range(iterations):
             heard = chats_of(of_users)
@@ -79,9 +82,26 @@ def community_activity(communities: DataFrame, messages: DataFrame, listings: Da
     )
 
 
+def _with_strength(memberships: DataFrame) -> DataFrame:
+    ends = ["user_id", "chat_id"]
+    hubs = [
+        (
+            end,
+            memberships.groupBy(end)
+            .agg((CLOSE_KNIT_SIZE / F.count("*")).alias(f"{end}_strength"))
+            .where(F.col(f"{end}_strength") < 1),
+        )
+        for end in ends
+    ]
+    user_side, chat_side = (F.coalesce(f"{end}_strength", F.lit(1.0)) for end in ends)
+    weighted = lookup_each(memberships, hubs, spread_by=ends)
+    return weighted.select(*ends, (user_side * chat_side).alias("strength"))
+
+
 def _strongest(ballots: DataFrame, node: str) -> DataFrame:
     """Each node's strongest labels, by `position`, with its own votes split among them."""
-    tally = ballots.groupBy(node, "label").agg(F.sum("votes").alias("votes"))
+    weighted = F.ceil(F.col("votes") * F.col("strength"))
+    tally = ballots.groupBy(node, "label").agg(F.sum(weighted).alias("votes"))
     order = [F.desc("votes"), F.xxhash64("label"), "label"]
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy(node))
     kept = top_per_group(tally, [node], order, LABELS_PER_NODE)

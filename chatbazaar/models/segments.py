@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,22 +46,36 @@ def segment_users(counts: DataFrame, model_dir: str, segments: int = SEGMENTS) -
     A user is the point ln(1 + count). Many users share a point, so k-means runs on the distinct
     points, weighted by their users.
     """
-    point = array_to_vector(F.array(*(F.log1p(name) for name in COUNTS)))
     counts = materialize(counts)
     points = materialize(counts.groupBy(*COUNTS).count().sortWithinPartitions(*COUNTS))
-    if points.isEmpty():
-        return counts.withColumn("segment", F.lit(0))
-    points = points.withColumn("features", point)
-    starts = (KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=s) for s in range(STARTS))
-    fits = run_together(counts.sparkSession, [partial(start.fit, points) for start in starts])
-    model = min(fits, key=lambda fit: fit.summary.trainingCost)
-    model.save(f"{model_dir}/model")
+    if points.limit(2).count() < 2:
+        assigned = counts.withColumn("segment", F.lit(0))
+    else:
+        model = _best_fit(_with_features(points), segments)
+        model.save(f"{model_dir}/model")
+        assigned = assign_segments(model, counts)
+    means = (F.avg(F.log1p(name)).alias(f"mean_log_{name}") for name in COUNTS)
+    summary = assigned.groupBy("segment").agg(F.count("*").alias("users"), *means)
+    summary.write.parquet(f"{model_dir}/segments")
+    return assigned
 
+
+def assign_segments(model: KMeansModel, counts: DataFrame) -> DataFrame:
     activity = [float(centre.sum()) for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
-    segment = (F.array_position(F.lit(by_activity), F.col("prediction")) - 1).cast("int")
-    means = ((F.sum(F.log1p(n) * F.col("count")) / F.sum("count")).alias(f"log_{n}") for n in COUNTS)
-    summary = model.transform(points).groupBy(segment.alias("segment"))
-    summary.agg(F.sum("count").alias("users"), *means).write.parquet(f"{model_dir}/segments")
-    assigned = model.transform(counts.withColumn("features", point))
-    return assigned.select(*counts.columns, segment.alias("segment"))
+    segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1
+    predicted = model.transform(_with_features(counts))
+    return predicted.select(*counts.columns, segment.cast("int").alias("segment"))
+
+
+def _best_fit(points: DataFrame, segments: int) -> KMeansModel:
+    starts = (
+        KMeans(k=segments, weightCol="count", maxIter=50, tol=0.01, seed=seed)
+        for seed in range(STARTS)
+    )
+    fits = run_together(points.sparkSession, [partial(start.fit, points) for start in starts])
+    return min(fits, key=lambda fit: fit.summary.trainingCost)
+
+
+def _with_features(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("features", array_to_vector(F.array(*map(F.log1p, COUNTS))))

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 import time
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
-from chatbazaar.functions.jsontext import object_fields
+from chatbazaar.functions.jsontext import object_fields, unescape_surrogates
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.schemas import CHAT_MESSAGES
@@ -90,7 +91,11 @@ def extract_pages_to_ndjson(
 
 
 def read_resource_pages(
-    spark: SparkSession, data_dir: str, resource: str, fields: list[str], store: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    resource: str,
+    fields: Sequence[str],
+    store: str | None = None,
 ) -> DataFrame:
     """One typed row per record of a paged resource: its last copy, and the number of `copies`.
 
@@ -139,6 +144,8 @@ def _record_texts(pages: DataFrame) -> DataFrame:
             F.coalesce(F.to_json(value), F.lit("null"))
         ),
     )
-    return api.parse_responses(pages).select(
-        "resource", "fetch_id", F.posexplode(records).alias("position", "record")
+    return (
+        api.parse_responses(pages)
+        .select("resource", "fetch_id", F.posexplode(records).alias("position", "record"))
+        .withColumn("record", unescape_surrogates(F.col("record")))
     )

@@ -159,9 +159,3 @@ def control_totals(store: Store) -> DataFrame:
 
     stored = [name for name in store.tables() if name in CONTROL_COLUMNS]
     return stack_tagged("table_name", {name: totals(name) for name in stored})
-
-
-def preview(store: Store, table: str, n: int = 10) -> DataFrame:
-    """The first `n` rows of a stored table by its first column."""
-    rows = store.read(table)
-    return rows.orderBy(rows.columns[0]).limit(n)

@@ -64,13 +64,22 @@ def messages_page(
 def listings_page(
     spark: SparkSession,
     data_dir: str,
+    chat_id: int | None = None,
+    seller_id: int | None = None,
+    status: str | None = None,
+    category_id: int | None = None,
+    min_price: Decimal | None = None,
+    max_price: Decimal | None = None,
+    term: str | None = None,
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
     include_total: bool = True,
-    **filters: object,
 ) -> DataFrame:
-    """One page of whole listings, newest first, under any of the filters of a listing search."""
-    matches = search.search_listings(open_tables(spark, data_dir).listings, **filters)
+    """One page of the listings that pass the given filters, newest first."""
+    listings = open_tables(spark, data_dir).listings
+    matches = search.search_listings(
+        listings, chat_id, seller_id, status, category_id, min_price, max_price, term
+    )
     found = one_page(matches, newest_first(), page, page_size, include_total)
     return found.withColumn("image_urls", parse_string_array(F.col("image_urls")))
 

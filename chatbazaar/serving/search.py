@@ -192,7 +192,8 @@ def _with_mentioned_patterns(
     # A text can fit a pattern only if it contains the pattern's anchor, a piece of its plain text.
     anchored = materialize(_with_anchors(patterns))
     lengths = anchored.select(F.length("anchor")).distinct().take(len(_ANCHOR_LENGTHS))
-    text = F.lower(F.concat_ws("\n", "title", "description"))
+    # The closing line break gives even an empty text the empty gram.
+    text = F.lower(F.concat_ws("\n", "title", "description", F.lit("")))
     grams = F.array_distinct(F.concat(*(character_grams(text, n) for (n,) in lengths)))
     contained = listings.select("id", F.explode(grams).alias("anchor"))
     candidates = lookup(contained, anchored, "anchor", spread_by="id", how="inner")

@@ -25,6 +25,8 @@ from chatbazaar.sources.store import (
 _MARKS = "store_marks"
 _STAGING_PREFIX = "staging_"
 _KEY_TEXT_TYPE = "VARCHAR(1000)"
+# Spark stores text as CLOB in these databases, and they cannot compare that type.
+_CLOB_TEXT_DATABASES = ("jdbc:derby", "jdbc:db2")
 
 
 def open_store(
@@ -59,6 +61,8 @@ class JdbcStore:
             if key.startswith(self.SETTINGS_PREFIX)
         }
         self._options = {**self.DEFAULT_OPTIONS, **configured, **(options or {})}
+        if url.startswith(_CLOB_TEXT_DATABASES):
+            self._options.setdefault("pushDownPredicate", "false")
 
     def tables(self) -> list[str]:
         names = self._all_tables() - {_MARKS}
