@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.analytics import marketplace, messaging
+from chatbazaar.analytics.tallies import DIMENSIONS, tally_copies, tally_each
 from chatbazaar.session import run_together
 from chatbazaar.sources.scratch import materialize
 from chatbazaar.sources.tables import Tables
 
-# One frame per resource name, with one row per id. For 'sellers', one per declared category.
+# One frame per resource name, with one row per id, except that 'messages' holds tallies and
+# 'sellers' has one row per declared category.
 Resources = Mapping[str, DataFrame]
 
 # The record fields that the analytic tables need. Long texts are never carried along.
@@ -52,9 +54,14 @@ def _listings_by(key: str) -> Summary:
     return Summary("marketplace_items", (key,), lambda rows: marketplace.listing_totals(rows, key))
 
 
+def _presence_by(period: str) -> Summary:
+    return Summary("messages", (period, "role", "member"), partial(messaging.presence, period=period))
+
+
 SUMMARIES = {
     "pairs": Summary("messages", ("sender_id", "chat_id"), messaging.sender_chat_pairs),
-    "presence": Summary("messages", ("date", "role", "member"), messaging.daily_presence),
+    "days": _presence_by("date"),
+    "weekdays": _presence_by("weekday"),
     "hour_types": Summary("messages", ("hour", "message_type"), messaging.hour_type_counts),
     "seller_totals": _listings_by("seller_id"),
     "chat_totals": _listings_by("chat_id"),
@@ -84,9 +91,9 @@ class Report:
 REPORTS = {
     "user_statistics": Report(messaging.user_statistics, "pairs", "sender_id", "users"),
     "chat_statistics": Report(messaging.chat_statistics, "pairs", "chat_id", "chats"),
-    "daily_message_stats": Report(messaging.daily_message_stats, "presence", "date", "chats"),
+    "daily_message_stats": Report(messaging.daily_message_stats, "days", "date", "chats"),
     "hourly_message_stats": Report(messaging.hourly_message_stats, "hour_types", "hour"),
-    "weekday_message_stats": Report(messaging.weekday_message_stats, "presence"),
+    "weekday_message_stats": Report(messaging.weekday_message_stats, "weekdays"),
     "message_type_summary": Report(messaging.message_type_summary, "hour_types", "message_type"),
     "marketplace_statistics": Report(marketplace.marketplace_statistics, "category_totals"),
     "top_sellers": Report(marketplace.top_sellers, "seller_totals", names="users"),
@@ -111,11 +118,10 @@ def operational_resources(tables: Tables) -> Resources:
 
     Repeated messages are resolved once, on the few columns needed, for all summaries to share.
     """
-    messages = tables.visible_messages.select("sender_id", "chat_id", "sent_at", "message_type")
     return _LazyResources(
         users=lambda: tables.active_users,
         chats=lambda: tables.chats,
-        messages=lambda: materialize(messages),
+        messages=lambda: materialize(tally_copies(tables.visible_copies, *DIMENSIONS)),
         marketplace_items=lambda: tables.listings,
         categories=lambda: tables.categories,
         sellers=lambda: tables.declared_categories,
@@ -128,9 +134,11 @@ def record_resources(records: DataFrame) -> Resources:
     def only(resource: str) -> DataFrame:
         return records.where(F.col("resource") == resource)
 
-    plain = ("users", "chats", "messages", "marketplace_items", "categories")
-    declared = only("sellers").select(F.explode("category_ids").alias("category_id"))
-    return {**{name: only(name) for name in plain}, "sellers": declared}
+    return {
+        **{name: only(name) for name in ("users", "chats", "marketplace_items", "categories")},
+        "messages": tally_each(only("messages")),
+        "sellers": only("sellers").select(F.explode("category_ids").alias("category_id")),
+    }
 
 
 def analytic_tables(resources: Resources, names: Iterable[str] = REPORTS) -> dict[str, DataFrame]:

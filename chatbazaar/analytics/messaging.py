@@ -1,7 +1,6 @@
 """Message activity by user, chat, day, hour, weekday and type.
 
-The functions count the messages that they are given. Callers decide which messages are visible,
-and pass each one once.
+Messages come in as tallies (see `chatbazaar.analytics.tallies`). Callers decide which are visible.
 """
 
 from __future__ import annotations
@@ -9,38 +8,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatbazaar.functions.labels import WEEKDAY_NAMES, chat_label, message_type_label, weekday_label
+from chatbazaar.analytics.tallies import merge_tallies
+from chatbazaar.functions.labels import WEEKDAY_NAMES, chat_label, weekday_label
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.functions.times import utc_date, utc_hour
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.ordering import top
 
 
-def sender_chat_pairs(messages: DataFrame) -> DataFrame:
-    """Summary: messages and their first and last time for each sender in each chat."""
-    return messages.groupBy("sender_id", "chat_id").agg(
-        F.count("*").alias("messages"),
-        F.min("sent_at").alias("first_at"),
-        F.max("sent_at").alias("last_at"),
-    )
+def sender_chat_pairs(tallies: DataFrame) -> DataFrame:
+    """Summary: one tally for each sender in each chat."""
+    return merge_tallies(tallies, "sender_id", "chat_id")
 
 
-def daily_presence(messages: DataFrame) -> DataFrame:
-    """Summary: messages per day of each `member`, whose `role` is 'sender_id' or 'chat_id'."""
+def presence(tallies: DataFrame, period: str) -> DataFrame:
+    """Summary: messages per 'date' or 'weekday' and `member`, whose `role` is sender or chat."""
     return (
-        messages.where(F.col("sent_at").isNotNull())
-        .withColumn("date", utc_date("sent_at"))
-        .unpivot("date", ["sender_id", "chat_id"], "role", "member")
-        .groupBy("date", "role", "member")
-        .agg(F.count("*").alias("messages"))
+        tallies.where(F.col(period).isNotNull())
+        .unpivot([period, "messages"], ["sender_id", "chat_id"], "role", "member")
+        .groupBy(period, "role", "member")
+        .agg(F.sum("messages").alias("messages"))
     )
 
 
-def hour_type_counts(messages: DataFrame) -> DataFrame:
+def hour_type_counts(tallies: DataFrame) -> DataFrame:
     """Summary: messages per hour of the day (null if undated) and type."""
-    return messages.groupBy(
-        utc_hour("sent_at").alias("hour"), message_type_label("message_type").alias("message_type")
-    ).agg(F.count("*").alias("messages"))
+    return tallies.groupBy("hour", "message_type").agg(F.sum("messages").alias("messages"))
 
 
 def user_statistics(pairs: DataFrame, users: DataFrame) -> DataFrame:
@@ -81,22 +73,18 @@ def chat_statistics(pairs: DataFrame, chats: DataFrame) -> DataFrame:
     )
 
 
-def group_traffic_chats(chats: DataFrame) -> DataFrame:
-    """Chats whose messages are group traffic. Those of unknown or untyped chats are private."""
-    return chats.where(F.col("chat_type") != "private").select(
-        F.col("id").alias("chat_id"), F.lit(True).alias("is_group")
-    )
-
-
-def daily_message_stats(presence: DataFrame, chats: DataFrame) -> DataFrame:
+def daily_message_stats(daily: DataFrame, chats: DataFrame) -> DataFrame:
     """Messages, senders and chats per day, split into private and group traffic.
 
-    The chat type is looked up once per chat and day, not once per message.
+    Messages of unknown or untyped chats are private. The type is looked up once per chat and day,
+    not once per message, so a huge chat is no hot key.
     """
-    groups = group_traffic_chats(chats).withColumnRenamed("chat_id", "member")
+    groups = chats.where(F.col("chat_type") != "private").select(
+        F.col("id").alias("member"), F.lit(True).alias("is_group")
+    )
     in_chat = _is_known("chat_id")
     return (
-        presence.join(groups, "member", "left")
+        daily.join(groups, "member", "left")
         .groupBy("date")
         .agg(
             _messages_where(F.col("role") == "chat_id").alias("total_messages"),
@@ -108,12 +96,9 @@ def daily_message_stats(presence: DataFrame, chats: DataFrame) -> DataFrame:
     )
 
 
-def weekday_message_stats(presence: DataFrame) -> DataFrame:
+def weekday_message_stats(weekly: DataFrame) -> DataFrame:
     """Messages, senders and chats per day of the week from Monday = 0; always seven rows."""
-    weekly = presence.groupBy(F.weekday("date").alias("weekday"), "role", "member").agg(
-        F.sum("messages").alias("messages")
-    )
-    week = presence.sparkSession.range(0, len(WEEKDAY_NAMES), 1, 1)
+    week = weekly.sparkSession.range(0, len(WEEKDAY_NAMES), 1, 1)
     return (
         stack([weekly, week.select(F.col("id").cast("int").alias("weekday"))])
         .groupBy("weekday")
@@ -136,10 +121,10 @@ def message_type_summary(counts: DataFrame) -> DataFrame:
     return counts.groupBy("message_type").agg(F.sum("messages").alias("total_count"))
 
 
-def top_message_senders(messages: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+def top_message_senders(tallies: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
     """The `n` known users who sent most messages, ties going to the lower id."""
-    totals = messages.groupBy(F.col("sender_id").alias("user_id")).agg(
-        F.count("*").alias("total_messages")
+    totals = tallies.groupBy(F.col("sender_id").alias("user_id")).agg(
+        F.sum("messages").alias("total_messages")
     )
     named = users.select(F.col("id").alias("user_id"), "username").join(totals, "user_id")
     return top(named, [F.desc("total_messages"), "user_id"], n)

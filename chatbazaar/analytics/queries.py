@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chatbazaar.analytics import conversations, estimates, marketplace, messaging, overview, trends
 from chatbazaar.analytics.catalog import analytic_tables, operational_resources
 from chatbazaar.analytics.marketplace import listing_totals
+from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.schemas import OPERATIONAL_TABLES
 from chatbazaar.serving.candidates import visible_texts
@@ -18,52 +19,55 @@ from chatbazaar.sources.tables import open_tables
 def user_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible messages, chats written in and last message time of every active user."""
     tables = open_tables(spark, data_dir)
-    pairs = messaging.sender_chat_pairs(tables.visible_messages)
+    pairs = messaging.sender_chat_pairs(tally_copies(tables.visible_copies, "sender_id", "chat_id"))
     return messaging.user_statistics(pairs, tables.active_users)
 
 
 def chat_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visible messages, senders and first and last message time of every chat."""
     tables = open_tables(spark, data_dir)
-    pairs = messaging.sender_chat_pairs(tables.visible_messages)
+    pairs = messaging.sender_chat_pairs(tally_copies(tables.visible_copies, "sender_id", "chat_id"))
     return messaging.chat_statistics(pairs, tables.chats)
 
 
 def daily_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, senders and chats per UTC day, split into private and group traffic."""
     tables = open_tables(spark, data_dir)
-    presence = messaging.daily_presence(tables.visible_messages)
-    return messaging.daily_message_stats(presence, tables.chats)
+    tallies = tally_copies(tables.visible_copies, "date", "sender_id", "chat_id")
+    return messaging.daily_message_stats(messaging.presence(tallies, "date"), tables.chats)
 
 
 def hourly_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per UTC hour of the day."""
-    messages = open_tables(spark, data_dir).visible_messages
-    return messaging.hourly_message_stats(messaging.hour_type_counts(messages))
+    copies = open_tables(spark, data_dir).visible_copies
+    return messaging.hourly_message_stats(tally_copies(copies, "hour"))
 
 
 def weekday_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, senders and chats for each of the seven days of the week."""
-    messages = open_tables(spark, data_dir).visible_messages
-    return messaging.weekday_message_stats(messaging.daily_presence(messages))
+    copies = open_tables(spark, data_dir).visible_copies
+    tallies = tally_copies(copies, "weekday", "sender_id", "chat_id")
+    return messaging.weekday_message_stats(messaging.presence(tallies, "weekday"))
 
 
 def message_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages per type; a message without a type is text."""
-    messages = open_tables(spark, data_dir).visible_messages
-    return messaging.message_type_summary(messaging.hour_type_counts(messages))
+    copies = open_tables(spark, data_dir).visible_copies
+    return messaging.message_type_summary(tally_copies(copies, "message_type"))
 
 
 def top_message_senders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The users who sent most messages, deleted messages and inactive users included."""
     tables = open_tables(spark, data_dir)
-    return messaging.top_message_senders(tables.messages, tables.users, n)
+    tallies = tally_copies(tables.message_copies, "sender_id")
+    return messaging.top_message_senders(tallies, tables.users, n)
 
 
 def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline counts of users, chats, messages and listings."""
     tables = open_tables(spark, data_dir)
-    return overview.platform_summary(tables.users, tables.chats, tables.messages, tables.listings)
+    tallies = tally_copies(tables.message_copies, "is_deleted")
+    return overview.platform_summary(tables.users, tables.chats, tallies, tables.listings)
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,9 +164,8 @@ def dashboard_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_platform_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """A gap-free daily table of sign-ups, new chats, messages, listings and sales."""
     tables = open_tables(spark, data_dir)
-    return trends.daily_platform_overview(
-        tables.users, tables.chats, tables.visible_messages, tables.listings
-    )
+    tallies = tally_copies(tables.visible_copies, "date")
+    return trends.daily_platform_overview(tables.users, tables.chats, tallies, tables.listings)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,22 +20,18 @@ ACTIVITY_SPANS = {"active_1d": 1, "active_7d": 7, "active_30d": 30}
 
 
 def daily_platform_overview(
-    users: DataFrame, chats: DataFrame, messages: DataFrame, listings: DataFrame
+    users: DataFrame, chats: DataFrame, tallies: DataFrame, listings: DataFrame
 ) -> DataFrame:
     """Sign-ups, new chats, messages, listings and sales for every day, quiet ones included."""
-
-    def per_day(rows: DataFrame, time: str, name: str) -> DataFrame:
-        dated = rows.where(F.col(time).isNotNull())
-        return dated.groupBy(utc_date(time).alias("date")).agg(F.count("*").alias(name))
-
+    created = utc_date("created_at").alias("date")
     counts = stack(
         [
-            per_day(users, "created_at", "new_users"),
-            per_day(chats, "created_at", "new_chats"),
-            per_day(messages, "sent_at", "total_messages"),
+            users.select(created, F.lit(1).alias("new_users")),
+            chats.select(created, F.lit(1).alias("new_chats")),
+            tallies.select("date", F.col("messages").alias("total_messages")),
             listing_days(listings).select("date", "items_listed", "items_sold"),
         ]
-    )
+    ).where(F.col("date").isNotNull())
     days = counts.groupBy("date").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
     calendar = Window.orderBy("date")
     return _without_gaps(days).withColumns(

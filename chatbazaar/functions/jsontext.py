@@ -21,27 +21,32 @@ LOSSLESS_JSON = {
 }
 
 
-def parse_whole(text: Column) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON value, otherwise null.
+def parse_sealed(text: Column) -> Column:
+    """Parse the text as the first element of an array whose second is the text's checksum.
 
-    Spark's parser stops after the first value and ignores the rest. Parsing the text as the first
-    element of an array, followed by its own checksum, makes trailing content an error.
+    Spark's parser stops after the first value and ignores the rest. Inside the array, trailing
+    content either is an error or displaces the checksum, which `unseal` then misses.
     """
-    checksum = F.xxhash64(text)
-    wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
-    checked = F.transform(
-        F.array(F.try_parse_json(wrapped)),
-        lambda pair: F.when(
-            F.try_variant_get(pair, "$[1]", "bigint") == checksum,
-            F.try_variant_get(pair, "$[0]", "variant"),
-        ),
-    )
-    return checked[0]
+    checksum = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+
+
+def unseal(sealed: Column, text: Column, sql_type: str) -> Column:
+    """The value in `parse_sealed(text)`, or null unless the text is exactly one JSON value."""
+    is_whole = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    return F.when(is_whole, F.try_variant_get(sealed, "$[0]", sql_type))
+
+
+def parse_whole(text: Column) -> Column:
+    """The text as a variant if it is exactly one well-formed JSON value, otherwise null."""
+    # The lambda names the parsed value, so that using it twice does not parse it twice.
+    return F.transform(F.array(parse_sealed(text)), lambda x: unseal(x, text, "variant"))[0]
 
 
-def object_fields(value: Column, names: Iterable[str]) -> Column:
-    """A struct with the named fields of a JSON object, each a variant; null for a non-object."""
-    return value.try_cast(f"struct<{', '.join(f'{name}: variant' for name in names)}>")
+def object_type(fields: Iterable[str] = (), **nested: str) -> str:
+    """The type that picks fields of a JSON object as variants, and is null for a non-object."""
+    types = {**dict.fromkeys(fields, "variant"), **nested}
+    return f"struct<{', '.join(f'{name}: {kind}' for name, kind in types.items())}>"
 
 
 def is_missing(value: Column) -> Column:

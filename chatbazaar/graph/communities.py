@@ -62,9 +62,9 @@ def user_communities(
     )
 
 
-def community_activity(communities: DataFrame, messages: DataFrame, listings: DataFrame) -> DataFrame:
+def community_activity(communities: DataFrame, tallies: DataFrame, listings: DataFrame) -> DataFrame:
     """Per community: its size, how much its members write, and how much they list and sell."""
-    sent = messages.groupBy(F.col("sender_id").alias("user_id")).agg(F.count("*").alias("sent"))
+    sent = tallies.groupBy(F.col("sender_id").alias("user_id")).agg(F.sum("messages").alias("sent"))
     listed = listing_totals(listings, "seller_id").withColumnRenamed("seller_id", "user_id")
     return (
         communities.join(sent, "user_id", "left")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.analytics.conversations import replies
+from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.graph import communities, contacts
 from chatbazaar.graph.influence import influence_rank
 from chatbazaar.sources.tables import Tables, open_tables
@@ -41,9 +42,9 @@ def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages, listings and sales per community."""
     tables = open_tables(spark, data_dir)
-    return communities.community_activity(
-        user_communities(spark, data_dir), tables.visible_messages, tables.listings
-    )
+    tallies = tally_copies(tables.visible_copies, "sender_id")
+    members = user_communities(spark, data_dir)
+    return communities.community_activity(members, tallies, tables.listings)
 
 
 def _memberships(tables: Tables, chat_type: str | None = None) -> DataFrame:

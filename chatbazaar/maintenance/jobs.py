@@ -116,7 +116,8 @@ def delete_categories(spark: SparkSession, data_dir: str, store: str | None = No
     """Delete the requested categories that no listing uses, with their seller links."""
     ledger, kind = RequestLedger(spark, data_dir, store), "delete_category"
     tables = ledger.tables
-    decided = categories.decide_deletions(ledger.pending(kind), tables.categories, tables.listings)
+    stock = categories.stock_changes(tables.listings)
+    decided = categories.decide_deletions(ledger.pending(kind), tables.categories, stock)
     decided = materialize(categories.with_links_removed(decided, tables.seller_categories))
     cascade = Cascade(tables, {schemas.CATEGORIES.name: categories.deleted_categories(decided)})
     affected = [schemas.CATEGORIES, schemas.SELLER_CATEGORIES]

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.graph.contacts import known_memberships
 from chatbazaar.models import category, groups, price, sale, segments
 from chatbazaar.models.training import TRAIN_BEFORE
@@ -51,7 +52,8 @@ def suggest_listing_price(
 def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The active users in five segments by how much they chat and sell."""
     tables = open_tables(spark, data_dir)
-    counts = segments.activity_counts(tables.active_users, tables.visible_messages, tables.listings)
+    tallies = tally_copies(tables.visible_copies, "sender_id", "chat_id", "date")
+    counts = segments.activity_counts(tables.active_users, tallies, tables.listings)
     return segments.segment_users(counts, _folder(spark, model_dir))
 
 

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.functions.times import utc_date
 from chatbazaar.session import run_together
 from chatbazaar.sources.scratch import materialize
 
@@ -20,17 +19,12 @@ SEGMENTS = 5
 STARTS = 4
 
 
-def activity_counts(users: DataFrame, messages: DataFrame, listings: DataFrame) -> DataFrame:
-    """The `COUNTS` of every given user."""
-    writing = (
-        messages.groupBy("sender_id", "chat_id", utc_date("sent_at").alias("date"))
-        .count()
-        .groupBy(F.col("sender_id").alias("id"))
-        .agg(
-            F.sum("count").alias("n_messages"),
-            F.count_distinct("chat_id").alias("n_chats"),
-            F.count_distinct("date").alias("n_days"),
-        )
+def activity_counts(users: DataFrame, tallies: DataFrame, listings: DataFrame) -> DataFrame:
+    """The `COUNTS` of every given user, from message tallies by sender, chat and date."""
+    writing = tallies.groupBy(F.col("sender_id").alias("id")).agg(
+        F.sum("messages").alias("n_messages"),
+        F.count_distinct("chat_id").alias("n_chats"),
+        F.count_distinct("date").alias("n_days"),
     )
     selling = listings.groupBy(F.col("seller_id").alias("id")).agg(F.count("*").alias("n_listings"))
     return (

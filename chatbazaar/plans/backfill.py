@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.analytics import marketplace, messaging
+from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.times import start_of_day
 from chatbazaar.plans.load import SUCCESS, Load
@@ -16,7 +17,7 @@ from chatbazaar.schemas import ANALYTIC_TABLES, ETL_RUNS, MARKETPLACE_HISTORY, T
 from chatbazaar.sources.jdbc import open_store
 from chatbazaar.sources.scratch import materialize
 from chatbazaar.sources.store import Store, Write, read_or_empty
-from chatbazaar.sources.tables import open_tables, unique_messages
+from chatbazaar.sources.tables import open_tables
 
 
 def traced(table: Table) -> Table:
@@ -64,7 +65,8 @@ def load_analytics_upsert(
     tables = open_tables(spark, data_dir)
 
     def statistics(users: DataFrame, copies: DataFrame) -> DataFrame:
-        return messaging.user_statistics(messaging.sender_chat_pairs(unique_messages(copies)), users)
+        pairs = messaging.sender_chat_pairs(tally_copies(copies, "sender_id", "chat_id"))
+        return messaging.user_statistics(pairs, users)
 
     past = statistics(
         _before(tables.users, "created_at", as_of), _before(tables.visible_copies, "sent_at", as_of)

@@ -6,11 +6,11 @@ import logging
 import time
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
-from chatbazaar.functions.jsontext import object_fields, unescape_surrogates
+from chatbazaar.functions.jsontext import unescape_surrogates
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.schemas import CHAT_MESSAGES
@@ -18,7 +18,7 @@ from chatbazaar.sources import pages as api
 from chatbazaar.sources.files import RunFolder
 from chatbazaar.sources.jdbc import open_store
 from chatbazaar.sources.lines import parse_lines, read_line_files, tag_record_text
-from chatbazaar.sources.records import record_id, typed_fields
+from chatbazaar.sources.records import record_id, record_type
 from chatbazaar.sources.scratch import materialize, scratch_path
 from chatbazaar.sources.store import Upsert
 from chatbazaar.sources.tables import open_tables
@@ -102,10 +102,7 @@ def read_resource_pages(
     Bad responses go to the store's `quarantined_responses` table.
     """
     pages = open_tables(spark, data_dir).api_pages.where(F.col("resource") == resource)
-    elements = api.page_elements(pages)
-    copies = materialize(
-        typed_fields(elements, ["id", *fields], keep=["fetch_id", "position", "good"])
-    )
+    copies = materialize(api.page_records(pages, ["id", *fields]))
     bad = copies.where(~F.col("good")).select("fetch_id")
     quarantined = pages.join(bad, "fetch_id", "left_semi")
     open_store(spark, store).publish([Upsert("quarantined_responses", quarantined, ["fetch_id"])])
@@ -136,16 +133,14 @@ def _record_texts(pages: DataFrame) -> DataFrame:
     Objects are taken from the text rather than from variants, which reorder keys and turn 1.0
     into 1.
     """
-    texts = F.from_json("body", "items array<string>")["items"]
-    records = F.zip_with(
-        "items",
-        texts,
-        lambda value, text: F.when(object_fields(value, ["id"]).isNotNull(), text).otherwise(
-            F.coalesce(F.to_json(value), F.lit("null"))
-        ),
-    )
+
+    def as_text(value: Column, text: Column) -> Column:
+        is_object = value.try_cast(record_type([])).isNotNull()
+        return F.when(is_object, text).otherwise(F.coalesce(F.to_json(value), F.lit("null")))
+
+    records = F.zip_with("items", F.from_json("body", "items array<string>")["items"], as_text)
     return (
-        api.parse_responses(pages)
+        api.parse_responses(pages, element_type="variant")
         .select("resource", "fetch_id", F.posexplode(records).alias("position", "record"))
         .withColumn("record", unescape_surrogates(F.col("record")))
     )

@@ -5,22 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatbazaar.functions.jsontext import is_missing, object_fields
+from chatbazaar.functions.jsontext import is_missing
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.operators.frames import computed_once, one_row, stack, stack_tagged
+from chatbazaar.operators.frames import one_row, stack, stack_tagged
 from chatbazaar.schemas import MAIN_RESOURCES
-from chatbazaar.sources.lines import parse_lines
-from chatbazaar.sources.pages import page_elements
-from chatbazaar.sources.records import record_id
+from chatbazaar.sources.lines import line_records, parse_lines
+from chatbazaar.sources.pages import page_records
 
 
 def missing_required_fields(lines: DataFrame) -> DataFrame:
     """Per resource and mandatory field: its records, and those that lack it or hold null."""
     fields = sorted({name for table in MAIN_RESOURCES.values() for name in table.required})
-    main = parse_lines(lines).where(F.col("resource").isin(*MAIN_RESOURCES))
-    records = computed_once(main, "record", object_fields(F.col("data"), fields))
-    gaps = records.dropna(subset="record").select(
-        "resource", *(is_missing(F.col("record")[name]).alias(name) for name in fields)
+    gaps = (
+        parse_lines(lines, fields)
+        .where(F.col("resource").isin(*MAIN_RESOURCES) & F.col("data").isNotNull())
+        .select("resource", *(is_missing(F.col("data")[name]).alias(name) for name in fields))
     )
     required = [f"{name}.{field}" for name, t in MAIN_RESOURCES.items() for field in t.required]
     return (
@@ -35,11 +34,12 @@ def missing_required_fields(lines: DataFrame) -> DataFrame:
 
 def reconcile(pages: DataFrame, lines: DataFrame) -> DataFrame:
     """Per resource: the ids that two extracts share, those that only one has, and the repeats."""
-    main = F.col("resource").isin(*MAIN_RESOURCES)
-    sides = {"pages": page_elements(pages.where(main)), "lines": parse_lines(lines).where(main)}
-    identity = ["resource", record_id(F.col("data")).alias("id")]
+    sides = {
+        "pages": page_records(pages.where(F.col("resource").isin(*MAIN_RESOURCES)), ["id"]),
+        "lines": line_records(lines, MAIN_RESOURCES, ["id"]),
+    }
     copies = (
-        stack_tagged("side", {side: rows.select(*identity) for side, rows in sides.items()})
+        stack_tagged("side", sides)
         .where(F.col("id").isNotNull())
         .groupBy("id", "resource")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatbazaar.functions.jsontext import LOSSLESS_JSON, object_fields, read_as
+from chatbazaar.functions.jsontext import LOSSLESS_JSON, object_type
 from chatbazaar.operators.frames import first_that_applies
 from chatbazaar.schemas import RESOURCES
-from chatbazaar.sources.records import FIELD_TYPES, record_id, typed_fields, with_parsed_object
+from chatbazaar.sources.records import (
+    FIELD_TYPES,
+    record_id,
+    record_type,
+    typed_fields,
+    with_parsed_json,
+)
 
 REJECTED = "rejected"
 
@@ -37,47 +43,43 @@ def tag_record_text(record: Column, *tags: Column) -> Column:
     return F.concat(opening, record, F.lit("}"))
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add `resource`, the variant `data` and, for a line that cannot be used, the `reason`.
+def parse_lines(lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
+    """Add `resource`, the raw record `data` with the given fields, and any `reason` to reject it.
 
     `origin` is the fetch and array position that a line came from, where the writer noted them.
     """
-    parsed = with_parsed_object(lines, "_envelope", F.col("line"), ["resource", "data", "origin"])
+    envelope_type = object_type(resource="string", origin="array<bigint>", data=record_type(fields))
+    parsed = with_parsed_json(lines, "_envelope", F.col("line"), envelope_type)
     envelope = F.col("_envelope")
-    resource = read_as(envelope["resource"], "string")
+    resource = envelope["resource"]
     reason = first_that_applies(
         {
             "malformed": envelope.isNull(),
             "unknown_resource": resource.isNull() | ~resource.isin(*RESOURCES),
-            "no_data": object_fields(envelope["data"], ["id"]).isNull(),
+            "no_data": envelope["data"].isNull(),
             "no_id": record_id(envelope["data"]).isNull(),
         }
     )
-    return parsed.select(
-        *lines.columns,
-        resource.alias("resource"),
-        envelope["data"].alias("data"),
-        read_as(envelope["origin"], "array<bigint>").alias("origin"),
-        reason.alias("reason"),
-    )
+    return parsed.select(*lines.columns, "_envelope.*", reason.alias("reason"))
 
 
-def line_records(lines: DataFrame, resources: Iterable[str], fields: Iterable[str]) -> DataFrame:
+def line_records(lines: DataFrame, resources: Iterable[str], fields: Sequence[str]) -> DataFrame:
     """`line_no`, `resource` and typed fields of every usable line of the given resources."""
-    usable = F.col("reason").isNull() & F.col("resource").isin(*resources)
-    return typed_fields(parse_lines(lines).where(usable), fields, keep=["line_no", "resource"])
+    usable = F.col("resource").isin(*resources) & record_id(F.col("data")).isNotNull()
+    records = parse_lines(lines, fields).where(usable)
+    return records.select("line_no", "resource", *typed_fields(fields))
 
 
 def route_lines(lines: DataFrame) -> DataFrame:
     """Type all lines in one pass and name each one's `destination`: its resource or 'rejected'."""
     rejected = F.col("reason").isNotNull()
-    routed = parse_lines(lines).withColumns(
-        {
-            "destination": F.when(rejected, REJECTED).otherwise(F.col("resource")),
-            "line": F.when(rejected, F.col("line")),
-        }
+    return parse_lines(lines, FIELD_TYPES).select(
+        F.when(rejected, REJECTED).otherwise(F.col("resource")).alias("destination"),
+        "line_no",
+        "reason",
+        F.when(rejected, F.col("line")).alias("line"),
+        *typed_fields(FIELD_TYPES),
     )
-    return typed_fields(routed, FIELD_TYPES, keep=["destination", "line_no", "reason", "line"])
 
 
 def split_routed(routed: DataFrame) -> dict[str, DataFrame]:

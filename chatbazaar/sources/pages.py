@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
-from chatbazaar.functions.jsontext import read_as
+from chatbazaar.functions.jsontext import object_type, read_as
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import Order, in_position_order
 from chatbazaar.operators.paging import paginate, with_page_fields
-from chatbazaar.sources.records import record_id, with_parsed_object
+from chatbazaar.sources.records import record_id, record_type, typed_fields, with_parsed_json
 from chatbazaar.sources.scratch import materialize
 
 HTTP_OK = 200
@@ -19,14 +21,15 @@ CRAWL = ("crawl_id", "resource")
 PAGE = (*CRAWL, "page")
 
 
-def parse_responses(pages: DataFrame) -> DataFrame:
-    """Add whether a response is `good`, its `items` as variants, and the totals it announces.
+def parse_responses(pages: DataFrame, element_type: str = record_type([])) -> DataFrame:
+    """Add whether a response is `good`, its raw `items`, and the totals that it announces.
 
     A response is good if its status is 200 and its body is one JSON object with an items array.
     """
     body = F.when(F.col("http_status") == HTTP_OK, F.col("body"))
-    parsed = with_parsed_object(pages, "_page", body, ["items", "total", "total_pages"])
-    items = F.col("_page.items").try_cast("array<variant>")
+    page_type = object_type(["total", "total_pages"], items=f"array<{element_type}>")
+    parsed = with_parsed_json(pages, "_page", body, page_type)
+    items = F.col("_page.items")
     good = items.isNotNull()
     return parsed.select(
         *pages.columns,
@@ -37,14 +40,18 @@ def parse_responses(pages: DataFrame) -> DataFrame:
     )
 
 
-def page_elements(pages: DataFrame) -> DataFrame:
-    """One row per element of a response's items: its `position` and the variant `data`.
+def page_records(pages: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """One row per element of a response's items, with its `position` and typed fields.
 
     A response without elements keeps one row, with a null position, so that a single pass over
     the bodies yields both the records and the verdict on every response.
     """
-    elements = F.posexplode_outer("items").alias("position", "data")
-    return parse_responses(pages).select("fetch_id", *PAGE, "good", elements)
+    response = ["fetch_id", *PAGE, "good"]
+    return (
+        parse_responses(pages, record_type(fields))
+        .select(*response, F.posexplode_outer("items").alias("position", "data"))
+        .select(*response, "position", *typed_fields(fields))
+    )
 
 
 def last_good_fetches(responses: DataFrame) -> DataFrame:

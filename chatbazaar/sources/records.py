@@ -7,8 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatbazaar.functions.jsontext import object_fields, parse_whole, read_as
+from chatbazaar.functions.jsontext import object_type, parse_sealed, read_as, unseal
 from chatbazaar.operators.frames import computed_once
+from chatbazaar.operators.joins import estimated_bytes
 from chatbazaar.schemas import RESOURCES
 from chatbazaar.session import is_set
 
@@ -16,27 +17,41 @@ from chatbazaar.session import is_set
 FIELD_TYPES = {name: kind for table in RESOURCES.values() for name, kind in table.columns.items()}
 
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
+# Between these sizes per core, an input is worth parsing in parallel but is read by few tasks.
+_BYTES_PER_CORE = (100_000, 2_000_000)
 
 
-def with_parsed_object(rows: DataFrame, name: str, text: Column, fields: Iterable[str]) -> DataFrame:
-    """Add the struct `name` with a JSON object's fields as variants; null if `text` is no object.
+def with_parsed_json(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
+    """Add the JSON in `text` as the column `name`, parsed once however often it is used.
 
     An object that repeats a key is still JSON, and its last value counts. Spark offers that only
     as a session setting, which is turned on here unless it was chosen explicitly.
     """
     if not is_set(rows.sparkSession, _REPEATED_KEYS_SETTING):
         rows.sparkSession.conf.set(_REPEATED_KEYS_SETTING, "true")
-    return computed_once(rows, name, object_fields(parse_whole(text), fields))
+    sealed = computed_once(_on_all_cores(rows), "_sealed", parse_sealed(text))
+    return computed_once(sealed, name, unseal(F.col("_sealed"), text, sql_type)).drop("_sealed")
 
 
-def record_id(data: Column) -> Column:
-    """A record's id, or null if it has no id that is an integer."""
-    return read_as(F.try_variant_get(data, "$.id", "variant"), "bigint")
+def record_type(fields: Iterable[str]) -> str:
+    """The type of a raw record of which the id and the given fields are wanted."""
+    return object_type(["id", *fields])
 
 
-def typed_fields(records: DataFrame, fields: Iterable[str], keep: Iterable[str]) -> DataFrame:
-    """The columns in `keep`, then the named fields of the variant `data` with their types."""
-    fields = list(fields)
-    split = computed_once(records, "_fields", object_fields(F.col("data"), fields))
-    typed = (read_as(F.col("_fields")[name], FIELD_TYPES[name]).alias(name) for name in fields)
-    return split.select(*keep, *typed)
+def record_id(record: Column) -> Column:
+    """A raw record's id, or null if it has no id that is an integer."""
+    return read_as(record["id"], "bigint")
+
+
+def typed_fields(fields: Iterable[str]) -> list[Column]:
+    """Fields of the raw record `data`, each with its declared type."""
+    return [read_as(F.col("data")[name], FIELD_TYPES[name]).alias(name) for name in fields]
+
+
+def _on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread out an input too small to be split for reading, as parsing costs far more than that."""
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile, splittable = _BYTES_PER_CORE
+    return rows.repartition(cores) if worthwhile < size / cores < splittable else rows

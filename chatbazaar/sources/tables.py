@@ -57,10 +57,6 @@ class Tables:
     def visible_copies(self) -> DataFrame:
         return self.message_copies.where(is_visible())
 
-    @property
-    def messages(self) -> DataFrame:
-        return unique_messages(self.message_copies)
-
     @property
     def visible_messages(self) -> DataFrame:
         return unique_messages(self.visible_copies)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from chatbazaar.analytics.estimates import distinct_sketch
+from chatbazaar.analytics.tallies import tally_each
 from chatbazaar.sources.tables import is_visible, unique_messages
 from chatbazaar.streaming.reports import track_reports
 from chatbazaar.streaming.runtime import Sink, mirror
@@ -18,23 +19,19 @@ def store_each_once(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def track_user_statistics(feed: DataFrame, users: DataFrame, sink: Sink) -> StreamingQuery:
-    messages = _visible_once(feed, "sender_id", "chat_id", "sent_at")
-    return track_reports(messages, ["user_statistics"], {"users": users}, sink)
+    return track_reports(_tallies(feed), ["user_statistics"], {"users": users}, sink)
 
 
 def track_chat_statistics(feed: DataFrame, chats: DataFrame, sink: Sink) -> StreamingQuery:
-    messages = _visible_once(feed, "sender_id", "chat_id", "sent_at")
-    return track_reports(messages, ["chat_statistics"], {"chats": chats}, sink)
+    return track_reports(_tallies(feed), ["chat_statistics"], {"chats": chats}, sink)
 
 
 def track_daily_messages(feed: DataFrame, chats: DataFrame, sink: Sink) -> StreamingQuery:
-    messages = _visible_once(feed, "sender_id", "chat_id", "sent_at")
-    return track_reports(messages, ["daily_message_stats"], {"chats": chats}, sink)
+    return track_reports(_tallies(feed), ["daily_message_stats"], {"chats": chats}, sink)
 
 
 def track_hours_and_types(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    messages = _visible_once(feed, "sent_at", "message_type")
-    return track_reports(messages, ["hourly_message_stats", "message_type_summary"], {}, sink)
+    return track_reports(_tallies(feed), ["hourly_message_stats", "message_type_summary"], {}, sink)
 
 
 def track_approx_chat_senders(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -50,5 +47,5 @@ def track_approx_chat_senders(feed: DataFrame, sink: Sink) -> StreamingQuery:
     return mirror(estimates, sink, "chat_sender_estimates", key=["chat_id"])
 
 
-def _visible_once(feed: DataFrame, *columns: str) -> DataFrame:
-    return unique_messages(feed.where(is_visible()).select("id", *columns))
+def _tallies(feed: DataFrame) -> DataFrame:
+    return tally_each(unique_messages(feed.where(is_visible()).drop("content", "edited_at")))
