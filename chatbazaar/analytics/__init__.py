@@ -1,6 +1,6 @@
 """Statistics on messaging and the marketplace.
 
 Large inputs are first reduced to summaries: counts, sums and extremes per key. Reports are then
-shaped from summaries. Summaries can be merged, so the batch and the streaming jobs share the same
-definition of every report.
+shaped from summaries, and names are joined only then, when both sides have one row per key and no
+key can be hot. The streaming jobs keep running totals and shape them with the same functions.
 """

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from chatbazaar.analytics import marketplace, messaging
 from chatbazaar.analytics.tallies import DIMENSIONS, tally_copies, tally_each
+from chatbazaar.scratch import materialize
 from chatbazaar.session import run_together
-from chatbazaar.sources.scratch import materialize
 from chatbazaar.sources.tables import Tables
 
 # One frame per resource name, with one row per id, except that 'messages' holds tallies and
@@ -42,74 +42,57 @@ ANALYTIC_FIELDS = (
 
 
 @dataclass(frozen=True)
-class Summary:
-    """A mergeable aggregate of one resource."""
+class _Summary:
+    """An aggregate of one resource, which several reports may share."""
 
     resource: str
-    key: tuple[str, ...]
     of: Callable[[DataFrame], DataFrame]
 
 
-def _listings_by(key: str) -> Summary:
-    return Summary("marketplace_items", (key,), lambda rows: marketplace.listing_totals(rows, key))
-
-
-def _presence_by(period: str) -> Summary:
-    return Summary("messages", (period, "role", "member"), partial(messaging.presence, period=period))
-
-
-SUMMARIES = {
-    "pairs": Summary("messages", ("sender_id", "chat_id"), messaging.sender_chat_pairs),
-    "days": _presence_by("date"),
-    "weekdays": _presence_by("weekday"),
-    "hour_types": Summary("messages", ("hour", "message_type"), messaging.hour_type_counts),
-    "seller_totals": _listings_by("seller_id"),
-    "chat_totals": _listings_by("chat_id"),
-    "category_totals": _listings_by("category_id"),
-    "listing_days": Summary("marketplace_items", ("date",), marketplace.listing_days),
-    "declarations": Summary("sellers", ("category_id",), marketplace.category_declarations),
-}
-
-
 @dataclass(frozen=True)
-class Report:
-    """An analytic table: a function of one summary and, if it shows names, of one resource.
-
-    `key` is the summary column that identifies a report row. It is None where every row depends
-    on the whole summary.
-    """
+class _Report:
+    """An analytic table: a function of one summary and, if it shows `names`, of that resource."""
 
     shape: Callable[..., DataFrame]
-    summary: str
-    key: str | None = None
+    summary: _Summary
     names: str | None = None
 
+    @property
+    def resources(self) -> set[str]:
+        return {self.summary.resource, self.names} - {None}
+
     def build(self, summary: DataFrame, resources: Resources) -> DataFrame:
         return self.shape(summary, resources[self.names]) if self.names else self.shape(summary)
 
 
+def _listings_by(key: str) -> _Summary:
+    return _Summary("marketplace_items", lambda rows: marketplace.listing_totals(rows, key))
+
+
+_PAIRS = _Summary("messages", messaging.sender_chat_pairs)
+_DAYS = _Summary("messages", partial(messaging.presence, period="date"))
+_WEEKDAYS = _Summary("messages", partial(messaging.presence, period="weekday"))
+_HOURS_AND_TYPES = _Summary("messages", messaging.hour_type_counts)
+_BY_SELLER = _listings_by("seller_id")
+_BY_CHAT = _listings_by("chat_id")
+_BY_CATEGORY = _listings_by("category_id")
+_LISTING_DAYS = _Summary("marketplace_items", marketplace.listing_days)
+_DECLARED = _Summary("sellers", marketplace.category_declarations)
+
 REPORTS = {
-    "user_statistics": Report(messaging.user_statistics, "pairs", "sender_id", "users"),
-    "chat_statistics": Report(messaging.chat_statistics, "pairs", "chat_id", "chats"),
-    "daily_message_stats": Report(messaging.daily_message_stats, "days", "date", "chats"),
-    "hourly_message_stats": Report(messaging.hourly_message_stats, "hour_types", "hour"),
-    "weekday_message_stats": Report(messaging.weekday_message_stats, "weekdays"),
-    "message_type_summary": Report(messaging.message_type_summary, "hour_types", "message_type"),
-    "marketplace_statistics": Report(marketplace.marketplace_statistics, "category_totals"),
-    "top_sellers": Report(marketplace.top_sellers, "seller_totals", names="users"),
-    "category_statistics": Report(
-        marketplace.category_statistics, "category_totals", "category_id", "categories"
-    ),
-    "seller_statistics": Report(
-        marketplace.seller_statistics, "seller_totals", "seller_id", "users"
-    ),
-    "chat_marketplace_stats": Report(
-        marketplace.chat_marketplace_stats, "chat_totals", "chat_id", "chats"
-    ),
-    "daily_marketplace_stats": Report(marketplace.daily_marketplace_stats, "listing_days", "date"),
-    "seller_category_stats": Report(
-        marketplace.seller_category_stats, "declarations", "category_id", "categories"
-    ),
+    "user_statistics": _Report(messaging.user_statistics, _PAIRS, "users"),
+    "chat_statistics": _Report(messaging.chat_statistics, _PAIRS, "chats"),
+    "daily_message_stats": _Report(messaging.daily_message_stats, _DAYS, "chats"),
+    "hourly_message_stats": _Report(messaging.hourly_message_stats, _HOURS_AND_TYPES),
+    "weekday_message_stats": _Report(messaging.weekday_message_stats, _WEEKDAYS),
+    "message_type_summary": _Report(messaging.message_type_summary, _HOURS_AND_TYPES),
+    "marketplace_statistics": _Report(marketplace.marketplace_statistics, _BY_CATEGORY),
+    "top_sellers": _Report(marketplace.top_sellers, _BY_SELLER, "users"),
+    "category_statistics": _Report(marketplace.category_statistics, _BY_CATEGORY, "categories"),
+    "seller_statistics": _Report(marketplace.seller_statistics, _BY_SELLER, "users"),
+    "chat_marketplace_stats": _Report(marketplace.chat_marketplace_stats, _BY_CHAT, "chats"),
+    "daily_marketplace_stats": _Report(marketplace.daily_marketplace_stats, _LISTING_DAYS),
+    "seller_category_stats": _Report(marketplace.seller_category_stats, _DECLARED, "categories"),
 }
 
 
@@ -145,10 +128,10 @@ def analytic_tables(resources: Resources, names: Iterable[str] = REPORTS) -> dic
     """The named analytic tables. A summary that several of them need is computed only once."""
     reports = {name: REPORTS[name] for name in names}
     uses = Counter(report.summary for report in reports.values())
-    summaries = {name: SUMMARIES[name].of(resources[SUMMARIES[name].resource]) for name in uses}
-    shared = [name for name, count in uses.items() if count > 1]
+    summaries = {summary: summary.of(resources[summary.resource]) for summary in uses}
+    shared = [summary for summary, count in uses.items() if count > 1]
     spark = next(iter(summaries.values())).sparkSession
-    written = run_together(spark, [partial(materialize, summaries[name]) for name in shared])
+    written = run_together(spark, [partial(materialize, summaries[summary]) for summary in shared])
     summaries.update(zip(shared, written))
     return {
         name: report.build(summaries[report.summary], resources) for name, report in reports.items()

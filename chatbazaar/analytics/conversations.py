@@ -10,17 +10,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.functions.numbers import floor_div, or_zero
 from chatbazaar.functions.times import whole_seconds_between
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import quantiles, with_previous
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
-SESSION_GAP = timedelta(minutes=30)
 QUICK_REPLY_SECONDS = 60
 
 
-def chat_sessions(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
+def chat_sessions(copies: DataFrame, gap: timedelta) -> DataFrame:
     """Cut each chat into sessions wherever it was silent for longer than `gap`.
 
     Time is divided into slots one gap long. A slot cannot contain a break, so breaks are found
@@ -30,15 +30,9 @@ def chat_sessions(messages: DataFrame, gap: timedelta = SESSION_GAP) -> DataFram
     if gap_micros <= 0:
         raise ValueError("the gap between sessions must be positive")
     slot = floor_div(F.unix_micros("sent_at"), gap_micros).alias("slot")
-    turns = materialize(
-        messages.where(F.col("sent_at").isNotNull())
-        .groupBy("chat_id", slot, "sender_id")
-        .agg(
-            F.count("*").alias("messages"),
-            F.min(F.struct("sent_at", "id")).alias("first"),
-            F.max("sent_at").alias("last_at"),
-        )
-    )
+    dated, first = copies.dropna(subset="sent_at"), F.min(F.struct("sent_at", "id"))
+    turns = tally_copies(dated, "chat_id", slot, "sender_id", first=first)
+    turns = materialize(turns.drop("first_at"))
     in_chat = Window.partitionBy("chat_id").orderBy("slot")
     silence = F.unix_micros("first_at") - F.unix_micros(F.lag("last_at").over(in_chat))
     sessions = (

@@ -25,7 +25,9 @@ def daily_activity_sketches(messages: DataFrame) -> DataFrame:
     return (
         messages.where(F.col("sent_at").isNotNull())
         .groupBy(utc_date("sent_at").alias("date"))
-        .agg(distinct_sketch("sender_id").alias("senders"), distinct_sketch("chat_id").alias("chats"))
+        .agg(
+            distinct_sketch("sender_id").alias("senders"), distinct_sketch("chat_id").alias("chats")
+        )
     )
 
 

@@ -91,6 +91,7 @@ def top_sellers(totals: DataFrame, users: DataFrame, by: str = "sold", n: int =
 
 
 def seller_statistics(totals: DataFrame, users: DataFrame) -> DataFrame:
+    """Counts and values per seller, named from `users` or else as 'User <id>'."""
     return _named(totals, _seller_names(users), "seller_id").select(
         "seller_id",
         user_label("username", "seller_id").alias("username"),
@@ -104,6 +105,7 @@ def seller_statistics(totals: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def category_statistics(totals: DataFrame, categories: DataFrame) -> DataFrame:
+    """Counts and mean price per category. The name is null for one that is not in `categories`."""
     return _named(totals, category_names(categories), "category_id").select(
         "category_id",
         "category_name",
@@ -131,6 +133,7 @@ def daily_marketplace_stats(days: DataFrame) -> DataFrame:
 
 
 def seller_category_stats(declarations: DataFrame, categories: DataFrame) -> DataFrame:
+    """The number of declaring profiles per category, with its name if it is in `categories`."""
     return _named(declarations, category_names(categories), "category_id").select(
         "category_id", "category_name", "sellers_count"
     )

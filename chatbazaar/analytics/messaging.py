@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.analytics.tallies import merge_tallies
-from chatbazaar.functions.labels import WEEKDAY_NAMES, chat_label, weekday_label
+from chatbazaar.functions.labels import WEEKDAYS, chat_label, weekday_label
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.operators.frames import stack
+from chatbazaar.operators.frames import with_every_group
 from chatbazaar.operators.ordering import top
 
 
@@ -35,14 +35,30 @@ def hour_type_counts(tallies: DataFrame) -> DataFrame:
     return tallies.groupBy("hour", "message_type").agg(F.sum("messages").alias("messages"))
 
 
-def user_statistics(pairs: DataFrame, users: DataFrame) -> DataFrame:
-    """The activity of every given user, silent ones included."""
-    activity = pairs.groupBy(F.col("sender_id").alias("id")).agg(
+def activity(pairs: DataFrame, by: str) -> DataFrame:
+    """Per 'sender_id' or 'chat_id', as `id`: messages, senders, chats, and first and last time."""
+    return pairs.groupBy(F.col(by).alias("id")).agg(
         F.sum("messages").alias("messages"),
+        F.count("sender_id").alias("senders"),
         F.count("chat_id").alias("chats"),
+        F.min("first_at").alias("first_at"),
         F.max("last_at").alias("last_at"),
     )
-    return users.join(activity, "id", "left").select(
+
+
+def user_statistics(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """The activity of every given user, silent ones included."""
+    return describe_users(activity(pairs, "sender_id"), users)
+
+
+def chat_statistics(pairs: DataFrame, chats: DataFrame) -> DataFrame:
+    """The activity of every given chat, silent ones included."""
+    return describe_chats(activity(pairs, "chat_id"), chats)
+
+
+def describe_users(totals: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of `user_statistics` for the given users, from totals like those of `activity`."""
+    return users.join(totals, "id", "left").select(
         F.col("id").alias("user_id"),
         "username",
         or_zero("messages").alias("total_messages_sent"),
@@ -53,15 +69,9 @@ def user_statistics(pairs: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def chat_statistics(pairs: DataFrame, chats: DataFrame) -> DataFrame:
-    """The activity of every given chat, silent ones included."""
-    activity = pairs.groupBy(F.col("chat_id").alias("id")).agg(
-        F.sum("messages").alias("messages"),
-        F.count("sender_id").alias("senders"),
-        F.min("first_at").alias("first_at"),
-        F.max("last_at").alias("last_at"),
-    )
-    return chats.join(activity, "id", "left").select(
+def describe_chats(totals: DataFrame, chats: DataFrame) -> DataFrame:
+    """The rows of `chat_statistics` for the given chats, from totals like those of `activity`."""
+    return chats.join(totals, "id", "left").select(
         F.col("id").alias("chat_id"),
         chat_label("name").alias("chat_name"),
         "chat_type",
@@ -73,15 +83,18 @@ def chat_statistics(pairs: DataFrame, chats: DataFrame) -> DataFrame:
     )
 
 
+def with_group_traffic(chats: DataFrame) -> DataFrame:
+    """The chats whose messages count as group traffic: those of any type but exactly 'private'."""
+    return chats.where(F.col("chat_type") != "private")
+
+
 def daily_message_stats(daily: DataFrame, chats: DataFrame) -> DataFrame:
     """Messages, senders and chats per day, split into private and group traffic.
 
     Messages of unknown or untyped chats are private. The type is looked up once per chat and day,
     not once per message, so a huge chat is no hot key.
     """
-    groups = chats.where(F.col("chat_type") != "private").select(
-        F.col("id").alias("member"), F.lit(True).alias("is_group")
-    )
+    groups = with_group_traffic(chats).selectExpr("id AS member", "true AS is_group")
     in_chat = _is_known("chat_id")
     return (
         daily.join(groups, "member", "left")
@@ -98,9 +111,8 @@ def daily_message_stats(daily: DataFrame, chats: DataFrame) -> DataFrame:
 
 def weekday_message_stats(weekly: DataFrame) -> DataFrame:
     """Messages, senders and chats per day of the week from Monday = 0; always seven rows."""
-    week = weekly.sparkSession.range(0, len(WEEKDAY_NAMES), 1, 1)
     return (
-        stack([weekly, week.select(F.col("id").cast("int").alias("weekday"))])
+        with_every_group(weekly, "weekday", WEEKDAYS)
         .groupBy("weekday")
         .agg(
             weekday_label(F.col("weekday")).alias("weekday_name"),
@@ -118,6 +130,7 @@ def hourly_message_stats(counts: DataFrame) -> DataFrame:
 
 
 def message_type_summary(counts: DataFrame) -> DataFrame:
+    """Messages per type, undated ones included."""
     return counts.groupBy("message_type").agg(F.sum("messages").alias("total_count"))
 
 

@@ -1,7 +1,13 @@
-"""The reports of this package, computed from a folder of operational tables."""
+"""The reports of this package, computed from the operational tables at `data_dir`.
+
+Unless a report says otherwise, it counts visible messages, each once, and listings of any status.
+Days and hours are UTC, and a row without a time belongs to none of them.
+"""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.analytics import conversations, estimates, marketplace, messaging, overview, trends
@@ -10,61 +16,88 @@ from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.schemas import OPERATIONAL_TABLES
-from chatbazaar.serving.candidates import visible_texts
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.store import Upsert
-from chatbazaar.sources.tables import open_tables
+from chatbazaar.sources.tables import open_tables, visible_texts
+from chatbazaar.stores import Upsert, open_store
 
 
 def user_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visible messages, chats written in and last message time of every active user."""
+    """Visible messages, chats written in and last message time of every active user.
+
+    Every active user has a row, with zeros and no time if they never wrote. Messages of inactive or
+    unknown senders are in no row, although they count in the chat and calendar reports.
+    """
     tables = open_tables(spark, data_dir)
     pairs = messaging.sender_chat_pairs(tally_copies(tables.visible_copies, "sender_id", "chat_id"))
     return messaging.user_statistics(pairs, tables.active_users)
 
 
 def chat_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visible messages, senders and first and last message time of every chat."""
+    """Visible messages, senders and first and last message time of every chat.
+
+    Every chat has a row, whoever its senders are, and one without a name is shown as 'Chat
+    Privado'. Messages that point to a missing chat are left out.
+    """
     tables = open_tables(spark, data_dir)
     pairs = messaging.sender_chat_pairs(tally_copies(tables.visible_copies, "sender_id", "chat_id"))
     return messaging.chat_statistics(pairs, tables.chats)
 
 
 def daily_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, senders and chats per UTC day, split into private and group traffic."""
+    """Messages, senders and chats per UTC day, split into private and group traffic.
+
+    Senders and chats are exact distinct counts, and days without messages have no row. Traffic is
+    private if the chat is of type 'private' or is missing. Any other type counts as a group.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.visible_copies, "date", "sender_id", "chat_id")
     return messaging.daily_message_stats(messaging.presence(tallies, "date"), tables.chats)
 
 
 def hourly_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per UTC hour of the day."""
+    """Messages per UTC hour of the day.
+
+    All days are added up to show the daily rhythm. An hour without messages has no row.
+    """
     copies = open_tables(spark, data_dir).visible_copies
     return messaging.hourly_message_stats(tally_copies(copies, "hour"))
 
 
 def weekday_message_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, senders and chats for each of the seven days of the week."""
+    """Messages, senders and chats for each of the seven days of the week.
+
+    Monday is 0. Senders and chats are counted distinctly across all weeks, and a silent weekday has
+    zeros, so that a chart always gets seven bars.
+    """
     copies = open_tables(spark, data_dir).visible_copies
     tallies = tally_copies(copies, "weekday", "sender_id", "chat_id")
     return messaging.weekday_message_stats(messaging.presence(tallies, "weekday"))
 
 
 def message_type_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages per type; a message without a type is text."""
+    """Messages per type; a message without a type is text.
+
+    Types are not normalised, so stray spellings such as 'Text' show up as rows of their own.
+    """
     copies = open_tables(spark, data_dir).visible_copies
     return messaging.message_type_summary(tally_copies(copies, "message_type"))
 
 
 def top_message_senders(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The users who sent most messages, deleted messages and inactive users included."""
+    """The users who sent most messages, deleted messages and inactive users included.
+
+    Only senders found in `users` are ranked. Ties go to the lower id.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.message_copies, "sender_id")
     return messaging.top_message_senders(tallies, tables.users, n)
 
 
 def platform_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline counts of users, chats, messages and listings."""
+    """Headline counts of users, chats, messages and listings.
+
+    One row has all and active users; all, private and group chats; all and visible messages; and
+    all, active and sold listings. Rows of another type or status count only in their total.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.message_copies, "is_deleted")
     return overview.platform_summary(tables.users, tables.chats, tallies, tables.listings)
@@ -79,12 +112,21 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def marketplace_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Overall listing counts, revenue and average price."""
+    """Overall listing counts, revenue and average price.
+
+    Always one row. Revenue is the asking price of the sold listings, while the average covers every
+    listing, free ones too. Statuses other than active, sold and cancelled count only in the total.
+    """
     return marketplace.marketplace_statistics(listing_totals(open_tables(spark, data_dir).listings))
 
 
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """The leading sellers, ranked once by sold listings and once by all listings."""
+    """The leading sellers, ranked once by sold listings and once by all listings.
+
+    `ranked_by` is 'sold' or 'listed', and `items_sold` holds the count that this ranking goes by.
+    Revenue is that of sold listings in both. Ties go to the lower id, and a seller who is not an
+    active user is shown as 'User <id>'.
+    """
     tables = open_tables(spark, data_dir)
     totals = listing_totals(tables.listings, "seller_id")
     rankings = {
@@ -95,34 +137,55 @@ def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
 
 
 def category_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing counts by status and average price per category."""
+    """Listing counts by status and average price per category.
+
+    A category has a row if a listing names it, with a null name if it no longer exists.
+    Uncategorised listings are left out; `predict_listing_category` can fill that gap.
+    """
     tables = open_tables(spark, data_dir)
     totals = listing_totals(tables.listings, "category_id")
     return marketplace.category_statistics(totals, tables.categories)
 
 
 def seller_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing counts and values per seller."""
+    """Listing counts and values per seller.
+
+    Everyone with a listing has a row: how many they listed, how many are active and sold, their
+    mean and total asking price, and the total of those sold. A seller who is not an active user is
+    shown as 'User <id>'.
+    """
     tables = open_tables(spark, data_dir)
     totals = listing_totals(tables.listings, "seller_id")
     return marketplace.seller_statistics(totals, tables.active_users)
 
 
 def chat_marketplace_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listing counts per chat."""
+    """Listing counts per chat.
+
+    Shows where the selling happens. Every chat id on a listing has a row. Its name is 'Chat
+    Privado' if the chat has none, and null if the chat is missing.
+    """
     tables = open_tables(spark, data_dir)
     totals = listing_totals(tables.listings, "chat_id")
     return marketplace.chat_marketplace_stats(totals, tables.chats)
 
 
 def daily_marketplace_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings created and sold per UTC day, with the day's average asking price."""
+    """Listings created and sold per UTC day, with the day's average asking price.
+
+    A sale is dated by `sold_at` alone, whatever the status says. The average is over the listings
+    created that day, and is 0 on a day that saw only sales.
+    """
     listings = open_tables(spark, data_dir).listings
     return marketplace.daily_marketplace_stats(marketplace.listing_days(listings))
 
 
 def seller_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many seller profiles declare each category."""
+    """How many seller profiles declare each category.
+
+    Profiles are counted, not people. Links from missing profiles are ignored, and a category that
+    nobody declares has no row.
+    """
     tables = open_tables(spark, data_dir)
     declarations = marketplace.category_declarations(tables.declared_categories)
     return marketplace.seller_category_stats(declarations, tables.categories)
@@ -131,7 +194,12 @@ def seller_category_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def marketplace_overview(
     spark: SparkSession, data_dir: str, chat_id: int | None = None, seller_id: int | None = None
 ) -> DataFrame:
-    """Listing counts with the ten best sellers, optionally for one chat or one seller."""
+    """Listing counts with the ten best sellers, optionally for one chat or one seller.
+
+    One row. The nested ranking holds known users with at least one sale. The chat filter narrows
+    everything, but the seller filter only the counts, so that sellers see themselves next to the
+    leaders.
+    """
     tables = open_tables(spark, data_dir)
     return marketplace.filtered_statistics(tables.listings, tables.users, chat_id, seller_id)
 
@@ -139,7 +207,11 @@ def marketplace_overview(
 def chat_top_sellers(
     spark: SparkSession, data_dir: str, chat_id: int | None = None, seller_id: int | None = None
 ) -> DataFrame:
-    """Listing counts and the ten best sellers of every chat."""
+    """Listing counts and the ten best sellers of every chat.
+
+    This is `marketplace_overview` for all chats with listings at once, and takes the same filters.
+    A chat where no known user has sold anything has an empty ranking.
+    """
     tables = open_tables(spark, data_dir)
     return marketplace.filtered_statistics(
         tables.listings, tables.users, chat_id, seller_id, per_chat=True
@@ -147,7 +219,13 @@ def chat_top_sellers(
 
 
 def seller_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sales rate, negotiated discount, main category and undeclared listings of every seller."""
+    """Sales rate, negotiated discount, main category and undeclared listings of every seller.
+
+    `sell_through` is the share of listings sold. `discount` compares total negotiated with total
+    asking prices where both are positive, and is null if there are none. The main category is the
+    most used one, the lowest id on a tie. A listing is undeclared if none of the seller's profiles
+    names its category.
+    """
     tables = open_tables(spark, data_dir)
     return marketplace.seller_dashboard(
         tables.listings, tables.seller_profiles, tables.seller_categories
@@ -155,57 +233,96 @@ def seller_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The leading users, chats, categories and sellers, and the latest days."""
+    """The leading users, chats, categories and sellers, and the latest days.
+
+    Each row has its `board`, `position`, the id or date as `entry`, and the count as `total`. The
+    boards and their lengths are those of `overview.BOARDS`; ties go to the lower id.
+    `stored_leaderboards` reads the same from a loaded store.
+    """
     resources = operational_resources(open_tables(spark, data_dir))
     needed = [board.table for board in overview.BOARDS.values()]
     return overview.leaderboards(analytic_tables(resources, needed))
 
 
 def daily_platform_overview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free daily table of sign-ups, new chats, messages, listings and sales."""
+    """A gap-free daily table of sign-ups, new chats, messages, listings and sales.
+
+    Every date from the first event to the last has a row, so that trend lines need no filling. It
+    also carries the number of users so far, active or not, and the messages of the last seven days.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.visible_copies, "date")
     return trends.daily_platform_overview(tables.users, tables.chats, tallies, tables.listings)
 
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and monthly active senders for every day."""
+    """Exact daily, weekly and monthly active senders for every day.
+
+    The spans are the 1, 7 and 30 days up to each date between the first and the last message.
+    `stickiness` is the share of the monthly senders who wrote that day.
+    """
     return trends.rolling_active_users(open_tables(spark, data_dir).visible_copies)
 
 
 def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each monthly sign-up cohort that sends messages in later months."""
+    """The share of each monthly sign-up cohort that sends messages in later months.
+
+    `month_offset` is 0 for the month of signing up, and has a row only if someone wrote then. A
+    cohort includes its silent and inactive users. Messages from before the sign-up month are
+    ignored.
+    """
     tables = open_tables(spark, data_dir)
     return trends.signup_cohort_retention(tables.users, tables.visible_copies)
 
 
 def listing_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly conversion from group text messages to listings to sales."""
+    """Monthly conversion from group text messages to listings to sales.
+
+    Each stage counts messages, in the month in which they were sent: those that could be listed,
+    those that were, and those with a sold listing. Each rate is relative to the stage before.
+    """
     tables = open_tables(spark, data_dir)
     texts = visible_texts(tables.message_copies)
     return trends.listing_funnel(texts, tables.chats, tables.listings)
 
 
 def category_sale_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long listings take to sell in each category, with exact percentiles."""
+    """How long listings take to sell in each category, with exact percentiles.
+
+    The wait is in whole seconds from creation to sale, over sold listings whose two times are
+    present and in that order. The median and the 90th percentile are waits that really occurred,
+    not interpolations.
+    """
     tables = open_tables(spark, data_dir)
     return trends.category_sale_speed(tables.listings, tables.categories)
 
 
-def chat_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chat's history cut into conversations at silences of over thirty minutes."""
-    return conversations.chat_sessions(open_tables(spark, data_dir).visible_messages)
+def chat_sessions(spark: SparkSession, data_dir: str, gap_minutes: float = 30) -> DataFrame:
+    """Every chat's history cut into conversations at silences longer than `gap_minutes`.
+
+    Sessions are numbered from 1 in each chat and have their first and last time, their messages and
+    senders, and who opened them.
+    """
+    copies = open_tables(spark, data_dir).visible_copies
+    return conversations.chat_sessions(copies, timedelta(minutes=gap_minutes))
 
 
 def chat_reply_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How quickly people answer each other in each chat."""
+    """How quickly people answer each other in each chat.
+
+    A message is a reply if the one before it in the chat came from someone else, however long ago.
+    Chats with replies get their number, the mean and the lower median delay in whole seconds, and
+    how many came within a minute.
+    """
     return conversations.chat_reply_times(open_tables(spark, data_dir).visible_messages)
 
 
 def approx_active_counts(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Estimated distinct senders and chats per day, month and overall, from stored daily sketches.
 
-    Days already in the store that the input no longer covers still count.
+    Exact distinct counts of days cannot be added up, but sketches can be merged, so longer periods
+    need no second pass over the messages. The error is about one percent. Days already in the store
+    that the input no longer covers still count.
     """
     sketches = estimates.daily_activity_sketches(open_tables(spark, data_dir).visible_copies)
     target = open_store(spark, store)
@@ -214,5 +331,9 @@ def approx_active_counts(spark: SparkSession, data_dir: str, store: str | None =
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated price bands per category and currency."""
+    """Estimated price bands per category and currency.
+
+    Gives the quartiles and the 95th percentile of positive prices, for price filters. Each is a
+    real price whose rank is off by at most 0.05 percent. A listing without a currency is in USD.
+    """
     return estimates.price_quantiles(open_tables(spark, data_dir).listings)

@@ -33,12 +33,14 @@ def tally_each(messages: DataFrame) -> DataFrame:
     )
 
 
-def tally_copies(copies: DataFrame, *dimensions: Column | str) -> DataFrame:
+def tally_copies(copies: DataFrame, *dimensions: Column | str, **extremes: Column) -> DataFrame:
     """Tallies along the given dimensions that count each message once, however often it repeats.
 
     Dropping repeats by id would shuffle every message and scatter neighbours. Here 64 consecutive
     ids share one word with a bit for each, which copies can only set again. Ids are handed out in
     time order, so many messages collapse into a word before the shuffle, and no group is large.
+
+    `extremes` are further aggregates that repeats cannot change, such as a minimum.
     """
     word = F.shiftright("id", _WORD_BITS).alias("_word")
     bit = F.expr(f"shiftleft(1L, CAST(pmod(id, {2**_WORD_BITS}) AS int))")
@@ -49,6 +51,7 @@ def tally_copies(copies: DataFrame, *dimensions: Column | str) -> DataFrame:
             F.bit_count(F.bit_or(bit)).alias("messages"),
             F.min("sent_at").alias("first_at"),
             F.max("sent_at").alias("last_at"),
+            *(extreme.alias(name) for name, extreme in extremes.items()),
         )
         .drop("_word")
     )

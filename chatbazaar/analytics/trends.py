@@ -64,8 +64,8 @@ def rolling_active_users(messages: DataFrame) -> DataFrame:
 
     changes = []
     for span, days in ACTIVITY_SPANS.items():
-        changes.append(change(span, F.col("date"), F.col("count")))
-        changes.append(change(span, F.date_add("date", F.least("gap", F.lit(days))), -F.col("count")))
+        end = F.date_add("date", F.least("gap", F.lit(days)))
+        changes += [change(span, F.col("date"), F.col("count")), change(span, end, -F.col("count"))]
     net = (
         stretches.select(F.inline(F.array(*changes)))
         .groupBy("date")

@@ -69,7 +69,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(show, truncate=60)
 
 
-def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type) -> None:
+def _add_argument(
+    command: argparse.ArgumentParser, parameter: inspect.Parameter, hint: type
+) -> None:
     kind = next((option for option in typing.get_args(hint) if option is not type(None)), hint)
     settings = {"type": {date: date.fromisoformat, datetime: _instant}.get(kind, kind)}
     if kind is bool:
@@ -80,7 +82,9 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(parameter.name, **settings)
     else:
         flag = "--" + parameter.name.replace("_", "-")
-        command.add_argument(flag, default=parameter.default, help="default: %(default)s", **settings)
+        command.add_argument(
+            flag, default=parameter.default, help="default: %(default)s", **settings
+        )
 
 
 def _instant(text: str) -> datetime:

@@ -28,6 +28,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at("")))
 
+    def count(self, pattern: str) -> int:
+        """The number of entries whose name matches a glob pattern."""
+        return len(self._fs.globStatus(self._at(pattern)) or ())
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:
@@ -47,12 +51,6 @@ class Folder:
             stream.close()
         return self._fs.rename(draft, self._at(name))
 
-    def move(self, name: str, new_name: str) -> None:
-        """Rename an entry within this folder or its subfolders."""
-        self._fs.mkdirs(self._at(new_name).getParent())
-        if not self._fs.rename(self._at(name), self._at(new_name)):
-            raise OSError(f"could not move {name} to {new_name} in {self.path}")
-
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 

@@ -12,6 +12,7 @@ from chatbazaar.functions.rules import DEFAULT_MESSAGE_TYPE
 UNNAMED_CHAT = "Chat Privado"
 UNKNOWN_USER_PREFIX = "User "
 WEEKDAY_NAMES = ("Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun")
+WEEKDAYS = range(len(WEEKDAY_NAMES))
 
 
 def chat_label(name: Column | str) -> Column:

@@ -9,7 +9,7 @@ from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.functions.numbers import money_total, or_zero
 from chatbazaar.operators.joins import lookup, lookup_each, repeated_lookups
 from chatbazaar.operators.ordering import top_per_group
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 ITERATIONS = 6
 LABELS_PER_NODE = 3
@@ -39,7 +39,7 @@ def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> Da
         for iteration in range(iterations):
             heard = chats_of(of_users)
             if iteration == 0:
-                # A chat's own label is at first only its echo, and counts only if nothing else does.
+                # At first a chat's own label is just its echo, and counts only as a last resort.
                 echo = F.col("label") == F.col("chat_id")
                 heard = heard.withColumn("votes", F.when(echo, 1).otherwise(F.col("votes")))
             of_users = materialize(_strongest(members_of(_strongest(heard, "chat_id")), "user_id"))
@@ -62,7 +62,9 @@ def user_communities(
     )
 
 
-def community_activity(communities: DataFrame, tallies: DataFrame, listings: DataFrame) -> DataFrame:
+def community_activity(
+    communities: DataFrame, tallies: DataFrame, listings: DataFrame
+) -> DataFrame:
     """Per community: its size, how much its members write, and how much they list and sell."""
     sent = tallies.groupBy(F.col("sender_id").alias("user_id")).agg(F.sum("messages").alias("sent"))
     listed = listing_totals(listings, "seller_id").withColumnRenamed("seller_id", "user_id")

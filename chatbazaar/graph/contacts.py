@@ -10,7 +10,7 @@ from chatbazaar.operators.components import connected_components
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each, repeated_lookups
 from chatbazaar.operators.ordering import top
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import chats_of_type
 
 

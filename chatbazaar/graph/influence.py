@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import repeated_lookups
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 DAMPING = 0.85
 ITERATIONS = 10
@@ -22,7 +22,8 @@ def influence_rank(
     A reply passes on a share of its sender's score. Senders who never reply spread theirs evenly
     over everyone. `senders` may repeat a `sender_id`.
     """
-    edges = materialize(replies.groupBy("sender_id", "replied_to").agg(F.count("*").alias("weight")))
+    weight = F.count("*").alias("weight")
+    edges = materialize(replies.groupBy("sender_id", "replied_to").agg(weight))
     ends = [
         senders.selectExpr("sender_id AS user_id"),
         edges.selectExpr("sender_id AS user_id", "weight AS replies_sent"),
@@ -38,7 +39,9 @@ def influence_rank(
             per_reply = scores.where("replies_sent > 0").selectExpr(
                 "user_id AS sender_id", "score / replies_sent AS per_reply"
             )
-            flows = edges_from(per_reply).selectExpr("replied_to user_id", "weight * per_reply flow")
+            flows = edges_from(per_reply).selectExpr(
+                "replied_to AS user_id", "weight * per_reply AS flow"
+            )
             unspent = scores.where("replies_sent = 0").agg(or_zero(F.sum("score"))).scalar()
             received = or_zero(F.sum("flow")) + unspent * even_share
             score = (1 - damping) * even_share + damping * received

@@ -1,4 +1,4 @@
-"""The graph reports, computed from a folder of operational tables."""
+"""The graph reports, computed from the operational tables at `data_dir`."""
 
 from __future__ import annotations
 
@@ -12,13 +12,22 @@ from chatbazaar.sources.tables import Tables, open_tables
 
 
 def contact_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The circles of users that private chats connect, directly or through others."""
+    """The circles of users that private chats connect, directly or through others.
+
+    Every user gets the size of their circle and, as its id, the lowest user id in it. Someone
+    without a private chat is a circle of one. Memberships of missing users or chats connect nobody.
+    """
     tables = open_tables(spark, data_dir)
     return contacts.circles(tables.users, _memberships(tables, "private"))
 
 
 def seller_reach_hops(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    """How many shared groups separate each user from the `n` best sellers; null if none do."""
+    """How many shared groups separate each user from the `n` best sellers; null if none do.
+
+    Shows how far word of mouth has to travel. The sellers are the users with most sold listings, at
+    0 hops, and members of a common group are one hop apart. Of equally near sellers, the one with
+    the lowest id is named.
+    """
     tables = open_tables(spark, data_dir)
     sellers = contacts.best_sellers(tables.users, tables.listings, n)
     reached = contacts.hops_from(sellers, _memberships(tables, "group"))
@@ -27,20 +36,33 @@ def seller_reach_hops(spark: SparkSession, data_dir: str, n: int = 10) -> DataFr
 
 
 def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Senders ranked by the replies that they draw from other well-answered senders."""
+    """Senders ranked by the replies that they draw from other well-answered senders.
+
+    The score is ten iterations of PageRank in which every reply is a link from its sender to the
+    author of the message before it. All senders of dated, visible messages take part, and their
+    scores add up to 1.
+    """
     tables = open_tables(spark, data_dir)
     senders = tables.visible_copies.dropna(subset="sent_at")
     return influence_rank(senders, replies(tables.visible_messages))
 
 
 def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every user's community of people who share many chats, and its size."""
+    """Every user's community of people who share many chats, and its size.
+
+    Unlike contact circles, which one stray link merges, communities follow where ties are dense.
+    Chats of any type count, large ones less. A community is named by its lowest user id.
+    """
     tables = open_tables(spark, data_dir)
     return communities.user_communities(contacts.user_ids(tables.users), _memberships(tables))
 
 
 def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Messages, listings and sales per community."""
+    """Messages, listings and sales per community.
+
+    Each community of `user_communities` gets its members, how many of them write and sell, and what
+    they have sent, listed and sold in any chat.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.visible_copies, "sender_id")
     members = user_communities(spark, data_dir)

@@ -3,6 +3,9 @@
 A job reads requests and tables from `data_dir`, which it never changes, and keeps the changed
 tables, the outcomes and the refused requests in the folder `store`. Jobs that share a store build
 on each other's changes. Without a store they work in the session's scratch space.
+
+Requests take effect in the order of their time, then their id. A request gets the first outcome
+that applies, in the order in which a job names them, and is never applied again by a rerun.
 """
 
 from __future__ import annotations
@@ -16,20 +19,24 @@ from chatbazaar import schemas
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.maintenance import categories, chats, listings, profiles, users
-from chatbazaar.maintenance.cascade import DELETE_KINDS, Cascade
+from chatbazaar.maintenance.cascade import DELETE_KINDS, Cascade, describe_effects
 from chatbazaar.maintenance.decisions import is_accepted
-from chatbazaar.maintenance.ledger import SIGNUP, RequestLedger
+from chatbazaar.maintenance.ledger import SIGNUP, RequestLedger, upserts
 from chatbazaar.maintenance.replay import replay
 from chatbazaar.operators.frames import stack
 from chatbazaar.quality.tables import repeated_values
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.scratch import materialize
-from chatbazaar.sources.store import Append, Replace, Upsert
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import Append, Replace, open_store
 
 
 def append_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Add valid signups to users, first come first served on username and email."""
+    """Add valid signups to users, first come first served on username and email.
+
+    A signup is 'invalid' if its username, email or full name breaks `chatbazaar.functions.rules`,
+    'exists' if a user has its username or email, and 'taken' if an earlier added signup has. A
+    refused signup reserves nothing. Returns each outcome, with the new user's id if 'added'.
+    """
     ledger = RequestLedger(spark, data_dir, store)
     decided = users.decide_signups(ledger.pending(SIGNUP), ledger.tables.users)
     decided = ledger.with_new_ids(decided, SIGNUP, [ledger.source.users.select("id")])
@@ -40,7 +47,12 @@ def append_users(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def append_chats(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Create the requested chats whose members all exist, with their membership rows."""
+    """Create the requested chats whose members all exist, with their membership rows.
+
+    A request is refused for a 'bad_type', for 'too_few_members' if it names fewer than two, and for
+    'bad_members' if one is null, repeated or unknown. The first member is the creator. Returns each
+    outcome, with the creator, member count and new id if 'added'.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "create_chat"
     in_use = [ledger.source.chats.select("id"), ledger.source.chat_members.select("chat_id")]
     decided = chats.decide_chats(ledger.pending(kind), ledger.tables.users)
@@ -56,7 +68,12 @@ def append_chats(spark: SparkSession, data_dir: str, store: str | None = None) -
 
 
 def append_messages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Add the posted messages whose chat and sender exist."""
+    """Add the posted messages whose chat and sender exist.
+
+    A post is 'invalid' without a chat, a sender or content, and is then checked for an
+    'unknown_chat' and an 'unknown_user'. Senders need not be members, and a post sent twice is
+    added twice. Returns each outcome, with the type, time and new id if 'added'.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "create_message"
     decided = chats.decide_messages(ledger.pending(kind), ledger.tables.chats, ledger.tables.users)
     decided = ledger.with_new_ids(decided, kind, [ledger.source.message_copies.select("id")])
@@ -67,7 +84,13 @@ def append_messages(spark: SparkSession, data_dir: str, store: str | None = None
 
 
 def create_listings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Turn group messages into listings on request, at most one listing per message."""
+    """Turn group messages into listings on request, at most one listing per message.
+
+    The reasons to refuse are 'invalid' (ids, title, price or currency), 'unknown_message',
+    'wrong_chat', 'unknown_chat', 'not_group', 'already_listed', 'unknown_category', and 'repeat' if
+    an earlier request got the message. A new listing is active and belongs to the message's sender.
+    Returns each outcome, with the seller and the terms if 'added'.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "create_listing"
     tables = ledger.tables
     screened = listings.screen_new_listings(
@@ -82,38 +105,59 @@ def create_listings(spark: SparkSession, data_dir: str, store: str | None = None
 
 
 def patch_listings(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply partial updates to listings in time order, and return all listings."""
+    """Apply partial updates to listings in time order, and return all listings.
+
+    An update sets just the fields that it sent, even to null. It is refused whole if the listing is
+    missing or a sent title, price or status is bad. `updates_applied` counts a listing's accepted
+    updates.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "update_listing"
     before = ledger.tables.listings
     decided = materialize(listings.decide_updates(ledger.pending(kind), before))
     changed = listings.updated_listings(before, decided)
-    ledger.commit([decided], [Upsert("marketplace_items", changed, ["id"])])
+    ledger.commit([decided], upserts({"marketplace_items": changed}))
     after = ledger.tables.listings.select("id", *listings.PATCHABLE_FIELDS, "sold_at")
     return _with_update_counts(after, ledger.outcomes(kind), "item_id")
 
 
 def append_categories(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Add the requested categories whose name is new."""
+    """Add the requested categories whose name is new.
+
+    A name is 'invalid' unless it has 1 to 100 characters. It 'exists' if a category has it, and is
+    a 'repeat' if an earlier request got it. Returns each outcome, with the new id if 'added'.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "create_category"
     decided = categories.decide_new_categories(ledger.pending(kind), ledger.tables.categories)
     decided = ledger.with_new_ids(decided, kind, [ledger.source.categories.select("id")])
     ledger.commit([decided], [Append("marketplace_categories", categories.new_categories(decided))])
-    return ledger.outcomes(kind).selectExpr("request_id", "name", "outcome", "new_id AS category_id")
+    return ledger.outcomes(kind).selectExpr(
+        "request_id", "name", "outcome", "new_id AS category_id"
+    )
 
 
 def patch_categories(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply partial updates to categories without creating name clashes, and return them all."""
+    """Apply partial updates to categories without creating name clashes, and return them all.
+
+    An update sets just the fields that it sent. It is refused whole if the category is missing, or
+    if it sends a name that is invalid or belongs to another category at that moment.
+    `updates_applied` counts a category's accepted updates.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "update_category"
     before = ledger.tables.categories
     decided = categories.decide_naming(ledger.pending(kind), before)
     changed = categories.updated_categories(before, decided)
-    ledger.commit([decided], [Upsert("marketplace_categories", changed, ["id"])])
+    ledger.commit([decided], upserts({"marketplace_categories": changed}))
     after = ledger.tables.categories.select("id", *categories.PATCHABLE_FIELDS)
     return _with_update_counts(after, ledger.outcomes(kind), "category_id")
 
 
 def delete_categories(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Delete the requested categories that no listing uses, with their seller links."""
+    """Delete the requested categories that no listing uses, with their seller links.
+
+    A request is 'not_found' if the category is missing or already deleted, and 'in_use' if listings
+    of any status block it. Returns each outcome with the number of blocking listings or removed
+    links.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "delete_category"
     tables = ledger.tables
     stock = categories.stock_changes(tables.listings)
@@ -121,7 +165,7 @@ def delete_categories(spark: SparkSession, data_dir: str, store: str | None = No
     decided = materialize(categories.with_links_removed(decided, tables.seller_categories))
     cascade = Cascade(tables, {schemas.CATEGORIES.name: categories.deleted_categories(decided)})
     affected = [schemas.CATEGORIES, schemas.SELLER_CATEGORIES]
-    ledger.commit([decided], [Replace(table.name, cascade.survivors(table)) for table in affected])
+    ledger.commit([decided], upserts({table.name: cascade.changes(table) for table in affected}))
     return ledger.outcomes(kind).select(
         "request_id", "category_id", "outcome", "blocking_items", "links_removed"
     )
@@ -133,8 +177,15 @@ def deletable_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.unused_categories(tables.categories, tables.listings)
 
 
-def append_seller_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Create seller profiles, one per existing user, linked to the existing categories named."""
+def append_seller_profiles(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Create seller profiles, one per existing user, linked to the existing categories named.
+
+    A request is refused for an 'unknown_user', if the user already 'has_profile', or as a 'repeat'
+    of an earlier one. Unknown categories are dropped without refusing it. Returns each outcome,
+    with the linked categories and the new id if 'added'.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "create_profile"
     tables, source = ledger.tables, ledger.source
     decided = profiles.decide_new_profiles(
@@ -155,16 +206,25 @@ def append_seller_profiles(spark: SparkSession, data_dir: str, store: str | None
     )
 
 
-def patch_seller_profiles(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Apply partial updates to seller profiles and their category sets, and return them all."""
+def patch_seller_profiles(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Apply partial updates to seller profiles and their category sets, and return them all.
+
+    An update sets just the fields that it sent, and is refused only if the profile is missing. A
+    list of categories, even an empty one, replaces all links by those of its entries that exist.
+    `updates_applied` counts a profile's accepted updates.
+    """
     ledger, kind = RequestLedger(spark, data_dir, store), "update_profile"
     tables = ledger.tables
-    decided = profiles.decide_updates(ledger.pending(kind), tables.seller_profiles, tables.categories)
-    writes = [
-        Upsert("seller_profiles", profiles.updated_profiles(tables.seller_profiles, decided), ["id"]),
-        Replace("seller_categories", profiles.updated_links(tables.seller_categories, decided)),
-    ]
-    ledger.commit([decided], writes)
+    decided = profiles.decide_updates(
+        ledger.pending(kind), tables.seller_profiles, tables.categories
+    )
+    changes = {
+        "seller_profiles": profiles.updated_profiles(tables.seller_profiles, decided),
+        "seller_categories": stack(profiles.replaced_links(tables.seller_categories, decided)),
+    }
+    ledger.commit([decided], upserts(changes))
     linked = tables.seller_categories.groupBy(F.col("seller_profile_id").alias("id")).agg(
         F.sort_array(F.collect_list("category_id")).alias("linked")
     )
@@ -175,15 +235,20 @@ def patch_seller_profiles(spark: SparkSession, data_dir: str, store: str | None
 
 
 def cascade_deletes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Delete users, chats and messages with all that depends on them; returns the affected rows."""
+    """Delete users, chats and messages with all that depends on them; returns the affected rows.
+
+    Deletions follow `schemas.FOREIGN_KEYS` through messages, listings, memberships, profiles and
+    category links. A chat outlives its creator and only loses that pointer. Each affected row is
+    reported once, by table and key, as 'deleted' or 'creator_cleared'.
+    """
     ledger = RequestLedger(spark, data_dir, store)
     requests = ledger.pending(*DELETE_KINDS)
     if "deletion_effects" not in ledger.store.tables() or not requests.isEmpty():
         cascade = Cascade.of_requests(requests, ledger.tables)
         affected = [t for t in schemas.OPERATIONAL_TABLES.values() if t is not schemas.CATEGORIES]
-        writes = [Replace(table.name, cascade.survivors(table)) for table in affected]
-        effects = Append("deletion_effects", cascade.effects(affected))
-        ledger.commit([cascade.decide(requests)], [*writes, effects])
+        changes = {table.name: cascade.changes(table) for table in affected}
+        effects = Append("deletion_effects", describe_effects(changes))
+        ledger.commit([cascade.decide(requests)], [*upserts(changes), effects])
     return ledger.store.read("deletion_effects")
 
 
@@ -207,7 +272,10 @@ def replay_request_log(
 def bulk_user_import(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Build a new users table from raw signups, cleaning them and making usernames unique.
 
-    Users keep their signup's id. Rows that cannot be loaded go to `refused_signups`.
+    Where `append_users` refuses, this repairs: text is cut to fit, phone numbers are reduced to
+    digits, and repeats of a username get '_1', '_2' and so on. A row is `loaded`, under its
+    signup's id, if it is complete and no earlier row has its username or email. The others go to
+    `refused_signups`.
     """
     decided = users.decide_import(open_tables(spark, data_dir).signups)
     loaded = users.new_users(decided.withColumn("new_id", F.col("signup_id")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.jsontext import LOSSLESS_JSON
 from chatbazaar.maintenance.decisions import is_accepted, when_added
 from chatbazaar.operators.frames import stack
-from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.operators.ordering import numbered
 from chatbazaar.schemas import API_REQUESTS, OPERATIONAL_TABLES, SIGNUPS, Table
-from chatbazaar.sources.scratch import materialize, scratch_path
-from chatbazaar.sources.store import Append, FolderStore, Replace, Write, read_or_empty
+from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.tables import Tables, open_tables
+from chatbazaar.stores import Append, FolderStore, Upsert, Write, create_missing, read_or_empty
 
 SIGNUP = "signup"
 
@@ -80,8 +79,7 @@ class RequestLedger:
         if before is not None:
             requests = requests.where(F.col("received_at") < F.lit(before))
         order = ["received_at", F.col("kind") != SIGNUP, "request_id"]
-        steps = numbered(requests, order).withColumnRenamed("position", "step").drop("total")
-        return materialize(steps, partition_by="kind" if len(kinds) > 1 else None)
+        return numbered(requests, order).withColumnRenamed("position", "step").drop("total")
 
     def outcomes(self, *kinds: str) -> DataFrame:
         journal = read_or_empty(self.store, OUTCOMES)
@@ -108,9 +106,11 @@ class RequestLedger:
             for decided in decisions
         )
         journal = stack([OUTCOMES.empty(self.store.spark), *outcomes])
+        changed = (OPERATIONAL_TABLES.get(write.table) for write in writes)
+        create_missing(self.store, {t.name: self.source.read(t) for t in changed if t})
         self.store.publish(
             [
-                *map(self._on_stored_copy, writes),
+                *writes,
                 Append(OUTCOMES.name, OUTCOMES.conform(journal)),
                 Append(QUARANTINE, stack(map(refusals, decisions))),
             ]
@@ -120,15 +120,10 @@ class RequestLedger:
         stored = table.name in self.store.tables()
         return self.store.read(table.name) if stored else self.source.read(table)
 
-    def _on_stored_copy(self, write: Write) -> Write:
-        """Turn the first change to a table into a copy of the source with that change."""
-        table = OPERATIONAL_TABLES.get(write.table)
-        if table is None or isinstance(write, Replace) or write.table in self.store.tables():
-            return write
-        rows = self.source.read(table)
-        if not isinstance(write, Append):
-            rows = with_key_not_in(rows, write.rows, write.key)
-        return Replace(write.table, rows.unionByName(write.rows))
+
+def upserts(changes: Mapping[str, DataFrame]) -> list[Write]:
+    """The writes for changed rows of operational tables, given by table name."""
+    return [Upsert(name, rows, OPERATIONAL_TABLES[name].key) for name, rows in changes.items()]
 
 
 def refusals(decided: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Suggesting a listing's category from its words, with naive Bayes: one pass to fit, none to join."""
+"""Suggesting a listing's category from its words, with naive Bayes, which fits in one pass."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chatbazaar.models import training
 from chatbazaar.operators.joins import lookup
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 HASHED_WORDS = 2**14
 # A title names the thing while a description wanders, so a title word counts this many times.

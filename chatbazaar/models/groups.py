@@ -17,7 +17,7 @@ from chatbazaar.models import training
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
 from chatbazaar.operators.ordering import in_position_order, numbered, top_per_group
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 RECOMMENDATIONS = 10
 
@@ -37,7 +37,8 @@ def recommend_and_evaluate(
         how="inner",
     )
     hit = F.max(F.array_contains("recommended", F.col("chat_id")).cast("int"))
-    users, rate = judged.groupBy("user_id").agg(hit.alias("hit")).agg(F.count("*"), F.avg("hit")).first()
+    per_user = judged.groupBy("user_id").agg(hit.alias("hit"))
+    users, rate = per_user.agg(F.count("*"), F.avg("hit")).first()
     training.report_quality(memberships.sparkSession, model_dir, test_users=users, hit_rate=rate)
     return lists
 
@@ -47,9 +48,8 @@ def recommend(memberships: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
     labels = propagate_labels(memberships)
     users = memberships.groupBy("user_id").agg(F.count("*").alias("known_groups"))
     users = materialize(users.join(labels, "user_id"))
-    places = users.select(
-        "user_id", "label", F.explode(F.sequence(F.lit(1), F.col("known_groups") + n)).alias("place")
-    )
+    enough = F.sequence(F.lit(1), F.col("known_groups") + n)
+    places = users.select("user_id", "label", F.explode(enough).alias("place"))
     labelled = lookup(memberships, labels, "user_id", spread_by="chat_id")
 
     def suggestions(tier: int, within: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from chatbazaar.analytics.tallies import tally_copies
 from chatbazaar.graph.contacts import known_memberships
 from chatbazaar.models import category, groups, price, sale, segments
 from chatbazaar.models.training import TRAIN_BEFORE
-from chatbazaar.sources.scratch import scratch_path
+from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.tables import open_tables
 
 
@@ -20,7 +20,12 @@ def predict_listing_category(
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """A suggested category for every listing, so that uncategorised ones can enter the reports."""
+    """A suggested category for every listing, so that uncategorised ones can enter the reports.
+
+    Naive Bayes learns from the words of title and description. `split` is 'train' or 'test' for
+    listings with a known category, by whether they are older than `train_before`, and otherwise
+    'unlabelled'. Reports the test accuracy.
+    """
     tables = open_tables(spark, data_dir)
     return category.predict_categories(
         tables.listings, tables.categories, _folder(spark, model_dir), train_before
@@ -33,7 +38,12 @@ def predict_listing_sale(
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Every listing's chance of selling, judged by what is known when it is posted."""
+    """Every listing's chance of selling, judged by what is known when it is posted.
+
+    A logistic regression weighs the price against the usual one for such an item, along with
+    photos, description length and whether the price is negotiable. It learns from listings older
+    than `train_before`, and reports the area under the ROC curve on the rest.
+    """
     listings = open_tables(spark, data_dir).listings
     return sale.predict_sales(listings, _folder(spark, model_dir), train_before)
 
@@ -44,13 +54,22 @@ def suggest_listing_price(
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """A suggested asking price for every listing, from its title and category."""
+    """A suggested asking price for every listing, from its title and category.
+
+    The model learns from listings older than `train_before`. Those without a positive price are
+    'unpriced' and only get a suggestion. Reports the median test error, as a log ratio, next to
+    that of always suggesting the median price.
+    """
     listings = open_tables(spark, data_dir).listings
     return price.suggest_prices(listings, _folder(spark, model_dir), train_before)
 
 
 def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
-    """The active users in five segments by how much they chat and sell."""
+    """The active users in five segments by how much they chat and sell.
+
+    Users are clustered by the logarithms of their messages, chats, active days and listings.
+    Segment 0 is the least active. The means and sizes of the segments are stored beside the model.
+    """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.visible_copies, "sender_id", "chat_id", "date")
     counts = segments.activity_counts(tables.active_users, tallies, tables.listings)
@@ -63,7 +82,12 @@ def recommend_group_chats(
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
 ) -> DataFrame:
-    """Ten group chats for every group member to join, learned from who is in which group."""
+    """Ten group chats for every group member to join, learned from who is in which group.
+
+    Suggestions are the groups most popular in the user's community, then overall, that they are not
+    in yet. Memberships from `train_before` on are held out, and the share of users who later joined
+    a suggested group is reported.
+    """
     tables = open_tables(spark, data_dir)
     memberships = known_memberships(tables.chat_members, tables.users, tables.chats, "group")
     return groups.recommend_and_evaluate(memberships, _folder(spark, model_dir), train_before)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.models import training
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 HASHED_WORDS = 2**15
 # A word's effect is shrunk as if it had also been seen on this many ordinary listings.

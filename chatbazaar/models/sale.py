@@ -19,7 +19,7 @@ from chatbazaar.analytics.marketplace import is_sold
 from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.models import price, training
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 # Beyond this log ratio to the usual price, or this many photos, more makes no difference.
 MAX_MARK_UP = 2.0
@@ -75,8 +75,8 @@ def with_features(listings: DataFrame) -> DataFrame:
 
 def score(model: PipelineModel, featured: DataFrame) -> DataFrame:
     """Add `sale_probability` to the result of `with_features`."""
-    probability = vector_to_array(F.col("probability"))[1]
-    return model.transform(featured).select(*featured.columns, probability.alias("sale_probability"))
+    probability = vector_to_array(F.col("probability"))[1].alias("sale_probability")
+    return model.transform(featured).select(*featured.columns, probability)
 
 
 def _roc_area(scored: DataFrame) -> DataFrame:

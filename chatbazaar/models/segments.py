@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import or_zero
+from chatbazaar.scratch import materialize
 from chatbazaar.session import run_together
-from chatbazaar.sources.scratch import materialize
 
 COUNTS = ("n_messages", "n_chats", "n_days", "n_listings")
 SEGMENTS = 5

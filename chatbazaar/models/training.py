@@ -10,8 +10,8 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatbazaar.files import Folder
 from chatbazaar.functions.times import start_of_day
-from chatbazaar.sources.files import Folder
 
 log = logging.getLogger(__name__)
 

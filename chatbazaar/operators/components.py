@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 # A task contracts this many Arrow batches at a time, which bounds its memory.
 BATCHES_PER_CHUNK = 200

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +30,12 @@ def stack_tagged(tag: str, frames: Mapping[str, DataFrame]) -> DataFrame:
     return stack(rows.select(F.lit(name).alias(tag), "*") for name, rows in frames.items())
 
 
+def with_every_group(rows: DataFrame, column: str, values: Sequence[object]) -> DataFrame:
+    """Add a row of nulls per value, so that grouping by `column` yields each of them."""
+    groups = one_row(rows.sparkSession, values=list(values))
+    return stack([rows, groups.select(F.explode("values").alias(column))])
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two frames, neither of which repeats a row, hold the same rows."""
     occurrences = left.unionByName(right).groupBy(*left.columns).agg(F.count("*").alias("_sides"))

@@ -37,15 +37,19 @@ def lookup(
 ) -> DataFrame:
     """Join `rows`, whose keys may be skewed, to a `table` with few rows per key.
 
-    A table within the broadcast limit is broadcast. Otherwise the rows of each hot key are dealt
-    out over many tasks by a hash of their `spread_by` columns, and only the table rows of those
-    keys are copied to match. Hot keys are found in `profile`, a cheaper frame with the same key
-    distribution, if one is given. `how` is 'inner', 'left', 'left_semi' or 'left_anti'.
+    A table within the broadcast limit is broadcast, and rows within it are too few to overload a
+    task. Otherwise the rows of each hot key are dealt out over many tasks by a hash of their
+    `spread_by` columns, and only the table rows of those keys are copied to match. Hot keys are
+    found in `profile`, a cheaper frame with the same key distribution, if one is given. `how` is
+    'inner', 'left', 'left_semi' or 'left_anti'.
     """
     keys = _names(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    salts = salts_per_key(rows if profile is None else profile, keys)
+    profile = rows if profile is None else profile
+    if fits_broadcast(profile):
+        return rows.join(table, keys, how)
+    salts = salts_per_key(profile, keys)
     dealt = _dealt(rows, spread_by, salts)
     return dealt.join(_copied(table, salts), [*keys, "_salt"], how).drop("_salt")
 
@@ -122,8 +126,8 @@ def _copied(table: DataFrame, salts: Column) -> DataFrame:
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: list[str], how: str) -> DataFrame:
-    wanted = other.select(*(F.col(key).alias(f"_wanted_{key}") for key in keys))
-    return rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_wanted_{key}")) for key in keys], how)
+    wanted = other.selectExpr(*(f"{key} AS _wanted_{key}" for key in keys))
+    return rows.join(wanted, F.expr(" AND ".join(f"{key} <=> _wanted_{key}" for key in keys)), how)
 
 
 def _names(columns: str | Sequence[str]) -> list[str]:

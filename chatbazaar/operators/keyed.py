@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def by_ids(rows: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
+    """The rows with the given ids: a short list, which reaches the scan, or a one-column frame."""
+    if isinstance(ids, DataFrame):
+        return rows.join(ids.toDF("id").distinct(), "id", "left_semi")
+    return rows.where(F.col("id").isin(list(ids)))
+
+
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extras: Column
 ) -> DataFrame:
@@ -17,9 +24,9 @@ def latest_per_key(
     `extras` are further aggregates over all copies.
     """
     others = [name for name in rows.columns if name not in keys]
-    latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
+    latest = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS _latest")
     grouped = rows.groupBy(*keys).agg(latest, *extras)
-    return grouped.select(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
+    return grouped.selectExpr(*keys, "_latest.*", *grouped.columns[len(keys) + 1 :])
 
 
 def upsert(

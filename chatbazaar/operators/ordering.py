@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import ceil_div, or_zero
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 Order = Sequence[Column | str]
 
-_HELPERS = ("_slice", "_row", "_piece", "_before", "_total", "_first_row", "_carried")
+_HELPERS = ("_slice", "_row", "_piece", "_before", "_total", "_carried")
 
 
 def top(rows: DataFrame, order: Order, n: int) -> DataFrame:
@@ -51,16 +51,16 @@ def numbered(rows: DataFrame, order: Order, keys: Sequence[str] = ()) -> DataFra
     if keys:
         return running_sum(rows, keys, order, F.lit(1), "position")
     sliced = _in_slices(rows, order)
-    slices = sliced.groupBy("_slice").agg(
-        F.count("*").alias("_sum"), F.min("_row").alias("_first_row")
-    )
-    starts = _with_carries(slices, []).select("_slice", "_first_row", "_before", "_total")
-    position = F.col("_row") - F.col("_first_row") + or_zero("_before") + 1
-    return (
-        sliced.join(F.broadcast(starts), "_slice")
-        .withColumns({"position": position, "total": F.col("_total")})
-        .drop(*_HELPERS)
-    )
+    # One row per slice, so no more of them than there are shuffle partitions.
+    extents = sliced.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect()
+    shifts, total = {}, 0
+    for slice_id, first_row, size in sorted(extents):
+        shifts[slice_id] = total + 1 - first_row
+        total += size
+    by_slice = ", ".join(f"{shifts.get(n, 0)}L" for n in range(max(shifts, default=0) + 1))
+    position = F.col("_row") + F.expr(f"array({by_slice})[_slice]")
+    places = {"position": position, "total": F.lit(total).cast("bigint")}
+    return sliced.withColumns(places).drop(*_HELPERS)
 
 
 def running_sum(
@@ -110,14 +110,17 @@ def with_previous(
     )
 
 
-def quantiles(value: str, cumulative: str, fractions: Mapping[str, tuple[int, int]]) -> list[Column]:
+def quantiles(
+    value: str, cumulative: str, fractions: Mapping[str, tuple[int, int]]
+) -> list[Column]:
     """Aggregates that pick exact quantiles from a histogram with running counts and a `total`.
 
     The quantile (p, q) is the value at place ceil(total * p / q) in ascending order.
     """
+    places = {name: ceil_div(F.col("total") * p, q) for name, (p, q) in fractions.items()}
     return [
-        F.min(F.when(F.col(cumulative) >= ceil_div(F.col("total") * p, q), F.col(value))).alias(name)
-        for name, (p, q) in fractions.items()
+        F.min(F.when(F.col(cumulative) >= place, F.col(value))).alias(name)
+        for name, place in places.items()
     ]
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 _HASH_VALUES = 2**64
 

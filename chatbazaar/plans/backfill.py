@@ -14,10 +14,9 @@ from chatbazaar.errors import ValidationError
 from chatbazaar.functions.times import start_of_day
 from chatbazaar.plans.load import SUCCESS, Load
 from chatbazaar.schemas import ANALYTIC_TABLES, ETL_RUNS, MARKETPLACE_HISTORY, Table
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.scratch import materialize
-from chatbazaar.sources.store import Store, Write, read_or_empty
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import Store, Write, open_store, read_or_empty
 
 
 def traced(table: Table) -> Table:
@@ -87,8 +86,8 @@ def top_sellers_upsert(
         for rows in (_before(tables.listings, "created_at", as_of), tables.listings)
     ]
     loaded = load_in_turn(open_store(spark, store), traced(ANALYTIC_TABLES["top_sellers"]), lists)
-    stale = F.col("written_in") < len(lists)
-    return loaded.select("seller_id", "username", "items_sold", "total_revenue", stale.alias("stale"))
+    stale = (F.col("written_in") < len(lists)).alias("stale")
+    return loaded.select("seller_id", "username", "items_sold", "total_revenue", stale)
 
 
 def marketplace_history_append(

@@ -1,11 +1,15 @@
-"""Looking into a store, given as a folder or a JDBC URL, without changing it."""
+"""Looking into a store or the operational tables, at a folder or a JDBC URL. Nothing changes."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.analytics.overview import BOARDS, leaderboards, table_counts
-from chatbazaar.sources.jdbc import open_store
+from chatbazaar.schemas import OPERATIONAL_TABLES
+from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import open_store
 
 
 def list_tables(spark: SparkSession, store: str) -> DataFrame:
@@ -27,7 +31,17 @@ def stored_leaderboards(spark: SparkSession, store: str) -> DataFrame:
 
 def query_store(spark: SparkSession, store: str, sql: str) -> DataFrame:
     """Run Spark SQL with every table of a store available as a view of the same name."""
-    for name, rows in _all_tables(spark, store).items():
+    return _run_sql(spark, _all_tables(spark, store), sql)
+
+
+def query_tables(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run Spark SQL on the eight operational tables, as stored, under their own names."""
+    tables = open_tables(spark, data_dir)
+    return _run_sql(spark, {name: tables.read(t) for name, t in OPERATIONAL_TABLES.items()}, sql)
+
+
+def _run_sql(spark: SparkSession, views: Mapping[str, DataFrame], sql: str) -> DataFrame:
+    for name, rows in views.items():
         rows.createOrReplaceTempView(name)
     return spark.sql(sql)
 

@@ -12,12 +12,12 @@ from chatbazaar.functions.jsontext import LOSSLESS_JSON, parse_string_array
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.paging import MAX_PAGE_SIZE, newest_first
 from chatbazaar.schemas import CHAT_MESSAGES, MAIN_RESOURCES
+from chatbazaar.scratch import materialize, scratch_path
 from chatbazaar.serving.details import with_categories
 from chatbazaar.serving.lists import NEWEST_CHATS, messages_of_newest_chats
 from chatbazaar.sources.lines import line_records, read_line_files, to_lines
 from chatbazaar.sources.pages import to_page_documents
-from chatbazaar.sources.scratch import materialize, scratch_path
-from chatbazaar.sources.tables import Tables, open_tables, unique_messages
+from chatbazaar.sources.tables import Tables, open_tables
 
 # The field by which a person recognises a record of each resource.
 LABEL_FIELDS = ("username", "name", "content", "title", "display_name")
@@ -29,7 +29,7 @@ def api_records(tables: Tables) -> dict[str, DataFrame]:
     return {
         "users": tables.active_users,
         "chats": tables.chats,
-        "messages": tables.visible_messages,
+        "messages": tables.visible_copies.distinct(),
         "marketplace_items": tables.listings.withColumn("image_urls", images),
         "categories": tables.categories,
         "sellers": with_categories(
@@ -44,7 +44,12 @@ def api_records(tables: Tables) -> dict[str, DataFrame]:
 def export_resources_ndjson(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write all resources as tagged JSON lines; returns each record's id, label, time and price."""
+    """Write all six resources as tagged JSON lines, in the shapes in which the API serves them.
+
+    Users are the active ones and messages the visible ones. Nothing is lost on the way, not even
+    microseconds or the difference between null and empty text. Returns each record's id, label,
+    time and price.
+    """
     output = output or scratch_path(spark, "resources")
     resources = api_records(open_tables(spark, data_dir))
     stack(to_lines(*resource) for resource in resources.items()).write.text(output)
@@ -61,9 +66,12 @@ def export_resources_ndjson(
 def export_message_pages(
     spark: SparkSession, data_dir: str, output: str | None = None, page_size: int = MAX_PAGE_SIZE
 ) -> DataFrame:
-    """Write the visible messages, newest first, as one JSON document per page; returns an index."""
+    """Write the visible messages, newest first, as one JSON document per page.
+
+    Returns an index: each page's size, first and last id and paging fields.
+    """
     output = output or scratch_path(spark, "pages")
-    messages = open_tables(spark, data_dir).visible_messages
+    messages = open_tables(spark, data_dir).visible_copies.distinct()
     documents = to_page_documents(messages, newest_first("sent_at"), page_size)
     documents.write.options(**LOSSLESS_JSON).json(output)
     ids = F.col("items.id")
@@ -83,12 +91,16 @@ def export_message_pages(
 def newest_chats_messages(
     spark: SparkSession, data_dir: str, output: str | None = None, n: int = NEWEST_CHATS
 ) -> DataFrame:
-    """Write all visible messages of the `n` newest chats as `chat_messages` lines; returns them."""
+    """Write all visible messages of the `n` newest chats as `chat_messages` lines.
+
+    This gives a bounded extract of whole conversations. Returns the messages with their chat's
+    place in the newest-first list.
+    """
     tables = open_tables(spark, data_dir)
     chosen = messages_of_newest_chats(tables.chats, tables.visible_copies, n)
-    messages = materialize(unique_messages(chosen))
+    messages = materialize(chosen.distinct())
     lines = to_lines(CHAT_MESSAGES.name, CHAT_MESSAGES.conform(messages))
     lines.write.text(output or scratch_path(spark, CHAT_MESSAGES.name))
-    return messages.select(
-        F.col("id").alias("message_id"), "chat_id", "chat_position", "sender_id", "sent_at", "content"
+    return messages.selectExpr(
+        "id AS message_id", "chat_id", "chat_position", "sender_id", "sent_at", "content"
     )

@@ -10,18 +10,17 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
+from chatbazaar.files import RunFolder
 from chatbazaar.functions.jsontext import unescape_surrogates
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.schemas import CHAT_MESSAGES
+from chatbazaar.scratch import materialize, scratch_path
 from chatbazaar.sources import pages as api
-from chatbazaar.sources.files import RunFolder
-from chatbazaar.sources.jdbc import open_store
 from chatbazaar.sources.lines import parse_lines, read_line_files, tag_record_text
 from chatbazaar.sources.records import record_id, record_type
-from chatbazaar.sources.scratch import materialize, scratch_path
-from chatbazaar.sources.store import Upsert
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import Upsert, open_store
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +68,10 @@ def extract_pages_to_ndjson(
 ) -> DataFrame:
     """Turn landed pages into JSON lines under `<work_dir>/run-<run_id>/lines`.
 
+    Each record of a page's last good response becomes one line, with its values untouched. A rerun
+    replaces the run's lines. The job fails if the extract is empty or a page of a main resource
+    never arrived.
+
     Returns, per resource, the pages used and skipped, and the lines and ids read back.
     """
     run = RunFolder(spark, work_dir or scratch_path(spark, "extract"), run_id)
@@ -113,7 +116,11 @@ def read_resource_pages(
 
 
 def read_listing_pages(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """The listings in landed pages, each once, whatever pages overlap or were retried."""
+    """The listings in landed pages, each once, whatever pages overlap or were retried.
+
+    A listing is taken whole from its last copy, and `copies` tells how many there were. A value
+    that cannot be read as its type is null. Bad responses go to `quarantined_responses`.
+    """
     fields = [
         "seller_id",
         "chat_id",

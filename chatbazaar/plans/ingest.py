@@ -8,15 +8,19 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.labels import message_type_label
 from chatbazaar.functions.times import utc_date
 from chatbazaar.operators.keyed import latest_per_key
-from chatbazaar.sources.jdbc import open_store
+from chatbazaar.scratch import materialize, scratch_path
 from chatbazaar.sources.lines import REJECTED, line_records, route_lines, split_routed
-from chatbazaar.sources.scratch import materialize, scratch_path
-from chatbazaar.sources.store import Replace
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import Replace, open_store
 
 
 def ndjson_quarantine(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Store one typed table per resource plus `rejected`, and return the rejected lines."""
+    """Store one typed table per resource plus `rejected`, and return the rejected lines.
+
+    A line is rejected if it is not one JSON object ('malformed'), names an 'unknown_resource', has
+    'no_data' object, or has 'no_id' that is an integer. Any other bad value merely becomes null,
+    and repeated records are all kept.
+    """
     lines = open_tables(spark, data_dir).extract_lines
     routed = materialize(route_lines(lines), partition_by="destination")
     target = open_store(spark, store)
@@ -24,8 +28,14 @@ def ndjson_quarantine(spark: SparkSession, data_dir: str, store: str | None = No
     return target.read(REJECTED)
 
 
-def ndjson_typed_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the last copy of each message to a new folder, partitioned by UTC day, and return it."""
+def ndjson_typed_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
+    """Write the last copy of each message to a new folder, by UTC day, and return the table.
+
+    Times are converted from the offset that they were written in, so the day may differ from the
+    one in the text. A message whose time is unreadable is kept, without a day.
+    """
     fields = ["id", "sender_id", "chat_id", "content", "message_type", "sent_at"]
     copies = line_records(open_tables(spark, data_dir).extract_lines, ["messages"], fields)
     messages = (
@@ -40,7 +50,11 @@ def ndjson_typed_messages(spark: SparkSession, data_dir: str, output: str | None
 
 
 def ndjson_latest_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's last copy in the extract, the number of copies and whether the name changed."""
+    """Each user's last copy in the extract, the number of copies and whether the name changed.
+
+    Paging over a changing list delivers some users twice, not always alike. The line with the
+    highest number wins whole, even where it holds null.
+    """
     fields = ["id", "username", "email", "is_active"]
     copies = line_records(open_tables(spark, data_dir).extract_lines, ["users"], fields)
     renamed = F.coalesce(F.min("username") != F.max("username"), F.lit(False))

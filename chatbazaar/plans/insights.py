@@ -11,9 +11,8 @@ from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.operators.ordering import numbered, top
 from chatbazaar.plans.load import Load
 from chatbazaar.schemas import ANALYTIC_TABLES
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.store import Replace, Store
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import Replace, Store, open_store
 
 STORE_SETTING = "spark.chatbazaar.insights.store"
 TOP_N = 20
@@ -32,7 +31,9 @@ def overwrite_insights(store: Store) -> None:
     chats = top(store.read("chat_statistics"), [F.desc("total_messages"), "chat_id"], TOP_N)
     insights = {
         "spark_top_users": users.select("position", "username", "total_messages_sent"),
-        "spark_busy_chats": chats.select("position", "chat_name", "total_messages", "unique_senders"),
+        "spark_busy_chats": chats.select(
+            "position", "chat_name", "total_messages", "unique_senders"
+        ),
         **{name: store.read(source) for name, source in COPIES.items()},
     }
     store.publish([Replace(*insight) for insight in insights.items()])
@@ -46,7 +47,6 @@ def stacked_insights(store: Store) -> DataFrame:
         position = F.row_number().over(Window.orderBy(label)).alias("position")
         return store.read(table).select(position, label.alias("label"), *measures)
 
-    measures = ("total_messages", "unique_senders")
     types = numbered(store.read("spark_message_type_mix"), ["message_type"])
     frames = {
         "spark_top_users": store.read("spark_top_users"),
@@ -61,10 +61,9 @@ def stacked_insights(store: Store) -> DataFrame:
             "spark_daily_activity", F.col("date").cast("string"), "total_messages", "unique_users"
         ),
     }
-    common = ("position", "label", *measures)
-    return stack_tagged(
-        "table_name", {name: rows.toDF(*common[: len(rows.columns)]) for name, rows in frames.items()}
-    )
+    common = ("position", "label", "total_messages", "unique_senders")
+    renamed = {name: rows.toDF(*common[: len(rows.columns)]) for name, rows in frames.items()}
+    return stack_tagged("table_name", renamed)
 
 
 def refresh_stored_insights(spark: SparkSession, store: str | None = None) -> DataFrame:
@@ -78,7 +77,12 @@ def refresh_stored_insights(spark: SparkSession, store: str | None = None) -> Da
 
 
 def insights_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the five analytic tables behind the insights, refresh those and return them stacked."""
+    """Load the five analytic tables behind the insights, refresh those and return them stacked.
+
+    The insights are the 20 users and the 20 chats with most messages, and copies of the type, hour
+    and day tables. They are made from what is stored, in the given `store` or that of
+    `spark.chatbazaar.insights.store`, and replace their earlier content.
+    """
     resources = operational_resources(open_tables(spark, data_dir))
     target = open_store(spark, store or spark.conf.get(STORE_SETTING, None))
     Load(target).run(

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.operators.frames import one_row, stack_tagged
+from chatbazaar.operators.frames import one_row, stack_tagged, with_every_group
 from chatbazaar.operators.keyed import upsert
 from chatbazaar.schemas import ANALYTIC_TABLES, ETL_RUNS, MARKETPLACE_HISTORY, Table
-from chatbazaar.sources.store import Append, Replace, Store, Write
+from chatbazaar.stores import Append, Replace, Store, Write
 
 log = logging.getLogger(__name__)
 
@@ -150,12 +150,16 @@ class Load:
 def control_totals(store: Store) -> DataFrame:
     """For each analytic table in the store, its rows and the input rows that they account for."""
 
-    def totals(name: str) -> DataFrame:
-        column = CONTROL_COLUMNS[name]
-        counted = F.max_by(column, "id") if name == MARKETPLACE_HISTORY.name else F.sum(column)
-        return store.read(name).agg(
-            F.count("*").alias("row_count"), or_zero(counted).alias("counted")
-        )
+    def parts(name: str) -> DataFrame:
+        rows, column = store.read(name), CONTROL_COLUMNS[name]
+        if name == MARKETPLACE_HISTORY.name:
+            return rows.agg(F.count("*").alias("rows"), F.max_by(column, "id").alias("counted"))
+        return rows.select(F.lit(1).alias("rows"), F.col(column).alias("counted"))
 
     stored = [name for name in store.tables() if name in CONTROL_COLUMNS]
-    return stack_tagged("table_name", {name: totals(name) for name in stored})
+    tagged = stack_tagged("table_name", {name: parts(name) for name in stored})
+    return (
+        with_every_group(tagged, "table_name", stored)
+        .groupBy("table_name")
+        .agg(or_zero(F.sum("rows")).alias("row_count"), or_zero(F.sum("counted")).alias("counted"))
+    )

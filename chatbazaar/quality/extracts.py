@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.jsontext import is_missing
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.operators.frames import one_row, stack, stack_tagged
+from chatbazaar.operators.frames import stack_tagged, with_every_group
+from chatbazaar.operators.joins import lookup
 from chatbazaar.schemas import MAIN_RESOURCES
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.lines import line_records, parse_lines
-from chatbazaar.sources.pages import page_records
+from chatbazaar.sources.pages import CRAWL, PAGE, page_records, parse_responses
+from chatbazaar.sources.records import record_id
 
 
 def missing_required_fields(lines: DataFrame) -> DataFrame:
@@ -23,7 +26,7 @@ def missing_required_fields(lines: DataFrame) -> DataFrame:
     )
     required = [f"{name}.{field}" for name, t in MAIN_RESOURCES.items() for field in t.required]
     return (
-        stack([gaps, _every_resource(lines.sparkSession)])
+        with_every_group(gaps, "resource", MAIN_RESOURCES)
         .groupBy("resource")
         .agg(F.count("id").alias("records"), *(F.count_if(name).alias(name) for name in fields))
         .unpivot(["resource", "records"], fields, "field", "missing")
@@ -46,7 +49,7 @@ def reconcile(pages: DataFrame, lines: DataFrame) -> DataFrame:
     )
     in_pages, in_lines = F.col("pages") > 0, F.col("lines") > 0
     return (
-        stack([copies, _every_resource(lines.sparkSession)])
+        with_every_group(copies, "resource", MAIN_RESOURCES)
         .groupBy("resource")
         .agg(
             F.count_if(in_pages & in_lines).alias("in_both"),
@@ -58,6 +61,55 @@ def reconcile(pages: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def _every_resource(spark: SparkSession) -> DataFrame:
-    """Blank rows that give a resource without records its line in a report."""
-    return one_row(spark, names=list(MAIN_RESOURCES)).select(F.explode("names").alias("resource"))
+def audit_crawls(pages: DataFrame) -> DataFrame:
+    """Per crawl, what was announced against what arrived: responses, pages, records and ids."""
+    good = F.col("good")
+    ids = F.transform("items", record_id)
+    per_page = materialize(
+        parse_responses(pages)
+        .withColumn("ids", ids)
+        .groupBy(*PAGE)
+        .agg(
+            F.count("*").alias("responses"),
+            F.count_if(good).alias("good_responses"),
+            F.max("total_pages").alias("total_pages"),
+            F.max("total").alias("total"),
+            F.max_by("ids", F.when(good, F.col("fetch_id"))).alias("ids"),
+        )
+    )
+    arrived = per_page.where(F.col("good_responses") > 0)
+    crawls = per_page.groupBy(*CRAWL).agg(
+        F.sum("responses").alias("responses"),
+        F.sum(F.col("responses") - F.col("good_responses")).alias("bad_responses"),
+        F.count_if(F.col("good_responses") > 0).alias("good_pages"),
+        F.max("total_pages").alias("announced_pages"),
+        F.max("total").alias("announced_total"),
+        or_zero(F.sum(F.array_size("ids"))).alias("records"),
+    )
+    expected = (
+        lookup(arrived, crawls.select(*CRAWL, "announced_pages"), CRAWL, spread_by="page")
+        .groupBy(*CRAWL)
+        .agg(F.count_if(F.col("page").between(1, F.col("announced_pages"))).alias("expected"))
+    )
+    distinct = (
+        arrived.select(*CRAWL, F.explode("ids").alias("id"))
+        .groupBy(*CRAWL)
+        .agg(F.count_distinct("id").alias("distinct_ids"))
+    )
+    return (
+        crawls.join(expected, list(CRAWL), "left")
+        .join(distinct, list(CRAWL), "left")
+        .select(
+            *CRAWL,
+            "responses",
+            "bad_responses",
+            "good_pages",
+            "announced_pages",
+            "announced_total",
+            F.when(F.col("announced_pages") < 0, 0)
+            .otherwise(F.col("announced_pages") - or_zero("expected"))
+            .alias("missing_pages"),
+            "records",
+            or_zero("distinct_ids").alias("distinct_ids"),
+        )
+    )

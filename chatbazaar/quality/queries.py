@@ -1,4 +1,4 @@
-"""The checks of this package, run on a folder of input tables."""
+"""The checks of this package, run on the input tables at `data_dir`. They only report."""
 
 from __future__ import annotations
 
@@ -6,22 +6,34 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.quality import extracts
 from chatbazaar.quality import tables as checks
-from chatbazaar.sources.pages import audit_crawls
 from chatbazaar.sources.tables import open_tables
 
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that occur more than once in a column that should be unique."""
+    """Values that occur more than once in a column that should be unique.
+
+    Covers usernames, emails, category names, the message of a listing and the user of a profile.
+    Each repeated value comes with its number of rows and their lowest and highest id.
+    """
     return checks.uniqueness_violations(open_tables(spark, data_dir))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of orphans for every foreign key."""
+    """The number of orphans for every foreign key.
+
+    Tables copied at different moments point to rows that the other copy lacks. Every key has a row
+    with the pointers checked, those that lead nowhere, and the distinct ids that these miss. Null
+    pointers are not checked.
+    """
     return checks.orphan_counts(open_tables(spark, data_dir))
 
 
 def check_field_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows that break the service's value, length and email rules."""
+    """Stored rows that break the service's value, length and email rules.
+
+    Bulk loads bypass the checks that requests go through. The result has one row per broken `rule`,
+    named as table.column, and row id. Null breaks none of them; see `check_null_counts`.
+    """
     return checks.field_rule_violations(open_tables(spark, data_dir))
 
 
@@ -31,28 +43,51 @@ def check_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_listing_origin(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings that could not have come from their message under the selling rules."""
+    """Listings that could not have come from their message under the selling rules.
+
+    A listing gets one row for each `problem`: its message is missing ('no_message'), came from
+    someone else ('other_seller') or from elsewhere ('other_chat'); or its chat is missing
+    ('no_chat') or no group ('not_group').
+    """
     tables = open_tables(spark, data_dir)
     return checks.listing_origin_problems(tables.listings, tables.message_copies, tables.chats)
 
 
 def check_chat_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chats with an impossible number of members or with visible messages from outsiders."""
+    """Chats with an impossible number of members or with visible messages from outsiders.
+
+    A chat needs two members, and a private one cannot have more. An outsider has no membership at
+    all, while an early message was sent before its sender joined. Sound chats have no row.
+    """
     tables = open_tables(spark, data_dir)
     return checks.membership_problems(tables.chats, tables.chat_members, tables.visible_copies)
 
 
 def check_extract_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing mandatory fields per resource in the extract lines."""
+    """Missing mandatory fields per resource in the extract lines.
+
+    Every mandatory field of the six main resources has a row, with the resource's lines and those
+    in which the field is absent or null. A value of the wrong type is present, and repeated lines
+    count each time.
+    """
     return extracts.missing_required_fields(open_tables(spark, data_dir).extract_lines)
 
 
 def reconcile_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the landed pages and the extract lines each gained, lost and repeated, by id."""
+    """What the landed pages and the extract lines each gained, lost and repeated, by id.
+
+    Each main resource has a row with the ids in both extracts and in only one, and with each side's
+    surplus copies. Records without an integer id are ignored.
+    """
     tables = open_tables(spark, data_dir)
     return extracts.reconcile(tables.api_pages, tables.extract_lines)
 
 
 def page_crawl_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether paging delivered everything: failed responses, missing pages and repeated records."""
-    return audit_crawls(open_tables(spark, data_dir).api_pages)
+    """Whether paging delivered everything: failed responses, missing pages and repeated records.
+
+    Each crawl has a row. A page is missing if the responses announce it and no good one holds it,
+    which is unknown if they announce no page count. Records and distinct ids are counted in the
+    last good response of each page.
+    """
+    return extracts.audit_crawls(open_tables(spark, data_dir).api_pages)

@@ -15,7 +15,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatbazaar.sources.files import TemporaryFolder
+from chatbazaar.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

@@ -7,11 +7,7 @@ from pyspark.sql import functions as F
 
 from chatbazaar.functions.cleaning import draft_description
 from chatbazaar.operators.joins import lookup
-from chatbazaar.sources.tables import chats_of_type, is_visible, unique_messages
-
-
-def visible_texts(message_copies: DataFrame) -> DataFrame:
-    return unique_messages(message_copies.where(is_visible() & (F.col("message_type") == "text")))
+from chatbazaar.sources.tables import chats_of_type, visible_texts
 
 
 def listing_candidates(

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.functions.labels import message_type_label
 from chatbazaar.operators.joins import lookup, lookup_each
-from chatbazaar.serving.lookups import messages_by_id
-from chatbazaar.sources.tables import unique_messages
+from chatbazaar.sources.tables import messages_by_id
 
 
 def chat_with_members(
@@ -52,7 +51,7 @@ def message_with_sender(
 ) -> DataFrame:
     """Every message once, with its `sender`, which is null if the user is missing."""
     senders = _nested(users, "sender_id", "sender", user_fields)
-    messages = unique_messages(message_copies)
+    messages = message_copies.distinct()
     return lookup(messages, senders, "sender_id", spread_by="id", profile=message_copies).select(
         "id",
         "chat_id",

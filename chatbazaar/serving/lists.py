@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import ceil_div, or_zero
 from chatbazaar.operators.joins import lookup
+from chatbazaar.operators.keyed import by_ids
 from chatbazaar.operators.ordering import Order, in_position_order, numbered, top, top_per_group
-from chatbazaar.operators.paging import DEFAULT_PAGE_SIZE, newest_first, paginate, with_page_fields
+from chatbazaar.operators.paging import (
+    DEFAULT_PAGE_SIZE,
+    newest_first,
+    one_page,
+    paginate,
+    with_page_fields,
+)
 
 CATEGORY_ORDER = ("name", "id")
 NEWEST_CHATS = 500
@@ -23,6 +30,17 @@ def chats_paged_by_type(chats: DataFrame, page_size: int = DEFAULT_PAGE_SIZE) ->
     )
 
 
+def messages_page(
+    copies: DataFrame, page: int, page_size: int, include_total: bool = True
+) -> DataFrame:
+    """One page of messages, newest first. Only the texts on the page are ever shuffled."""
+    entries = copies.select("id", "sent_at").distinct()
+    placed = one_page(entries, newest_first("sent_at"), page, page_size, include_total)
+    page_fields = [name for name in placed.columns if name not in ("position", *entries.columns)]
+    found = copies.join(F.broadcast(placed.drop("sent_at")), "id")
+    return found.select("position", *copies.columns, *page_fields).distinct()
+
+
 def chat_message_pages(
     chats: DataFrame, messages: DataFrame, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
@@ -40,8 +58,9 @@ def chat_member_pages(
 
 
 def sellers_of_category(profiles: DataFrame, links: DataFrame, category_id: int) -> DataFrame:
+    """The profiles that declare a category."""
     declaring = links.where(F.col("category_id") == category_id)
-    return profiles.join(declaring.select(F.col("seller_profile_id").alias("id")), "id", "left_semi")
+    return by_ids(profiles, declaring.select("seller_profile_id"))
 
 
 def category_seller_directory(

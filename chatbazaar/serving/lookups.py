@@ -1,16 +1,15 @@
-"""Fetching rows by id, a few at a time or a whole request log at once."""
+"""Answering a whole log of requests for single rows at once."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar import schemas
 from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.operators.joins import lookup
-from chatbazaar.sources.tables import Tables, unique_messages
+from chatbazaar.operators.keyed import by_ids
+from chatbazaar.sources.tables import Tables
 
 # For each kind of lookup: the request column with the id, the table, and the column that names it.
 LOOKUP_KINDS = {
@@ -23,18 +22,6 @@ LOOKUP_KINDS = {
 }
 
 
-def by_ids(rows: DataFrame, ids: Iterable[int] | DataFrame) -> DataFrame:
-    """The rows with the given ids: a short list, which reaches the scan, or a one-column frame."""
-    if isinstance(ids, DataFrame):
-        return rows.join(ids.toDF("id").distinct(), "id", "left_semi")
-    return rows.where(F.col("id").isin(list(ids)))
-
-
-def messages_by_id(message_copies: DataFrame, wanting: DataFrame) -> DataFrame:
-    """The messages that `wanting.message_id` names, each once."""
-    return unique_messages(by_ids(message_copies, wanting.select("message_id")))
-
-
 def answer_key_lookups(requests: DataFrame, tables: Tables) -> DataFrame:
     """For every lookup request, whether its row exists and what it is called."""
     kind = F.col("kind")
@@ -44,15 +31,13 @@ def answer_key_lookups(requests: DataFrame, tables: Tables) -> DataFrame:
     asked = requests.where(kind.isin(*LOOKUP_KINDS)).select(
         "request_id", "kind", wanted_id.alias("wanted_id")
     )
-    answers = stack_tagged(
-        "kind",
-        {
-            name: by_ids(tables.read(table), requests.where(kind == name).select(column))
-            .dropDuplicates(["id"])
-            .select(F.col("id").alias("wanted_id"), F.struct(F.col(label).alias("label")).alias("row"))
-            for name, (column, table, label) in LOOKUP_KINDS.items()
-        },
-    )
+
+    def labels(name: str) -> DataFrame:
+        column, table, label = LOOKUP_KINDS[name]
+        rows = by_ids(tables.read(table), requests.where(kind == name).select(column))
+        return rows.selectExpr("id AS wanted_id", f"{label} AS label", "true AS found").distinct()
+
+    answers = stack_tagged("kind", {name: labels(name) for name in LOOKUP_KINDS})
     return lookup(asked, answers, ["kind", "wanted_id"], spread_by="request_id").select(
-        "request_id", "kind", "wanted_id", F.col("row").isNotNull().alias("found"), "row.label"
+        "request_id", "kind", "wanted_id", F.col("found").isNotNull().alias("found"), "label"
     )

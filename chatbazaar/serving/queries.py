@@ -1,17 +1,26 @@
-"""The lists, searches and detail views of this package, over a folder of operational tables."""
+"""The lists, searches and detail views of this package, over the tables at `data_dir`.
+
+'Newest first' puts undated rows at the top and breaks ties by the lower id, so pages never overlap.
+Pages count from 1 and hold 1 to 250 rows. Each row of a single page carries its `position` in the
+list, `has_next`, `next_page` and `prev_page`, and with `include_total` also `total` and
+`total_pages`. Detail views cover their whole table, or only the given `ids`.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.jsontext import parse_string_array
+from chatbazaar.operators.keyed import by_ids
 from chatbazaar.operators.paging import DEFAULT_PAGE_SIZE, newest_first, one_page, paginate
 from chatbazaar.operators.sampling import uniform_sample
+from chatbazaar.schemas import OPERATIONAL_TABLES
 from chatbazaar.serving import candidates, details, lists, lookups, search
-from chatbazaar.sources.tables import open_tables, unique_messages
+from chatbazaar.sources.tables import open_tables
 
 
 def active_users_page(
@@ -54,11 +63,10 @@ def messages_page(
     tables = open_tables(spark, data_dir)
     copies = tables.visible_copies
     if chat_id is not None:
-        if lookups.by_ids(tables.chats, [chat_id]).isEmpty():
+        if by_ids(tables.chats, [chat_id]).isEmpty():
             raise LookupError(f"there is no chat {chat_id}")
         copies = copies.where(F.col("chat_id") == chat_id)
-    messages = unique_messages(copies)
-    return one_page(messages, newest_first("sent_at"), page, page_size, include_total)
+    return lists.messages_page(copies, page, page_size, include_total)
 
 
 def listings_page(
@@ -115,14 +123,22 @@ def sellers_page(
 def chats_paged_by_type(
     spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """Every chat's page and place in the chat list filtered by its type."""
+    """Every chat's page and place in the chat list filtered by its type.
+
+    Each type, spelled exactly, is a newest-first list of its own. `slot` is the place on the page,
+    and `total` and `total_pages` describe the chat's list.
+    """
     return lists.chats_paged_by_type(open_tables(spark, data_dir).chats, page_size)
 
 
 def chat_message_pages(
     spark: SparkSession, data_dir: str, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
-    """The visible message history of every chat in pages, newest first."""
+    """The visible message history of every chat in pages, newest first.
+
+    One row per chat and page holds that page's message ids in order, ready to fill a cache. A chat
+    without messages gets an empty first page, and messages of missing chats are left out.
+    """
     tables = open_tables(spark, data_dir)
     return lists.chat_message_pages(tables.chats, tables.visible_messages, page_size)
 
@@ -136,7 +152,11 @@ def chat_member_pages(
 
 
 def category_seller_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The categories in name order, each with the first page of the sellers that declare it."""
+    """The categories in name order, each with the first page of the sellers that declare it.
+
+    `first_page` has the ids of up to 50 existing profiles, newest first, next to their total number
+    and page count. Names are ordered by code point.
+    """
     tables = open_tables(spark, data_dir)
     return lists.category_seller_directory(
         tables.categories, tables.seller_categories, tables.seller_profiles
@@ -154,7 +174,12 @@ def search_listings(
     max_price: Decimal | None = Decimal("600.00"),
     term: str | None = "retro",
 ) -> DataFrame:
-    """All matches of one listing search, in pages. By default: active, mid-priced retro items."""
+    """All matches of one listing search, in pages. By default: active, mid-priced retro items.
+
+    A listing must pass every filter that is given, and price bounds are inclusive. The term may
+    stand anywhere in the title or description, in any case; `chatbazaar.functions.terms` describes
+    its wildcards. Each match gets its newest-first `position` and its `page` of 50.
+    """
     listings = open_tables(spark, data_dir).listings
     shown = ["seller_id", "chat_id", "category_id", "title", "price", "created_at"]
     matches = search.search_listings(
@@ -166,40 +191,70 @@ def search_listings(
 
 
 def answer_listing_searches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match count and first page of every search in the request log."""
+    """The match count and first page of every search in the request log.
+
+    Filters work as in `search_listings`. `first_page` has the ids of the 50 newest matches. The
+    listings are scanned for all searches together, not once for each.
+    """
     tables = open_tables(spark, data_dir)
     return search.answer_searches(tables.api_requests, tables.listings)
 
 
 def answer_key_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answer to every lookup by id in the request log, across the six entities."""
+    """The answer to every lookup by id in the request log, across the six entities.
+
+    Each request gets the id that it wanted, whether the row was `found`, and the row's name, title
+    or content as `label`. Inactive users and deleted messages can be found.
+    """
     tables = open_tables(spark, data_dir)
     return lookups.answer_key_lookups(tables.api_requests, tables)
 
 
-def chat_with_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every chat with its members nested."""
+def rows_by_id(spark: SparkSession, data_dir: str, table: str, ids: Sequence[int]) -> DataFrame:
+    """The rows of an operational table that have the given ids, each once."""
+    return by_ids(open_tables(spark, data_dir).read(OPERATIONAL_TABLES[table]), ids).distinct()
+
+
+def chat_with_members(spark: SparkSession, data_dir: str, ids: Sequence[int] = ()) -> DataFrame:
+    """Every chat with its members nested.
+
+    Members are the existing users, active or not, in id order. All of them go into the chat's one
+    row, so use `chat_member_pages` for groups of many millions.
+    """
     tables = open_tables(spark, data_dir)
-    return details.chat_with_members(tables.chats, tables.chat_members, tables.users)
+    return details.chat_with_members(_chosen(tables.chats, ids), tables.chat_members, tables.users)
+
 
+def message_with_sender(spark: SparkSession, data_dir: str, ids: Sequence[int] = ()) -> DataFrame:
+    """Every message, deleted or not, with its sender nested.
 
-def message_with_sender(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every message, deleted or not, with its sender nested."""
+    The sender is null if the user is missing, and a message without a type is shown as text.
+    """
     tables = open_tables(spark, data_dir)
-    return details.message_with_sender(tables.message_copies, tables.users)
+    return details.message_with_sender(_chosen(tables.message_copies, ids), tables.users)
+
 
+def listing_details(spark: SparkSession, data_dir: str, ids: Sequence[int] = ()) -> DataFrame:
+    """Every listing with its image list parsed and its seller and source message nested.
 
-def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every listing with its image list parsed and its seller and source message nested."""
+    `images` is null unless the stored text is a JSON array of nothing but strings. A missing seller
+    or message is null and costs the listing nothing else.
+    """
     tables = open_tables(spark, data_dir)
-    return details.listing_details(tables.listings, tables.users, tables.message_copies)
+    listings = _chosen(tables.listings, ids)
+    return details.listing_details(listings, tables.users, tables.message_copies)
 
 
-def seller_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every seller profile with its declared categories nested."""
+def seller_with_categories(
+    spark: SparkSession, data_dir: str, ids: Sequence[int] = ()
+) -> DataFrame:
+    """Every seller profile with its declared categories nested.
+
+    Categories are in id order. Links to missing ones are dropped, which may leave an empty list.
+    """
     tables = open_tables(spark, data_dir)
     profiles = details.with_categories(
-        tables.seller_profiles, tables.seller_categories, tables.categories
+        _chosen(tables.seller_profiles, ids), tables.seller_categories, tables.categories
     )
     return profiles.select(
         F.col("id").alias("profile_id"), "user_id", "display_name", "location", "categories"
@@ -207,7 +262,11 @@ def seller_with_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group text messages that could still become listings, with a draft description."""
+    """Group text messages that could still become listings, with a draft description.
+
+    A candidate is visible, is explicitly of type 'text', and is not yet the origin of any listing.
+    The draft is its first 500 characters, or null if it has no more than 20.
+    """
     tables = open_tables(spark, data_dir)
     return candidates.listing_candidates(tables.message_copies, tables.chats, tables.listings)
 
@@ -215,7 +274,15 @@ def listing_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_listing_candidates(
     spark: SparkSession, data_dir: str, size: int = 10_000, seed: int = 0
 ) -> DataFrame:
-    """A repeatable uniform sample of the messages that are eligible for listing."""
+    """A repeatable uniform sample of the messages that are eligible for listing.
+
+    Visible text messages in groups are eligible, listed or not. The sample has exactly `size` of
+    them if there are that many, and depends only on their ids and the `seed`.
+    """
     tables = open_tables(spark, data_dir)
     eligible = candidates.listing_candidates(tables.message_copies, tables.chats)
     return uniform_sample(eligible.drop("draft_description"), "message_id", size, seed)
+
+
+def _chosen(rows: DataFrame, ids: Sequence[int]) -> DataFrame:
+    return by_ids(rows, ids) if ids else rows

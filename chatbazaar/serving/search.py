@@ -25,7 +25,7 @@ from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import in_position_order, top_per_group
 from chatbazaar.operators.paging import DEFAULT_PAGE_SIZE, newest_first
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.scratch import materialize
 
 EQUALITY_FILTERS = ("chat_id", "seller_id", "category_id", "status")
 # Up to this many distinct terms are tried on each listing; more are matched through an index.
@@ -115,7 +115,7 @@ def answer_searches(
 
 
 def _normalised(requests: DataFrame) -> DataFrame:
-    """Each request's `search`: a scope and a half-open range of cents. Structs join on nulls too."""
+    """Each request's `search`: a scope and a half-open range of cents. Structs join on nulls."""
     scope = F.struct(
         "chat_id",
         F.col("user_id").alias("seller_id"),

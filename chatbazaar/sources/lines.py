@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +25,25 @@ REJECTED = "rejected"
 
 def read_line_files(spark: SparkSession, path: str) -> DataFrame:
     """Text files as `line` and a `line_no` that sorts by file name, then by place in the file."""
-    place = F.struct(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("row"),
+    return with_line_numbers(with_file_places(spark.read.text(path)))
+
+
+def with_file_places(text: DataFrame) -> DataFrame:
+    """A batch or stream from Spark's text reader as `line`, with its `file` and `block` of that."""
+    return text.selectExpr(
+        "_metadata.file_path AS file", "_metadata.file_block_start AS block", "value AS line"
     )
-    return spark.read.text(path).select(place.alias("line_no"), F.col("value").alias("line"))
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Give lines from `with_file_places` their `line_no`. Lines that have one keep it.
+
+    A task reads a block from start to end, so the row counter tells the order within a block.
+    """
+    if "line_no" in lines.columns:
+        return lines
+    place = F.struct("file", "block", F.monotonically_increasing_id().alias("row"))
+    return lines.select(place.alias("line_no"), "line")
 
 
 def to_lines(resource: str, records: DataFrame) -> DataFrame:
@@ -63,10 +78,12 @@ def parse_lines(lines: DataFrame, fields: Iterable[str] = ()) -> DataFrame:
     return parsed.select(*lines.columns, "_envelope.*", reason.alias("reason"))
 
 
-def line_records(lines: DataFrame, resources: Iterable[str], fields: Sequence[str]) -> DataFrame:
+def line_records(lines: DataFrame, resources: Collection[str], fields: Sequence[str]) -> DataFrame:
     """`line_no`, `resource` and typed fields of every usable line of the given resources."""
     usable = F.col("resource").isin(*resources) & record_id(F.col("data")).isNotNull()
-    records = parse_lines(lines, fields).where(usable)
+    # Only a line that spells out the name, or might hide it in escapes, is worth parsing.
+    hints = (F.col("line").contains(text) for text in (*resources, "\\u00"))
+    records = parse_lines(lines.where(reduce(or_, hints)), fields).where(usable)
     return records.select("line_no", "resource", *typed_fields(fields))
 
 

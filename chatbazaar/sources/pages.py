@@ -4,23 +4,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.jsontext import object_type, read_as
-from chatbazaar.functions.numbers import or_zero
-from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import Order, in_position_order
 from chatbazaar.operators.paging import paginate, with_page_fields
-from chatbazaar.sources.records import record_id, record_type, typed_fields, with_parsed_json
-from chatbazaar.sources.scratch import materialize
+from chatbazaar.schemas import API_PAGES
+from chatbazaar.sources.records import record_type, typed_fields, with_parsed_json
 
 HTTP_OK = 200
 CRAWL = ("crawl_id", "resource")
 PAGE = (*CRAWL, "page")
 
 
+def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Response bodies saved as `<resource>/<crawl id>/<page>-<fetch id>.json`, as landed pages.
+
+    A file stands for a response with status 200. One with another kind of name fails the read,
+    since leaving it out would lose records unnoticed.
+    """
+    path, layout = F.col("_metadata.file_path"), r"/(\w+)/(\d+)/(\d+)-(\d+)\.json\z"
+    misnamed = F.raise_error(F.concat(F.lit("not the name of a page file: "), path))
+    checked = F.when(path.rlike(layout), path).otherwise(misnamed)
+    named = ("resource", "crawl_id", "page", "fetch_id")
+    responses = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        *(F.regexp_extract(checked, layout, n).alias(name) for n, name in enumerate(named, 1)),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.col("value").alias("body"),
+    )
+    return API_PAGES.conform(responses)
+
+
 def parse_responses(pages: DataFrame, element_type: str = record_type([])) -> DataFrame:
     """Add whether a response is `good`, its raw `items`, and the totals that it announces.
 
@@ -64,63 +81,8 @@ def require_all_pages(fetches: DataFrame) -> None:
     """Stop if a page never arrived: figures from part of a resource would look like real drops."""
     failed = fetches.where(F.col("fetch_id").isNull()).first()
     if failed:
-        raise ValidationError(
-            f"page {failed.page} of {failed.resource} (crawl {failed.crawl_id}) has no good response"
-        )
-
-
-def audit_crawls(pages: DataFrame) -> DataFrame:
-    """Per crawl, what was announced against what arrived: responses, pages, records and ids."""
-    good = F.col("good")
-    ids = F.transform("items", record_id)
-    per_page = materialize(
-        parse_responses(pages)
-        .withColumn("ids", ids)
-        .groupBy(*PAGE)
-        .agg(
-            F.count("*").alias("responses"),
-            F.count_if(good).alias("good_responses"),
-            F.max("total_pages").alias("total_pages"),
-            F.max("total").alias("total"),
-            F.max_by("ids", F.when(good, F.col("fetch_id"))).alias("ids"),
-        )
-    )
-    arrived = per_page.where(F.col("good_responses") > 0)
-    crawls = per_page.groupBy(*CRAWL).agg(
-        F.sum("responses").alias("responses"),
-        F.sum(F.col("responses") - F.col("good_responses")).alias("bad_responses"),
-        F.count_if(F.col("good_responses") > 0).alias("good_pages"),
-        F.max("total_pages").alias("announced_pages"),
-        F.max("total").alias("announced_total"),
-        or_zero(F.sum(F.array_size("ids"))).alias("records"),
-    )
-    expected = (
-        lookup(arrived, crawls.select(*CRAWL, "announced_pages"), CRAWL, spread_by="page")
-        .groupBy(*CRAWL)
-        .agg(F.count_if(F.col("page").between(1, F.col("announced_pages"))).alias("expected"))
-    )
-    distinct = (
-        arrived.select(*CRAWL, F.explode("ids").alias("id"))
-        .groupBy(*CRAWL)
-        .agg(F.count_distinct("id").alias("distinct_ids"))
-    )
-    return (
-        crawls.join(expected, list(CRAWL), "left")
-        .join(distinct, list(CRAWL), "left")
-        .select(
-            *CRAWL,
-            "responses",
-            "bad_responses",
-            "good_pages",
-            "announced_pages",
-            "announced_total",
-            F.when(F.col("announced_pages") < 0, 0)
-            .otherwise(F.col("announced_pages") - or_zero("expected"))
-            .alias("missing_pages"),
-            "records",
-            or_zero("distinct_ids").alias("distinct_ids"),
-        )
-    )
+        page = f"page {failed.page} of {failed.resource} (crawl {failed.crawl_id})"
+        raise ValidationError(f"{page} has no good response")
 
 
 def to_page_documents(rows: DataFrame, order: Order, page_size: int) -> DataFrame:

@@ -49,7 +49,7 @@ def typed_fields(fields: Iterable[str]) -> list[Column]:
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread out an input too small to be split for reading, as parsing costs far more than that."""
+    """Spread out an input too small to be split for reading, since parsing costs far more."""
     if rows.isStreaming:
         return rows
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism

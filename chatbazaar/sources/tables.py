@@ -8,7 +8,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatbazaar import schemas
+from chatbazaar.files import Folder
+from chatbazaar.operators.keyed import by_ids
 from chatbazaar.schemas import Table
+from chatbazaar.sources.database import Database, is_database
+from chatbazaar.sources.lines import read_line_files
+from chatbazaar.sources.pages import read_page_files
+
+# Extracts that may also be kept as the raw files in which they arrived: file name and reader.
+_RAW_FILES = {
+    schemas.API_PAGES.name: ("api_pages.json", read_page_files),
+    schemas.EXTRACT_LINES.name: ("extract_lines.ndjson", read_line_files),
+}
 
 
 def is_visible() -> Column:
@@ -17,10 +28,24 @@ def is_visible() -> Column:
 
 
 def unique_messages(copies: DataFrame) -> DataFrame:
-    """One row per message. Overlapping copy jobs deliver some rows more than once, unchanged."""
+    """One row per message. Overlapping copy jobs deliver some rows more than once, unchanged.
+
+    The result is partitioned by id, and columns that are not used later are never read. Where all
+    columns are wanted, `distinct` gives the same rows without sorting the texts.
+    """
     return copies.dropDuplicates(["id"])
 
 
+def messages_by_id(copies: DataFrame, wanting: DataFrame) -> DataFrame:
+    """The messages that `wanting.message_id` names, each once."""
+    return unique_messages(by_ids(copies, wanting.select("message_id")))
+
+
+def visible_texts(copies: DataFrame) -> DataFrame:
+    """The visible messages that are explicitly of type 'text', each once."""
+    return unique_messages(copies.where(is_visible() & (F.col("message_type") == "text")))
+
+
 def chats_of_type(chats: DataFrame, chat_type: str) -> DataFrame:
     """The `chat_id` of every chat with exactly this type."""
     return chats.where(F.col("chat_type") == chat_type).select(F.col("id").alias("chat_id"))
@@ -50,7 +75,7 @@ class Tables:
 
     @property
     def message_copies(self) -> DataFrame:
-        """Message rows as stored, repeats included; enough for results that repeats can't change."""
+        """Message rows as stored, repeats included."""
         return self.read(schemas.MESSAGES)
 
     @property
@@ -101,7 +126,24 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """Tables kept as `<data_dir>/<name>.parquet`, each a single file or a folder of files."""
-    return Tables(
-        lambda table: spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
-    )
+    """The tables in a folder, or those of the service's database at a `jdbc:` URL.
+
+    A folder holds each table as `<name>.parquet`, a single file or a folder of files. The two
+    extracts may instead be raw: `api_pages.json` as `read_page_files` describes it, and
+    `extract_lines.ndjson` as one file or a folder of files.
+    """
+    if is_database(data_dir):
+        database = Database(spark, data_dir)
+        return Tables(lambda table: table.conform(database.read(table.name)))
+
+    def read(table: Table) -> DataFrame:
+        raw_name, read_raw = _RAW_FILES.get(table.name, (None, None))
+        if raw_name and Folder(spark, data_dir).has(raw_name):
+            return read_raw(spark, f"{data_dir}/{raw_name}")
+        return spark.read.schema(table.ddl).parquet(parquet_path(data_dir, table))
+
+    return Tables(read)
+
+
+def parquet_path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"

@@ -1,5 +1,8 @@
 """Structured Streaming jobs that keep stored tables current while files arrive.
 
-No row is ever too late, so there are no watermarks. Results do not depend on arrival order, batch
-boundaries or restarts.
+Feeds repeat rows and deliver some of them weeks late, and the figures must still be exact, so
+there are no watermarks. Results depend on neither arrival order, batch boundaries nor restarts.
+
+A batch aggregates only its own rows and writes only the table rows that they change. `feeds` opens
+the input, `state` remembers what came before, and `runtime` publishes each batch exactly once.
 """

@@ -1,9 +1,11 @@
 """The streaming jobs, ready to run on a schedule.
 
 Each works through the Parquet files that have arrived in the folder `feed` since its last run,
-updates its tables in the folder `store`, and returns the main one. Without a feed it backfills
-from the table of the same kind in `data_dir`, which also holds any static tables. Checkpoints are
-kept inside the store. Give streams that run at the same time a store each.
+updates its tables in the folder `store` after every batch, and returns the main one. Without a feed
+it backfills from the table of the same kind in `data_dir`, which also holds any static tables.
+
+Checkpoints are kept inside the store, so a job that is stopped at any moment carries on without
+losing or repeating a row. Give streams that run at the same time a store each.
 """
 
 from __future__ import annotations
@@ -16,82 +18,133 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chatbazaar.functions.times import hour_label
 from chatbazaar.operators.frames import stack_tagged
-from chatbazaar.schemas import API_REQUESTS, EXTRACT_LINES, LISTINGS, MESSAGES, Table
-from chatbazaar.sources.scratch import scratch_path
-from chatbazaar.sources.store import FolderStore, Store, read_or_empty
+from chatbazaar.schemas import (
+    ANALYTIC_TABLES,
+    API_REQUESTS,
+    EXTRACT_LINES,
+    LISTINGS,
+    MESSAGES,
+    Table,
+)
+from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import FolderStore, Store, read_or_empty
 from chatbazaar.streaming import etl, listings, messages, routing
-from chatbazaar.streaming.runtime import Sink, read_feed, replay_history
+from chatbazaar.streaming.feeds import backfill_feed, read_feed, read_line_feed
+from chatbazaar.streaming.runtime import Sink
 
 
 def stream_etl_run(
-    spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    feed: str | None = None,
+    text: bool = False,
 ) -> DataFrame:
-    """Keep the analytic tables current from extract lines; returns the seller statistics."""
-    kept = _catch_up(spark, data_dir, store, feed, EXTRACT_LINES, etl.track_analytics)
-    return kept.read("seller_statistics").drop("updated_at")
+    """Keep all thirteen analytic tables current from extract lines; returns the seller statistics.
+
+    The tables end up as the batch transform would make them from all lines so far: a record's
+    highest line number wins, and takes back whatever an earlier copy added. Unusable lines are
+    skipped and counted in `stream_progress`. With `text`, the feed holds files of JSON lines.
+    """
+    kept = _catch_up(spark, data_dir, store, feed, EXTRACT_LINES, etl.track_analytics, text=text)
+    return _report(kept, "seller_statistics")
 
 
 def stream_route_envelopes(
-    spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    feed: str | None = None,
+    text: bool = False,
 ) -> DataFrame:
-    """Route extract lines to one typed table per resource; returns the lines per destination."""
-    kept = _catch_up(spark, data_dir, store, feed, EXTRACT_LINES, routing.route_envelopes)
+    """Route extract lines to one typed table per resource; returns the lines per destination.
+
+    Consumers can then read columns instead of parsing JSON. Every line lands in exactly one table,
+    repeats included. Those that are no usable record go to `rejected`, with the reason. With
+    `text`, the feed holds files of JSON lines.
+    """
+    track = routing.route_envelopes
+    kept = _catch_up(spark, data_dir, store, feed, EXTRACT_LINES, track, text=text)
     return routing.routing_totals(kept)
 
 
 def stream_dedup_messages(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Ingest the message feed into a table that holds each message once."""
+    """Ingest the message feed into a table that holds each message once.
+
+    A copy is recognised by its id however much later it comes. Deleted and undated messages are
+    stored like any other.
+    """
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.store_each_once)
-    return kept.read("messages")
+    return kept.read(MESSAGES.name)
 
 
 def stream_daily_messages(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep exact daily message figures current from the message feed."""
+    """Keep exact daily message figures current from the message feed.
+
+    The table always equals `daily_message_stats` over the messages so far. A late message corrects
+    the day on which it was sent.
+    """
     chats = open_tables(spark, data_dir).chats
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.track_daily_messages, chats)
-    return kept.read("daily_message_stats").drop("updated_at")
+    return _report(kept, "daily_message_stats")
 
 
 def stream_hourly_and_types(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep the hour-of-day and message-type counters current; returns both, stacked."""
+    """Keep the hour-of-day and message-type counters current; returns both, stacked.
+
+    `dimension` is 'hour', with buckets '00' to '23', or 'type'. Both tables change together.
+    """
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.track_hours_and_types)
-    hours = kept.read("hourly_message_stats").select(hour_label(F.col("hour")), "total_messages")
-    types = kept.read("message_type_summary").select("message_type", "total_count")
-    counters = {"hour": hours, "type": types}
-    return stack_tagged(
-        "dimension", {name: rows.toDF("bucket", "total_messages") for name, rows in counters.items()}
+    hours = _report(kept, "hourly_message_stats").select(
+        hour_label(F.col("hour")).alias("bucket"), "total_messages"
+    )
+    types = _report(kept, "message_type_summary").selectExpr(
+        "message_type AS bucket", "total_count AS total_messages"
     )
+    return stack_tagged("dimension", {"hour": hours, "type": types})
 
 
 def stream_user_statistics(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep every active user's message statistics current from the message feed."""
+    """Keep every active user's message statistics current from the message feed.
+
+    The table always equals `user_statistics` over the messages so far. It starts with zeros for
+    everyone, and a batch rewrites only the users who wrote in it.
+    """
     users = open_tables(spark, data_dir).active_users
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.track_user_statistics, users)
-    return kept.read("user_statistics").drop("is_active", "created_at", "updated_at")
+    return _report(kept, "user_statistics").drop("is_active", "created_at")
 
 
 def stream_chat_statistics(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep every chat's message statistics current from the message feed."""
+    """Keep every chat's message statistics current from the message feed.
+
+    The table always equals `chat_statistics` over the messages so far. It starts with zeros for
+    every chat, and a batch rewrites only the chats that occur in it.
+    """
     chats = open_tables(spark, data_dir).chats
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.track_chat_statistics, chats)
-    return kept.read("chat_statistics").drop("chat_type", "created_at", "updated_at")
+    return _report(kept, "chat_statistics").drop("chat_type", "created_at")
 
 
 def stream_approx_chat_senders(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Estimate the distinct senders of each chat with a bounded amount of state per chat."""
+    """Estimate the distinct senders of each chat with a bounded amount of state per chat.
+
+    The exact streams remember every message id. This one keeps only a sketch per chat, at the price
+    of an error of about one percent. The time of the chat's last visible message is exact.
+    """
     kept = _catch_up(spark, data_dir, store, feed, MESSAGES, messages.track_approx_chat_senders)
     return kept.read("chat_sender_estimates")
 
@@ -99,7 +152,10 @@ def stream_approx_chat_senders(
 def stream_marketplace_totals(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep running listing totals overall, per seller, per chat and per category."""
+    """Keep running listing totals overall, per seller, per chat and per category.
+
+    Each `scope` and `scope_id` has its listings by status, the value sold and the mean price.
+    """
     kept = _catch_up(spark, data_dir, store, feed, LISTINGS, listings.track_totals)
     return kept.read("marketplace_totals")
 
@@ -107,15 +163,22 @@ def stream_marketplace_totals(
 def stream_daily_marketplace(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep daily listing and sale counts current from the listing feed."""
+    """Keep daily listing and sale counts current from the listing feed.
+
+    The table always equals `daily_marketplace_stats` over the listings so far.
+    """
     kept = _catch_up(spark, data_dir, store, feed, LISTINGS, listings.track_daily_marketplace)
-    return kept.read("daily_marketplace_stats").drop("updated_at")
+    return _report(kept, "daily_marketplace_stats")
 
 
 def stream_listing_updates(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep listing status and prices current from partial updates that arrive out of order."""
+    """Keep listing status and prices current from partial updates that arrive out of order.
+
+    Updates are judged as in `patch_listings`, and refused ones go to `refused_requests`. A listing
+    has a row once an update of it is accepted. Each field shows the newest value sent for it.
+    """
     items = open_tables(spark, data_dir).listings
     kept = _catch_up(spark, data_dir, store, feed, API_REQUESTS, listings.track_updates, items)
     return read_or_empty(kept, listings.LISTING_STATE)
@@ -124,12 +187,20 @@ def stream_listing_updates(
 def stream_listing_notifications(
     spark: SparkSession, data_dir: str, store: str | None = None, feed: str | None = None
 ) -> DataFrame:
-    """Keep each chat member's count of new listings to be told about."""
+    """Keep each chat member's count of new listings to be told about.
+
+    A listing is news to everyone but its seller who was in its chat when it was created. Members
+    without a joining time always were, and a listing without a time is news to nobody.
+    """
     members = open_tables(spark, data_dir).chat_members
     kept = _catch_up(spark, data_dir, store, feed, LISTINGS, listings.track_notifications, members)
     return read_or_empty(kept, listings.NOTIFICATIONS)
 
 
+def _report(store: Store, name: str) -> DataFrame:
+    return read_or_empty(store, ANALYTIC_TABLES[name]).drop("updated_at")
+
+
 def _catch_up(
     spark: SparkSession,
     data_dir: str,
@@ -138,13 +209,17 @@ def _catch_up(
     table: Table,
     track: Callable[..., StreamingQuery],
     *static: DataFrame,
+    text: bool = False,
 ) -> Store:
+    """Run `track` on a feed of `table` rows until none are waiting, and return its store."""
     root = store or scratch_path(spark, "store")
     work_dir = f"{root}/_streams/{track.__name__}"
-    sink = Sink(FolderStore(spark, root), f"{work_dir}/checkpoint")
-    if feed:
-        track(read_feed(spark, feed, table.ddl), *static, sink).awaitTermination()
+    if not feed:
+        arriving = backfill_feed(spark, data_dir, table, work_dir)
+    elif text:
+        arriving = read_line_feed(spark, feed)
     else:
-        history = open_tables(spark, data_dir).read(table)
-        replay_history(history, work_dir, lambda arriving: track(arriving, *static, sink))
+        arriving = read_feed(spark, feed, table)
+    sink = Sink(FolderStore(spark, root), f"{work_dir}/checkpoint")
+    track(arriving, *static, sink).awaitTermination()
     return sink.store

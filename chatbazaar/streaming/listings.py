@@ -1,4 +1,4 @@
-"""Jobs on the feeds of new listings and of listing updates."""
+"""Jobs on the feeds of new listings and of listing updates. Neither feed repeats a row."""
 
 from __future__ import annotations
 
@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatbazaar.analytics.marketplace import STATUS_COUNTS, listing_totals
+from chatbazaar.analytics import marketplace
 from chatbazaar.analytics.notifications import listing_news
 from chatbazaar.functions.numbers import mean_price, money_total
 from chatbazaar.maintenance.decisions import is_accepted
 from chatbazaar.maintenance.ledger import QUARANTINE, refusals
 from chatbazaar.maintenance.listings import decide_updates, stored_value
-from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import with_key_in
+from chatbazaar.operators.keyed import by_ids
 from chatbazaar.operators.patching import apply_sent, last_sent
 from chatbazaar.schemas import PRICE, Table
-from chatbazaar.sources.scratch import materialize
-from chatbazaar.sources.store import Append, Upsert, read_or_empty
-from chatbazaar.streaming.reports import track_reports
-from chatbazaar.streaming.runtime import Batch, Sink, mirror, start
+from chatbazaar.scratch import materialize
+from chatbazaar.stores import Append, Upsert, Write, read_or_empty
+from chatbazaar.streaming.runtime import Batch, Sink, mirror, stamped, start
+from chatbazaar.streaming.state import RunningTotals
 
 TRACKED_FIELDS = ("status", "price", "current_price")
 
@@ -40,12 +40,18 @@ NOTIFICATIONS = Table(
     key=("user_id",),
     columns={"user_id": "bigint", "new_listings": "bigint", "chats_with_news": "bigint"},
 )
+
+_FOLDED_UPDATES = RunningTotals(
+    "folded_updates",
+    key=("item_id",),
+    greatest=("last_update_at", *(f"sent_{field}" for field in TRACKED_FIELDS)),
+)
+_NEWS_COUNTS = RunningTotals("news_counts", key=("user_id",))
 _CHATS_WITH_NEWS = Table(
-    "listing_notification_chats",
+    "chats_with_news",
     key=("user_id", "chat_id"),
     columns={"user_id": "bigint", "chat_id": "bigint"},
 )
-_FOLDED_UPDATES = "listing_updates_folded"
 
 
 def track_totals(feed: DataFrame, sink: Sink) -> StreamingQuery:
@@ -56,11 +62,15 @@ def track_totals(feed: DataFrame, sink: Sink) -> StreamingQuery:
         "chat": F.col("chat_id"),
         "category": F.col("category_id"),
     }
-    scoped = feed.withColumns(scopes).unpivot(["status", "price"], list(scopes), "scope", "scope_id")
-    totals = listing_totals(scoped.dropna(subset="scope_id"), "scope", "scope_id").select(
+    scoped = (
+        feed.withColumns(scopes)
+        .unpivot(["status", "price"], list(scopes), "scope", "scope_id")
+        .dropna(subset="scope_id")
+    )
+    totals = marketplace.listing_totals(scoped, "scope", "scope_id").select(
         "scope",
         "scope_id",
-        *STATUS_COUNTS,
+        *marketplace.STATUS_COUNTS,
         money_total("sold_value").alias("sold_value"),
         mean_price("listed_value", "priced_items").alias("average_price"),
     )
@@ -68,7 +78,10 @@ def track_totals(feed: DataFrame, sink: Sink) -> StreamingQuery:
 
 
 def track_daily_marketplace(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    return track_reports(feed, ["daily_marketplace_stats"], {}, sink)
+    """Maintain `daily_marketplace_stats`, with the very aggregate that the batch job uses."""
+    report = "daily_marketplace_stats"
+    days = marketplace.daily_marketplace_stats(marketplace.listing_days(feed))
+    return mirror(stamped(report, days), sink, report, key=["date"])
 
 
 def track_updates(requests: DataFrame, listings: DataFrame, sink: Sink) -> StreamingQuery:
@@ -77,55 +90,58 @@ def track_updates(requests: DataFrame, listings: DataFrame, sink: Sink) -> Strea
     Each field is kept with the time of the request that set it, so that a late request changes
     only those fields that nothing newer has set.
     """
-    store = sink.store
+    state = sink.open_state()
     values = {field: stored_value(field) for field in TRACKED_FIELDS}
 
-    def handle(updates: DataFrame, batch: Batch) -> None:
-        concerned = with_key_in(listings, updates.select(F.col("item_id").alias("id")), "id")
-        concerned = materialize(concerned.select("id", *TRACKED_FIELDS))
+    def handle(batch: Batch) -> None:
+        concerned = by_ids(listings.select("id", *TRACKED_FIELDS), batch.rows.select("item_id"))
+        concerned = materialize(concerned)
         # Static listings never disappear, so any step sees the same ones.
-        decided = decide_updates(updates.withColumn("step", F.lit(0)), concerned)
-        folded = decided.where(is_accepted()).groupBy("item_id").agg(
-            F.count("*").alias("updates_applied"),
-            F.max("received_at").alias("last_update_at"),
-            *last_sent(values, F.struct("received_at", "request_id")),
-        )
-        if _FOLDED_UPDATES in store.tables():
-            earlier = with_key_in(store.read(_FOLDED_UPDATES), updates, "item_id")
-            folded = stack([earlier, folded]).groupBy("item_id").agg(
-                F.sum("updates_applied").alias("updates_applied"),
-                *(F.max(name).alias(name) for name in folded.columns[2:]),
+        decided = decide_updates(batch.rows.withColumn("step", F.lit(0)), concerned)
+        if not batch.is_in(state):
+            folded = (
+                decided.where(is_accepted())
+                .groupBy("item_id")
+                .agg(
+                    F.count("*").alias("updates_applied"),
+                    F.max("received_at").alias("last_update_at"),
+                    *last_sent(values, F.struct("received_at", "request_id")),
+                )
             )
-        folded = materialize(folded)
-        current = apply_sent(folded.join(concerned.toDF("item_id", *values), "item_id"), values)
+            batch.publish(state, [_FOLDED_UPDATES.plus(state, folded, touched=batch.rows)])
+        originals = concerned.withColumnRenamed("id", "item_id")
+        changed = state.last_written(_FOLDED_UPDATES.table).join(originals, "item_id")
+        current = LISTING_STATE.conform(apply_sent(changed, TRACKED_FIELDS))
         writes = [
-            Upsert(_FOLDED_UPDATES, folded, ["item_id"]),
-            Upsert(LISTING_STATE.name, LISTING_STATE.conform(current), LISTING_STATE.key),
+            Upsert(LISTING_STATE.name, current, LISTING_STATE.key),
             Append(QUARANTINE, refusals(decided)),
         ]
-        batch.publish(store, writes)
+        batch.publish(sink.store, writes)
 
-    return start(requests.where(F.col("kind") == "update_listing"), sink, "append", handle)
+    return start(requests.where(F.col("kind") == "update_listing"), sink, handle)
 
 
 def track_notifications(feed: DataFrame, members: DataFrame, sink: Sink) -> StreamingQuery:
     """Maintain each member's number of new listings and of chats in which they appeared."""
-    store = sink.store
+    state = sink.open_state()
     pair = list(_CHATS_WITH_NEWS.key)
 
-    def handle(listings: DataFrame, batch: Batch) -> None:
-        known = read_or_empty(store, _CHATS_WITH_NEWS).withColumn("known", F.lit(True))
-        news = materialize(listing_news(listings, members).join(known, pair, "left"))
-        is_first = F.col("known").isNull()
-        gains = news.select("user_id", "new_listings", is_first.cast("int").alias("chats_with_news"))
-        earlier = with_key_in(read_or_empty(store, NOTIFICATIONS), news, "user_id")
-        totals = stack([earlier, gains]).groupBy("user_id").agg(
-            *(F.sum(name).alias(name) for name in ("new_listings", "chats_with_news"))
+    def additions(listings: DataFrame) -> list[Write]:
+        news = materialize(listing_news(listings, members))
+        told_before = with_key_in(read_or_empty(state, _CHATS_WITH_NEWS), news, pair)
+        firsts = news.select(*pair).join(told_before, pair, "left_anti")
+        gains = news.drop("chat_id").unionByName(
+            firsts.select("user_id", F.lit(1).alias("chats_with_news")), allowMissingColumns=True
         )
-        writes = [
-            Append(_CHATS_WITH_NEWS.name, news.where(is_first).select(*pair)),
-            Upsert(NOTIFICATIONS.name, totals, NOTIFICATIONS.key),
+        return [
+            Append(_CHATS_WITH_NEWS.name, firsts),
+            _NEWS_COUNTS.plus(state, gains, touched=news),
         ]
-        batch.publish(store, writes)
 
-    return start(feed.select("id", "seller_id", "chat_id", "created_at"), sink, "append", handle)
+    def handle(batch: Batch) -> None:
+        if not batch.is_in(state):
+            batch.publish(state, additions(batch.rows))
+        changed = state.last_written(_NEWS_COUNTS.table)
+        batch.publish(sink.store, [Upsert(NOTIFICATIONS.name, changed, NOTIFICATIONS.key)])
+
+    return start(feed.select("id", "seller_id", "chat_id", "created_at"), sink, handle)

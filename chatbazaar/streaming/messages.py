@@ -1,41 +1,109 @@
-"""Jobs on the message feed, which repeats rows and delivers them out of order."""
+"""Jobs on the message feed, which repeats rows and delivers them out of order.
+
+Spark's state store picks out what is new in a batch: messages not seen before, and senders or
+chats not seen before under a report's key. These sightings are then added to running totals.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatbazaar.analytics import messaging
 from chatbazaar.analytics.estimates import distinct_sketch
 from chatbazaar.analytics.tallies import tally_each
+from chatbazaar.operators.frames import empty_like, stack
+from chatbazaar.operators.keyed import by_ids
+from chatbazaar.schemas import MESSAGES
 from chatbazaar.sources.tables import is_visible, unique_messages
-from chatbazaar.streaming.reports import track_reports
-from chatbazaar.streaming.runtime import Sink, mirror
+from chatbazaar.stores import Append
+from chatbazaar.streaming.runtime import Batch, Sink, mirror, report_upsert, stamped, start
+from chatbazaar.streaming.state import RunningTotals, first_seen
+
+
+@dataclass(frozen=True)
+class _LiveReport:
+    """An analytic table, kept current through running totals of the same name.
+
+    `gains` turns a batch's sightings into additions, and `describe` changed totals into rows.
+    """
+
+    totals: RunningTotals
+    gains: Callable[[DataFrame], DataFrame]
+    describe: Callable[[DataFrame], DataFrame] = lambda totals: totals
 
 
 def store_each_once(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    """Append every message to `messages` once. The state holds only the ids seen."""
-    return mirror(unique_messages(feed), sink, "messages")
+    """Append every message to `messages` once.
+
+    Only ids enter the state. The messages themselves pass by it and meet the new ids in the batch.
+    """
+    new_ids = first_seen(feed.select(F.col("id").alias("new_id")))
+    sink.begin_with(MESSAGES.name, empty_like(feed))
+
+    def handle(batch: Batch) -> None:
+        arrived = unique_messages(batch.rows.where("new_id IS NULL").drop("new_id"))
+        fresh = by_ids(arrived, batch.rows.select("new_id"))
+        batch.publish(sink.store, [Append(MESSAGES.name, fresh)])
+
+    return start(stack([feed, new_ids]), sink, handle)
 
 
 def track_user_statistics(feed: DataFrame, users: DataFrame, sink: Sink) -> StreamingQuery:
-    return track_reports(_tallies(feed), ["user_statistics"], {"users": users}, sink)
+    """Maintain `user_statistics`, with a row for each of the static `users` from the start."""
+    pair = ("sender_id", "chat_id")
+    return _track_activity(feed, sink, "user_statistics", pair, messaging.describe_users, users)
 
 
 def track_chat_statistics(feed: DataFrame, chats: DataFrame, sink: Sink) -> StreamingQuery:
-    return track_reports(_tallies(feed), ["chat_statistics"], {"chats": chats}, sink)
+    """Maintain `chat_statistics`, with a row for each of the static `chats` from the start."""
+    pair = ("chat_id", "sender_id")
+    return _track_activity(feed, sink, "chat_statistics", pair, messaging.describe_chats, chats)
 
 
 def track_daily_messages(feed: DataFrame, chats: DataFrame, sink: Sink) -> StreamingQuery:
-    return track_reports(_tallies(feed), ["daily_message_stats"], {"chats": chats}, sink)
+    """Maintain `daily_message_stats`. A chat's type is looked up once per day and batch."""
+    groups = messaging.with_group_traffic(chats).selectExpr("id AS chat_id", "true AS is_group")
+    in_group = F.when(F.col("is_group"), F.col("messages")).otherwise(0)
+
+    def gains(sightings: DataFrame) -> DataFrame:
+        return (
+            sightings.groupBy("date", "chat_id")
+            .agg(*(F.sum(name).alias(name) for name in ("messages", "senders", "chats")))
+            .join(groups, "chat_id", "left")
+            .select(
+                "date",
+                F.col("messages").alias("total_messages"),
+                F.col("senders").alias("unique_users"),
+                F.col("chats").alias("unique_chats"),
+                (F.col("messages") - in_group).alias("private_messages"),
+                in_group.alias("group_messages"),
+            )
+        )
+
+    dated = feed.dropna(subset="sent_at")
+    sightings = _sightings(dated, ["date", "chat_id"], ["date", "sender_id"], ["date", "chat_id"])
+    totals = RunningTotals("daily_message_stats", key=("date",))
+    return _track(sightings, sink, [_LiveReport(totals, gains)])
 
 
 def track_hours_and_types(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    return track_reports(_tallies(feed), ["hourly_message_stats", "message_type_summary"], {}, sink)
+    """Maintain `hourly_message_stats` and `message_type_summary` from one pass over the feed."""
+    hours = _LiveReport(
+        RunningTotals("hourly_message_stats", key=("hour",)), messaging.hourly_message_stats
+    )
+    types = _LiveReport(
+        RunningTotals("message_type_summary", key=("message_type",)), messaging.message_type_summary
+    )
+    return _track(_sightings(feed, ["hour", "message_type"]), sink, [hours, types])
 
 
 def track_approx_chat_senders(feed: DataFrame, sink: Sink) -> StreamingQuery:
-    """Maintain `chat_sender_estimates` with one bounded sketch per chat and no state per message."""
+    """Maintain `chat_sender_estimates` with a bounded sketch per chat and no state per message."""
     estimates = (
         feed.where(is_visible())
         .groupBy("chat_id")
@@ -47,5 +115,54 @@ def track_approx_chat_senders(feed: DataFrame, sink: Sink) -> StreamingQuery:
     return mirror(estimates, sink, "chat_sender_estimates", key=["chat_id"])
 
 
-def _tallies(feed: DataFrame) -> DataFrame:
-    return tally_each(unique_messages(feed.where(is_visible()).drop("content", "edited_at")))
+def _sightings(feed: DataFrame, details: Sequence[str], *pairs: Sequence[str]) -> DataFrame:
+    """The first sighting of each visible message, with its `details`, and of each pair of values.
+
+    A message counts 1 in `messages`. A pair counts 1 in `senders` if it names a sender, and 1 in
+    `chats` if it names a chat.
+    """
+    tallies = tally_each(feed.where(is_visible()))
+    new = first_seen(stack(tallies.select(*columns) for columns in (["id", *details], *pairs)))
+    is_pair = F.col("id").isNull()
+    counts = {"messages": ~is_pair}
+    if pairs:
+        counts["senders"] = is_pair & F.col("sender_id").isNotNull()
+        counts["chats"] = is_pair & F.col("chat_id").isNotNull()
+    return new.withColumns({name: counted.cast("bigint") for name, counted in counts.items()})
+
+
+def _track_activity(
+    feed: DataFrame,
+    sink: Sink,
+    report: str,
+    pair: tuple[str, str],
+    describe: Callable[[DataFrame, DataFrame], DataFrame],
+    entities: DataFrame,
+) -> StreamingQuery:
+    """Maintain the activity per first column of `pair`, counting the second one distinctly."""
+    key = pair[0]
+    sightings = _sightings(feed, [key, "first_at", "last_at"], pair)
+
+    def gains(rows: DataFrame) -> DataFrame:
+        return rows.select(key, "messages", "senders", "chats", "first_at", "last_at")
+
+    def describe_changed(totals: DataFrame) -> DataFrame:
+        return describe(totals.withColumnRenamed(key, "id"), by_ids(entities, totals.select(key)))
+
+    silence = gains(empty_like(sightings)).withColumnRenamed(key, "id")
+    sink.begin_with(report, stamped(report, describe(silence, entities)))
+    totals = RunningTotals(report, (key,), least=("first_at",), greatest=("last_at",))
+    return _track(sightings, sink, [_LiveReport(totals, gains, describe_changed)])
+
+
+def _track(sightings: DataFrame, sink: Sink, reports: Sequence[_LiveReport]) -> StreamingQuery:
+    state = sink.open_state()
+
+    def handle(batch: Batch) -> None:
+        if not batch.is_in(state):
+            additions = [r.totals.plus(state, r.gains(batch.rows), batch.rows) for r in reports]
+            batch.publish(state, additions)
+        changed = {r.totals.table: r.describe(state.last_written(r.totals.table)) for r in reports}
+        batch.publish(sink.store, [report_upsert(*report) for report in changed.items()])
+
+    return start(sightings, sink, handle)

@@ -6,29 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from chatbazaar.operators.frames import empty_like, stack_tagged
-from chatbazaar.schemas import RESOURCES
-from chatbazaar.sources.lines import REJECTED, route_lines, split_routed
-from chatbazaar.sources.store import Append, Store, create_missing
+from chatbazaar.operators.frames import stack_tagged
+from chatbazaar.schemas import RESOURCES, Table
+from chatbazaar.sources.lines import REJECTED, route_lines, split_routed, with_line_numbers
+from chatbazaar.stores import Append, Store, read_or_empty
 from chatbazaar.streaming.runtime import Batch, Sink, start
 
 
 def route_envelopes(lines: DataFrame, sink: Sink) -> StreamingQuery:
     """Append each line to its resource's table or to `rejected`, and note each batch's progress."""
-    routed = route_lines(lines)
-    create_missing(sink.store, split_routed(empty_like(routed)))
 
-    def handle(rows: DataFrame, batch: Batch) -> None:
-        n_rows, rejected = rows.agg(F.count("*"), F.count("reason")).first()
-        writes = [Append(*table) for table in split_routed(rows).items()]
-        batch.publish(sink.store, writes, n_rows=n_rows, rejected=rejected)
+    def route(arrived: DataFrame) -> DataFrame:
+        return route_lines(with_line_numbers(arrived))
 
-    return start(routed, sink, "append", handle, partition_by="destination")
+    def handle(batch: Batch) -> None:
+        writes = [Append(*table) for table in split_routed(batch.rows).items()]
+        batch.publish(sink.store, writes, rejected=F.col("destination") == REJECTED)
+
+    return start(lines, sink, handle, prepare=route, partition_by="destination")
 
 
 def routing_totals(store: Store) -> DataFrame:
     """The number and range of the lines that each destination has received."""
-    received = {name: store.read(name).select("line_no") for name in (*RESOURCES, REJECTED)}
+    received = {
+        name: read_or_empty(store, Table(name, (), {"line_no": "bigint"})).select("line_no")
+        for name in (*RESOURCES, REJECTED)
+    }
     return (
         stack_tagged("destination", received)
         .groupBy("destination")

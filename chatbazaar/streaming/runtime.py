@@ -1,31 +1,31 @@
-"""Reading feeds, writing micro-batches to a store exactly once, and replaying stored history."""
+"""Running a stream so that every micro-batch reaches a store exactly once.
+
+After a crash Spark delivers the unfinished batch again. A store therefore publishes a batch's
+number together with its rows, and a batch whose number is already there is skipped.
+"""
 
 from __future__ import annotations
 
 import json
 import logging
+import threading
 import time
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from chatbazaar.files import Folder
 from chatbazaar.operators.frames import empty_like, one_row
-from chatbazaar.schemas import Table
+from chatbazaar.schemas import ANALYTIC_TABLES, Table
+from chatbazaar.scratch import materialize, scratch_scope
 from chatbazaar.session import is_set, overridden
-from chatbazaar.sources.files import Folder
-from chatbazaar.sources.scratch import materialize, scratch_scope
-from chatbazaar.sources.store import Append, Store, Upsert, Write
+from chatbazaar.stores import REMOVED, Append, FolderStore, Replace, Store, Upsert, Write
 
 log = logging.getLogger(__name__)
 
-FILES_PER_BATCH = 1_000
-REPLAY_DELIVERIES = 3
-
 BATCH_PROGRESS = Table(
     "stream_progress",
     key=("stream", "batch_id"),
@@ -38,6 +38,9 @@ BATCH_PROGRESS = Table(
     },
 )
 
+# A stream copies the session's settings as it starts, so starts must not overlap.
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Sink:
@@ -51,110 +54,100 @@ class Sink:
     checkpoint: str
     interval: str | None = None
 
+    def begin_with(self, table: str, rows: DataFrame) -> None:
+        """Set a table's opening rows, unless the stream has run before and carries on."""
+        if not Folder(self.store.spark, self.checkpoint).has("metadata"):
+            self.store.publish([Replace(table, rows)])
+
+    def open_state(self) -> FolderStore:
+        """The stream's private tables, which live and die with its checkpoint."""
+        return FolderStore(self.store.spark, f"{self.checkpoint}/tables")
+
 
 @dataclass(frozen=True)
 class Batch:
-    """The identity of a micro-batch. A store remembers the last one that it took from a stream."""
+    """A micro-batch: the id of its stream, its number in that stream, and its written-down rows."""
 
     stream: str
     number: int
     started: float
+    rows: DataFrame
 
     def is_in(self, store: Store) -> bool:
         last = store.mark(f"batch:{self.stream}")
         return last is not None and self.number <= last
 
-    def publish(self, store: Store, writes: Sequence[Write], **counts: int) -> None:
-        """Publish the batch's writes; with `n_rows` and `rejected`, also a row of progress."""
-
-        def progress() -> Write:
-            figures = {"batch_id": self.number, **counts, "seconds": time.monotonic() - self.started}
-            log.info("batch %(batch_id)d: %(n_rows)d rows, %(rejected)d bad, %(seconds).1f s", figures)
-            row = one_row(store.spark, stream=self.stream, **figures)
-            return Append(BATCH_PROGRESS.name, BATCH_PROGRESS.conform(row))
+    def publish(
+        self, store: Store, writes: Sequence[Write], rejected: Column | None = None
+    ) -> None:
+        """Publish writes for this batch. Told which rows are `rejected`, also note its progress."""
+        progress = None if rejected is None else lambda: self._progress(rejected)
+        store.publish(writes, {f"batch:{self.stream}": self.number}, last=progress)
 
-        store.publish(writes, {f"batch:{self.stream}": self.number}, progress if counts else None)
-
-
-def read_feed(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = FILES_PER_BATCH
-) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, as a stream."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    def _progress(self, rejected: Column) -> Write:
+        counts = self.rows.agg(F.count("*").alias("n_rows"), F.count_if(rejected).alias("rejected"))
+        figures = {"batch_id": self.number, **counts.first().asDict()}
+        figures["seconds"] = time.monotonic() - self.started
+        log.info("batch %(batch_id)d: %(n_rows)d rows, %(rejected)d bad, %(seconds).1f s", figures)
+        row = one_row(self.rows.sparkSession, stream=self.stream, **figures)
+        return Append(BATCH_PROGRESS.name, BATCH_PROGRESS.conform(row))
 
 
 def start(
     stream: DataFrame,
     sink: Sink,
-    output_mode: str,
-    handle: Callable[[DataFrame, Batch], None],
+    handle: Callable[[Batch], None],
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     partition_by: str | None = None,
 ) -> StreamingQuery:
-    """Run a stream, calling `handle` for every micro-batch that is not in the store yet.
+    """Run a stream in update mode, calling `handle` for every batch that the store lacks.
 
-    Each batch is written down first. That evaluates stateful operators exactly once, also for a
-    replayed batch, whose state still has to be committed.
+    Each batch passes through `prepare` and is written down first. That evaluates stateful
+    operators exactly once, also for a repeated batch, whose state still has to be committed.
     """
     spark = stream.sparkSession
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         stream_id = json.loads(Folder(spark, sink.checkpoint).read_text("metadata"))["id"]
-        batch = Batch(stream_id, number, time.monotonic())
         with scratch_scope(spark):
-            written = materialize(rows, partition_by, reader=spark)
+            written = materialize(prepare(rows), partition_by, reader=spark)
+            batch = Batch(stream_id, number, started, written)
             if not batch.is_in(sink.store):
-                handle(written, batch)
+                handle(batch)
 
     trigger = {"processingTime": sink.interval} if sink.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(on_batch).trigger(**trigger)
-    with overridden(spark, _state_settings(spark)):
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    with _starting, overridden(spark, _state_settings(spark)):
         return writer.option("checkpointLocation", sink.checkpoint).start()
 
 
-def mirror(
-    stream: DataFrame, sink: Sink, table: str, key: Sequence[str] | None = None
-) -> StreamingQuery:
-    """Keep one table equal to a stream's result: appended to, or with a `key`, upserted."""
+def mirror(aggregate: DataFrame, sink: Sink, table: str, key: Sequence[str]) -> StreamingQuery:
+    """Keep a table equal to a streaming aggregate, by upserting the rows that a batch changes."""
+    sink.begin_with(table, empty_like(aggregate))
 
-    def write(rows: DataFrame) -> Write:
-        return Upsert(table, rows, key) if key else Append(table, rows)
+    def handle(batch: Batch) -> None:
+        batch.publish(sink.store, [Upsert(table, batch.rows, key)])
 
-    if table not in sink.store.tables():
-        sink.store.publish([write(empty_like(stream))])
-    mode = "update" if key else "append"
-    return start(stream, sink, mode, lambda rows, batch: batch.publish(sink.store, [write(rows)]))
+    return start(aggregate, sink, handle)
 
 
-def replay_history(
-    rows: DataFrame,
-    work_dir: str,
-    run: Callable[[DataFrame], StreamingQuery],
-    deliveries: int = REPLAY_DELIVERIES,
-) -> None:
-    """Backfill a stream from a stored table, in even deliveries whatever the table's file layout.
+def stamped(report: str, rows: DataFrame) -> DataFrame:
+    """Rows in the declared shape of an analytic table, with the present as `updated_at`."""
+    flag = [REMOVED] if REMOVED in rows.columns else []
+    dated = rows.withColumn("updated_at", F.current_timestamp())
+    return ANALYTIC_TABLES[report].conform(dated, *flag)
 
-    `run` starts the stream on a feed. It is started afresh from its checkpoint for each delivery,
-    as a scheduled job would be, and a backfill that was interrupted carries on where it stopped.
-    """
-    folder = Folder(rows.sparkSession, work_dir)
-    if not folder.has("landed"):
-        attempt = f"landing-{uuid.uuid4().hex}"
-        dealt = rows.withColumn("delivery", F.floor(F.rand(0) * deliveries))
-        dealt.write.parquet(f"{folder.path}/{attempt}", partitionBy="delivery")
-        folder.move(attempt, "landed")
-    folder.child("feed").create_text("_open", "")
-    waiting = [name for name in folder.child("landed").names() if name.startswith("delivery=")]
-    for delivery in waiting or [None]:
-        if delivery:
-            folder.move(f"landed/{delivery}", f"feed/{delivery.replace('=', '-')}")
-        run(read_feed(folder.spark, f"{folder.path}/feed", rows.schema)).awaitTermination()
+
+def report_upsert(report: str, rows: DataFrame) -> Upsert:
+    return Upsert(report, stamped(report, rows), ANALYTIC_TABLES[report].key)
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for settings that a checkpoint fixes for good, where the user has not chosen.
+    """Defaults for the state store, where the user has not chosen.
 
-    State grows with the history, so it is kept on disk rather than on the executors' heaps.
+    State grows with the history, so it is kept on disk rather than on the executors' heaps, and a
+    batch uploads only its changes to it.
     """
     state = "spark.sql.streaming.stateStore"
     defaults = {
@@ -162,6 +155,7 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
         ),
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
+        f"{state}.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     return {key: value for key, value in defaults.items() if not is_set(spark, key)}

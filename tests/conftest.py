@@ -1,31 +1,97 @@
+"""Fixtures, and a hook that runs independent tests at the same time.
+
+A small Spark job leaves most cores idle. The tests of a module that need only `SHARED` fixtures and
+folders of their `OWN` therefore all run with the first of them, and are then reported one by one.
+A test that changes the session itself must be marked `alone`.
+"""
+
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from chatbazaar.files import Folder
 from chatbazaar.session import build_session, overridden
 from tests.messy_data import messy_tables
-from tests.support import write_tables
-
-# Settings under which small inputs take the paths meant for huge ones: nothing fits a broadcast,
-# and every shuffle keeps several partitions. The time zone is far from UTC to expose any use of it.
-CLUSTER_LIKE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.shuffle.partitions": "3",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
+from tests.support import CLUSTER_LIKE, write_tables
+
+# Thousands of different queries overflow the default space for compiled code.
+JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+TESTS_AT_ONCE = 6
+SHARED = {
+    "spark",
+    "cluster_like",
+    "planned_crashes",
+    *(f"{data}_dir" for data in ("tiny", "small", "large", "messy", "empty", "example")),
+}
+OWN = {
+    "tmp_path": lambda folder: folder,
+    "store": lambda folder: str(folder / "store"),
+    "work_dir": lambda folder: folder / "work",
 }
 
+_outcomes: dict[str, Future] = {}
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    company = _company(pyfuncitem)
+    if company is None:
+        return None
+    if pyfuncitem.nodeid not in _outcomes:
+        request = pyfuncitem.funcargs["request"]
+        with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
+            for test in pyfuncitem.session.items:
+                if _company(test) == company:
+                    _outcomes[test.nodeid] = pool.submit(test.obj, **_arguments(test, request))
+    _outcomes.pop(pyfuncitem.nodeid).result()
+    return True
+
+
+def _company(test) -> tuple | None:
+    """What tests must have in common to run together; None for one that cannot."""
+    fixtures = set(inspect.signature(test.obj).parameters) - set(_parameters(test))
+    if "spark" not in fixtures or fixtures - SHARED - set(OWN) or test.get_closest_marker("alone"):
+        return None
+    return test.module, "cluster_like" in fixtures
+
+
+def _parameters(test) -> dict:
+    names = (mark.args[0] for mark in test.iter_markers("parametrize"))
+    listed = (name for entry in names for name in ([entry] if isinstance(entry, str) else entry))
+    return {name: test.callspec.params[name] for name in listed}
+
+
+def _arguments(test, request) -> dict:
+    folder = request.getfixturevalue("tmp_path_factory").mktemp("test")
+    known = {**{name: place(folder) for name, place in OWN.items()}, **_parameters(test)}
+    return {
+        name: known[name] if name in known else request.getfixturevalue(name)
+        for name in inspect.signature(test.obj).parameters
+    }
+
+
+@pytest.fixture
+def store(tmp_path):
+    return OWN["store"](tmp_path)
+
+
+@pytest.fixture
+def work_dir(tmp_path):
+    return OWN["work_dir"](tmp_path)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
     settings = {
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": f"{JAVA_OPTIONS} -Dderby.system.home={home}",
         "spark.sql.warehouse.dir": str(home / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -47,6 +113,27 @@ def either_plan(request, spark):
         yield
 
 
+@pytest.fixture(scope="session")
+def planned_crashes():
+    """Map a store's folder to 'before' or 'after', to fail once around its next journaled commit.
+
+    A commit is journaled if it records a stream's batch or the outcomes of requests.
+    """
+    plans, create_text = {}, Folder.create_text
+
+    def crashing(folder, name, text):
+        is_journaled = "batch:" in text or "request_outcomes" in text
+        moment = is_journaled and plans.pop(folder.path.removesuffix("/_versions"), None)
+        created = moment != "before" and create_text(folder, name, text)
+        if moment:
+            raise OSError("power cut")
+        return created
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "create_text", crashing)
+        yield plans
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -13,7 +13,9 @@ from datetime import timedelta
 
 from tests.support import at
 
-TEXTS = ["", " ", "Retro lamp", "ÚNICO 20% off", "mk_2\nmint", 'say "hi" \\ 🙂', "é" * 201, "x" * 600]
+TEXTS = [
+    "", " ", "Retro lamp", "ÚNICO 20% off", "mk_2\nmint", 'say "hi" \\ 🙂', "é" * 201, "x" * 600
+]
 TERMS = ["", "retro", "único", "20\\%", "m_nt", "2%t", "\\", "\\l\\a", "_", "%", "🙂", "\\ _", "2_m"]
 NAMES = ["Books", "books", "Books ", "Bikes", "Cerámica", "Toys", "Tools", "", "n" * 101]
 USERNAMES = ["ana", "ana_1", "ana 1", "Ana", "bo", "", "u" * 50, "u" * 60, "🙂🙂🙂"]
@@ -95,11 +97,16 @@ class _Generator(random.Random):
             "users": [self.user(key) for key in self.ids(USERS)],
             "chats": [self.chat(key) for key in self.ids(CHATS)],
             "chat_members": [
-                {"user_id": user, "chat_id": chat, "joined_at": self.time()} for user, chat in members
+                {"user_id": user, "chat_id": chat, "joined_at": self.time()}
+                for user, chat in members
             ],
             "messages": messages + self.choices(messages, k=40) + [messages[3]] * 100,
             "marketplace_categories": [
-                {"id": key, "name": self.choice([*NAMES[:4], f"kind {key}"]), "created_at": self.time()}
+                {
+                    "id": key,
+                    "name": self.choice([*NAMES[:4], f"kind {key}"]),
+                    "created_at": self.time(),
+                }
                 for key in self.ids(CATEGORIES)
             ],
             "marketplace_items": [self.listing(key, messages) for key in self.ids(LISTINGS)],
@@ -152,7 +159,9 @@ class _Generator(random.Random):
         return {
             "id": key,
             "name": self.text(),
-            "chat_type": "group" if key == 1 else self.choice(["group", "private"] * 3 + ["PRIVATE"]),
+            "chat_type": "group" if key == 1 else self.choice(
+                ["group", "private"] * 3 + ["PRIVATE"]
+            ),
             "created_at": self.time(),
             "created_by": self.maybe(self.pointer(USERS)),
         }
@@ -204,10 +213,13 @@ class _Generator(random.Random):
             "received_at": self.arrival(),
             "username": self.maybe(self.mostly(f"user{self.pointer(2 * USERS)}", USERNAMES), 0.03),
             "email": self.maybe(
-                self.mostly(f"user{self.randrange(USERS - 9, USERS + 50)}@mail.example", EMAILS), 0.03
+                self.mostly(f"user{self.randrange(USERS - 9, USERS + 50)}@mail.example", EMAILS),
+                0.03,
             ),
             "full_name": self.mostly("Some One", [None, *TEXTS]),
-            "phone_number": self.maybe(self.choice(["\t+1 (555) 01", "+", "x", "5+5", "٣4", "9" * 30])),
+            "phone_number": self.maybe(
+                self.choice(["\t+1 (555) 01", "+", "x", "5+5", "٣4", "9" * 30])
+            ),
         }
 
     def request(self, key, kind, messages):
@@ -221,7 +233,9 @@ class _Generator(random.Random):
             "is_negotiable": self.random() < 0.5,
             "status": self.choice(STATUSES),
             "term": self.choice(TERMS),
-            **{n: self.choice(PRICES) for n in ("price", "current_price", "min_price", "max_price")},
+            **{
+                n: self.choice(PRICES) for n in ("price", "current_price", "min_price", "max_price")
+            },
         }
         nulls = 0.6 if kind == "search_listings" else 0.08
         fields = REQUEST_BODIES.get(kind, [])
@@ -235,7 +249,9 @@ class _Generator(random.Random):
             "category_id": self.pointer(CATEGORIES),
             "profile_id": self.pointer(PROFILES),
             "member_ids": [self.maybe(self.pointer(USERS), 0.03) for _ in range(self.randrange(5))],
-            "category_ids": [self.maybe(self.pointer(CATEGORIES)) for _ in range(self.randrange(4))],
+            "category_ids": [
+                self.maybe(self.pointer(CATEGORIES)) for _ in range(self.randrange(4))
+            ],
         }
         return {
             "request_id": key,
@@ -256,7 +272,9 @@ class _Generator(random.Random):
                 "email": self.maybe(self.choice(EMAILS)),
                 "is_active": self.choice([True, False, None, "yes"]),
             },
-            "chats": {"name": self.text(), "chat_type": self.choice(["group", "private", "", None])},
+            "chats": {
+                "name": self.text(), "chat_type": self.choice(["group", "private", "", None])
+            },
             "marketplace_items": {
                 "seller_id": number(15),
                 "chat_id": number(15),
@@ -292,7 +310,9 @@ class _Generator(random.Random):
     def lines(self):
         resources = [self.resource() for _ in range(500)]
         texts = [
-            json.dumps({"resource": name, "data": self.record(name)}, ensure_ascii=self.random() < 0.5)
+            json.dumps(
+                {"resource": name, "data": self.record(name)}, ensure_ascii=self.random() < 0.5
+            )
             for name in resources
         ] + BROKEN_LINES
         numbers = self.sample(range(2 * len(texts)), len(texts))
@@ -306,13 +326,22 @@ class _Generator(random.Random):
             items += self.choice([[], [], [None], [7, '{"id": 1}', [{"id": 1}]]])
             totals = {"total": self.choice([40, 41, None, "50"]), "total_pages": self.randrange(6)}
             body = json.dumps({"items": items, **self.choice([totals, {}])}, ensure_ascii=False)
-            place = {"resource": resource, "crawl_id": self.randrange(3), "page": self.randrange(1, 7)}
+            place = {
+                "resource": resource, "crawl_id": self.randrange(3), "page": self.randrange(1, 7)
+            }
             failure = self.choice(
-                [(503, body), (200, body[:-1]), (200, body + "}"), (200, '{"items": {}, "total": 99}')]
+                [
+                    (503, body),
+                    (200, body[:-1]),
+                    (200, body + "}"),
+                    (200, '{"items": {}, "total": 99}'),
+                ]
             )
             outcomes = self.choice([[(200, body)], [(200, body), failure], [failure, (200, body)]])
             if resource == "chat_messages" and self.random() < 0.4:
                 outcomes = [failure]
-            responses += [{**place, "http_status": status, "body": text} for status, text in outcomes]
+            responses += [
+                {**place, "http_status": status, "body": text} for status, text in outcomes
+            ]
         numbered = [{"fetch_id": key, **response} for key, response in enumerate(responses)]
         return self.sample(numbered, len(numbered))

@@ -8,7 +8,9 @@ from collections.abc import Mapping, Sequence
 from chatbazaar.schemas import OPERATIONAL_TABLES, REQUEST_BODY
 from tests.support import stored_rows
 
-LISTING_FIELDS = ("title", "description", "price", "current_price", "is_negotiable", "status", "image_urls")
+LISTING_FIELDS = (
+    "title", "description", "price", "current_price", "is_negotiable", "status", "image_urls"
+)
 PROFILE_FIELDS = ("display_name", "bio", "location", "contact_info")
 
 
@@ -42,7 +44,9 @@ class OneByOne:
         return all(self.single_kind and row.get("is_new") for row in rows)
 
     def insert(self, table, **values):
-        defaults = {"id": self.new_id, **dict.fromkeys(["created_at", "joined_at", "linked_at"], self.now)}
+        defaults = {
+            "id": self.new_id, **dict.fromkeys(["created_at", "joined_at", "linked_at"], self.now)
+        }
         row = {name: {**defaults, **values}.get(name) for name in OPERATIONAL_TABLES[table].columns}
         self.tables[table].append({**row, "is_new": True})
         return "added"
@@ -58,7 +62,9 @@ class OneByOne:
                 ("chat_members", "user_id"),
                 ("seller_profiles", "user_id"),
             ],
-            "chats": [(name, "chat_id") for name in ("messages", "marketplace_items", "chat_members")],
+            "chats": [
+                (name, "chat_id") for name in ("messages", "marketplace_items", "chat_members")
+            ],
             "messages": [("marketplace_items", "message_id")],
             "seller_profiles": [("seller_categories", "seller_profile_id")],
             "marketplace_categories": [("seller_categories", "category_id")],
@@ -73,7 +79,9 @@ class OneByOne:
     def link(self, profile_id, category_ids):
         for category_id in set(category_ids):
             if self.find("marketplace_categories", category_id):
-                self.insert("seller_categories", seller_profile_id=profile_id, category_id=category_id)
+                self.insert(
+                    "seller_categories", seller_profile_id=profile_id, category_id=category_id
+                )
 
     def signup(self, request, body):
         email = request["email"] or ""
@@ -109,12 +117,16 @@ class OneByOne:
         if not self.find("users", sender_id):
             return "unknown_user"
         body = {"message_type": "text", **_without_nulls(body), "is_deleted": False}
-        return self.insert("messages", **body, chat_id=chat_id, sender_id=sender_id, sent_at=self.now)
+        return self.insert(
+            "messages", **body, chat_id=chat_id, sender_id=sender_id, sent_at=self.now
+        )
 
     def create_listing(self, request, body):
-        message_id, chat_id, category_id = (request[n] for n in ("message_id", "chat_id", "category_id"))
+        message_id, chat_id, category_id = (
+            request[n] for n in ("message_id", "chat_id", "category_id")
+        )
         described = _fits(body["title"], 1, 200) and (body["price"] or 0) > 0
-        if message_id is None or chat_id is None or not described or len(body["currency"] or "") > 3:
+        if None in (message_id, chat_id) or not described or len(body["currency"] or "") > 3:
             return "invalid"
         messages, chats = self.find("messages", message_id), self.find("chats", chat_id)
         if not messages:
@@ -131,7 +143,9 @@ class OneByOne:
             return "unknown_category"
         if self.find("marketplace_items", message_id, "message_id"):
             return "repeat"
-        body = {"currency": "USD", "is_negotiable": True, **_without_nulls(body), "status": "active"}
+        body = {
+            "currency": "USD", "is_negotiable": True, **_without_nulls(body), "status": "active"
+        }
         seller_id = messages[0]["sender_id"]
         return self.insert("marketplace_items", **request, **body, seller_id=seller_id)
 
@@ -173,7 +187,8 @@ class OneByOne:
 
     def delete_category(self, request, body):
         key = request["category_id"]
-        if self.find("marketplace_categories", key) and self.find("marketplace_items", key, "category_id"):
+        listings = self.find("marketplace_items", key, "category_id")
+        if listings and self.find("marketplace_categories", key):
             return "in_use"
         return self.remove("marketplace_categories", key)
 

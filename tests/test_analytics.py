@@ -28,7 +28,9 @@ MESSAGES = [
     (106, 1, 10, "2024-01-03T08:00", True, "text"),
     (107, 1, 10, "2024-01-03T08:00", None, "text"),
 ]
-LISTING_COLUMNS = ("id", "seller_id", "chat_id", "category_id", "price", "status", "created_at", "sold_at")
+LISTING_COLUMNS = (
+    "id", "seller_id", "chat_id", "category_id", "price", "status", "created_at", "sold_at"
+)
 LISTINGS = [
     (1, 1, 10, 1, 100, "sold", "2024-01-01", "2024-01-03"),
     (2, 1, 10, 1, None, "active", "2024-01-01", None),
@@ -75,7 +77,9 @@ EXPECTED = {
         (1, "ana", 3, 1, 1, 75.0, 150, 100),
         (2, "bob", 1, 0, 1, 0.0, 0, 0),
     ],
-    "chat_marketplace_stats": [(10, "Team", 3, 1, 2), (11, "Chat Privado", 1, 0, 0), (98, None, 1, 0, 0)],
+    "chat_marketplace_stats": [
+        (10, "Team", 3, 1, 2), (11, "Chat Privado", 1, 0, 0), (98, None, 1, 0, 0)
+    ],
     "daily_marketplace_stats": [
         (date(2024, 1, 1), 2, 0, 50.0),
         (date(2024, 1, 2), 2, 1, 25.0),
@@ -160,11 +164,14 @@ def test_estimated_active_counts_are_close(spark, large_dir):
         large_dir,
         """SELECT period, count(DISTINCT sender_id) AS users, count(DISTINCT chat_id) AS chats
         FROM (
-            SELECT *, unnest([strftime(sent_at, '%Y-%m-%d'), strftime(sent_at, '%Y-%m'), 'all']) period
+            SELECT *, unnest([strftime(sent_at, '%Y-%m-%d'), strftime(sent_at, '%Y-%m'), 'all'])
+                AS period
             FROM messages WHERE NOT is_deleted AND sent_at IS NOT NULL
         ) GROUP BY period""",
     )
-    estimates = {row["period"]: row for row in dicts(queries.approx_active_counts(spark, large_dir))}
+    estimates = {
+        row["period"]: row for row in dicts(queries.approx_active_counts(spark, large_dir))
+    }
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["period"]]
@@ -178,13 +185,16 @@ def test_stored_sketches_of_earlier_days_still_count(spark, tmp_path):
         messages = [{"id": s, "sender_id": s, "sent_at": day} for s in senders]
         data_dir = write_tables(tmp_path / day, messages=messages)
         counts = queries.approx_active_counts(spark, data_dir, str(tmp_path / "store"))
-    assert tuples(counts.where("grain <> 'day'")) == [("all", "all", 3, 1), ("month", "2024-01", 3, 1)]
+    assert tuples(counts.where("grain <> 'day'")) == [
+        ("all", "all", 3, 1), ("month", "2024-01", 3, 1)
+    ]
 
 
 def test_estimated_price_quantiles_are_close_in_rank(spark, large_dir):
     exact = run_sql(
         large_dir,
-        """SELECT category_id, coalesce(currency, 'USD') AS currency, list(price ORDER BY price) prices
+        """SELECT category_id, coalesce(currency, 'USD') AS currency,
+            list(price ORDER BY price) AS prices
         FROM marketplace_items WHERE category_id IS NOT NULL AND price > 0 GROUP BY 1, 2""",
     )
     groups = {(row["category_id"], row["currency"]): row["prices"] for row in exact}

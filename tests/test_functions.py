@@ -107,7 +107,9 @@ def test_a_mean_on_half_a_cent_rounds_up(spark):
 
 
 def test_json_must_be_one_whole_value(check):
-    broken = ['{"a":1} x', '{"a":1}{"a":1}', '{"a":1}}', '{"a":1}]', "1,2", "{'a':1}", "NaN", "", None]
+    broken = [
+        '{"a":1} x', '{"a":1}{"a":1}', '{"a":1}}', '{"a":1}]', "1,2", "{'a':1}", "NaN", "", None
+    ]
     check(
         lambda text: F.to_json(jsontext.parse_whole(text)),
         {' {"a": 1}\n': '{"a":1}', "[]": "[]", **dict.fromkeys(broken)},

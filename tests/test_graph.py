@@ -78,7 +78,9 @@ def test_reach_has_no_upper_limit(spark, tmp_path):
         chat_members=[{"chat_id": n, "user_id": n + end} for n in range(length) for end in (0, 1)],
         marketplace_items=[{"id": 1, "seller_id": 0, "status": "sold"}],
     )
-    assert tuples(queries.seller_reach_hops(spark, data_dir)) == [(n, n, 0) for n in range(length + 1)]
+    assert tuples(queries.seller_reach_hops(spark, data_dir)) == [
+        (n, n, 0) for n in range(length + 1)
+    ]
 
 
 def test_user_influence_rank(spark, data_dir):
@@ -98,6 +100,7 @@ def test_user_influence_rank(spark, data_dir):
     ]
 
 
+@pytest.mark.alone
 def test_planted_communities_are_found_despite_a_group_that_holds_everyone(spark, tmp_path):
     generator = random.Random(0)
     villages = [range(start, start + 40) for start in range(0, 240, 40)]
@@ -107,7 +110,9 @@ def test_planted_communities_are_found_despite_a_group_that_holds_everyone(spark
         tmp_path,
         users=[{"id": n} for n in [*range(240), 999]],
         chats=[{"id": n} for n in range(len(groups))],
-        chat_members=[{"chat_id": n, "user_id": u} for n, group in enumerate(groups) for u in group],
+        chat_members=[
+            {"chat_id": n, "user_id": u} for n, group in enumerate(groups) for u in group
+        ],
     )
     found = tuples(queries.user_communities(spark, data_dir))
     assert found[-1] == (999, 999, 1)
@@ -138,7 +143,9 @@ def test_communities_in_the_sample_are_far_from_random_and_account_for_everyone(
 
     senders = run_sql(small_dir, "SELECT DISTINCT id, sender_id FROM messages WHERE NOT is_deleted")
     sent = Counter(community.get(row["sender_id"]) for row in senders)
-    listed = Counter(community.get(r["seller_id"]) for r in stored_rows(small_dir, "marketplace_items"))
+    listed = Counter(
+        community.get(r["seller_id"]) for r in stored_rows(small_dir, "marketplace_items")
+    )
     assert {
         row["community_id"]: (row["members"], row["total_messages"], row["total_items"])
         for row in dicts(queries.community_activity(spark, small_dir))

@@ -11,7 +11,7 @@ from chatbazaar.maintenance import jobs
 from chatbazaar.maintenance.ledger import QUARANTINE, RequestLedger
 from chatbazaar.maintenance.replay import WRITE_KINDS
 from chatbazaar.schemas import OPERATIONAL_TABLES
-from chatbazaar.sources.store import FolderStore
+from chatbazaar.stores import FolderStore
 from tests.messy_data import messy_tables
 from tests.one_by_one import OneByOne
 from tests.support import assert_same_rows, at, dicts, request, tuples, write_tables
@@ -48,6 +48,19 @@ def assert_as_one_by_one(spark, data_dir, store, kinds):
         assert len(set(tuples(stored, *table.key))) == len(set(tuples(stored)))
 
 
+def test_a_stopped_replay_resumes_to_the_same_tables(spark, messy_dir, store, planned_crashes):
+    jobs.replay_request_log(spark, messy_dir, store, before=at("2025-01-01T20:00"))
+    published, planned_crashes[store] = FolderStore(spark, store).version, "before"
+    with pytest.raises(OSError, match="power cut"):
+        jobs.replay_request_log(spark, messy_dir, store)
+    assert FolderStore(spark, store).version == published
+
+    resumed = jobs.replay_request_log(spark, messy_dir, store, instalment_days=1.25)
+    assert FolderStore(spark, store).version == published + 2
+    assert_same_rows(resumed, jobs.replay_request_log(spark, messy_dir))
+    assert_as_one_by_one(spark, messy_dir, store, WRITE_KINDS)
+
+
 @pytest.mark.parametrize("job", JOB_KINDS)
 def test_a_job_acts_as_if_one_by_one_and_a_rerun_changes_nothing(spark, messy_dir, tmp_path, job):
     first = dicts(job(spark, messy_dir, str(tmp_path)))
@@ -70,27 +83,6 @@ class TestJobsWithoutSqlDefinition:
         assert job(spark, write_tables(tmp_path)).isEmpty()
 
 
-def test_a_stopped_replay_resumes_to_the_same_tables_and_ids(spark, messy_dir, tmp_path, monkeypatch):
-    store = str(tmp_path)
-    jobs.replay_request_log(spark, messy_dir, store, before=at("2025-01-01T20:00"))
-    write = FolderStore._write
-
-    def crash_at_messages(self, table, rows):
-        if table == "messages":
-            raise OSError("power cut")
-        return write(self, table, rows)
-
-    with monkeypatch.context() as patched, pytest.raises(OSError, match="power cut"):
-        patched.setattr(FolderStore, "_write", crash_at_messages)
-        jobs.replay_request_log(spark, messy_dir, store)
-    assert FolderStore(spark, store).version == 1
-
-    resumed = jobs.replay_request_log(spark, messy_dir, store, instalment_days=1.25)
-    assert FolderStore(spark, store).version == 3
-    assert_same_rows(resumed, jobs.replay_request_log(spark, messy_dir))
-    assert_as_one_by_one(spark, messy_dir, store, WRITE_KINDS)
-
-
 def test_deletions_of_categories_and_new_listings_decide_each_other(spark, tmp_path):
     def sell(number, message_id, category_id):
         body = {"title": "lamp", "price": 5}
@@ -101,7 +93,7 @@ def test_deletions_of_categories_and_new_listings_decide_each_other(spark, tmp_p
         (sell(1, message_id=1, category_id=1), "added"),
         (request(2, "delete_category", category_id=1), "in_use"),
         (sell(3, message_id=2, category_id=1), "added"),
-        (sell(4, message_id=2, category_id=2), "repeat"),
+        (sell(4, message_id=2, category_id=2), "already_listed"),
         (request(5, "delete_category", category_id=2), "deleted"),
         (sell(6, message_id=3, category_id=2), "unknown_category"),
         (sell(7, message_id=3, category_id=3), "added"),

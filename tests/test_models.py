@@ -13,7 +13,9 @@ from chatbazaar.models import category, jobs, training
 from chatbazaar.models.segments import COUNTS
 from tests.support import dicts, frame, run_sql, stored_rows, tuples, write_tables
 
-LISTING_MODELS = [jobs.predict_listing_category, jobs.predict_listing_sale, jobs.suggest_listing_price]
+LISTING_MODELS = [
+    jobs.predict_listing_category, jobs.predict_listing_sale, jobs.suggest_listing_price
+]
 
 
 def scored_listings(spark, job, data_dir, model_dir):
@@ -27,14 +29,18 @@ def scored_listings(spark, job, data_dir, model_dir):
 
 
 def test_categories_of_later_listings_are_mostly_right(spark, large_dir, tmp_path):
-    train, test, quality = scored_listings(spark, jobs.predict_listing_category, large_dir, tmp_path)
+    train, test, quality = scored_listings(
+        spark, jobs.predict_listing_category, large_dir, tmp_path
+    )
     accuracy = (test.predicted_category_id == test.category_id).mean()
     assert quality == {"test_rows": len(test), "accuracy": pytest.approx(accuracy)}
     assert accuracy > 0.8
     assert set(test.predicted_category_id) <= set(train.category_id)
 
     known = test.iloc[0]
-    shouted = frame(spark, "title string, description string", [(known.title.upper(), known.description)])
+    shouted = frame(
+        spark, "title string, description string", [(known.title.upper(), known.description)]
+    )
     rescored = category.score(training.load_model(str(tmp_path)), category.with_tokens(shouted))
     assert tuples(rescored, "predicted_category_id") == [(known.predicted_category_id,)]
 
@@ -65,7 +71,9 @@ def test_later_labels_do_not_leak_into_category_suggestions(spark, messy_dir, tm
     held_out = {item for item, split, _ in before if split == "test"}
     relabelled = [{**row, "category_id": 1} if row["id"] in held_out else row for row in listings]
     categories = stored_rows(messy_dir, "marketplace_categories")
-    data_dir = write_tables(tmp_path, marketplace_items=relabelled, marketplace_categories=categories)
+    data_dir = write_tables(
+        tmp_path, marketplace_items=relabelled, marketplace_categories=categories
+    )
     assert held_out and tuples(jobs.predict_listing_category(spark, data_dir)) == before
 
 
@@ -73,7 +81,9 @@ def test_later_labels_do_not_leak_into_category_suggestions(spark, messy_dir, tm
 class TestListingModelsOnAwkwardInput:
     def scores(self, spark, job, folder, listings):
         categories = [{"id": 1, "name": "Books"}]
-        data_dir = write_tables(folder, marketplace_items=listings, marketplace_categories=categories)
+        data_dir = write_tables(
+            folder, marketplace_items=listings, marketplace_categories=categories
+        )
         return [row[-1] for row in tuples(job(spark, data_dir))]
 
     def test_messy_rows_all_get_a_score(self, spark, cluster_like, messy_dir, job):
@@ -95,7 +105,8 @@ def test_segments_are_tight_and_stored(spark, request, tmp_path, size):
     segmented = jobs.user_segments(spark, data_dir, str(tmp_path))
     expected = run_sql(
         data_dir,
-        """SELECT u.id, count(DISTINCT m.id), count(DISTINCT chat_id), count(DISTINCT sent_at::DATE),
+        """SELECT u.id, count(DISTINCT m.id), count(DISTINCT chat_id),
+            count(DISTINCT sent_at::DATE),
             (SELECT count(*) FROM marketplace_items WHERE seller_id = u.id)
         FROM users u LEFT JOIN messages m ON sender_id = u.id AND NOT is_deleted
         WHERE is_active GROUP BY u.id ORDER BY u.id""",
@@ -121,7 +132,7 @@ def test_identical_users_share_one_segment(spark, tmp_path, users):
 
 
 def checked_recommendations(spark, data_dir, model_dir):
-    """The lists by user and the hit rate, after checking that each list is new, full and distinct."""
+    """The lists by user and the hit rate, after checking that each is new, full and distinct."""
     joined = {False: defaultdict(set), True: defaultdict(set)}
     for row in run_sql(
         data_dir,
@@ -148,8 +159,12 @@ def test_recommended_groups_are_often_joined_later(spark, large_dir, tmp_path):
     assert training.read_quality(spark, str(tmp_path))["hit_rate"] == pytest.approx(hit_rate)
 
 
-def test_later_memberships_do_not_leak_into_recommendations(spark, cluster_like, messy_dir, tmp_path):
-    earlier = run_sql(messy_dir, "FROM chat_members WHERE joined_at IS NULL OR joined_at < '2024-10-01'")
+def test_later_memberships_do_not_leak_into_recommendations(
+    spark, cluster_like, messy_dir, tmp_path
+):
+    earlier = run_sql(
+        messy_dir, "FROM chat_members WHERE joined_at IS NULL OR joined_at < '2024-10-01'"
+    )
     others = {name: stored_rows(messy_dir, name) for name in ("users", "chats")}
     without_later = write_tables(tmp_path / "data", chat_members=earlier, **others)
     lists, _ = checked_recommendations(spark, messy_dir, tmp_path / "all")

@@ -36,7 +36,8 @@ def many_slices(spark, cluster_like):
 def test_positions_continue_across_slices(skewed, many_slices):
     rows, groups = skewed
     expected = [(r[1], place, len(g)) for g in groups for place, r in enumerate(g, start=1)]
-    assert tuples(ordering.numbered(rows, ["id"], ["key"]), "id", "position", "total") == sorted(expected)
+    per_key = ordering.numbered(rows, ["id"], ["key"])
+    assert tuples(per_key, "id", "position", "total") == sorted(expected)
     overall = ordering.numbered(rows, [F.desc("id")])
     assert tuples(overall, "id", "position", "total") == [(n, 400 - n, 400) for n in range(400)]
 
@@ -83,8 +84,16 @@ def test_lookups_spread_a_hot_key_over_tasks(spark, many_slices):
         assert join(table).count() == 30_000
 
 
+def test_rows_by_a_list_or_a_table_of_ids(spark):
+    rows = spark.range(10)
+    assert tuples(keyed.by_ids(rows, [0, 3, 3, 99])) == [(0,), (3,)]
+    assert tuples(keyed.by_ids(rows, spark.range(8, 20).toDF("wanted"))) == [(8,), (9,)]
+
+
 def test_the_latest_row_wins_whole(spark):
-    rows = frame(spark, "id int, version int, name string", [(1, 2, None), (1, 1, "old"), (2, 0, "b")])
+    rows = frame(
+        spark, "id int, version int, name string", [(1, 2, None), (1, 1, "old"), (2, 0, "b")]
+    )
     latest = keyed.latest_per_key(rows, ["id"], ["version"], F.count("*").alias("copies"))
     assert tuples(latest) == [(1, 2, None, 2), (2, 0, "b", 1)]
 
@@ -167,7 +176,13 @@ def chain():
     return [(step, step, [f"u{step // 2}", f"e{(step + 1) // 2}"]) for step in range(2_001)], []
 
 
-@pytest.mark.parametrize("scenario", [renames, chain, lambda: ([], [(1, ["a"])])])
+def stampede():
+    """Every third claim wants one name, and so does not get the address that the next one wants."""
+    names = [["hot" if step % 3 == 0 else f"u{step}", f"e{step // 2}"] for step in range(600)]
+    return [(step, step, wanted) for step, wanted in enumerate(names)], []
+
+
+@pytest.mark.parametrize("scenario", [renames, chain, stampede, lambda: ([], [(1, ["a"])])])
 def test_claims_are_settled_as_if_one_by_one(spark, either_plan, scenario):
     claims, holdings = scenario()
     refused = refused_claims(

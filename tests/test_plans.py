@@ -9,34 +9,34 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
+from chatbazaar.files import RunFolder
 from chatbazaar.plans import backfill, browse, etl, export, extract, ingest, insights, transform
 from chatbazaar.schemas import ANALYTIC_TABLES, MAIN_RESOURCES, RESOURCES
 from chatbazaar.session import overridden
-from chatbazaar.sources.files import RunFolder
-from chatbazaar.sources.jdbc import open_store
 from chatbazaar.sources.lines import line_records, read_line_files
 from chatbazaar.sources.tables import open_tables
-from tests.support import assert_same_rows, dicts, frame, line, page, stored_rows, tuples, write_tables
+from chatbazaar.stores import open_store
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    frame,
+    line,
+    page,
+    stored_rows,
+    tuples,
+    write_tables,
+)
 
 USERS_PAGE = page(1, "users", [{"id": 1, "username": "ana"}, {"id": 2, "username": "bob"}])
 LOST_PAGE = {"fetch_id": 9, "resource": "chats", "http_status": 503, "body": ""}
 
 
-@pytest.fixture
-def store(tmp_path):
-    return str(tmp_path / "store")
-
-
-@pytest.fixture
-def work_dir(tmp_path):
-    return tmp_path / "work"
-
-
 def contents(spark, location):
     """The analytic tables without the columns that tell runs apart."""
     opened = open_store(spark, location)
     return {
-        name: tuples(opened.read(name).drop("updated_at", "run_id", "id")) for name in ANALYTIC_TABLES
+        name: tuples(opened.read(name).drop("updated_at", "run_id", "id"))
+        for name in ANALYTIC_TABLES
     }
 
 
@@ -45,7 +45,9 @@ def audit(spark, location):
 
 
 def written_lines(folder):
-    return [text for file in sorted(folder.glob("part-*")) for text in file.read_text().split("\n")[:-1]]
+    return [
+        text for file in sorted(folder.glob("part-*")) for text in file.read_text().split("\n")[:-1]
+    ]
 
 
 def test_a_second_run_merges_into_the_first(spark, tmp_path, store):
@@ -85,6 +87,7 @@ def test_a_rebuild_clears_rows_that_are_gone(spark, tmp_path, store):
     assert tuples(browse.query_store(spark, store, "SELECT max(id) FROM etl_runs")) == [(2,)]
 
 
+@pytest.mark.alone
 def test_a_database_receives_the_same_tables_as_a_folder(spark, tiny_dir, store):
     database = f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
     for location in (store, database):
@@ -99,7 +102,9 @@ def test_a_database_receives_the_same_tables_as_a_folder(spark, tiny_dir, store)
 
 def test_insights_leave_no_earlier_rows(spark, tmp_path, store):
     for first in (100, 0):
-        users = [{"id": n, "username": f"u{n}", "is_active": True} for n in range(first, first + 25)]
+        users = [
+            {"id": n, "username": f"u{n}", "is_active": True} for n in range(first, first + 25)
+        ]
         insights.insights_refresh(spark, write_tables(tmp_path / str(first), users=users), store)
     top_users = open_store(spark, store).read("spark_top_users")
     assert tuples(top_users) == [(n + 1, f"u{n}", 0) for n in range(20)]
@@ -108,7 +113,9 @@ def test_insights_leave_no_earlier_rows(spark, tmp_path, store):
 def test_extracted_lines_keep_their_values_and_a_rerun_replaces_them(spark, tmp_path, work_dir):
     items = [{"id": 7.0, "z": 'é🙂"\n', "a": {"price": 12.5, "none": None}}, "{}", None, [1]]
     lost = {**LOST_PAGE, "resource": "chat_messages"}
-    data_dir = write_tables(tmp_path / "data", api_pages=[USERS_PAGE, page(2, "users", items), lost])
+    data_dir = write_tables(
+        tmp_path / "data", api_pages=[USERS_PAGE, page(2, "users", items), lost]
+    )
     for _ in range(2):
         report = extract.extract_pages_to_ndjson(spark, data_dir, str(work_dir), "7")
     assert tuples(report) == [("chat_messages", 0, 1, 0, 0), ("users", 1, 0, 4, 0)]
@@ -130,7 +137,9 @@ def test_bad_responses_are_quarantined_once(spark, tmp_path, store):
 
 def test_the_snapshot_holds_all_tables_and_counts_skipped_lines(spark, tmp_path, work_dir):
     repeated_key = '{"resource": "users", "data": {"id": 5, "id": 6}}'
-    lines = [line(1, "users", id=1), {"line_no": 2, "line": "{"}, {"line_no": 3, "line": repeated_key}]
+    lines = [
+        line(1, "users", id=1), {"line_no": 2, "line": "{"}, {"line_no": 3, "line": repeated_key}
+    ]
     data_dir = write_tables(tmp_path / "data", extract_lines=lines)
     users = transform.transform_ndjson_snapshot(spark, data_dir, str(work_dir), "7")
     assert tuples(users, "user_id") == [(1,), (6,)]
@@ -139,6 +148,7 @@ def test_the_snapshot_holds_all_tables_and_counts_skipped_lines(spark, tmp_path,
     assert snapshot.mark(transform.SKIPPED_LINES) == 1
 
 
+@pytest.mark.alone
 def test_lines_of_text_files_are_numbered_by_file_name_and_place(spark, tmp_path):
     texts = [f"line {n}" for n in range(3_000)]
     (tmp_path / "a.ndjson").write_text("\n".join(texts[:500]))
@@ -147,12 +157,14 @@ def test_lines_of_text_files_are_numbered_by_file_name_and_place(spark, tmp_path
         assert [text for _, text in tuples(read_line_files(spark, str(tmp_path)))] == texts
 
 
-def test_a_staged_run_resumes_and_equals_an_unbroken_one(spark, messy_dir, tmp_path, store, work_dir):
+def test_a_staged_run_resumes_and_equals_an_unbroken_one(
+    spark, messy_dir, tmp_path, store, work_dir
+):
     run = (spark, messy_dir, store, str(work_dir), "7")
     assert etl.run_staged(*run, stop_after="extract") == ["extract"]
     assert etl.run_staged(*run, stop_after="transform") == ["transform"]
     assert open_store(spark, store).tables() == []
-    assert etl.run_staged(*run) == ["load"]
+    assert tuples(etl.staged_etl_run(*run).where("ran")) == [("load", True)]
     assert etl.run_staged(*run) == []
     assert audit(spark, store) == ["success"]
     assert not [entry for entry in (work_dir / "run-7").iterdir() if entry.is_dir()]
@@ -163,7 +175,9 @@ def test_a_staged_run_resumes_and_equals_an_unbroken_one(spark, messy_dir, tmp_p
 def test_a_stage_is_tried_three_times_and_can_be_resumed_later(
     spark, tmp_path, store, work_dir, monkeypatch
 ):
-    run = (spark, write_tables(tmp_path / "data", api_pages=[USERS_PAGE]), store, str(work_dir), "7")
+    run = (
+        spark, write_tables(tmp_path / "data", api_pages=[USERS_PAGE]), store, str(work_dir), "7"
+    )
     attempts = []
 
     def flaky(*arguments, **options):
@@ -217,14 +231,18 @@ def test_a_failed_run_adds_no_totals_to_the_history(spark, tiny_dir, store):
 def test_accepted_and_rejected_lines_together_are_the_input(spark, messy_dir, store):
     ingest.ndjson_quarantine(spark, messy_dir, store)
     opened = open_store(spark, store)
-    kept = [number for name in opened.tables() for (number,) in tuples(opened.read(name), "line_no")]
+    kept = [
+        number for name in opened.tables() for (number,) in tuples(opened.read(name), "line_no")
+    ]
     assert sorted(kept) == sorted(row["line_no"] for row in stored_rows(messy_dir, "extract_lines"))
     for name, table in RESOURCES.items():
         assert opened.read(name).dtypes[1:] == list(table.columns.items())
 
 
 def test_typed_messages_are_stored_by_utc_day(spark, tmp_path):
-    lines = [line(1, "messages", id=1, sent_at="2024-01-01T23:00:00-05:00"), line(2, "messages", id=2)]
+    lines = [
+        line(1, "messages", id=1, sent_at="2024-01-01T23:00:00-05:00"), line(2, "messages", id=2)
+    ]
     output = tmp_path / "messages"
     ingest.ndjson_typed_messages(spark, write_tables(tmp_path, extract_lines=lines), str(output))
     days = sorted(folder.name.removeprefix("sent_date=") for folder in output.glob("sent_date=*"))
@@ -262,7 +280,9 @@ def test_an_export_never_overwrites(spark, tiny_dir, tmp_path):
 
 
 def test_only_the_newest_chats_are_exported(spark, tmp_path):
-    chats = [{"id": 1, "created_at": "2024-01-01"}, {"id": 2, "created_at": "2024-01-02"}, {"id": 3}]
+    chats = [
+        {"id": 1, "created_at": "2024-01-01"}, {"id": 2, "created_at": "2024-01-02"}, {"id": 3}
+    ]
     messages = [{"id": 10, "chat_id": 1}, {"id": 20, "chat_id": 2}]
     data_dir = write_tables(tmp_path, chats=chats, messages=messages)
     exported = export.newest_chats_messages(spark, data_dir, str(tmp_path / "out"), n=2)

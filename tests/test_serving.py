@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 
 from chatbazaar.definitions import sql_definition
-from chatbazaar.serving import lookups, queries, search
+from chatbazaar.serving import queries, search
 from chatbazaar.sources.tables import open_tables
-from tests.support import assert_same_rows, dicts, run_sql, tuples
+from tests.support import assert_same_rows, dicts, run_sql, tuples, write_tables
 
 
 def ids_in_order(page):
@@ -34,7 +34,12 @@ def ids_in_order(page):
             "seller_profiles JOIN seller_categories ON seller_profile_id = id AND category_id = 1",
             None,
         ),
-        (queries.listings_page, {"category_id": 0}, "marketplace_items WHERE category_id = 0", None),
+        (
+            queries.listings_page,
+            {"category_id": 0},
+            "marketplace_items WHERE category_id = 0",
+            None,
+        ),
         (
             queries.listings_page,
             {"chat_id": 1, "min_price": 0.16, "max_price": 600.01, "status": "", "term": ""},
@@ -62,10 +67,23 @@ def test_the_messages_of_a_missing_chat_are_an_error(spark, messy_dir):
         queries.messages_page(spark, messy_dir, chat_id=10**9)
 
 
-def test_rows_by_a_list_or_a_table_of_ids(spark):
-    rows = spark.range(10)
-    assert tuples(lookups.by_ids(rows, [0, 3, 3, 99])) == [(0,), (3,)]
-    assert tuples(lookups.by_ids(rows, spark.range(8, 20).toDF("wanted"))) == [(8,), (9,)]
+@pytest.mark.parametrize(
+    "view",
+    [
+        queries.chat_with_members,
+        queries.message_with_sender,
+        queries.listing_details,
+        queries.seller_with_categories,
+    ],
+)
+def test_a_detail_view_can_be_narrowed_to_some_ids(spark, messy_dir, view):
+    expected = [row for row in tuples(view(spark, messy_dir)) if row[0] in (0, 1, 2)]
+    assert expected and tuples(view(spark, messy_dir, ids=[0, 1, 2, 10**9])) == expected
+
+
+def test_a_repeated_row_is_fetched_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path, messages=[{"id": 1}, {"id": 1}, {"id": 2}])
+    assert tuples(queries.rows_by_id(spark, data_dir, "messages", [1, 3]), "id") == [(1,)]
 
 
 def test_many_terms_are_answered_alike_through_the_index(spark, either_plan, messy_dir):

@@ -9,10 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ConcurrentPublishError
-from chatbazaar.sources.files import RunFolder
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.scratch import materialize, scratch_path, scratch_scope
-from chatbazaar.sources.store import REMOVED, Append, FolderStore, Replace, Upsert
+from chatbazaar.files import RunFolder
+from chatbazaar.scratch import materialize, scratch_path, scratch_scope
+from chatbazaar.stores import REMOVED, Append, FolderStore, Replace, Upsert, open_store
 from tests.support import frame, tuples
 
 DDL = "name string, amount bigint"
@@ -44,7 +43,9 @@ def test_replace_append_and_upsert(spark, location):
 def test_a_failed_publication_changes_no_table(spark, location):
     rows = frame(spark, DDL, [("a", 1)])
     open_store(spark, location).publish([Replace("one", rows), Replace("two", rows)], {"batch": 1})
-    failing = spark.range(1).selectExpr("'b' AS name", "CAST(raise_error('lost') AS bigint) AS amount")
+    failing = spark.range(1).selectExpr(
+        "'b' AS name", "CAST(raise_error('lost') AS bigint) AS amount"
+    )
     writes = [Replace("one", rows.limit(0)), Append("two", failing)]
     with pytest.raises(Exception, match="lost"):
         open_store(spark, location).publish(writes, {"batch": 2})
@@ -70,7 +71,9 @@ def test_change_sets_are_folded_without_changing_the_table(spark, tmp_path, monk
         stored = tuples(store.read("keyed"))
         assert (dict(stored), len(stored)) == (expected, len(expected))
     assert FolderStore(spark, str(tmp_path)).version == 7
-    in_use = {str(Path(file.removeprefix("file://")).parent) for file in store.read("keyed").inputFiles()}
+    in_use = {
+        str(Path(file.removeprefix("file://")).parent) for file in store.read("keyed").inputFiles()
+    }
     assert store.unused_folders() and not in_use & set(store.unused_folders())
 
 

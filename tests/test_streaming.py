@@ -9,15 +9,24 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatbazaar.definitions import sql_definition
+from chatbazaar.files import RunFolder
 from chatbazaar.plans.transform import write_snapshot
 from chatbazaar.schemas import ANALYTIC_TABLES, MESSAGES
-from chatbazaar.sources.files import RunFolder
-from chatbazaar.sources.jdbc import open_store
-from chatbazaar.sources.store import FolderStore
 from chatbazaar.sources.tables import open_tables
+from chatbazaar.stores import FolderStore, open_store
 from chatbazaar.streaming import jobs, messages
-from chatbazaar.streaming.runtime import Batch, Sink, read_feed
-from tests.support import assert_same_rows, dicts, line, run_sql, stored_rows, tuples, write_rows
+from chatbazaar.streaming.feeds import read_feed
+from chatbazaar.streaming.runtime import Sink
+from tests.support import (
+    assert_same_rows,
+    dicts,
+    line,
+    run_sql,
+    stored_rows,
+    tuples,
+    write_rows,
+    write_tables,
+)
 
 FEEDS = {
     jobs.stream_etl_run: "extract_lines",
@@ -36,39 +45,40 @@ FEEDS = {
 
 @pytest.mark.parametrize("job", FEEDS)
 def test_crashes_around_a_publication_lose_and_repeat_nothing(
-    spark, messy_dir, tmp_path, monkeypatch, job
+    spark, messy_dir, tmp_path, planned_crashes, job
 ):
     rows = stored_rows(messy_dir, FEEDS[job])
-    places = (str(tmp_path / "store"), str(tmp_path / "feed"))
-    publish = Batch.publish
-
-    def crash_before(*_, **__):
-        raise OSError("power cut")
-
-    def crash_after(*arguments, **options):
-        publish(*arguments, **options)
-        raise OSError("power cut")
-
-    for number, crash in enumerate([crash_before, crash_after, None]):
-        write_rows(tmp_path / "feed" / f"{number}.parquet", FEEDS[job], rows[number::3])
-        if crash:
-            with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-                patched.setattr(Batch, "publish", crash)
-                job(spark, messy_dir, *places)
-        result = job(spark, messy_dir, *places)
+    store, feed = str(tmp_path / "store"), str(tmp_path / "feed")
+    for number, moment in enumerate(["before", "after", "before", None]):
+        write_rows(tmp_path / "feed" / f"{number}.parquet", FEEDS[job], rows[number::4])
+        state = next(map(str, tmp_path.glob("store/_streams/*/checkpoint/tables")), store)
+        if moment:
+            planned_crashes[state if number == 2 else store] = moment
+            with pytest.raises(StreamingQueryException, match="power cut"):
+                job(spark, messy_dir, store, feed)
+        result = job(spark, messy_dir, store, feed)
     assert_same_rows(result, run_sql(messy_dir, sql_definition(job)))
 
 
-def test_the_incremental_etl_ends_with_the_tables_of_the_batch_transform(spark, messy_dir, tmp_path):
+@pytest.mark.parametrize("job", FEEDS)
+def test_a_feed_without_files_gives_the_tables_of_no_rows(spark, tmp_path, job):
+    data_dir = write_tables(tmp_path, users=[{"id": 1, "is_active": True}], chats=[{"id": 1}])
+    (tmp_path / "feed").mkdir()
+    result = job(spark, data_dir, str(tmp_path / "store"), str(tmp_path / "feed"))
+    assert_same_rows(result, run_sql(data_dir, sql_definition(job)))
+
+
+def test_the_incremental_etl_ends_with_the_tables_of_the_batch_transform(
+    spark, messy_dir, tmp_path
+):
     jobs.stream_etl_run(spark, messy_dir, str(tmp_path / "store"))
     streamed = FolderStore(spark, str(tmp_path / "store"))
     lines = open_tables(spark, messy_dir).extract_lines
     snapshot = write_snapshot(lines, RunFolder(spark, str(tmp_path), "batch"))
     for name, table in ANALYTIC_TABLES.items():
-        if name != "weekday_message_stats":
-            batch = snapshot.read(name)
-            shared = [f"CAST({c} AS {kind})" for c, kind in table.columns.items() if c in batch.columns]
-            assert_same_rows(streamed.read(name).selectExpr(*shared), batch.selectExpr(*shared))
+        batch = snapshot.read(name)
+        shared = [f"CAST({c} AS {kind})" for c, kind in table.columns.items() if c in batch.columns]
+        assert_same_rows(streamed.read(name).selectExpr(*shared), batch.selectExpr(*shared))
     progress = dicts(streamed.read("stream_progress"))
     assert len(progress) == 3 and all(row["seconds"] > 0 for row in progress)
     assert sum(row["n_rows"] for row in progress) == lines.count()
@@ -101,10 +111,46 @@ def test_a_later_line_undoes_an_earlier_copy_and_a_late_older_one_does_not(spark
     stored = FolderStore(spark, str(store))
     days = stored.read("daily_message_stats").selectExpr("day(date)", "group_messages")
     assert tuples(days) == [(1, 1), (2, 1)]
-    users = stored.read("user_statistics").selectExpr("total_messages_sent", "day(last_message_date)")
+    users = stored.read("user_statistics").selectExpr(
+        "total_messages_sent", "day(last_message_date)"
+    )
     assert tuples(users) == [(2, 2)]
 
 
+def test_files_of_json_lines_are_a_feed_in_name_order(spark, tmp_path):
+    def listing(price):
+        return line(0, "marketplace_items", id=1, seller_id=1, price=price)["line"]
+
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "b.ndjson").write_text(f"{listing(2)}\n{{\n{listing(3)}\n")
+    (tmp_path / "feed" / "a.ndjson").write_text(listing(1))
+    places = {"data_dir": str(tmp_path), "feed": str(tmp_path / "feed"), "text": True}
+    assert tuples(jobs.stream_etl_run(spark, **places), "total_listed_value") == [(3,)]
+    routed = jobs.stream_route_envelopes(spark, **places)
+    assert tuples(routed, "destination", "lines") == [("marketplace_items", 3), ("rejected", 1)]
+
+
+def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, tmp_path):
+    for number in range(6):
+        file = tmp_path / "messages.parquet" / f"{number}.parquet"
+        write_rows(file, "messages", [{"id": number}, {"id": 0}])
+    stored = jobs.stream_dedup_messages(spark, str(tmp_path), str(tmp_path / "store"))
+    assert tuples(stored, "id") == [(number,) for number in range(6)]
+    assert len(list(tmp_path.glob("store/_streams/*/checkpoint/commits/[0-9]"))) == 3
+    assert not list(tmp_path.glob("store/_streams/*/files-*"))
+
+
+def test_a_stream_with_a_new_checkpoint_starts_its_table_afresh(spark, tmp_path):
+    write_rows(tmp_path / "feed" / "0.parquet", "messages", [{"id": 1}, {"id": 2}])
+    chats = open_tables(spark, write_tables(tmp_path, chats=[{"id": 1}])).chats
+    store = FolderStore(spark, str(tmp_path / "store"))
+    for checkpoint in ("lost", "new"):
+        feed = read_feed(spark, str(tmp_path / "feed"), MESSAGES)
+        sink = Sink(store, str(tmp_path / checkpoint))
+        messages.track_chat_statistics(feed, chats, sink).awaitTermination()
+    assert tuples(store.read("chat_statistics"), "total_messages", "unique_senders") == [(2, 1)]
+
+
 def test_a_repeated_backfill_adds_nothing(spark, messy_dir, tmp_path):
     first = dicts(jobs.stream_dedup_messages(spark, messy_dir, str(tmp_path)))
     assert_same_rows(jobs.stream_dedup_messages(spark, messy_dir, str(tmp_path)), first)
@@ -113,14 +159,16 @@ def test_a_repeated_backfill_adds_nothing(spark, messy_dir, tmp_path):
 def test_refused_listing_updates_are_quarantined(spark, messy_dir, tmp_path):
     applied = dicts(jobs.stream_listing_updates(spark, messy_dir, str(tmp_path)))
     refused = FolderStore(spark, str(tmp_path)).read("refused_requests").count()
-    sent = [row for row in stored_rows(messy_dir, "api_requests") if row["kind"] == "update_listing"]
+    sent = [
+        row for row in stored_rows(messy_dir, "api_requests") if row["kind"] == "update_listing"
+    ]
     assert 0 < refused == len(sent) - sum(row["updates_applied"] for row in applied)
 
 
 def test_a_running_stream_keeps_a_database_current(spark, tmp_path):
     store = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     (tmp_path / "feed").mkdir()
-    feed = read_feed(spark, str(tmp_path / "feed"), MESSAGES.ddl)
+    feed = read_feed(spark, str(tmp_path / "feed"), MESSAGES)
     query = messages.track_hours_and_types(feed, Sink(store, str(tmp_path / "state"), "1 second"))
     try:
         for total in (1, 2):
@@ -142,5 +190,6 @@ def test_estimated_senders_per_chat_are_close(spark, large_dir):
     )
     estimates = tuples(jobs.stream_approx_chat_senders(spark, large_dir))
     assert estimates == [
-        (row["chat_id"], pytest.approx(row["senders"], rel=0.05, abs=1), row["latest"]) for row in exact
+        (row["chat_id"], pytest.approx(row["senders"], rel=0.05, abs=1), row["latest"])
+        for row in exact
     ]
