@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.labels import chat_label, user_label
 from chatbazaar.functions.numbers import mean_price, money_total, or_zero, ratio
 from chatbazaar.functions.times import utc_date
+from chatbazaar.operators.frames import stack
 from chatbazaar.operators.ordering import in_position_order, top, top_per_group
 
 STATUS_COUNTS = ("total_items", "active_items", "sold_items", "cancelled_items")
@@ -70,24 +71,21 @@ def marketplace_statistics(totals: DataFrame) -> DataFrame:
 
 
 def top_sellers(totals: DataFrame, users: DataFrame, by: str = "sold", n: int = 10) -> DataFrame:
-    """The `n` sellers with most 'sold' or most 'listed' items, ties going to the lower id.
+    """The `n` sellers with most 'sold' or most 'listed' items, ties going to the lower id."""
+    sellers = totals.dropna(subset="seller_id").withColumn("items_sold", F.col(SELLER_RANKINGS[by]))
+    return _named_leaders(top(sellers, [F.desc("items_sold"), "seller_id"], n), users)
 
-    Only the `n` winners and their names are broadcast, so `users` is scanned but never shuffled.
-    """
-    sellers = totals.where(F.col("seller_id").isNotNull()).select(
-        "seller_id",
-        F.col(SELLER_RANKINGS[by]).alias("items_sold"),
-        money_total("sold_value").alias("total_revenue"),
-    )
-    leaders = top(sellers, [F.desc("items_sold"), "seller_id"], n)
-    names = _seller_names(users).join(F.broadcast(leaders), "seller_id", "left_semi")
-    return leaders.join(F.broadcast(names), "seller_id", "left").select(
-        "position",
-        "seller_id",
-        user_label("username", "seller_id").alias("username"),
-        "items_sold",
-        "total_revenue",
+
+def seller_rankings(totals: DataFrame, users: DataFrame, n: int = 10) -> DataFrame:
+    """Both lists of `top_sellers` from one pass, told apart by `ranked_by`."""
+    sellers = (
+        totals.dropna(subset="seller_id")
+        .withColumns({by: F.col(count) for by, count in SELLER_RANKINGS.items()})
+        .unpivot(["seller_id", "sold_value"], list(SELLER_RANKINGS), "ranked_by", "items_sold")
     )
+    order = [F.desc("items_sold"), "seller_id"]
+    leaders = stack(top(sellers.where(f"ranked_by = '{by}'"), order, n) for by in SELLER_RANKINGS)
+    return _named_leaders(leaders, users, "ranked_by")
 
 
 def seller_statistics(totals: DataFrame, users: DataFrame) -> DataFrame:
@@ -230,6 +228,19 @@ def _seller_names(users: DataFrame) -> DataFrame:
     return users.select(F.col("id").alias("seller_id"), "username")
 
 
+def _named_leaders(leaders: DataFrame, users: DataFrame, *lists: str) -> DataFrame:
+    """Only the few leaders and their names are broadcast, so `users` is never shuffled."""
+    names = _seller_names(users).join(F.broadcast(leaders), "seller_id", "left_semi")
+    return leaders.join(F.broadcast(names), "seller_id", "left").select(
+        *lists,
+        "position",
+        "seller_id",
+        user_label("username", "seller_id").alias("username"),
+        "items_sold",
+        money_total("sold_value").alias("total_revenue"),
+    )
+
+
 def _named(summary: DataFrame, names: DataFrame, key: str) -> DataFrame:
     """Attach names after aggregation, when both sides have one row per key."""
     return summary.where(F.col(key).isNotNull()).join(names, key, "left")

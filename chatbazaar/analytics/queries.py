@@ -14,7 +14,6 @@ from chatbazaar.analytics import conversations, estimates, marketplace, messagin
 from chatbazaar.analytics.catalog import analytic_tables, operational_resources
 from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.analytics.tallies import tally_copies
-from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.schemas import OPERATIONAL_TABLES
 from chatbazaar.sources.tables import open_tables, visible_texts
 from chatbazaar.stores import Upsert, open_store
@@ -129,11 +128,7 @@ def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     totals = listing_totals(tables.listings, "seller_id")
-    rankings = {
-        by: marketplace.top_sellers(totals, tables.active_users, by, n)
-        for by in marketplace.SELLER_RANKINGS
-    }
-    return stack_tagged("ranked_by", rankings)
+    return marketplace.seller_rankings(totals, tables.active_users, n)
 
 
 def category_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,9 +234,12 @@ def dashboard_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     boards and their lengths are those of `overview.BOARDS`; ties go to the lower id.
     `stored_leaderboards` reads the same from a loaded store.
     """
-    resources = operational_resources(open_tables(spark, data_dir))
-    needed = [board.table for board in overview.BOARDS.values()]
-    return overview.leaderboards(analytic_tables(resources, needed))
+    tables = open_tables(spark, data_dir)
+    tallies = tally_copies(tables.visible_copies, "sender_id", "chat_id", "date")
+    counts = overview.message_counts(tallies, tables.active_users, tables.chats)
+    others = [board.table for board in overview.BOARDS.values() if board.table not in counts]
+    reports = analytic_tables(operational_resources(tables), others)
+    return overview.leaderboards({**counts, **reports})
 
 
 def daily_platform_overview(spark: SparkSession, data_dir: str) -> DataFrame:

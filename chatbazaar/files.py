@@ -32,6 +32,10 @@ class Folder:
         """The number of entries whose name matches a glob pattern."""
         return len(self._fs.globStatus(self._at(pattern)) or ())
 
+    def size(self, name: str = "") -> int:
+        """The bytes in an entry, by default in the whole folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._at(name))
         try:

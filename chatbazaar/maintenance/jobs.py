@@ -165,7 +165,7 @@ def delete_categories(spark: SparkSession, data_dir: str, store: str | None = No
     decided = materialize(categories.with_links_removed(decided, tables.seller_categories))
     cascade = Cascade(tables, {schemas.CATEGORIES.name: categories.deleted_categories(decided)})
     affected = [schemas.CATEGORIES, schemas.SELLER_CATEGORIES]
-    ledger.commit([decided], upserts({table.name: cascade.changes(table) for table in affected}))
+    ledger.commit([decided], upserts(cascade.changes_to(affected)))
     return ledger.outcomes(kind).select(
         "request_id", "category_id", "outcome", "blocking_items", "links_removed"
     )
@@ -246,7 +246,7 @@ def cascade_deletes(spark: SparkSession, data_dir: str, store: str | None = None
     if "deletion_effects" not in ledger.store.tables() or not requests.isEmpty():
         cascade = Cascade.of_requests(requests, ledger.tables)
         affected = [t for t in schemas.OPERATIONAL_TABLES.values() if t is not schemas.CATEGORIES]
-        changes = {table.name: cascade.changes(table) for table in affected}
+        changes = cascade.changes_to(affected)
         effects = Append("deletion_effects", describe_effects(changes))
         ledger.commit([cascade.decide(requests)], [*upserts(changes), effects])
     return ledger.store.read("deletion_effects")

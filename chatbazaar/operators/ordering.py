@@ -78,7 +78,8 @@ def running_sum(
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
-        sliced.withColumns({name: F.sum(value).over(so_far), "total": F.sum(value).over(whole)})
+        _one_per_task(sliced)
+        .withColumns({name: F.sum(value).over(so_far), "total": F.sum(value).over(whole)})
         .select("*", _piece(keys))
         .join(F.broadcast(carries), "_piece", "left")
         .withColumn(name, F.col(name) + or_zero("_before"))
@@ -102,7 +103,8 @@ def with_previous(
     )
     in_piece = Window.partitionBy("_slice", *keys).orderBy("_row")
     return (
-        sliced.withColumn("previous", F.lag(values).over(in_piece))
+        _one_per_task(sliced)
+        .withColumn("previous", F.lag(values).over(in_piece))
         .select("*", _piece(keys))
         .join(F.broadcast(carries), "_piece", "left")
         .withColumn("previous", F.coalesce("previous", "_carried"))
@@ -137,6 +139,11 @@ def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     )
 
 
+def _one_per_task(sliced: DataFrame) -> DataFrame:
+    """Give each slice, which is one file, a task of its own. Hashing would pile some of them up."""
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), "_slice")
+
+
 def _piece(keys: Sequence[str]) -> Column:
     """One group's share of one slice. As a struct, it joins even where a key is null."""
     return F.struct("_slice", *keys).alias("_piece")

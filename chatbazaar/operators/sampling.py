@@ -10,20 +10,24 @@ from chatbazaar.scratch import materialize
 _HASH_VALUES = 2**64
 
 
-def uniform_sample(rows: DataFrame, key: str, size: int, seed: int = 0) -> DataFrame:
+def uniform_sample(
+    rows: DataFrame, key: str, size: int, seed: int = 0, estimate: int | None = None
+) -> DataFrame:
     """Exactly `size` rows, or all if there are fewer: those whose unique `key` hashes lowest.
 
-    The draw depends on neither row order nor partitioning. A bare top-k would make every task
-    hand `size` rows to one, so a hash threshold first leaves about twice `size` rows in all.
+    The draw depends on neither row order nor partitioning. A hash threshold, which Spark applies
+    before any shuffle within `rows`, first leaves a few times `size` rows, and is raised if they
+    turn out too few. `estimate`, a rough number of rows, saves counting them.
     """
-    drawn = materialize(rows.withColumn("_draw", F.xxhash64(key, F.lit(seed))))
-    total = drawn.count()
-    expected = 2 * size + 100
-    while expected < total:
-        threshold = _HASH_VALUES * expected // total - _HASH_VALUES // 2
-        contenders = drawn.where(F.col("_draw") < threshold)
-        if contenders.count() >= size:
+    drawn = rows.withColumn("_draw", F.xxhash64(key, F.lit(seed)))
+    ample = 4 * size + 100
+    share = ample / max(rows.count() if estimate is None else estimate, 1)
+    while share < 1:
+        threshold = int(_HASH_VALUES * share) - _HASH_VALUES // 2
+        contenders = materialize(drawn.where(F.col("_draw") < threshold))
+        found = contenders.count()
+        if found >= size:
             drawn = contenders
             break
-        expected *= 2
+        share *= ample / max(found, 1)
     return drawn.orderBy("_draw", key).limit(size).drop("_draw")

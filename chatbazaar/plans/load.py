@@ -16,6 +16,7 @@ from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.frames import one_row, stack_tagged, with_every_group
 from chatbazaar.operators.keyed import upsert
 from chatbazaar.schemas import ANALYTIC_TABLES, ETL_RUNS, MARKETPLACE_HISTORY, Table
+from chatbazaar.scratch import scratch_scope
 from chatbazaar.stores import Append, Replace, Store, Write
 
 log = logging.getLogger(__name__)
@@ -67,7 +68,8 @@ class Load:
         if self.has_succeeded():
             return
         try:
-            self.commit(plan(self))
+            with scratch_scope(self.store.spark):
+                self.commit(plan(self))
         except Exception as error:
             self.record_failure(error)
             raise

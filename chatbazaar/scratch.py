@@ -43,7 +43,7 @@ def materialize(
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch space used within a block at its end, as a long-running job must."""
+    """Free the scratch space used within a block at its end. Frames made there die with it."""
     folder = TemporaryFolder(spark, _application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chatbazaar import schemas
 from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.operators.joins import lookup
-from chatbazaar.operators.keyed import by_ids
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import Tables
 
 # For each kind of lookup: the request column with the id, the table, and the column that names it.
@@ -24,20 +24,20 @@ LOOKUP_KINDS = {
 
 def answer_key_lookups(requests: DataFrame, tables: Tables) -> DataFrame:
     """For every lookup request, whether its row exists and what it is called."""
-    kind = F.col("kind")
+    kind, key = F.col("kind"), ["kind", "wanted_id"]
     wanted_id = F.coalesce(
         *(F.when(kind == name, F.col(column)) for name, (column, _, _) in LOOKUP_KINDS.items())
     )
     asked = requests.where(kind.isin(*LOOKUP_KINDS)).select(
         "request_id", "kind", wanted_id.alias("wanted_id")
     )
-
-    def labels(name: str) -> DataFrame:
-        column, table, label = LOOKUP_KINDS[name]
-        rows = by_ids(tables.read(table), requests.where(kind == name).select(column))
-        return rows.selectExpr("id AS wanted_id", f"{label} AS label", "true AS found").distinct()
-
-    answers = stack_tagged("kind", {name: labels(name) for name in LOOKUP_KINDS})
-    return lookup(asked, answers, ["kind", "wanted_id"], spread_by="request_id").select(
+    # Written down so that Spark knows its true size, and if that is small shuffles no table.
+    wanted = materialize(asked.select(*key).distinct())
+    labels = {
+        name: tables.read(table).selectExpr("id AS wanted_id", f"{label} AS label", "true AS found")
+        for name, (_, table, label) in LOOKUP_KINDS.items()
+    }
+    answers = stack_tagged("kind", labels).join(wanted, key, "left_semi").dropDuplicates(key)
+    return lookup(asked, answers, key, spread_by="request_id").select(
         "request_id", "kind", "wanted_id", F.col("found").isNotNull().alias("found"), "label"
     )

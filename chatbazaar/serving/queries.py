@@ -281,7 +281,8 @@ def sample_listing_candidates(
     """
     tables = open_tables(spark, data_dir)
     eligible = candidates.listing_candidates(tables.message_copies, tables.chats)
-    return uniform_sample(eligible.drop("draft_description"), "message_id", size, seed)
+    at_most = tables.message_copies.count()
+    return uniform_sample(eligible.drop("draft_description"), "message_id", size, seed, at_most)
 
 
 def _chosen(rows: DataFrame, ids: Sequence[int]) -> DataFrame:

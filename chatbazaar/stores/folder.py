@@ -41,8 +41,8 @@ class FolderStore:
     refuse a rename onto an existing file, as HDFS does, or there must be one writer at a time.
     """
 
-    # Upserts pile up as change sets that readers resolve; this many are folded into the table.
-    MAX_CHANGE_SETS = 16
+    # Each append or upsert adds a folder to its table. From this many on, the newest are merged.
+    MAX_FOLDERS = 16
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -67,13 +67,25 @@ class FolderStore:
         rows = self._scan(entry.columns, entry.parts)
         if not entry.changes:
             return rows
-        changes = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.changes)
-        if len(entry.changes) > 1:
-            changes = latest_per_key(changes, entry.key, ["_version"])
-        return _with_changes(rows, changes, entry.key)
+        changes = self._latest_changes(entry, entry.changes)
+        unchanged = with_key_not_in(rows, changes, entry.key)
+        return unchanged.unionByName(_kept(changes).drop("_version"))
+
+    def read_some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that `choose` keeps, judging by key columns alone.
+
+        Unlike a filter on `read`, it acts before upserts are resolved, so that resolving them
+        shuffles only the chosen rows.
+        """
+        entry = self._entry(table)
+        if not entry.changes:
+            return choose(self._scan(entry.columns, entry.parts))
+        versions = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.parts + entry.changes)
+        latest = latest_per_key(choose(versions), entry.key, ["_version"])
+        return _kept(latest).select(*entry.columns)
 
     def last_written(self, table: str) -> DataFrame:
-        """The rows that a table's latest write set, plus all others if that write folded it."""
+        """The rows that a table's latest write added or replaced."""
         entry = self._entry(table)
         latest = (entry.changes or entry.parts)[-1]
         return _kept(self._scan({**entry.columns, REMOVED: "boolean"}, [latest]))
@@ -120,19 +132,41 @@ class FolderStore:
         return self._stage_whole(write.table, rows)
 
     def _stage_change(self, write: Append | Upsert) -> _Entry:
-        entry = self._tables[write.table]
+        entry = self._compacted(write.table)
         columns = {name: kind for name, kind in write.rows.dtypes if name != REMOVED}
         if columns != entry.columns:
             raise ValueError(f"{write.table} has columns {entry.columns}, not {columns}")
         if isinstance(write, Append):
             return replace(entry, parts=[*entry.parts, self._write(write.table, write.rows)])
-        key = list(write.key)
-        if len(entry.changes) >= self.MAX_CHANGE_SETS:
-            folded = _with_changes(self.read(write.table), write.flagged_rows, key)
-            return self._stage_whole(write.table, folded)
-        versioned = write.rows.selectExpr("*", f"{self.version}L AS _version")
-        changes = [*entry.changes, self._write(write.table, versioned)]
-        return replace(entry, key=key, changes=changes)
+        part = self._write(write.table, write.rows.selectExpr("*", f"{self.version}L AS _version"))
+        return replace(entry, key=list(write.key), changes=[*entry.changes, part])
+
+    def _compacted(self, table: str) -> _Entry:
+        """An entry with the same rows in fewer folders, if the table has too many."""
+        entry = self._tables[table]
+        if len(entry.changes) >= self.MAX_FOLDERS:
+            folders = entry.parts + entry.changes
+            n = self._worth_merging(folders)
+            if n == len(folders):
+                return self._stage_whole(table, self.read(table))
+            merged = self._write(table, self._latest_changes(entry, entry.changes[-n:]))
+            return replace(entry, changes=[*entry.changes[:-n], merged])
+        if len(entry.parts) >= self.MAX_FOLDERS:
+            n = self._worth_merging(entry.parts)
+            merged = self._write(table, self._scan(entry.columns, entry.parts[-n:]))
+            return replace(entry, parts=[*entry.parts[:-n], merged])
+        return entry
+
+    def _worth_merging(self, folders: Sequence[str]) -> int:
+        """How many of the last folders to merge, so that small writes never rewrite a large one."""
+        sizes, n = [self._root.size(folder) for folder in reversed(folders)], 2
+        while n < len(sizes) and sizes[n] <= 2 * sum(sizes[:n]):
+            n += 1
+        return n
+
+    def _latest_changes(self, entry: _Entry, folders: Sequence[str]) -> DataFrame:
+        changes = self._scan({**entry.columns, **_CHANGE_COLUMNS}, folders)
+        return latest_per_key(changes, entry.key, ["_version"]) if len(folders) > 1 else changes
 
     def _stage_whole(self, table: str, rows: DataFrame) -> _Entry:
         return _Entry(dict(rows.dtypes), [self._write(table, rows)])
@@ -164,7 +198,3 @@ def _manifest_name(version: int) -> str:
 
 def _kept(changes: DataFrame) -> DataFrame:
     return changes.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)
-
-
-def _with_changes(rows: DataFrame, changes: DataFrame, key: list[str]) -> DataFrame:
-    return with_key_not_in(rows, changes, key).unionByName(_kept(changes).drop("_version"))

@@ -6,6 +6,7 @@ import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from chatbazaar.files import Folder
 from chatbazaar.schemas import Table
@@ -13,25 +14,23 @@ from chatbazaar.sources.database import is_database
 from chatbazaar.sources.lines import with_file_places
 from chatbazaar.sources.tables import open_tables, parquet_path
 
-FILES_PER_BATCH = 1_000
+BYTES_PER_BATCH = 100 * 2**30
 # A backfill takes at least this many batches, so that an interruption never costs all of it.
-MIN_BACKFILL_BATCHES = 3
+BACKFILL_BATCHES = 3
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: Table, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files with a table's columns that arrive anywhere under a folder."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.schema(table.ddl).options(**options).parquet(folder)
+    return _reader(spark, bytes_per_batch).schema(table.ddl).parquet(folder)
 
 
 def read_line_feed(
-    spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The files of JSON lines that arrive anywhere under a folder. Names give their order."""
-    options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return with_file_places(spark.readStream.options(**options).text(folder))
+    return with_file_places(_reader(spark, bytes_per_batch).text(folder))
 
 
 def backfill_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str) -> DataFrame:
@@ -41,17 +40,25 @@ def backfill_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: st
     some first, once, under `work_dir`.
     """
     files = None if is_database(data_dir) else Folder(spark, parquet_path(data_dir, table))
-    if files is None or files.count("*.parquet") < MIN_BACKFILL_BATCHES:
+    if files is None or files.count("*.parquet") < BACKFILL_BATCHES:
         files = _cut_into_files(open_tables(spark, data_dir).read(table), Folder(spark, work_dir))
-    files_per_batch = max(files.count("*.parquet") // MIN_BACKFILL_BATCHES, 1)
-    return read_feed(spark, files.path, table, min(files_per_batch, FILES_PER_BATCH))
+    # The largest limit under which the files cannot fit into one batch fewer.
+    limit = (files.size() - 1) // (BACKFILL_BATCHES - 1)
+    return read_feed(spark, files.path, table, min(limit, BYTES_PER_BATCH))
+
+
+def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
+    """By default Spark would skip files a week older than the newest, but no row is too late."""
+    return spark.readStream.options(
+        maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d", recursiveFileLookup=True
+    )
 
 
 def _cut_into_files(rows: DataFrame, work_dir: Folder) -> Folder:
     """The attempt that finished is noted by name, so that a resumed stream sees the same files."""
     if not work_dir.has("backfill"):
         attempt = f"files-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / MIN_BACKFILL_BATCHES)
+        rows_per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(work_dir.child(attempt).path)
         work_dir.create_text("backfill", attempt)
     return work_dir.child(work_dir.read_text("backfill"))

@@ -151,6 +151,8 @@ def test_a_sample_is_exact_even_and_independent_of_layout(spark):
     assert sum(key < 50_000 for (key,) in sample) == pytest.approx(1_000, abs=100)
     assert tuples(uniform_sample(rows.orderBy(F.desc("id")), "id", 2_000)) == sample
     assert tuples(uniform_sample(rows, "id", 2_000, seed=1)) != sample
+    for estimate in (0, 10**12):
+        assert tuples(uniform_sample(rows, "id", 2_000, estimate=estimate)) == sample
     assert uniform_sample(spark.range(5), "id", 2_000).count() == 5
 
 

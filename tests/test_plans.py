@@ -195,7 +195,7 @@ def test_a_stage_is_tried_three_times_and_can_be_resumed_later(
 
 
 def test_a_failed_validation_is_not_retried(spark, tmp_path, store, work_dir, monkeypatch):
-    monkeypatch.setattr(etl.time, "sleep", lambda _: pytest.fail("the stage was retried"))
+    monkeypatch.setattr(etl, "sleep", lambda _: pytest.fail("the stage was retried"))
     data_dir = write_tables(tmp_path / "data", api_pages=[page(1, "chats", [{"id": 1}])])
     with pytest.raises(ValidationError, match="no users"):
         etl.run_staged(spark, data_dir, store, str(work_dir), "7")

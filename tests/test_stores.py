@@ -63,13 +63,16 @@ def test_a_database_table_with_integer_keys_is_read_in_parallel(spark):
 
 
 def test_change_sets_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(FolderStore, "MAX_CHANGE_SETS", 2)
+    monkeypatch.setattr(FolderStore, "MAX_FOLDERS", 2)
     store, expected = FolderStore(spark, str(tmp_path)), {}
     for number, name in enumerate(["a", None, "a", "b", None, "c", "b"]):
         store.publish([Upsert("keyed", frame(spark, DDL, [(name, number)]), ["name"])])
         expected[name] = number
         stored = tuples(store.read("keyed"))
         assert (dict(stored), len(stored)) == (expected, len(expected))
+        chosen = store.read_some("keyed", lambda rows: rows.where("name = 'a'"))
+        assert tuples(chosen) == [("a", expected["a"])]
+        assert tuples(store.last_written("keyed")) == [(name, number)]
     assert FolderStore(spark, str(tmp_path)).version == 7
     in_use = {
         str(Path(file.removeprefix("file://")).parent) for file in store.read("keyed").inputFiles()
@@ -77,6 +80,25 @@ def test_change_sets_are_folded_without_changing_the_table(spark, tmp_path, monk
     assert store.unused_folders() and not in_use & set(store.unused_folders())
 
 
+def test_small_writes_are_merged_without_rewriting_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FolderStore, "MAX_FOLDERS", 3)
+    store, size = FolderStore(spark, str(tmp_path)), 50_000
+
+    def folders(table):
+        return {Path(file).parent for file in store.read(table).inputFiles()}
+
+    store.publish([Replace(table, spark.range(size)) for table in ("grown", "shrunk")])
+    originals = {table: folders(table) for table in store.tables()}
+    for key in range(7):
+        row = frame(spark, "id bigint", [(key,)])
+        removal = Upsert("shrunk", row.withColumn(REMOVED, F.lit(True)), ["id"])
+        store.publish([Append("grown", row.selectExpr(f"id + {size} AS id")), removal])
+    assert tuples(store.read("grown")) == tuples(spark.range(size + 7))
+    assert tuples(store.read("shrunk")) == tuples(spark.range(7, size))
+    for table, original in originals.items():
+        assert original < folders(table) and len(folders(table)) <= 4
+
+
 def test_a_writer_that_missed_a_publication_is_refused(spark, tmp_path):
     early, late = (FolderStore(spark, str(tmp_path)) for _ in range(2))
     early.publish([Replace("numbers", spark.range(1))])

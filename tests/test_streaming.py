@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -151,6 +152,16 @@ def test_a_stream_with_a_new_checkpoint_starts_its_table_afresh(spark, tmp_path)
     assert tuples(store.read("chat_statistics"), "total_messages", "unique_senders") == [(2, 1)]
 
 
+def test_a_file_that_was_written_long_ago_still_counts_when_it_arrives(spark, tmp_path, store):
+    feed = tmp_path / "feed"
+    write_rows(feed / "fresh.parquet", "messages", [{"id": 1}])
+    jobs.stream_dedup_messages(spark, str(tmp_path), store, str(feed))
+    write_rows(feed / "restored.parquet", "messages", [{"id": 2}])
+    os.utime(feed / "restored.parquet", (0, 0))
+    stored = jobs.stream_dedup_messages(spark, str(tmp_path), store, str(feed))
+    assert tuples(stored, "id") == [(1,), (2,)]
+
+
 def test_a_repeated_backfill_adds_nothing(spark, messy_dir, tmp_path):
     first = dicts(jobs.stream_dedup_messages(spark, messy_dir, str(tmp_path)))
     assert_same_rows(jobs.stream_dedup_messages(spark, messy_dir, str(tmp_path)), first)
