@@ -43,6 +43,7 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One subcommand per job, whose parameters without a default are positional."""
     parser = argparse.ArgumentParser(prog="chatbazaar", description="Run a job or report on Spark.")
     subparsers = parser.add_subparsers(metavar="JOB", required=True)
     for name, function in commands().items():
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the job that the arguments name, and print or save its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

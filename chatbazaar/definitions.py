@@ -13,11 +13,13 @@ from importlib.resources import files
 
 
 def sql_definition(query: Callable) -> str | None:
+    """The SQL that states a query's result with its default parameters, if it has any."""
     package = query.__module__.split(".")[1]
     return read_sql(package, query.__name__) if _file(package, query.__name__).is_file() else None
 
 
 def read_sql(package: str, name: str) -> str:
+    """One SQL file of a package, with the files that it includes filled in."""
     text = _file(package, name).read_text(encoding="utf-8")
     return re.sub(r"\{\{(\w+)/(\w+)\}\}", lambda found: read_sql(*found.groups()), text)
 

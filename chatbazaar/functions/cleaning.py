@@ -22,6 +22,7 @@ def or_default(text: Column | str, default: str) -> Column:
 
 
 def clean_username(username: Column) -> Column:
+    """Underscores for spaces, cut to fit; null if empty."""
     return F.nullif(truncate(F.translate(username, " ", "_"), MAX_USERNAME), F.lit(""))
 
 

@@ -15,7 +15,7 @@ from chatbazaar.operators.ordering import numbered
 from chatbazaar.schemas import API_REQUESTS, OPERATIONAL_TABLES, SIGNUPS, Table
 from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.tables import Tables, open_tables
-from chatbazaar.stores import Append, FolderStore, Upsert, Write, create_missing, read_or_empty
+from chatbazaar.stores import Append, FolderStore, Replace, Upsert, Write, read_or_empty
 
 SIGNUP = "signup"
 
@@ -53,9 +53,9 @@ QUARANTINE = "refused_requests"
 class RequestLedger:
     """The operational tables as requests have changed them.
 
-    A table is read from the source folder until its first change, which stores a copy. Tables,
-    outcomes and refused requests are always published together. A request that has an outcome is
-    never pending again, so reruns and restarts apply nothing twice.
+    A table is read from the source until its first change, which stores a copy. From then on only
+    changed rows are written. Tables, outcomes and refused requests are always published together.
+    A request with an outcome is never pending again, so reruns and restarts apply nothing twice.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None):
@@ -99,18 +99,16 @@ class RequestLedger:
             floor = max(floor + steps_taken, last or 0)
         return when_added(decided, new_id=F.col("step") + floor)
 
-    def commit(self, decisions: Sequence[DataFrame], writes: Sequence[Write]) -> None:
+    def commit(self, decisions: Sequence[DataFrame], writes: Sequence[Append | Upsert]) -> None:
         """Publish changes to the tables together with the decisions that caused them."""
         outcomes = (
             decided.select(*(name for name in OUTCOMES.columns if name in decided.columns))
             for decided in decisions
         )
         journal = stack([OUTCOMES.empty(self.store.spark), *outcomes])
-        changed = (OPERATIONAL_TABLES.get(write.table) for write in writes)
-        create_missing(self.store, {t.name: self.source.read(t) for t in changed if t})
         self.store.publish(
             [
-                *writes,
+                *map(self._on_stored_copy, writes),
                 Append(OUTCOMES.name, OUTCOMES.conform(journal)),
                 Append(QUARANTINE, stack(map(refusals, decisions))),
             ]
@@ -120,8 +118,15 @@ class RequestLedger:
         stored = table.name in self.store.tables()
         return self.store.read(table.name) if stored else self.source.read(table)
 
+    def _on_stored_copy(self, write: Append | Upsert) -> Write:
+        """Turn the first change to a table into a copy of the source with that change made."""
+        table = OPERATIONAL_TABLES.get(write.table)
+        if table is None or write.table in self.store.tables():
+            return write
+        return Replace(write.table, write.applied_to(self.source.read(table)))
 
-def upserts(changes: Mapping[str, DataFrame]) -> list[Write]:
+
+def upserts(changes: Mapping[str, DataFrame]) -> list[Upsert]:
     """The writes for changed rows of operational tables, given by table name."""
     return [Upsert(name, rows, OPERATIONAL_TABLES[name].key) for name, rows in changes.items()]
 

@@ -52,6 +52,7 @@ def predict_categories(
 
 
 def with_tokens(listings: DataFrame) -> DataFrame:
+    """Add `tokens`, the words of the title and the description."""
     title = F.flatten(F.array_repeat(training.words("title"), TITLE_WEIGHT))
     return listings.withColumn("tokens", F.concat(title, training.words("description")))
 

@@ -51,6 +51,7 @@ def suggest_prices(
 
 
 def with_features(listings: DataFrame) -> DataFrame:
+    """Add `tokens`, the title's words and the category, and `log_price`."""
     tokens = F.concat(training.words("title"), training.value_token("category_id"))
     log_price = F.log(F.greatest(F.col("price").cast("double"), F.lit(LOWEST_PRICE)))
     return listings.withColumns({"tokens": tokens, "log_price": log_price})

@@ -63,6 +63,7 @@ def predict_sales(
 
 
 def with_features(listings: DataFrame) -> DataFrame:
+    """Add the inputs of the price model and the measures of a listing's presentation."""
     images = or_zero(F.array_size(parse_string_array(F.col("image_urls"))))
     return price.with_features(listings).withColumns(
         {

@@ -55,6 +55,7 @@ def segment_users(counts: DataFrame, model_dir: str, segments: int = SEGMENTS) -
 
 
 def assign_segments(model: KMeansModel, counts: DataFrame) -> DataFrame:
+    """Add the `segment` of the nearest mean to rows of `COUNTS`, with 0 the least active."""
     activity = [float(centre.sum()) for centre in model.clusterCenters()]
     by_activity = sorted(range(len(activity)), key=activity.__getitem__)
     segment = F.array_position(F.lit(by_activity), F.col("prediction")) - 1

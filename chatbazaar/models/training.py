@@ -51,10 +51,12 @@ def load_model(model_dir: str) -> PipelineModel:
 
 
 def report_quality(spark: SparkSession, model_dir: str, **figures: float | None) -> None:
+    """Log a model's figures on held-out rows, and keep them beside it."""
     log.info("quality of %s: %s", model_dir, figures)
     if not Folder(spark, model_dir).create_text(QUALITY_FILE, json.dumps(figures)):
         raise FileExistsError(f"{model_dir} already holds a model's figures")
 
 
 def read_quality(spark: SparkSession, model_dir: str) -> dict[str, float | None]:
+    """The figures that `report_quality` kept, for deciding whether to put a model to use."""
     return json.loads(Folder(spark, model_dir).read_text(QUALITY_FILE))

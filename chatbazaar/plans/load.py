@@ -48,6 +48,7 @@ def now() -> datetime:
 
 
 def new_run_id() -> str:
+    """A unique run id that sorts by time."""
     return f"{now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
 
 
@@ -100,7 +101,7 @@ class Load:
         if table.name in self.store.tables():
             current = self.store.read(table.name)
             merged = upsert(current, merged, table.key, ["updated_at", *insert_only])
-        return Replace(table.name, merged)
+        return Replace(table.name, merged, table.key)
 
     def add_to_history(self, totals: DataFrame) -> Write:
         """Append the run's marketplace totals, under the id of its audit row."""
@@ -117,7 +118,7 @@ class Load:
             if table is MARKETPLACE_HISTORY:
                 return self.add_to_history(rows)
             if rebuild:
-                return Replace(table.name, self._stamped(table, rows))
+                return Replace(table.name, self._stamped(table, rows), table.key)
             return self.merge(table, rows)
 
         return [write(table, results[name]) for name, table in ANALYTIC_TABLES.items()]

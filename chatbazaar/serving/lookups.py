@@ -37,7 +37,7 @@ def answer_key_lookups(requests: DataFrame, tables: Tables) -> DataFrame:
         name: tables.read(table).selectExpr("id AS wanted_id", f"{label} AS label", "true AS found")
         for name, (_, table, label) in LOOKUP_KINDS.items()
     }
-    answers = stack_tagged("kind", labels).join(wanted, key, "left_semi").dropDuplicates(key)
+    answers = stack_tagged("kind", labels).dropDuplicates(key).join(wanted, key, "left_semi")
     return lookup(asked, answers, key, spread_by="request_id").select(
         "request_id", "kind", "wanted_id", F.col("found").isNotNull().alias("found"), "label"
     )

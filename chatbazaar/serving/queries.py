@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 
 from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.operators.keyed import by_ids
-from chatbazaar.operators.paging import DEFAULT_PAGE_SIZE, newest_first, one_page, paginate
+from chatbazaar.operators.paging import (
+    DEFAULT_PAGE_SIZE,
+    newest_first,
+    one_page,
+    page_after,
+    paginate,
+)
 from chatbazaar.operators.sampling import uniform_sample
 from chatbazaar.schemas import OPERATIONAL_TABLES
 from chatbazaar.serving import candidates, details, lists, lookups, search
@@ -69,6 +75,21 @@ def messages_page(
     return lists.messages_page(copies, page, page_size, include_total)
 
 
+def messages_after(
+    spark: SparkSession, data_dir: str, message_id: int, page_size: int = DEFAULT_PAGE_SIZE
+) -> DataFrame:
+    """The page of a chat's history that follows a given message, for scrolling far back.
+
+    Unlike a numbered page, this costs the same at any depth and does not shift as messages arrive.
+    """
+    tables = open_tables(spark, data_dir)
+    last = by_ids(tables.message_copies, [message_id]).select("chat_id", "sent_at").first()
+    if last is None:
+        raise LookupError(f"there is no message {message_id}")
+    history = tables.visible_copies.where(F.col("chat_id") == last.chat_id).distinct()
+    return page_after(history, last.sent_at, message_id, page_size, time="sent_at")
+
+
 def listings_page(
     spark: SparkSession,
     data_dir: str,

@@ -1 +1 @@
-"""Reading and writing: operational tables, API pages, JSON lines and table stores."""
+"""Where input comes from: Parquet tables, a database, pages of the API and JSON lines."""

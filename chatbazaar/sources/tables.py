@@ -37,8 +37,11 @@ def unique_messages(copies: DataFrame) -> DataFrame:
 
 
 def messages_by_id(copies: DataFrame, wanting: DataFrame) -> DataFrame:
-    """The messages that `wanting.message_id` names, each once."""
-    return unique_messages(by_ids(copies, wanting.select("message_id")))
+    """The messages that `wanting.message_id` names, each once.
+
+    Copies are combined ahead of the one shuffle. If the ids fit a broadcast, Spark filters first.
+    """
+    return by_ids(unique_messages(copies), wanting.select("message_id"))
 
 
 def visible_texts(copies: DataFrame) -> DataFrame:

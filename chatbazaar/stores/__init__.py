@@ -15,16 +15,7 @@ from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.database import Database, is_database
 from chatbazaar.stores.folder import FolderStore
 from chatbazaar.stores.jdbc import JdbcStore
-from chatbazaar.stores.writes import (
-    REMOVED,
-    Append,
-    Replace,
-    Store,
-    Upsert,
-    Write,
-    create_missing,
-    read_or_empty,
-)
+from chatbazaar.stores.writes import REMOVED, Append, Replace, Store, Upsert, Write, read_or_empty
 
 __all__ = [
     "REMOVED",
@@ -35,7 +26,6 @@ __all__ = [
     "Store",
     "Upsert",
     "Write",
-    "create_missing",
     "open_store",
     "read_or_empty",
 ]

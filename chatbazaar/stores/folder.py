@@ -12,10 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.errors import ConcurrentPublishError
 from chatbazaar.files import Folder
-from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.session import run_together
-from chatbazaar.stores.writes import REMOVED, Append, Upsert, Write, check_one_write_per_table
+from chatbazaar.stores.writes import (
+    REMOVED,
+    Append,
+    Upsert,
+    Write,
+    check_one_write_per_table,
+    not_removed,
+)
 
 _CHANGE_COLUMNS = {REMOVED: "boolean", "_version": "bigint"}
 
@@ -67,9 +73,8 @@ class FolderStore:
         rows = self._scan(entry.columns, entry.parts)
         if not entry.changes:
             return rows
-        changes = self._latest_changes(entry, entry.changes)
-        unchanged = with_key_not_in(rows, changes, entry.key)
-        return unchanged.unionByName(_kept(changes).drop("_version"))
+        changes = self._latest_changes(entry, entry.changes).drop("_version")
+        return Upsert(table, changes, entry.key).applied_to(rows)
 
     def read_some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that `choose` keeps, judging by key columns alone.
@@ -82,13 +87,13 @@ class FolderStore:
             return choose(self._scan(entry.columns, entry.parts))
         versions = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.parts + entry.changes)
         latest = latest_per_key(choose(versions), entry.key, ["_version"])
-        return _kept(latest).select(*entry.columns)
+        return not_removed(latest).select(*entry.columns)
 
     def last_written(self, table: str) -> DataFrame:
         """The rows that a table's latest write added or replaced."""
         entry = self._entry(table)
         latest = (entry.changes or entry.parts)[-1]
-        return _kept(self._scan({**entry.columns, REMOVED: "boolean"}, [latest]))
+        return not_removed(self._scan({**entry.columns, REMOVED: "boolean"}, [latest]))
 
     def publish(
         self,
@@ -128,8 +133,7 @@ class FolderStore:
         """Write the data for one table and return its next manifest entry."""
         if isinstance(write, (Append, Upsert)) and write.table in self._tables:
             return self._stage_change(write)
-        rows = _kept(write.rows) if REMOVED in write.rows.columns else write.rows
-        return self._stage_whole(write.table, rows)
+        return self._stage_whole(write.table, not_removed(write.rows))
 
     def _stage_change(self, write: Append | Upsert) -> _Entry:
         entry = self._compacted(write.table)
@@ -194,7 +198,3 @@ class FolderStore:
 
 def _manifest_name(version: int) -> str:
     return f"{version:08d}.json"
-
-
-def _kept(changes: DataFrame) -> DataFrame:
-    return changes.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED)

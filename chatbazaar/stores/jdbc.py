@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from chatbazaar.operators.frames import one_row, stack
 from chatbazaar.session import run_together
 from chatbazaar.sources.database import Database
-from chatbazaar.stores.writes import REMOVED, Replace, Upsert, Write, check_one_write_per_table
+from chatbazaar.stores.writes import (
+    REMOVED,
+    Append,
+    Replace,
+    Upsert,
+    Write,
+    check_one_write_per_table,
+)
 
 _MARKS = "store_marks"
 _STAGING_PREFIX = "staging_"
@@ -23,6 +30,9 @@ class JdbcStore:
 
     Executors write each result to a staging table in parallel. One transaction then moves all of
     them into place inside the database, so readers never see a half-loaded set.
+
+    Some databases ignore trailing spaces when they compare text. Text keys are therefore matched
+    by length too, and their index is not unique. The collation must tell upper from lower case.
     """
 
     def __init__(self, database: Database):
@@ -70,21 +80,28 @@ class JdbcStore:
         existing = self._database.table_names()
         fills = []
         for staging, write in added.items():
+            key = () if isinstance(write, Append) else write.key
             if write.table not in existing:
-                self._create(write.table, write.rows.drop(REMOVED), write)
-            self._create(staging, _staged_rows(write), write)
+                self._create(write.table, write.rows.drop(REMOVED), key)
+                self._index(write.table, key, unique=not _text_columns(write.rows, key))
+            self._create(staging, _staged_rows(write), key)
             fills.append(self._database.writer(staging, _staged_rows(write)).mode("append").save)
         run_together(self.spark, fills)
 
-    def _create(self, table: str, like: DataFrame, write: Write) -> None:
+    def _create(self, table: str, like: DataFrame, key: Sequence[str]) -> None:
         """Create an empty table. Text keys get a type that every database can compare."""
         writer = self._database.writer(table, like.limit(0))
-        key = write.key if isinstance(write, Upsert) else like.columns[:1]
-        texts = [f"{name} {_KEY_TEXT_TYPE}" for name in key if (name, "string") in like.dtypes]
+        texts = [f"{name} {_KEY_TEXT_TYPE}" for name in _text_columns(like, key)]
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))
         writer.save()
 
+    def _index(self, table: str, key: Sequence[str], unique: bool) -> None:
+        if key:
+            kind = "UNIQUE INDEX" if unique else "INDEX"
+            columns = ", ".join(map(self._database.quoted, key))
+            self._database.transact([f"CREATE {kind} {table}_key ON {table} ({columns})"])
+
     def _moves(self, staging: str, write: Write) -> Iterator[str]:
         """The statements that move one staged write into its table."""
         quoted = self._database.quoted
@@ -93,16 +110,23 @@ class JdbcStore:
         if isinstance(write, Replace):
             yield f"DELETE FROM {write.table}"
         if isinstance(write, Upsert):
-            same_key = " AND ".join(
-                f"{staging}.{name} = {write.table}.{name}" for name in map(quoted, write.key)
-            )
-            matched = f"EXISTS (SELECT 1 FROM {staging} WHERE {same_key})"
+            same_key = [f"{staging}.{k} = {write.table}.{k}" for k in map(quoted, write.key)]
+            same_key += [
+                f"LENGTH({staging}.{k}) = LENGTH({write.table}.{k})"
+                for k in map(quoted, _text_columns(write.rows, write.key))
+            ]
+            matched = f"EXISTS (SELECT 1 FROM {staging} WHERE {' AND '.join(same_key)})"
             yield f"DELETE FROM {write.table} WHERE {matched}"
             insert += f" WHERE {quoted(REMOVED)} = 0"
         yield insert
 
 
+def _text_columns(rows: DataFrame, names: Sequence[str]) -> list[str]:
+    return [name for name in names if (name, "string") in rows.dtypes]
+
+
 def _staged_rows(write: Write) -> DataFrame:
     if not isinstance(write, Upsert):
         return write.rows
-    return write.flagged_rows.withColumn(REMOVED, F.col(REMOVED).cast("int"))
+    flag = F.col(REMOVED).eqNullSafe(True) if REMOVED in write.rows.columns else F.lit(False)
+    return write.rows.withColumn(REMOVED, flag.cast("int"))

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.schemas import Table
 
 REMOVED = "_removed"
@@ -16,10 +16,11 @@ REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class Replace:
-    """Make `rows` the whole content of a table."""
+    """Make `rows` the whole content of a table. A database indexes the `key`, if there is one."""
 
     table: str
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
@@ -29,6 +30,9 @@ class Append:
     table: str
     rows: DataFrame
 
+    def applied_to(self, current: DataFrame) -> DataFrame:
+        return current.unionByName(self.rows)
+
 
 @dataclass(frozen=True)
 class Upsert:
@@ -41,11 +45,8 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
 
-    @property
-    def flagged_rows(self) -> DataFrame:
-        """The rows with a `REMOVED` column that is never null."""
-        removed = F.col(REMOVED).eqNullSafe(True) if REMOVED in self.rows.columns else F.lit(False)
-        return self.rows.withColumn(REMOVED, removed)
+    def applied_to(self, current: DataFrame) -> DataFrame:
+        return with_key_not_in(current, self.rows, self.key).unionByName(not_removed(self.rows))
 
 
 Write = Replace | Append | Upsert
@@ -78,19 +79,16 @@ class Store(Protocol):
         """
 
 
+def not_removed(rows: DataFrame) -> DataFrame:
+    """The rows that are not flagged `REMOVED`, without that column."""
+    return rows.where(f"{REMOVED} IS NOT TRUE").drop(REMOVED) if REMOVED in rows.columns else rows
+
+
 def read_or_empty(store: Store, table: Table) -> DataFrame:
     """A table's rows, or none with its declared columns if nothing has been written to it yet."""
     return store.read(table.name) if table.name in store.tables() else table.empty(store.spark)
 
 
-def create_missing(store: Store, tables: Mapping[str, DataFrame]) -> None:
-    """Publish those of the tables that the store does not have yet."""
-    existing = store.tables()
-    missing = [Replace(name, rows) for name, rows in tables.items() if name not in existing]
-    if missing:
-        store.publish(missing)
-
-
 def check_one_write_per_table(writes: Sequence[Write]) -> None:
     if len({write.table for write in writes}) < len(writes):
         raise ValueError("a table can be written only once per publication")

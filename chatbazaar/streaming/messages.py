@@ -18,7 +18,7 @@ from chatbazaar.analytics.estimates import distinct_sketch
 from chatbazaar.analytics.tallies import tally_each
 from chatbazaar.operators.frames import empty_like, stack
 from chatbazaar.operators.keyed import by_ids
-from chatbazaar.schemas import MESSAGES
+from chatbazaar.schemas import ANALYTIC_TABLES, MESSAGES
 from chatbazaar.sources.tables import is_visible, unique_messages
 from chatbazaar.stores import Append
 from chatbazaar.streaming.runtime import Batch, Sink, mirror, report_upsert, stamped, start
@@ -43,7 +43,7 @@ def store_each_once(feed: DataFrame, sink: Sink) -> StreamingQuery:
     Only ids enter the state. The messages themselves pass by it and meet the new ids in the batch.
     """
     new_ids = first_seen(feed.select(F.col("id").alias("new_id")))
-    sink.begin_with(MESSAGES.name, empty_like(feed))
+    sink.begin_with(MESSAGES.name, empty_like(feed), MESSAGES.key)
 
     def handle(batch: Batch) -> None:
         arrived = unique_messages(batch.rows.where("new_id IS NULL").drop("new_id"))
@@ -141,16 +141,18 @@ def _track_activity(
 ) -> StreamingQuery:
     """Maintain the activity per first column of `pair`, counting the second one distinctly."""
     key = pair[0]
-    sightings = _sightings(feed, [key, "first_at", "last_at"], pair)
+    sightings = _sightings(feed, [key, "sent_at"], pair)
 
     def gains(rows: DataFrame) -> DataFrame:
-        return rows.select(key, "messages", "senders", "chats", "first_at", "last_at")
+        times = ("sent_at AS first_at", "sent_at AS last_at")
+        return rows.selectExpr(key, "messages", "senders", "chats", *times)
 
     def describe_changed(totals: DataFrame) -> DataFrame:
         return describe(totals.withColumnRenamed(key, "id"), by_ids(entities, totals.select(key)))
 
     silence = gains(empty_like(sightings)).withColumnRenamed(key, "id")
-    sink.begin_with(report, stamped(report, describe(silence, entities)))
+    opening = stamped(report, describe(silence, entities))
+    sink.begin_with(report, opening, ANALYTIC_TABLES[report].key)
     totals = RunningTotals(report, (key,), least=("first_at",), greatest=("last_at",))
     return _track(sightings, sink, [_LiveReport(totals, gains, describe_changed)])
 

@@ -54,10 +54,10 @@ class Sink:
     checkpoint: str
     interval: str | None = None
 
-    def begin_with(self, table: str, rows: DataFrame) -> None:
+    def begin_with(self, table: str, rows: DataFrame, key: Sequence[str]) -> None:
         """Set a table's opening rows, unless the stream has run before and carries on."""
         if not Folder(self.store.spark, self.checkpoint).has("metadata"):
-            self.store.publish([Replace(table, rows)])
+            self.store.publish([Replace(table, rows, key)])
 
     def open_state(self) -> FolderStore:
         """The stream's private tables, which live and die with its checkpoint."""
@@ -124,7 +124,7 @@ def start(
 
 def mirror(aggregate: DataFrame, sink: Sink, table: str, key: Sequence[str]) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate, by upserting the rows that a batch changes."""
-    sink.begin_with(table, empty_like(aggregate))
+    sink.begin_with(table, empty_like(aggregate), key)
 
     def handle(batch: Batch) -> None:
         batch.publish(sink.store, [Upsert(table, batch.rows, key)])
@@ -140,6 +140,7 @@ def stamped(report: str, rows: DataFrame) -> DataFrame:
 
 
 def report_upsert(report: str, rows: DataFrame) -> Upsert:
+    """The write that merges changed rows into an analytic table by its key."""
     return Upsert(report, stamped(report, rows), ANALYTIC_TABLES[report].key)
 
 

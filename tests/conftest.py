@@ -1,7 +1,7 @@
 """Fixtures, and a hook that runs independent tests at the same time.
 
-A small Spark job leaves most cores idle. The tests of a module that need only `SHARED` fixtures and
-folders of their `OWN` therefore all run with the first of them, and are then reported one by one.
+A small Spark job leaves most cores idle. The tests that need only `SHARED` fixtures and folders
+of their `OWN` therefore all run with the first of them, and are then reported one by one.
 A test that changes the session itself must be marked `alone`.
 """
 
@@ -28,6 +28,8 @@ SHARED = {
     "planned_crashes",
     *(f"{data}_dir" for data in ("tiny", "small", "large", "messy", "empty", "example")),
 }
+# Tests can run together only if they agree in these: session settings, and one module's data.
+DIVIDING = {"cluster_like", "example_dir"}
 OWN = {
     "tmp_path": lambda folder: folder,
     "store": lambda folder: str(folder / "store"),
@@ -45,19 +47,20 @@ def pytest_pyfunc_call(pyfuncitem):
     if pyfuncitem.nodeid not in _outcomes:
         request = pyfuncitem.funcargs["request"]
         with ThreadPoolExecutor(TESTS_AT_ONCE) as pool:
-            for test in pyfuncitem.session.items:
+            # The longest tests are near the end, and should not be the last to start.
+            for test in reversed(pyfuncitem.session.items):
                 if _company(test) == company:
                     _outcomes[test.nodeid] = pool.submit(test.obj, **_arguments(test, request))
     _outcomes.pop(pyfuncitem.nodeid).result()
     return True
 
 
-def _company(test) -> tuple | None:
+def _company(test) -> set[str] | None:
     """What tests must have in common to run together; None for one that cannot."""
     fixtures = set(inspect.signature(test.obj).parameters) - set(_parameters(test))
     if "spark" not in fixtures or fixtures - SHARED - set(OWN) or test.get_closest_marker("alone"):
         return None
-    return test.module, "cluster_like" in fixtures
+    return fixtures & DIVIDING
 
 
 def _parameters(test) -> dict:
@@ -154,6 +157,11 @@ def large_dir(data_root) -> str:
     return str(data_root / "sf0.1")
 
 
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def messy_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))

@@ -62,6 +62,16 @@ def test_second_page_of_a_filtered_list(spark, messy_dir, query, options, source
     assert set(tuples(page, "total")) == {(len(expected),)}
 
 
+@pytest.mark.parametrize("page", [1, 9])
+def test_the_messages_after_a_pages_last_one_are_the_next_page(spark, messy_dir, page):
+    this, following = (
+        ids_in_order(queries.messages_page(spark, messy_dir, chat_id=1, page=number, page_size=3))
+        for number in (page, page + 1)
+    )
+    assert len(following) == 3
+    assert ids_in_order(queries.messages_after(spark, messy_dir, this[-1], 3)) == following
+
+
 def test_the_messages_of_a_missing_chat_are_an_error(spark, messy_dir):
     with pytest.raises(LookupError):
         queries.messages_page(spark, messy_dir, chat_id=10**9)

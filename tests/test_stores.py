@@ -40,6 +40,13 @@ def test_replace_append_and_upsert(spark, location):
     assert tuples(store.read("keyed")) == [("b", 1), ("é", 2)]
 
 
+def test_keys_that_differ_by_a_trailing_space_stay_apart(spark, location):
+    store = open_store(spark, location)
+    for rows in ([("text", 1), ("text ", 1)], [("text", 2)]):
+        store.publish([Upsert("keyed", frame(spark, DDL, rows), ["name"])])
+    assert tuples(store.read("keyed")) == [("text", 2), ("text ", 1)]
+
+
 def test_a_failed_publication_changes_no_table(spark, location):
     rows = frame(spark, DDL, [("a", 1)])
     open_store(spark, location).publish([Replace("one", rows), Replace("two", rows)], {"batch": 1})
@@ -62,6 +69,15 @@ def test_a_database_table_with_integer_keys_is_read_in_parallel(spark):
     assert tuples(rows) == tuples(spark.range(1_000))
 
 
+def test_a_database_table_enforces_its_key(spark):
+    store = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    rows = frame(spark, DDL, [("a", 1)])
+    store.publish([Replace("keyed", rows, ["amount"])])
+    with pytest.raises(Exception, match="duplicate key"):
+        store.publish([Append("keyed", rows)])
+    assert tuples(store.read("keyed")) == [("a", 1)]
+
+
 def test_change_sets_are_folded_without_changing_the_table(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(FolderStore, "MAX_FOLDERS", 2)
     store, expected = FolderStore(spark, str(tmp_path)), {}
