@@ -6,6 +6,9 @@ A term is looked for anywhere in a text, ignoring case. '%' stands for any run o
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,10 +25,12 @@ def term_pattern(term: Column) -> Column:
 
 def mentions(pattern: Column, *texts: Column | str) -> Column:
     """Whether any of the texts fits a pattern made by `term_pattern`."""
-    found = F.lit(False)
-    for text in texts:
-        found = found | F.like(F.lower(text), pattern)
-    return found
+    return fits_any(pattern, *map(F.lower, texts))
+
+
+def fits_any(pattern: Column, *lowered: Column | str) -> Column:
+    """`mentions` for texts that are in lower case already, to be tried on many patterns."""
+    return reduce(or_, (F.like(text, pattern) for text in lowered))
 
 
 def literal_runs(pattern: Column) -> Column:

@@ -11,11 +11,20 @@ from pyspark.sql import functions as F
 from chatbazaar.functions.jsontext import LOSSLESS_JSON
 from chatbazaar.maintenance.decisions import is_accepted, when_added
 from chatbazaar.operators.frames import stack
+from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import numbered
 from chatbazaar.schemas import API_REQUESTS, OPERATIONAL_TABLES, SIGNUPS, Table
-from chatbazaar.scratch import scratch_path
+from chatbazaar.scratch import materialize, scratch_path
 from chatbazaar.sources.tables import Tables, open_tables
-from chatbazaar.stores import Append, FolderStore, Replace, Upsert, Write, read_or_empty
+from chatbazaar.stores import (
+    Append,
+    FolderStore,
+    Replace,
+    Upsert,
+    Write,
+    not_removed,
+    read_or_empty,
+)
 
 SIGNUP = "signup"
 
@@ -123,7 +132,13 @@ class RequestLedger:
         table = OPERATIONAL_TABLES.get(write.table)
         if table is None or write.table in self.store.tables():
             return write
-        return Replace(write.table, write.applied_to(self.source.read(table)))
+        rows = self.source.read(table)
+        if isinstance(write, Append):
+            return Replace(write.table, rows.unionByName(write.rows))
+        # Written down so that their true size decides whether the table must be shuffled.
+        changes = materialize(write.rows)
+        kept = lookup(rows, changes.select(*write.key), write.key, spread_by=(), how="left_anti")
+        return Replace(write.table, table.conform(kept.unionByName(not_removed(changes))))
 
 
 def upserts(changes: Mapping[str, DataFrame]) -> list[Upsert]:

@@ -42,6 +42,9 @@ def lookup(
     `spread_by` columns, and only the table rows of those keys are copied to match. Hot keys are
     found in `profile`, a cheaper frame with the same key distribution, if one is given. `how` is
     'inner', 'left', 'left_semi' or 'left_anti'.
+
+    Copies of a row hash alike, and compress too well for Spark's adaptive skew join to notice them.
+    Combine them first, or give no `spread_by` columns to deal rows out by the task that read them.
     """
     keys = _names(on)
     if fits_broadcast(table):
@@ -60,11 +63,12 @@ def lookup_each(
     *,
     spread_by: str | Sequence[str],
     how: str = "left",
+    profile: DataFrame | None = None,
 ) -> DataFrame:
     """Several lookups in a row, each given as (column of `rows`, table)."""
-    joined = rows
+    joined, profile = rows, rows if profile is None else profile
     for key, table in tables:
-        joined = lookup(joined, table, key, spread_by=spread_by, how=how, profile=rows)
+        joined = lookup(joined, table, key, spread_by=spread_by, how=how, profile=profile)
     return joined
 
 
@@ -118,7 +122,8 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def _dealt(rows: DataFrame, spread_by: str | Sequence[str], salts: Column) -> DataFrame:
-    return rows.withColumn("_salt", F.pmod(F.hash(*_names(spread_by)), salts))
+    lot = F.hash(*_names(spread_by)) if spread_by else F.spark_partition_id()
+    return rows.withColumn("_salt", F.pmod(lot, salts))
 
 
 def _copied(table: DataFrame, salts: Column) -> DataFrame:

@@ -16,6 +16,7 @@ from chatbazaar.operators.paging import (
     paginate,
     with_page_fields,
 )
+from chatbazaar.scratch import materialize
 
 CATEGORY_ORDER = ("name", "id")
 NEWEST_CHATS = 500
@@ -108,7 +109,8 @@ def _pages_per_chat(
     """Page `entries` (chat_id, id, ...) within each known chat, nesting each page's ids."""
     known = chats.select(F.col("id").alias("chat_id"))
     placed = paginate(entries, order, page_size, keys=["chat_id"])
-    pages = placed.groupBy("chat_id", "page", "total").agg(in_position_order("id").alias(ids))
+    nested = in_position_order("id").alias(ids)
+    pages = materialize(placed.groupBy("chat_id", "page", "total").agg(nested))
     # Each chat has one first page, so only the later pages need a join that copes with skew.
     first = known.join(pages.where(F.col("page") == 1), "chat_id", "left").select(
         "chat_id",
@@ -117,7 +119,7 @@ def _pages_per_chat(
         F.coalesce(ids, F.array()).alias(ids),
     )
     later = pages.where(F.col("page") > 1)
-    later = lookup(later, known, "chat_id", spread_by="page", how="left_semi", profile=placed)
+    later = lookup(later, known, "chat_id", spread_by="page", how="left_semi")
     return with_page_fields(first.unionByName(later), page_size).select(
         "chat_id", "page", ids, "has_next", "total", "total_pages"
     )

@@ -20,7 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import or_zero, price_literal
-from chatbazaar.functions.terms import character_grams, literal_runs, mentions, term_pattern
+from chatbazaar.functions.terms import (
+    character_grams,
+    fits_any,
+    literal_runs,
+    mentions,
+    term_pattern,
+)
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import in_position_order, top_per_group
@@ -31,6 +37,7 @@ EQUALITY_FILTERS = ("chat_id", "seller_id", "category_id", "status")
 # Up to this many distinct terms are tried on each listing; more are matched through an index.
 MAX_DIRECT_TERMS = 32
 
+_TEXTS = ("title", "description")
 _SCOPE = (*EQUALITY_FILTERS, "pattern")
 _BAND = ("scope_id", "shift", "band")
 _BAND_BITS = 4
@@ -58,7 +65,7 @@ def search_listings(
     if max_price is not None:
         listings = listings.where(F.col("price") <= price_literal(max_price))
     if term:
-        listings = listings.where(mentions(term_pattern(F.lit(term)), "title", "description"))
+        listings = listings.where(mentions(term_pattern(F.lit(term)), *_TEXTS))
     return listings
 
 
@@ -182,9 +189,10 @@ def _with_mentioned_patterns(
     listings: DataFrame, patterns: DataFrame, max_direct_terms: int
 ) -> DataFrame:
     """Each listing once with a null `pattern`, and once for each pattern that its text fits."""
+    listings = listings.withColumns({name: F.lower(name) for name in _TEXTS})
     few = [row.pattern for row in patterns.take(max_direct_terms + 1)]
     if len(few) <= max_direct_terms:
-        hits = (F.when(mentions(F.lit(text), "title", "description"), text) for text in few)
+        hits = (F.when(fits_any(F.lit(text), *_TEXTS), text) for text in few)
         found = F.array_compact(F.array(*hits).cast("array<string>"))
         no_term = F.lit(None).cast("string")
         return listings.withColumn("pattern", F.explode(F.array_append(found, no_term)))
@@ -193,13 +201,12 @@ def _with_mentioned_patterns(
     anchored = materialize(_with_anchors(patterns))
     lengths = anchored.select(F.length("anchor")).distinct().take(len(_ANCHOR_LENGTHS))
     # The closing line break gives even an empty text the empty gram.
-    text = F.lower(F.concat_ws("\n", "title", "description", F.lit("")))
+    text = F.concat_ws("\n", *_TEXTS, F.lit(""))
     grams = F.array_distinct(F.concat(*(character_grams(text, n) for (n,) in lengths)))
     contained = listings.select("id", F.explode(grams).alias("anchor"))
     candidates = lookup(contained, anchored, "anchor", spread_by="id", how="inner")
-    matches = listings.join(candidates.select("id", "pattern"), "id").where(
-        mentions(F.col("pattern"), "title", "description")
-    )
+    tried = listings.join(candidates.select("id", "pattern"), "id")
+    matches = tried.where(fits_any(F.col("pattern"), *_TEXTS))
     return stack([listings, matches])
 
 

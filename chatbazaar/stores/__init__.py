@@ -15,7 +15,16 @@ from chatbazaar.scratch import scratch_path
 from chatbazaar.sources.database import Database, is_database
 from chatbazaar.stores.folder import FolderStore
 from chatbazaar.stores.jdbc import JdbcStore
-from chatbazaar.stores.writes import REMOVED, Append, Replace, Store, Upsert, Write, read_or_empty
+from chatbazaar.stores.writes import (
+    REMOVED,
+    Append,
+    Replace,
+    Store,
+    Upsert,
+    Write,
+    not_removed,
+    read_or_empty,
+)
 
 __all__ = [
     "REMOVED",
@@ -26,6 +35,7 @@ __all__ = [
     "Store",
     "Upsert",
     "Write",
+    "not_removed",
     "open_store",
     "read_or_empty",
 ]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.errors import ConcurrentPublishError
 from chatbazaar.files import Folder
+from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.session import run_together
 from chatbazaar.stores.writes import (
@@ -74,7 +75,7 @@ class FolderStore:
         if not entry.changes:
             return rows
         changes = self._latest_changes(entry, entry.changes).drop("_version")
-        return Upsert(table, changes, entry.key).applied_to(rows)
+        return with_key_not_in(rows, changes, entry.key).unionByName(not_removed(changes))
 
     def read_some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The current rows that `choose` keeps, judging by key columns alone.

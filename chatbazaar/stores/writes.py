@@ -8,7 +8,6 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
-from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.schemas import Table
 
 REMOVED = "_removed"
@@ -30,9 +29,6 @@ class Append:
     table: str
     rows: DataFrame
 
-    def applied_to(self, current: DataFrame) -> DataFrame:
-        return current.unionByName(self.rows)
-
 
 @dataclass(frozen=True)
 class Upsert:
@@ -45,9 +41,6 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
 
-    def applied_to(self, current: DataFrame) -> DataFrame:
-        return with_key_not_in(current, self.rows, self.key).unionByName(not_removed(self.rows))
-
 
 Write = Replace | Append | Upsert
 

@@ -84,6 +84,14 @@ def test_lookups_spread_a_hot_key_over_tasks(spark, many_slices):
         assert join(table).count() == 30_000
 
 
+def test_identical_rows_are_spread_by_the_task_that_read_them(spark, many_slices):
+    copies = spark.range(0, 30_000, 1, 6).selectExpr("id DIV 30000 AS key")
+    table = spark.range(1, 100).selectExpr("id AS key")
+    kept = joins.lookup(copies, table, "key", spread_by=(), how="left_anti")
+    tasks = tuples(kept.select(F.spark_partition_id()))
+    assert len(tasks) == 30_000 and len(set(tasks)) >= 3
+
+
 def test_rows_by_a_list_or_a_table_of_ids(spark):
     rows = spark.range(10)
     assert tuples(keyed.by_ids(rows, [0, 3, 3, 99])) == [(0,), (3,)]
