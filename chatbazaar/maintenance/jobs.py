@@ -38,8 +38,10 @@ def append_users(spark: SparkSession, data_dir: str, store: str | None = None) -
     refused signup reserves nothing. Returns each outcome, with the new user's id if 'added'.
     """
     ledger = RequestLedger(spark, data_dir, store)
+    # The stored users may come from a bulk import rather than from the source.
+    in_use = (ledger.source.users, ledger.tables.users)
     decided = users.decide_signups(ledger.pending(SIGNUP), ledger.tables.users)
-    decided = ledger.with_new_ids(decided, SIGNUP, [ledger.source.users.select("id")])
+    decided = ledger.with_new_ids(decided, SIGNUP, [rows.select("id") for rows in in_use])
     ledger.commit([decided], [Append("users", users.new_users(decided))])
     return ledger.outcomes(SIGNUP).selectExpr(
         "request_id AS signup_id", "outcome", "new_id AS user_id"

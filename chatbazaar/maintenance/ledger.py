@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import numbered
 from chatbazaar.schemas import API_REQUESTS, OPERATIONAL_TABLES, SIGNUPS, Table
 from chatbazaar.scratch import materialize, scratch_path
+from chatbazaar.session import run_together
 from chatbazaar.sources.tables import Tables, open_tables
 from chatbazaar.stores import (
     Append,
@@ -114,10 +116,11 @@ class RequestLedger:
             decided.select(*(name for name in OUTCOMES.columns if name in decided.columns))
             for decided in decisions
         )
-        journal = stack([OUTCOMES.empty(self.store.spark), *outcomes])
+        spark = self.store.spark
+        journal = stack([OUTCOMES.empty(spark), *outcomes])
         self.store.publish(
             [
-                *map(self._on_stored_copy, writes),
+                *run_together(spark, [partial(self._on_stored_copy, write) for write in writes]),
                 Append(OUTCOMES.name, OUTCOMES.conform(journal)),
                 Append(QUARANTINE, stack(map(refusals, decisions))),
             ]

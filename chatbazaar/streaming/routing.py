@@ -20,7 +20,12 @@ def route_envelopes(lines: DataFrame, sink: Sink) -> StreamingQuery:
         return route_lines(with_line_numbers(arrived))
 
     def handle(batch: Batch) -> None:
-        writes = [Append(*table) for table in split_routed(batch.rows).items()]
+        tables = split_routed(batch.rows)
+        # The first batch creates every table. Later ones leave alone those that get nothing.
+        if batch.number > 0:
+            reached = batch.rows.select("destination").distinct().take(len(tables))
+            tables = {name: tables[name] for (name,) in reached}
+        writes = [Append(*table) for table in tables.items()]
         batch.publish(sink.store, writes, rejected=F.col("destination") == REJECTED)
 
     return start(lines, sink, handle, prepare=route, partition_by="destination")

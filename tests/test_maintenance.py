@@ -141,6 +141,14 @@ def test_an_import_stores_loaded_rows_and_quarantines_the_rest(spark, messy_dir,
     assert tuples(store.read("refused_signups"), "signup_id") == refused
 
 
+def test_signups_after_an_import_get_ids_of_their_own(spark, tmp_path, store):
+    for job, name in ((jobs.bulk_user_import, "ana"), (jobs.append_users, "bob")):
+        signup = {"signup_id": 1, "username": name, "email": f"{name}@mail.example"}
+        job(spark, write_tables(tmp_path / name, signups=[signup]), store)
+    stored = FolderStore(spark, store).read("users")
+    assert tuples(stored, "id", "username") == [(1, "ana"), (2, "bob")]
+
+
 def test_an_import_does_not_replace_maintained_users(spark, tiny_dir, tmp_path):
     jobs.append_users(spark, tiny_dir, str(tmp_path))
     with pytest.raises(ValidationError):

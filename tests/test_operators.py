@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate, groupby
 
 import pytest
@@ -42,6 +43,13 @@ def test_positions_continue_across_slices(skewed, many_slices):
     assert tuples(overall, "id", "position", "total") == [(n, 400 - n, 400) for n in range(400)]
 
 
+def test_a_group_with_most_rows_is_numbered_by_many_even_tasks(skewed, many_slices):
+    rows, _ = skewed
+    placed = ordering.numbered(rows, ["id"], ["key"]).withColumn("task", F.spark_partition_id())
+    per_task = Counter(task for task, _ in tuples(placed, "task", "position"))
+    assert len(per_task) == 9 and max(per_task.values()) < 1.5 * per_task.total() / 9
+
+
 def test_running_sums_continue_across_slices(skewed, many_slices):
     rows, groups = skewed
     sums = ordering.running_sum(rows, ["key"], ["id"], F.coalesce("value", F.lit(0)), "so_far")
