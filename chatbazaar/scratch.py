@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,6 +53,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Write down what `compute` returns, and free the scratch tables that it used on the way."""
+    path = scratch_path(spark, "table")
+    with scratch_scope(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     place = (spark.sparkContext.applicationId, shared)
