@@ -14,7 +14,7 @@ from importlib.resources import files
 
 def sql_definition(query: Callable) -> str | None:
     """The SQL that states a query's result with its default parameters, if it has any."""
-    package = query.__module__.split(".")[1]
+    package = query.__module__.removeprefix("chatbazaar.").partition(".")[0]
     return read_sql(package, query.__name__) if _file(package, query.__name__).is_file() else None
 
 

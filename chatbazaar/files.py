@@ -44,13 +44,16 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> bool:
+        return self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> bool:
         """Make a file appear whole, by renaming a draft. False if the name is already taken."""
         if self.has(name):
             return False
         draft = self._at(f".draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return self._fs.rename(draft, self._at(name))

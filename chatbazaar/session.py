@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -28,6 +29,10 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 8
 
+# Per session and setting: its own value, then those of the blocks that override it.
+_overrides: dict[tuple[SparkSession, str], dict[object, str | None]] = {}
+_override_lock = threading.Lock()
+
 
 def build_session(
     app_name: str = "chatbazaar",
@@ -48,18 +53,33 @@ def is_set(spark: SparkSession, key: str) -> bool:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply runtime settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply runtime settings for the length of a block.
+
+    Blocks of several threads may overlap. A setting gets its value back when the last of them ends.
+    """
+    block = object()
+    with _override_lock:
+        for key, value in settings.items():
+            _overrides.setdefault((spark, key), {None: spark.conf.get(key, None)})[block] = value
+            spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _override_lock:
+            for key in settings:
+                _end_override(spark, key, block)
+
+
+def _end_override(spark: SparkSession, key: str, block: object) -> None:
+    layers = _overrides[spark, key]
+    del layers[block]
+    *_, value = layers.values()
+    if len(layers) == 1:
+        del _overrides[spark, key]
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], T]]) -> list[T]:

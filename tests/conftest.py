@@ -28,7 +28,8 @@ SHARED = {
     "planned_crashes",
     *(f"{data}_dir" for data in ("tiny", "small", "large", "messy", "empty", "example")),
 }
-# Tests can run together only if they agree in these: session settings, and one module's data.
+# Tests can run together only if they agree in their folder and in these: session settings, and one
+# module's data.
 DIVIDING = {"cluster_like", "example_dir"}
 OWN = {
     "tmp_path": lambda folder: folder,
@@ -60,7 +61,7 @@ def _company(test) -> set[str] | None:
     fixtures = set(inspect.signature(test.obj).parameters) - set(_parameters(test))
     if "spark" not in fixtures or fixtures - SHARED - set(OWN) or test.get_closest_marker("alone"):
         return None
-    return fixtures & DIVIDING
+    return fixtures & DIVIDING | {test.path.parent.name}
 
 
 def _parameters(test) -> dict:
