@@ -15,10 +15,12 @@ from chatbazaar.llm.expressions import (
     bind,
     document_key,
     gaps_between,
+    merged_spans,
+    span_total,
     whole_text,
     words_of,
 )
-from chatbazaar.llm.frames import MAX_BROADCAST_BYTES, probe, settle, spare_names, with_computed
+from chatbazaar.llm.frames import MAX_BROADCAST_BYTES, probe, settle, spare_names
 from chatbazaar.scratch import materialize
 
 # ASCII characters other than letters and digits separate words.
@@ -50,23 +52,23 @@ def find_contamination(
     probed = probe(scanned, known, "digest", ["doc", "start"], max_broadcast_bytes)
 
     is_hit = F.col("window") == F.col("item_window")
+    span = F.struct("start", (F.col("start") + F.col("width")).alias("end"))
     # Every document has a row at word 0, which keeps the clean ones in the result.
     found = (
         probed.where(is_hit | (F.col("start") == 0))
         .groupBy("doc", "n_words")
         .agg(
-            F.collect_set(F.when(is_hit, F.struct("start", "width"))).alias("hits"),
-            F.collect_set(F.when(is_hit, F.col("item_ids"))).alias("item_ids"),
+            merged_spans(F.collect_set(F.when(is_hit, span))).alias("spans"),
+            F.flatten(F.collect_set(F.when(is_hit, F.col("item_ids")))).alias("item_ids"),
         )
     )
-    places = F.transform("hits", lambda hit: F.sequence(hit.start, hit.start + hit.width - 1))
-    return with_computed(found, {"places": _sorted_union(places)}).select(
+    return found.select(
         "doc",
         "doc.doc_id",
         "n_words",
-        F.size("places").cast("long").alias("n_hit"),
-        _runs(F.col("places")).alias("spans"),
-        _sorted_union(F.col("item_ids")).alias("item_ids"),
+        span_total(F.col("spans")).alias("n_hit"),
+        "spans",
+        F.sort_array(F.array_distinct("item_ids")).alias("item_ids"),
     )
 
 
@@ -116,14 +118,3 @@ def _windows(rows: DataFrame) -> DataFrame:
 
 def _normal_words() -> Column:
     return words_of(ascii_lower(whole_text()), f"[^{SEPARATORS}]+")
-
-
-def _sorted_union(arrays: Column) -> Column:
-    return F.sort_array(F.array_distinct(F.flatten(arrays)))
-
-
-def _runs(places: Column) -> Column:
-    """Sorted, distinct integers as maximal (start, end) runs."""
-    firsts = F.filter(places, lambda place, i: ~F.get(places, i - 1).eqNullSafe(place - 1))
-    lasts = F.filter(places, lambda place, i: ~F.get(places, i + 1).eqNullSafe(place + 1))
-    return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("start"), (b + 1).alias("end")))

@@ -57,8 +57,30 @@ def last_at_or_below(entries: list[dict], ddl: str, key: Column) -> Column:
     return F.get(table, F.aggregate(constant(steps, "array<int>"), F.lit(-1), advance))
 
 
+def merged_spans(spans: Column) -> Column:
+    """Spans with a `start` and an `end` as sorted maximal ones; those that touch become one."""
+
+    def merge(edges: Column) -> Column:
+        starts, ends = edges[0], edges[1]
+        # With both sorted apart, a gap is where a start lies beyond the end before it.
+        firsts = F.filter(starts, lambda at, i: F.coalesce(at > F.get(ends, i - 1), F.lit(True)))
+        lasts = F.filter(ends, lambda at, i: F.coalesce(at < F.get(starts, i + 1), F.lit(True)))
+        return F.zip_with(firsts, lasts, _span)
+
+    return bind(F.array(F.sort_array(spans["start"]), F.sort_array(spans["end"])), merge)
+
+
+def span_total(spans: Column) -> Column:
+    """The summed length of disjoint spans."""
+    return F.aggregate(spans, F.lit(0).cast("long"), lambda total, s: total + s.end - s.start)
+
+
 def gaps_between(spans: Column, length: Column) -> Column:
     """What sorted, disjoint (start, end) spans leave of the range from 0 to `length`."""
     starts = F.array_prepend(spans["end"].cast("array<int>"), 0)
     ends = F.array_append(spans["start"].cast("array<int>"), length.cast("int"))
-    return F.zip_with(starts, ends, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    return F.zip_with(starts, ends, _span)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))

@@ -16,7 +16,10 @@ MAX_BROADCAST_BYTES = 128 << 20
 # What a row costs in a broadcast hash table besides its own values.
 ROW_OVERHEAD_BYTES = 64
 
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def spare_names(rows: DataFrame, *names: str) -> list[str]:
@@ -36,8 +39,11 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared scratch space and free the shuffle files that produced them."""
-    with overridden(rows.sparkSession, _FREE_SHUFFLE_FILES):
+    """Write the rows to shared scratch space and free the shuffle files that produced them.
+
+    Texts reach Python workers in small batches meanwhile, which bounds their memory.
+    """
+    with overridden(rows.sparkSession, _WHILE_SETTLING):
         return materialize(rows)
 
 

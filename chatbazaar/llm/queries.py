@@ -5,14 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatbazaar.llm import decontamination, divergence, mixing, sharding
+from chatbazaar.llm import (
+    decontamination,
+    divergence,
+    license_scan,
+    mixing,
+    near_duplicates,
+    quality_classifier,
+    repeats,
+    secret_scan,
+    sharding,
+    url_filter,
+)
 from chatbazaar.llm.corpus import read_table
-from chatbazaar.llm.expressions import whole_text, word_count
+from chatbazaar.llm.expressions import constant, whole_text, word_count
 from chatbazaar.scratch import materialize
 
 SHARDS = 24
 SOURCE_WEIGHT_CYCLE = (3, 1, 2)
 MIX_BUDGET = 1.5
+GOOD_SCORE = 0.7
+URL_RULES = (
+    {"host": "net", "path": "/", "verdict": "block"},
+    {"host": "example.net", "path": "/en/", "verdict": "allow"},
+    {"host": "example.com", "path": "/de/", "verdict": "block"},
+    {"host": "org", "path": "/fr/", "verdict": "allow"},
+)
 
 
 def shard_assignments(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
@@ -47,6 +65,63 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(
+    spark: SparkSession, data_dir: str, max_training_rows: int = quality_classifier.MAX_TRAINING_ROWS
+) -> DataFrame:
+    """Each document's learned quality score. The labels of a quarter are held out of training."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = quality_classifier.train_quality_model(
+        docs, labels.where(~held_out), max_training_rows=max_training_rows
+    )
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return quality_classifier.score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) -> DataFrame:
+    """What each document loses when all strings of `length` bytes that occur twice are removed."""
+    docs = read_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.octet_length(whole_text()).cast("long").alias("n_bytes")
+    )
+    return repeats.remove_repeats(docs, repeats.find_repeats(docs, length)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group under links of 0.75 or more Jaccard similarity on five-word shingles."""
+    return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states, and the strictest kind among them."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Where each document holds assigned secrets, access keys, long hex or random strings."""
+    scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), vocabulary)
+    kinds = list(secret_scan.PATTERN_KINDS)
+    by_pattern = F.filter("secrets", lambda span: span.kind.isin(kinds))
+    counts = {kind: F.size("secrets") - F.size(F.array_remove("secrets.kind", kind)) for kind in kinds}
+    return scanned.select(
+        "doc_id",
+        *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),
+        F.sha2(secret_scan.span_list(by_pattern), 256).alias("base_sha256"),
+        secret_scan.span_list(F.col("secrets")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether `URL_RULES` allow or block each page, and by which rule."""
+    listed = constant(URL_RULES, "array<struct<host: string, path: string, verdict: string>>")
+    rules = spark.range(0, 1, 1, 1).select(F.inline(listed))
+    judged = url_filter.judge_urls(read_table(spark, data_dir, "pages"), rules)
+    return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
 def source_mix(spark: SparkSession, data_dir: str, budget: float = MIX_BUDGET) -> DataFrame:
     """The words that a mix of the sources, weighing 3, 1 and 2 in turn, takes of each document."""
     docs = read_table(spark, data_dir, "documents")
