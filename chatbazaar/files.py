@@ -22,16 +22,24 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._at(name))
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether the name of any entry matches a glob pattern."""
+        return len(self._fs.globStatus(self._at(pattern)) or ()) > 0
+
+    def is_folder(self) -> bool:
+        """Whether the path is there and is no plain file."""
+        return self.has("") and self._fs.getFileStatus(self._at("")).isDirectory()
+
+    def qualified_path(self) -> str:
+        """The path in the one spelling that its file system gives it."""
+        return self._fs.makeQualified(self._at("")).toString()
+
     def names(self) -> list[str]:
         """The folder's entries in name order; none if it does not exist."""
         if not self.has(""):
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._at("")))
 
-    def count(self, pattern: str) -> int:
-        """The number of entries whose name matches a glob pattern."""
-        return len(self._fs.globStatus(self._at(pattern)) or ())
-
     def size(self, name: str = "") -> int:
         """The bytes in an entry, by default in the whole folder."""
         return self._fs.getContentSummary(self._at(name)).getLength()

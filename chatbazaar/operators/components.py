@@ -3,14 +3,15 @@
 In each pass, every task first reduces its own edges to stars, which keeps what is connected and
 collapses long local paths. Then every node merges into the neighbour with the lowest hash. Fresh
 hashes each pass shrink the graph by a constant factor whatever its shape, so the number of passes
-grows with the logarithm of its size and not with its diameter.
+grows with the logarithm of its size and not with its diameter. Once the remaining edges fit one
+task, its stars are the components.
 
 See Bögeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
-from itertools import islice
+import math
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,13 @@ from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
 from chatbazaar.scratch import materialize
 
-# A task contracts this many Arrow batches at a time, which bounds its memory.
-BATCHES_PER_CHUNK = 200
+# A task contracts about this many edges at a time, which bounds its memory.
+EDGES_PER_TASK = 1_000_000
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, edges: DataFrame, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Each `node` with its `component_id`, the lowest node in it, and its `component_size`.
 
     `nodes` has one column and `edges` two, all of them 64-bit ids; direction does not matter.
@@ -33,8 +36,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     edges = edges.toDF("a", "b")
     merges: list[DataFrame] = []
     while True:
-        stars = materialize(_local_stars(edges.where("a != b").distinct(), seed=len(merges)))
-        if stars.isEmpty():
+        edges = materialize(edges.where("a != b").distinct())
+        tasks = max(math.ceil(edges.count() / edges_per_task), 1)
+        stars = materialize(_local_stars(edges.coalesce(tasks), edges_per_task, seed=len(merges)))
+        if tasks == 1:
+            merges.append(stars.toDF("node", "label"))
             break
         merge = materialize(_lowest_neighbours(stars, seed=len(merges)))
         merges.append(merge)
@@ -62,12 +68,20 @@ def _follow(earlier: DataFrame, later: DataFrame) -> DataFrame:
     return followed.select("node", F.coalesce("merged_into", "label").alias("label"))
 
 
-def _local_stars(edges: DataFrame, seed: int) -> DataFrame:
-    chunk_size = BATCHES_PER_CHUNK
+def _local_stars(edges: DataFrame, chunk_edges: int, seed: int) -> DataFrame:
+    # Defined here so that they are shipped whole and workers need not import this package.
+    def chunks(batches):
+        chunk = []
+        for batch in batches:
+            chunk.append(batch)
+            if sum(map(len, chunk)) >= chunk_edges:
+                yield chunk
+                chunk = []
+        if chunk:
+            yield chunk
 
-    # Defined here so that it is shipped whole and workers need not import this package.
     def contract(batches):
-        while chunk := list(islice(batches, chunk_size)):
+        for chunk in chunks(batches):
             table = pa.Table.from_batches(chunk)
             ids, hashes = (
                 np.concatenate([table[name].to_numpy() for name in names])

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The heaviest keys are salted. Any key with more than 1/MAX_HOT_KEYS of the rows is among them.
-MAX_HOT_KEYS = 500
 MIN_HOT_ROWS = 1_000
-MAX_SALTS = 1_024
+# A hot key is cut into pieces of at most this share of an even task's rows.
+PIECE_OF_A_TASK = 1 / 8
 PROFILE_FRACTION = 0.01
 
 
@@ -103,22 +104,27 @@ def with_key_not_in(rows: DataFrame, other: DataFrame, on: str | Sequence[str])
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """The number of tasks to spread a key over: many for hot keys, one for the rest.
+    """The number of pieces to cut a key into: by its share of the rows if it is hot, else one.
 
+    A key is hot from half an even task's rows on, so there are at most two per shuffle partition.
     Key frequencies are estimated. The estimate steers only where rows go, never the result.
     """
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.select(fingerprint.alias("key"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fingerprint = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    counted = (
+        rows.selectExpr(f"{fingerprint} AS key")
         .sample(PROFILE_FRACTION, seed=0)
-        .groupBy("key")
+        .rollup("key")
         .count()
         .where(F.col("count") >= MIN_HOT_ROWS * PROFILE_FRACTION)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
     )
-    width = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    return F.when(fingerprint.isin([row.key for row in heaviest]), width).otherwise(1)
+    counts = dict(counted.orderBy(F.desc("count")).take(2 * tasks + 1))
+    even, by_width = counts.pop(None, 0) / tasks, defaultdict(list)
+    for key, count in counts.items():
+        if count >= even / 2:
+            by_width[2 ** math.ceil(math.log2(count / even / PIECE_OF_A_TASK))].append(f"{key}L")
+    widths = (f"if({fingerprint} IN ({', '.join(hot)}), {n}, 1)" for n, hot in by_width.items())
+    return F.array_max(F.array(F.lit(1), *map(F.expr, widths)))
 
 
 def _dealt(rows: DataFrame, spread_by: str | Sequence[str], salts: Column) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -21,6 +22,10 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    def row_key(self) -> Column:
+        """A row's key as text, with colons between its parts."""
+        return F.concat_ws(":", *(F.col(name).cast("string") for name in self.key)).alias("row_key")
+
     def conform(self, rows: DataFrame, *extra: str) -> DataFrame:
         """Select the declared columns in order, cast to the declared types, then `extra` ones."""
         casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items())
@@ -189,6 +194,24 @@ UNIQUE_COLUMNS = (
     (SELLER_PROFILES, "user_id"),
 )
 
+
+def _document(table: Table, **nested: str) -> Table:
+    return Table(table.name, table.key, {**table.columns, **nested})
+
+
+# The API's detail documents: all of a row's own columns, and related rows whole.
+DETAIL_DOCUMENTS = _by_name(
+    _document(CHATS, part="int", members=f"array<struct<{USERS.ddl}>>"),
+    _document(MESSAGES, sender=f"struct<{USERS.ddl}>"),
+    _document(
+        LISTINGS,
+        image_urls="array<string>",
+        seller=f"struct<{USERS.ddl}>",
+        message=f"struct<{MESSAGES.ddl}>",
+    ),
+    _document(SELLER_PROFILES, categories=f"array<struct<{CATEGORIES.ddl}>>"),
+)
+
 # Landed inputs: API responses, extract lines and request logs.
 
 API_PAGES = Table(

@@ -16,6 +16,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.files import TemporaryFolder
+from chatbazaar.session import is_local
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -25,7 +26,7 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path that every executor can reach."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_scope_folder.get() or application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(
@@ -44,7 +45,7 @@ def materialize(
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space used within a block at its end. Frames made there die with it."""
-    folder = TemporaryFolder(spark, _application_folder(spark), "scope")
+    folder = TemporaryFolder(spark, application_folder(spark), "scope")
     token = _scope_folder.set(folder.path)
     try:
         yield
@@ -62,19 +63,20 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame]) -
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
-    shared = _shared_folder(spark)
+def application_folder(spark: SparkSession) -> str:
+    """The folder of this application's scratch space."""
+    shared = shared_folder(spark)
     place = (spark.sparkContext.applicationId, shared)
     if place not in _application_folders:
         _application_folders[place] = TemporaryFolder(spark, shared, "chatbazaar").path
     return _application_folders[place]
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach, and that outlives the application."""
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    master = spark.sparkContext.master
-    if master != "local" and not master.startswith("local["):
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     return f"file:{tempfile.gettempdir()}"

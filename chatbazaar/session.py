@@ -46,6 +46,12 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this application's one process."""
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def is_set(spark: SparkSession, key: str) -> bool:
     """Whether the user or the cluster chose a value for a setting."""
     return spark.conf.get(key, None) is not None

@@ -13,6 +13,7 @@ from chatbazaar.operators import joins, keyed, ordering, paging
 from chatbazaar.operators.claims import refused_claims
 from chatbazaar.operators.components import connected_components
 from chatbazaar.operators.sampling import uniform_sample
+from chatbazaar.operators.sieve import may_be_in
 from chatbazaar.session import overridden
 from tests.support import at, dicts, frame, tuples
 
@@ -200,22 +201,39 @@ def stampede():
     return [(step, step, wanted) for step, wanted in enumerate(names)], []
 
 
-@pytest.mark.parametrize("scenario", [renames, chain, stampede, lambda: ([], [(1, ["a"])])])
-def test_claims_are_settled_as_if_one_by_one(spark, either_plan, scenario):
+def duels():
+    """Many separate conflicts: a rival asks for a name before and after its holder gives it up."""
+    moves = [(1, "held"), (0, "other"), (1, "held")]
+    wishes = [(2 * pair + who, [f"{name} {pair}"]) for who, name in moves for pair in range(30)]
+    claims = [(step, *wish) for step, wish in enumerate(wishes)]
+    return claims, [(2 * pair, [f"held {pair}"]) for pair in range(30)]
+
+
+@pytest.mark.parametrize("scenario", [renames, chain, stampede, duels, lambda: ([], [(1, ["a"])])])
+@pytest.mark.parametrize("claims_per_task", [5, 10_000])
+def test_claims_are_settled_as_if_one_by_one(spark, cluster_like, scenario, claims_per_task):
     claims, holdings = scenario()
     refused = refused_claims(
         frame(spark, "step bigint, owner bigint, names array<string>", claims),
         frame(spark, "owner bigint, names array<string>", holdings),
+        claims_per_task,
     )
     assert tuples(refused) == refused_one_by_one(claims, holdings)
 
 
-def test_components_of_a_long_path_a_star_and_loners(spark, either_plan):
+def test_a_sieve_passes_every_wanted_key_and_few_others(spark):
+    passed = spark.range(100_000).where(may_be_in(spark.range(0, 100_000, 50), "id"))
+    assert passed.where("id % 50 = 0").count() == 2_000
+    assert passed.count() < 2_500
+
+
+@pytest.mark.parametrize("edges_per_task", [40, 10_000])
+def test_components_of_a_long_path_a_star_and_loners(spark, cluster_like, edges_per_task):
     path = random.Random(1).sample(range(-1_000, 2_000), 3_000)
     star = [2**62 + n for n in range(500)]
     edges = [*zip(path, path[1:]), *((star[7], leaf) for leaf in star), (5_000, 5_000)]
     nodes = frame(spark, "id bigint", [(node,) for node in [*path, *star, 5_000, 5_001]])
-    found = connected_components(nodes, frame(spark, "x bigint, y bigint", edges))
+    found = connected_components(nodes, frame(spark, "x bigint, y bigint", edges), edges_per_task)
     assert tuples(found) == [
         *((node, -1_000, 3_000) for node in sorted(path)),
         (5_000, 5_000, 1),
