@@ -2,22 +2,41 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from chatbazaar.session import is_local
+
 SETTINGS_PREFIX = "spark.chatbazaar.jdbc."
 DEFAULT_OPTIONS = {"numPartitions": "8", "fetchsize": "10000", "batchsize": "1000"}
 
 # Spark stores text as CLOB in these databases, and they cannot compare that type.
 _CLOB_TEXT_DATABASES = ("jdbc:derby", "jdbc:db2")
+_EMBEDDED = "jdbc:derby:memory:"
 
 
 def is_database(location: str) -> bool:
     return str(location).startswith("jdbc:")
 
 
+def is_embedded(location: str) -> bool:
+    return str(location).startswith(_EMBEDDED)
+
+
+def embedded_database(spark: SparkSession) -> str:
+    """The URL of a new database in the memory of Spark's own process, for trial runs."""
+    if not is_local(spark):
+        raise RuntimeError("executors cannot reach an embedded database; give a JDBC URL")
+    # Otherwise Derby leaves a log file in the working folder.
+    spark._jvm.System.getProperties().putIfAbsent(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
+    return f"{_EMBEDDED}{uuid.uuid4().hex};create=true"
+
+
 class Database:
     """The tables in the current schema of a database.
 

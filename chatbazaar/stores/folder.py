@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.errors import ConcurrentPublishError
 from chatbazaar.files import Folder
-from chatbazaar.operators.joins import with_key_not_in
-from chatbazaar.operators.keyed import latest_per_key
+from chatbazaar.operators.frames import stack
+from chatbazaar.operators.joins import fits_broadcast, with_key_in, with_key_not_in
+from chatbazaar.operators.keyed import latest_per_key, upsert
+from chatbazaar.operators.sieve import within_ranges_of
 from chatbazaar.session import run_together
 from chatbazaar.stores.writes import (
     REMOVED,
@@ -24,6 +26,7 @@ from chatbazaar.stores.writes import (
     not_removed,
 )
 
+_MANIFESTS = "_versions"
 _CHANGE_COLUMNS = {REMOVED: "boolean", "_version": "bigint"}
 
 
@@ -44,8 +47,8 @@ class FolderStore:
     make up each table, so readers see a publication whole or not at all, and a job that dies
     leaves the previous version intact. Nothing is overwritten or deleted.
 
-    An instance works on the version that it opened or last published. The file system must
-    refuse a rename onto an existing file, as HDFS does, or there must be one writer at a time.
+    An instance works on its `basis`, the version that it opened or last published. The file system
+    must refuse a rename onto an existing file, as HDFS does, or there must be one writer at a time.
     """
 
     # Each append or upsert adds a folder to its table. From this many on, the newest are merged.
@@ -54,19 +57,28 @@ class FolderStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._root = Folder(spark, root)
-        self._manifests = self._root.child("_versions")
+        self._manifests = self._root.child(_MANIFESTS)
         self.version = self._latest_version()
+        self.go_back_to(self.version)
+
+    @staticmethod
+    def exists(spark: SparkSession, root: str) -> bool:
+        return Folder(spark, root).has(_MANIFESTS)
+
+    def go_back_to(self, version: int) -> None:
+        """Work on the tables of an earlier version. Others see that with the next publication."""
+        self.basis = version
         self._tables: dict[str, _Entry] = {}
-        self._marks: dict[str, int] = {}
-        if self.version:
-            manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
+        self._marks: dict[str, int | str] = {}
+        if version:
+            manifest = json.loads(self._manifests.read_text(_manifest_name(version)))
             self._tables = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
             self._marks = manifest["marks"]
 
     def tables(self) -> list[str]:
         return sorted(self._tables)
 
-    def mark(self, name: str) -> int | None:
+    def mark(self, name: str) -> int | str | None:
         return self._marks.get(name)
 
     def read(self, table: str) -> DataFrame:
@@ -90,6 +102,19 @@ class FolderStore:
         latest = latest_per_key(choose(versions), entry.key, ["_version"])
         return not_removed(latest).select(*entry.columns)
 
+    def read_keys(
+        self, table: str, wanted: DataFrame, key: Sequence[str], ranged: Sequence[str] = ()
+    ) -> DataFrame:
+        """The current rows whose `key` occurs in `wanted`.
+
+        Upserted rows lie in key order, so the scan of a large table skips all that is outside the
+        wanted ranges of the `ranged` columns, by default the first of the key.
+        """
+        entry = self._entry(table)
+        is_small = fits_broadcast(self._scan(entry.columns, entry.parts + entry.changes))
+        near = "true" if is_small else within_ranges_of(wanted, *(ranged or key[:1]))
+        return self.read_some(table, lambda rows: with_key_in(rows.where(near), wanted, key))
+
     def last_written(self, table: str) -> DataFrame:
         """The rows that a table's latest write added or replaced."""
         entry = self._entry(table)
@@ -99,7 +124,7 @@ class FolderStore:
     def publish(
         self,
         writes: Sequence[Write],
-        marks: Mapping[str, int] | None = None,
+        marks: Mapping[str, int | str] | None = None,
         last: Callable[[], Write] | None = None,
     ) -> None:
         check_one_write_per_table(writes)
@@ -114,6 +139,7 @@ class FolderStore:
         if not self._manifests.create_text(_manifest_name(self.version + 1), manifest):
             raise ConcurrentPublishError(f"{self._root.path} changed after version {self.version}")
         self.version, self._tables, self._marks = self.version + 1, tables, marks
+        self.basis = self.version
 
     def unused_folders(self) -> list[str]:
         """Data folders that only older versions or failed jobs used, for a retention policy."""
@@ -134,7 +160,15 @@ class FolderStore:
         """Write the data for one table and return its next manifest entry."""
         if isinstance(write, (Append, Upsert)) and write.table in self._tables:
             return self._stage_change(write)
-        return self._stage_whole(write.table, not_removed(write.rows))
+        rows = self._upserted(write) if isinstance(write, Upsert) else write.rows
+        return self._stage_whole(write.table, not_removed(rows))
+
+    def _upserted(self, write: Upsert) -> DataFrame:
+        rows = write.rows
+        if write.insert_only and write.table in self._tables:
+            earlier = stack([rows.limit(0), self.read_keys(write.table, rows, write.key)])
+            rows = upsert(earlier, rows, write.key, write.insert_only)
+        return rows.sortWithinPartitions(*write.key)
 
     def _stage_change(self, write: Append | Upsert) -> _Entry:
         entry = self._compacted(write.table)
@@ -143,7 +177,8 @@ class FolderStore:
             raise ValueError(f"{write.table} has columns {entry.columns}, not {columns}")
         if isinstance(write, Append):
             return replace(entry, parts=[*entry.parts, self._write(write.table, write.rows)])
-        part = self._write(write.table, write.rows.selectExpr("*", f"{self.version}L AS _version"))
+        rows = self._upserted(write).selectExpr("*", f"{self.version}L AS _version")
+        part = self._write(write.table, rows)
         return replace(entry, key=list(write.key), changes=[*entry.changes, part])
 
     def _compacted(self, table: str) -> _Entry:
@@ -153,8 +188,9 @@ class FolderStore:
             folders = entry.parts + entry.changes
             n = self._worth_merging(folders)
             if n == len(folders):
-                return self._stage_whole(table, self.read(table))
-            merged = self._write(table, self._latest_changes(entry, entry.changes[-n:]))
+                return self._stage_whole(table, self.read(table).sortWithinPartitions(*entry.key))
+            latest = self._latest_changes(entry, entry.changes[-n:])
+            merged = self._write(table, latest.sortWithinPartitions(*entry.key))
             return replace(entry, changes=[*entry.changes[:-n], merged])
         if len(entry.parts) >= self.MAX_FOLDERS:
             n = self._worth_merging(entry.parts)

@@ -20,9 +20,12 @@ from chatbazaar.stores.writes import (
     check_one_write_per_table,
 )
 
+# Databases index only text of a declared length. A longer key fails its publication.
+KEY_LENGTH_SETTING = "spark.chatbazaar.store.keyLength"
+DEFAULT_KEY_LENGTH = 1_000
+
 _MARKS = "store_marks"
 _STAGING_PREFIX = "staging_"
-_KEY_TEXT_TYPE = "VARCHAR(1000)"
 
 
 class JdbcStore:
@@ -87,11 +90,14 @@ class JdbcStore:
             self._create(staging, _staged_rows(write), key)
             fills.append(self._database.writer(staging, _staged_rows(write)).mode("append").save)
         run_together(self.spark, fills)
+        for staging, write in added.items():
+            self._index(staging, write.key if isinstance(write, Upsert) else (), unique=False)
 
     def _create(self, table: str, like: DataFrame, key: Sequence[str]) -> None:
         """Create an empty table. Text keys get a type that every database can compare."""
         writer = self._database.writer(table, like.limit(0))
-        texts = [f"{name} {_KEY_TEXT_TYPE}" for name in _text_columns(like, key)]
+        length = int(self.spark.conf.get(KEY_LENGTH_SETTING, str(DEFAULT_KEY_LENGTH)))
+        texts = [f"{name} VARCHAR({length})" for name in _text_columns(like, key)]
         if texts:
             writer = writer.option("createTableColumnTypes", ", ".join(texts))
         writer.save()
@@ -115,8 +121,11 @@ class JdbcStore:
                 f"LENGTH({staging}.{k}) = LENGTH({write.table}.{k})"
                 for k in map(quoted, _text_columns(write.rows, write.key))
             ]
-            matched = f"EXISTS (SELECT 1 FROM {staging} WHERE {' AND '.join(same_key)})"
-            yield f"DELETE FROM {write.table} WHERE {matched}"
+            matching = f"WHERE {' AND '.join(same_key)}"
+            for column in map(quoted, write.insert_only):
+                stored = f"(SELECT {write.table}.{column} FROM {write.table} {matching})"
+                yield f"UPDATE {staging} SET {column} = {stored} WHERE EXISTS {stored}"
+            yield f"DELETE FROM {write.table} WHERE EXISTS (SELECT 1 FROM {staging} {matching})"
             insert += f" WHERE {quoted(REMOVED)} = 0"
         yield insert
 

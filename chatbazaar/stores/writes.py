@@ -35,11 +35,13 @@ class Upsert:
     """Replace or add `rows` by their `key`, at a cost that follows their number.
 
     A row that is true in the optional `REMOVED` column takes its key out of the table instead.
+    Columns in `insert_only` keep the value with which their row first came into the table.
     """
 
     table: str
     rows: DataFrame
     key: Sequence[str]
+    insert_only: Sequence[str] = ()
 
 
 Write = Replace | Append | Upsert

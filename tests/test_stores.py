@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from chatbazaar.errors import ConcurrentPublishError
 from chatbazaar.files import RunFolder
 from chatbazaar.scratch import materialize, scratch_path, scratch_scope
+from chatbazaar.session import overridden
 from chatbazaar.stores import REMOVED, Append, FolderStore, Replace, Upsert, open_store
+from chatbazaar.stores.jdbc import KEY_LENGTH_SETTING
 from tests.support import frame, tuples
 
 DDL = "name string, amount bigint"
@@ -40,6 +42,40 @@ def test_replace_append_and_upsert(spark, location):
     assert tuples(store.read("keyed")) == [("b", 1), ("é", 2)]
 
 
+def test_insert_only_columns_keep_their_first_value(spark, location):
+    store = open_store(spark, location)
+    for rows in ([("a", 1, 1), ("b", 1, None)], [("a", 2, 2), ("b", 2, 2), ("c", 2, 2)]):
+        store.publish([Upsert("keyed", frame(spark, f"{DDL}, born int", rows), ["name"], ["born"])])
+    assert tuples(store.read("keyed")) == [("a", 2, 1), ("b", 2, None), ("c", 2, 2)]
+
+
+@pytest.mark.alone
+def test_the_length_of_text_keys_in_a_database_is_a_setting(spark):
+    store = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    with overridden(spark, {KEY_LENGTH_SETTING: "3000"}):
+        store.publish([Upsert("keyed", frame(spark, DDL, [("k" * 2_000, 1)]), ["name"])])
+    assert tuples(store.read("keyed")) == [("k" * 2_000, 1)]
+
+
+@pytest.mark.alone
+def test_finding_a_batchs_keys_reads_no_more_of_a_longer_history(spark, tmp_path):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "100k",
+        "spark.sql.adaptive.enabled": "false",
+    }
+    scanned = []
+    for size in (300_000, 3_000_000):
+        store = FolderStore(spark, str(tmp_path / str(size)))
+        store.publish([Upsert("records", spark.range(size, 0, -1, 1), ["id"])])
+        batch = spark.range(size - 99, size + 100).union(spark.range(7, 8))
+        with overridden(spark, settings):
+            found = store.read_keys("records", batch, ["id"])
+            assert len(found.collect()) == 101
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        scanned.append(scan.longMetric("numOutputRows").value())
+    assert 0 < scanned[1] < 1.5 * scanned[0]
+
+
 def test_keys_that_differ_by_a_trailing_space_stay_apart(spark, location):
     store = open_store(spark, location)
     for rows in ([("text", 1), ("text ", 1)], [("text", 2)]):
