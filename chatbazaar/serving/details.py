@@ -9,8 +9,13 @@ from pyspark.sql import functions as F
 
 from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.functions.labels import message_type_label
+from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
-from chatbazaar.sources.tables import messages_by_id
+from chatbazaar.operators.ordering import in_position_order
+from chatbazaar.operators.paging import MAX_PAGE_SIZE, paginate
+from chatbazaar.schemas import DETAIL_DOCUMENTS
+from chatbazaar.scratch import materialize
+from chatbazaar.sources.tables import Tables, messages_by_id
 
 
 def chat_with_members(
@@ -73,7 +78,7 @@ def listing_details(
     message_fields: Sequence[str] = ("content", "sent_at"),
 ) -> DataFrame:
     """Every listing with its parsed `images`, its `seller` and the `message` it was made from."""
-    sources = messages_by_id(message_copies, listings)
+    sources = messages_by_id(message_copies.select("id", *message_fields), listings)
     related = [
         ("seller_id", _nested(users, "seller_id", "seller", user_fields)),
         ("message_id", _nested(sources, "message_id", "message", message_fields)),
@@ -113,5 +118,44 @@ def with_categories(
     )
 
 
+def detail_documents(tables: Tables) -> dict[str, DataFrame]:
+    """Every chat, message, listing and profile in the shape that `DETAIL_DOCUMENTS` declares."""
+
+    def whole(rows: DataFrame, name: str) -> tuple[str, DataFrame]:
+        return f"{name}_id", _nested(rows, f"{name}_id", name, rows.columns[1:])
+
+    users, copies, categories = tables.users, tables.message_copies, tables.categories
+    listings = tables.listings.withColumn("image_urls", parse_string_array(F.col("image_urls")))
+    origins = [whole(users, "seller"), whole(messages_by_id(copies, listings), "message")]
+    documents = {
+        "chats": _chats_in_parts(tables.chats, tables.chat_members, whole(users, "user")[1]),
+        "messages": lookup_each(
+            copies.distinct(), [whole(users, "sender")], spread_by="id", profile=copies
+        ),
+        "marketplace_items": lookup_each(listings, origins, spread_by="id"),
+        "seller_profiles": with_categories(
+            tables.seller_profiles, tables.seller_categories, categories, categories.columns[1:]
+        ),
+    }
+    return {name: DETAIL_DOCUMENTS[name].conform(rows) for name, rows in documents.items()}
+
+
+def _chats_in_parts(chats: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
+    """Each chat once per `part` of its known `members`, so that no row grows with a group."""
+    known = lookup(members.drop("joined_at"), users, "user_id", spread_by="chat_id", how="inner")
+    parts = materialize(
+        paginate(known, ["user_id"], MAX_PAGE_SIZE, keys=["chat_id"])
+        .groupBy(F.col("chat_id").alias("id"), F.col("page").alias("part"))
+        .agg(in_position_order("user").alias("members"))
+    )
+    empty = chats.join(parts.where("part = 1"), "id", "left_anti")
+    return stack(
+        [
+            lookup(parts, chats, "id", spread_by="part", how="inner"),
+            empty.withColumns({"part": F.lit(1), "members": F.array()}),
+        ]
+    )
+
+
 def _nested(rows: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:
     return rows.select(F.col("id").alias(key), F.struct("id", *fields).alias(name))

@@ -9,7 +9,7 @@ from chatbazaar import schemas
 from chatbazaar.operators.frames import stack_tagged
 from chatbazaar.operators.joins import lookup
 from chatbazaar.scratch import materialize
-from chatbazaar.sources.tables import Tables
+from chatbazaar.sources.tables import Tables, messages_by_id
 
 # For each kind of lookup: the request column with the id, the table, and the column that names it.
 LOOKUP_KINDS = {
@@ -33,11 +33,16 @@ def answer_key_lookups(requests: DataFrame, tables: Tables) -> DataFrame:
     )
     # Written down so that Spark knows its true size, and if that is small shuffles no table.
     wanted = materialize(asked.select(*key).distinct())
-    labels = {
-        name: tables.read(table).selectExpr("id AS wanted_id", f"{label} AS label", "true AS found")
-        for name, (_, table, label) in LOOKUP_KINDS.items()
-    }
-    answers = stack_tagged("kind", labels).dropDuplicates(key).join(wanted, key, "left_semi")
+
+    def labels(table: schemas.Table, label: str) -> DataFrame:
+        rows = tables.read(table).select("id", label)
+        if table is schemas.MESSAGES:
+            ids = wanted.where(kind == "get_message").select(F.col("wanted_id").alias("message_id"))
+            rows = messages_by_id(rows, ids)
+        return rows.toDF("wanted_id", "label").withColumn("found", F.lit(True))
+
+    known = {name: labels(table, label) for name, (_, table, label) in LOOKUP_KINDS.items()}
+    answers = stack_tagged("kind", known).join(wanted, key, "left_semi")
     return lookup(asked, answers, key, spread_by="request_id").select(
         "request_id", "kind", "wanted_id", F.col("found").isNotNull().alias("found"), "label"
     )

@@ -25,6 +25,7 @@ from chatbazaar.operators.paging import (
 )
 from chatbazaar.operators.sampling import uniform_sample
 from chatbazaar.schemas import OPERATIONAL_TABLES
+from chatbazaar.scratch import materialize
 from chatbazaar.serving import candidates, details, lists, lookups, search
 from chatbazaar.sources.tables import open_tables
 
@@ -133,12 +134,19 @@ def sellers_page(
     page_size: int = DEFAULT_PAGE_SIZE,
     include_total: bool = True,
 ) -> DataFrame:
-    """One page of the seller profiles, newest first, optionally those declaring one category."""
+    """One page of the seller profiles, newest first, optionally those declaring one category.
+
+    Each profile nests its linked `category_ids` and, of those that exist, the whole `categories`.
+    """
     tables = open_tables(spark, data_dir)
-    profiles = tables.seller_profiles
+    profiles, categories = tables.seller_profiles, tables.categories
     if category_id is not None:
         profiles = lists.sellers_of_category(profiles, tables.seller_categories, category_id)
-    return one_page(profiles, newest_first(), page, page_size, include_total)
+    shown = materialize(one_page(profiles, newest_first(), page, page_size, include_total))
+    links = tables.seller_categories.join(shown, F.expr("seller_profile_id = id"), "left_semi")
+    nested = details.with_categories(shown, links, categories, categories.columns[1:])
+    own = ["position", *profiles.columns]
+    return nested.select(*own, "category_ids", "categories", *shown.drop(*own).columns)
 
 
 def chats_paged_by_type(

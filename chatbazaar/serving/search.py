@@ -5,7 +5,8 @@ since one chat can hold much of the marketplace. The work is split so that it gr
 listings plus the searches:
 
 1. Searches that differ only in price share a *scope*. A listing finds its scopes by equality: it
-   is offered once per term that it mentions and per combination of filters in use.
+   is offered once per combination of filters in use, and again for each term that it mentions among
+   those asked under these filters. A term of wildcards alone is just a least length of text.
 2. A price range is a disjoint union of a few aligned *bands* of cents, whose widths are powers of
    16. A listing lies in one band of each width.
 3. Each band of a scope is counted, and cut to one page, once. A search adds up its bands' counts
@@ -14,6 +15,7 @@ listings plus the searches:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -31,19 +33,17 @@ from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import in_position_order, top_per_group
 from chatbazaar.operators.paging import DEFAULT_PAGE_SIZE, newest_first
+from chatbazaar.operators.sieve import may_be_in
 from chatbazaar.scratch import materialize
 
 EQUALITY_FILTERS = ("chat_id", "seller_id", "category_id", "status")
-# Up to this many distinct terms are tried on each listing; more are matched through an index.
-MAX_DIRECT_TERMS = 32
 
 _TEXTS = ("title", "description")
-_SCOPE = (*EQUALITY_FILTERS, "pattern")
 _BAND = ("scope_id", "shift", "band")
 _BAND_BITS = 4
 # Prices in cents are shifted to be positive; every decimal(10,2) then fits in this many bits.
 _PRICE_BITS = 36
-_ANCHOR_LENGTHS = (0, 1, 2, 4, 8)
+_ANCHOR_LENGTHS = (1, 2, 4, 8)
 
 
 def search_listings(
@@ -70,25 +70,25 @@ def search_listings(
 
 
 def answer_searches(
-    requests: DataFrame,
-    listings: DataFrame,
-    page_size: int = DEFAULT_PAGE_SIZE,
-    max_direct_terms: int = MAX_DIRECT_TERMS,
+    requests: DataFrame, listings: DataFrame, page_size: int = DEFAULT_PAGE_SIZE
 ) -> DataFrame:
     """For every search request, its number of matches and the ids on its first page."""
     asked = _normalised(requests)
-    # A search is known by its lowest request id, and a scope by its lowest search id.
+    # A search is known by its lowest request id.
     searches = materialize(asked.groupBy("search").agg(F.min("request_id").alias("search_id")))
-    wanted = _price_bands(searches.select("search_id", "search.*"))
+    # There are no more of these than the longest term has characters.
+    asked_lengths = searches.agg(F.collect_set("search.scope.length")).first()[0]
+    lengths = F.lit(asked_lengths).cast("array<int>")
+    wanted = _price_bands(_length_classes(searches.select("search_id", "search.*"), lengths))
     scopes = materialize(
-        wanted.groupBy("scope").agg(
-            F.min("search_id").alias("scope_id"), F.collect_set("shift").alias("shifts")
-        )
+        wanted.groupBy("scope")
+        .agg(F.collect_set("shift").alias("shifts"))
+        .withColumn("scope_id", F.monotonically_increasing_id())
     )
     wanted = lookup(wanted, scopes.drop("shifts"), "scope", spread_by="search_id")
     wanted = materialize(wanted.select("search_id", *_BAND))
 
-    offers = _offers(listings, scopes, max_direct_terms)
+    offers = materialize(_offers(listings, scopes, lengths))
     in_bands = materialize(
         lookup(offers, scopes, "scope", spread_by="id", how="inner")
         .withColumn("shift", F.explode("shifts"))
@@ -123,12 +123,16 @@ def answer_searches(
 
 def _normalised(requests: DataFrame) -> DataFrame:
     """Each request's `search`: a scope and a half-open range of cents. Structs join on nulls."""
-    scope = F.struct(
+    filters = F.struct(
         "chat_id",
         F.col("user_id").alias("seller_id"),
         "category_id",
         F.nullif("body.status", F.lit("")).alias("status"),
-        term_pattern(F.nullif("body.term", F.lit(""))).alias("pattern"),
+    )
+    pattern = term_pattern(F.nullif("body.term", F.lit("")))
+    has_text = pattern.rlike("[^%_]")
+    scope = _scope(
+        filters, F.when(has_text, pattern), F.when(~has_text, F.regexp_count(pattern, F.lit("_")))
     )
     search = F.struct(
         scope.alias("scope"),
@@ -139,6 +143,24 @@ def _normalised(requests: DataFrame) -> DataFrame:
     return searching.select("request_id", search.alias("search"))
 
 
+def _scope(filters: Column, pattern: Column | None, length: Column | None) -> Column:
+    return F.struct(
+        filters.alias("filters"),
+        F.lit(pattern).cast("string").alias("pattern"),
+        F.lit(length).cast("int").alias("length"),
+    ).alias("scope")
+
+
+def _length_classes(searches: DataFrame, lengths: Column) -> DataFrame:
+    """A search for a least length once per class of listings that it covers.
+
+    A listing's class is the greatest of the asked `lengths` that one of its texts reaches.
+    """
+    least = F.col("scope.length")
+    covered = searches.withColumn("class", F.explode_outer(F.filter(lengths, lambda n: n >= least)))
+    return covered.withColumn("scope", F.col("scope").withField("length", F.col("class")))
+
+
 def _price_bands(searches: DataFrame) -> DataFrame:
     """One row per search and band of its range. Band b holds the cents with `cents >> shift = b`.
 
@@ -162,62 +184,65 @@ def _price_bands(searches: DataFrame) -> DataFrame:
     )
 
 
-def _offers(listings: DataFrame, scopes: DataFrame, max_direct_terms: int) -> DataFrame:
+def _offers(listings: DataFrame, scopes: DataFrame, lengths: Column) -> DataFrame:
     """Every `scope` under which a listing could be asked for."""
-    in_use = scopes.select(*(F.col("scope")[name].isNotNull().alias(name) for name in _SCOPE))
-    combinations = in_use.distinct().take(2 ** len(_SCOPE))
-    patterns = scopes.select("scope.pattern").dropna().distinct()
-
-    def offer(used: dict[str, bool]) -> Column:
-        fits = F.col("pattern").isNotNull() == used["pattern"]
-        for name in EQUALITY_FILTERS:
-            if used[name]:
-                fits = fits & F.col(name).isNotNull()
-        values = (F.when(F.lit(used[name]), F.col(name)).alias(name) for name in _SCOPE)
-        return F.when(fits, F.struct(*values))
-
-    offered = [offer(row.asDict()) for row in combinations] or [offer(dict.fromkeys(_SCOPE, False))]
-    return (
-        _with_mentioned_patterns(listings, patterns, max_direct_terms)
-        .withColumn("scope", F.explode(F.array(*offered)))
-        .where(F.col("scope").isNotNull())
-        .select("scope", "id", "created_at", _cents("price").alias("cents"))
+    asked = scopes.select("scope.*")
+    in_use = asked.select(*(F.col("filters")[name].isNotNull() for name in EQUALITY_FILTERS))
+    combinations = in_use.distinct().take(2 ** len(EQUALITY_FILTERS))
+
+    def filters(used: Sequence[bool]) -> Column:
+        chosen = zip(used, EQUALITY_FILTERS)
+        values = [F.when(F.lit(is_used), F.col(name)).alias(name) for is_used, name in chosen]
+        filled = sum(value.isNotNull().cast("int") for value in values)
+        return F.when(filled == sum(used), F.struct(*values))
+
+    offered = map(filters, combinations or [[False] * len(EQUALITY_FILTERS)])
+    placed = listings.select(
+        "id",
+        "created_at",
+        _cents("price").alias("cents"),
+        F.array_compact(F.array(*offered)).alias("places"),
+        *(F.lower(name).alias(name) for name in _TEXTS),
+    )
+    longest = F.greatest(*map(F.length, _TEXTS))
+    own_class = F.array_max(F.filter(lengths, lambda n: n <= longest))
+    plain = placed.withColumn(
+        "length", F.explode(F.array_distinct(F.array(F.lit(None), own_class)))
     )
+    plain = plain.withColumn("filters", F.explode("places"))
+    tried = placed.join(_term_candidates(placed, asked.dropna(subset="pattern")), "id")
+    worded = tried.where(fits_any(F.col("pattern"), *_TEXTS))
+    scope = _scope(F.col("filters"), F.col("pattern"), F.col("length"))
+    return stack([plain, worded]).select(scope, "id", "created_at", "cents")
 
 
-def _with_mentioned_patterns(
-    listings: DataFrame, patterns: DataFrame, max_direct_terms: int
-) -> DataFrame:
-    """Each listing once with a null `pattern`, and once for each pattern that its text fits."""
-    listings = listings.withColumns({name: F.lower(name) for name in _TEXTS})
-    few = [row.pattern for row in patterns.take(max_direct_terms + 1)]
-    if len(few) <= max_direct_terms:
-        hits = (F.when(fits_any(F.lit(text), *_TEXTS), text) for text in few)
-        found = F.array_compact(F.array(*hits).cast("array<string>"))
-        no_term = F.lit(None).cast("string")
-        return listings.withColumn("pattern", F.explode(F.array_append(found, no_term)))
-
-    # A text can fit a pattern only if it contains the pattern's anchor, a piece of its plain text.
-    anchored = materialize(_with_anchors(patterns))
-    lengths = anchored.select(F.length("anchor")).distinct().take(len(_ANCHOR_LENGTHS))
-    # The closing line break gives even an empty text the empty gram.
-    text = F.concat_ws("\n", *_TEXTS, F.lit(""))
-    grams = F.array_distinct(F.concat(*(character_grams(text, n) for (n,) in lengths)))
-    contained = listings.select("id", F.explode(grams).alias("anchor"))
-    candidates = lookup(contained, anchored, "anchor", spread_by="id", how="inner")
-    tried = listings.join(candidates.select("id", "pattern"), "id")
-    matches = tried.where(fits_any(F.col("pattern"), *_TEXTS))
-    return stack([listings, matches])
+def _term_candidates(placed: DataFrame, terms: DataFrame) -> DataFrame:
+    """The (`id`, `filters`, `pattern`) of listings that pass the filters and may fit the pattern.
+
+    A text can fit a pattern only if it contains the pattern's anchor, a piece of its plain text.
+    Pieces that are no anchor under the listing's own filters are sifted out ahead of any shuffle.
+    """
+    anchors = _with_anchors(terms.select("pattern").distinct())
+    key = ["filters", "anchor"]
+    anchored = lookup(terms, anchors, "pattern", spread_by="filters")
+    anchored = materialize(anchored.select(*key, "pattern"))
+    sizes = anchored.agg(F.collect_set(F.length("anchor"))).first()[0]
+    grams = (character_grams(F.concat_ws("\n", *_TEXTS), size) for size in sizes)
+    pieces = F.array_distinct(F.concat(F.array().cast("array<string>"), *grams))
+    contained = materialize(
+        placed.select("id", "places", F.explode(pieces).alias("anchor"))
+        .where(may_be_in(anchored.select("anchor"), "anchor"))
+        .select("id", "anchor", F.explode("places").alias("filters"))
+        .where(may_be_in(anchored.select(*key), *key))
+    )
+    return lookup(contained, anchored, key, spread_by="id", how="inner").drop("anchor")
 
 
 def _with_anchors(patterns: DataFrame) -> DataFrame:
     """Give each pattern an `anchor`: of its longest pieces, the one that fewest others share."""
     pieces = F.concat(*(character_grams(F.col("run"), n) for n in _ANCHOR_LENGTHS))
-    options = (
-        patterns.withColumn("run", F.explode_outer(literal_runs(F.col("pattern"))))
-        .select("pattern", F.explode_outer(F.array_distinct(pieces)).alias("anchor"))
-        .fillna("", "anchor")
-    )
+    runs = patterns.withColumn("run", F.explode(literal_runs(F.col("pattern"))))
+    options = runs.select("pattern", F.explode(F.array_distinct(pieces)).alias("anchor"))
     sharing = options.groupBy("anchor").count()
     merit = F.struct(-F.length("anchor"), "count", "anchor")
     return (

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 
 from chatbazaar import schemas
 from chatbazaar.files import Folder
+from chatbazaar.operators.joins import fits_broadcast
 from chatbazaar.operators.keyed import by_ids
+from chatbazaar.operators.sieve import may_be_in
 from chatbazaar.schemas import Table
 from chatbazaar.sources.database import Database, is_database
 from chatbazaar.sources.lines import read_line_files
 from chatbazaar.sources.pages import read_page_files
+from chatbazaar.stores import FolderStore
+
+# The mark under which a maintained store notes where its unchanged tables are.
+SOURCE_MARK = "source"
 
 # Extracts that may also be kept as the raw files in which they arrived: file name and reader.
 _RAW_FILES = {
@@ -37,11 +43,15 @@ def unique_messages(copies: DataFrame) -> DataFrame:
 
 
 def messages_by_id(copies: DataFrame, wanting: DataFrame) -> DataFrame:
-    """The messages that `wanting.message_id` names, each once.
+    """The messages that `wanting.message_id` names, each once. Pass only the columns needed.
 
-    Copies are combined ahead of the one shuffle. If the ids fit a broadcast, Spark filters first.
+    Few others reach a shuffle: the scan is cut by the ids if they fit a broadcast, and else by a
+    Bloom filter of them.
     """
-    return by_ids(unique_messages(copies), wanting.select("message_id"))
+    wanted = wanting.select("message_id")
+    if not fits_broadcast(wanted):
+        copies = copies.where(may_be_in(wanted, "id"))
+    return by_ids(copies.distinct(), wanted)
 
 
 def visible_texts(copies: DataFrame) -> DataFrame:
@@ -129,15 +139,22 @@ class Tables:
 
 
 def open_tables(spark: SparkSession, data_dir: str) -> Tables:
-    """The tables in a folder, or those of the service's database at a `jdbc:` URL.
+    """The tables in a folder, in a maintained store, or in a database at a `jdbc:` URL.
 
     A folder holds each table as `<name>.parquet`, a single file or a folder of files. The two
     extracts may instead be raw: `api_pages.json` as `read_page_files` describes it, and
     `extract_lines.ndjson` as one file or a folder of files.
+
+    A store is read as of its last publication. A table that no request has changed yet comes from
+    the folder that the store was last maintained from.
     """
     if is_database(data_dir):
         database = Database(spark, data_dir)
         return Tables(lambda table: table.conform(database.read(table.name)))
+    if FolderStore.exists(spark, data_dir):
+        store = FolderStore(spark, data_dir)
+        source = store.mark(SOURCE_MARK)
+        return stored_tables(store, open_tables(spark, source) if source else None)
 
     def read(table: Table) -> DataFrame:
         raw_name, read_raw = _RAW_FILES.get(table.name, (None, None))
@@ -148,5 +165,15 @@ def open_tables(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(read)
 
 
+def stored_tables(store: FolderStore, source: Tables | None) -> Tables:
+    """The tables of a store, and those of `source` that it has no copy of."""
+
+    def read(table: Table) -> DataFrame:
+        is_stored = source is None or table.name in store.tables()
+        return store.read(table.name) if is_stored else source.read(table)
+
+    return Tables(read)
+
+
 def parquet_path(data_dir: str, table: Table) -> str:
     return f"{data_dir}/{table.name}.parquet"

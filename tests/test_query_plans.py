@@ -53,6 +53,15 @@ def test_large_tables_are_joined_by_key_without_broadcasts_or_python(plan_of, cl
     assert not re.findall("Broadcast|Cartesian|Python|Pandas", plan_of(query))
 
 
+@pytest.mark.parametrize("query", [serving.listing_details, serving.answer_key_lookups])
+def test_message_texts_are_sifted_at_the_scan_and_never_sorted_for_copies(
+    plan_of, cluster_like, query
+):
+    plan = plan_of(query)
+    assert "SortAggregate" not in plan
+    assert re.search(r"content:string.*\n\n\(\d+\) Filter\n.*\nCondition : .*[sS]ubquery", plan)
+
+
 def test_search_filters_reach_the_scan(plan_of):
     plan = plan_of(serving.listings_page, chat_id=0, status="sold", min_price=5)
     for pushed in ("EqualTo(chat_id,0)", "EqualTo(status,sold)", "GreaterThanOrEqual(price,5"):

@@ -7,9 +7,9 @@ from collections import Counter
 import pytest
 
 from chatbazaar.definitions import sql_definition
+from chatbazaar.scratch import materialize
 from chatbazaar.serving import queries, search
-from chatbazaar.sources.tables import open_tables
-from tests.support import assert_same_rows, dicts, run_sql, tuples, write_tables
+from tests.support import assert_same_rows, dicts, request, run_sql, tuples, write_tables
 
 
 def ids_in_order(page):
@@ -96,10 +96,33 @@ def test_a_repeated_row_is_fetched_once(spark, tmp_path):
     assert tuples(queries.rows_by_id(spark, data_dir, "messages", [1, 3]), "id") == [(1,)]
 
 
-def test_many_terms_are_answered_alike_through_the_index(spark, either_plan, messy_dir):
-    tables = open_tables(spark, messy_dir)
-    answers = search.answer_searches(tables.api_requests, tables.listings, max_direct_terms=0)
-    assert_same_rows(answers, run_sql(messy_dir, sql_definition(queries.answer_listing_searches)))
+@pytest.mark.alone
+def test_many_terms_never_pair_every_listing_with_every_search(spark, tmp_path, monkeypatch):
+    listings = [
+        {"id": n, "seller_id": n, "title": f"Lamp no{n}e{'!' * (n % 40)}"} for n in range(500)
+    ]
+    searches = [
+        *(({"term": f"NO{n}e"}, None) for n in range(1_000)),
+        *(({"term": "%".join("_" * n)}, None) for n in range(1, 60)),
+        *(({"term": term}, n) for n in range(30) for term in ("a", "l_m", f"p{'_' * n}!")),
+    ]
+    requests = [
+        request(
+            n, "search_listings", body, user_id=seller
+        ) for n, (body, seller) in enumerate(searches)
+    ]
+    data_dir = write_tables(tmp_path, marketplace_items=listings, api_requests=requests)
+    written = []
+
+    def recording(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(search, "materialize", recording)
+    answers = queries.answer_listing_searches(spark, data_dir)
+    assert_same_rows(answers, run_sql(data_dir, sql_definition(queries.answer_listing_searches)))
+    largest = max(rows.count() for rows in written if "id" in rows.columns)
+    assert largest < len(listings) * len(searches) / 100
 
 
 def test_the_sample_of_candidates_is_representative(spark, large_dir):
