@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,15 +13,17 @@ from chatbazaar.operators.joins import lookup, lookup_each, repeated_lookups
 from chatbazaar.operators.ordering import top_per_group
 from chatbazaar.scratch import materialize
 
-ITERATIONS = 6
 LABELS_PER_NODE = 3
+MIN_GAIN = 0.001
 # Ties to a chat with more members than this, or to a user in more chats, weaken in proportion.
 CLOSE_KNIT_SIZE = 50
 # Every node casts this many whole votes. Integer sums make the result exactly repeatable.
 _VOTES = 1_000_000
 
 
-def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
+def propagate_labels(
+    memberships: DataFrame, labels_per_node: int = LABELS_PER_NODE, min_gain: float = MIN_GAIN
+) -> DataFrame:
     """One `label` for every user in `memberships`, which should be a written table.
 
     Every chat starts as a label. Users and chats then take turns to adopt the labels that their
@@ -27,6 +31,9 @@ def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> Da
     overlapping chats grow together where single labels would freeze each chat apart. Votes are
     weighted by the strength of the tie, or a huge public group would merge all communities.
 
+    Rounds go on until one raises the `modularity` by no more than `min_gain`, and the best round
+    counts. More `labels_per_node` give fewer and larger communities.
+
     See Gregory, "Finding overlapping communities in networks by label propagation" (2010).
     """
     ties = materialize(_with_strength(memberships))
@@ -35,22 +42,45 @@ def propagate_labels(memberships: DataFrame, iterations: int = ITERATIONS) -> Da
         repeated_lookups(ties, "chat_id", spread_by="user_id") as members_of,
     ):
         own = ties.withColumns({"label": F.col("chat_id"), "votes": F.lit(_VOTES)})
-        of_users = _strongest(own, "user_id")
-        for iteration in range(iterations):
-            heard = chats_of(of_users)
-            if iteration == 0:
-                # At first a chat's own label is just its echo, and counts only as a last resort.
-                echo = F.col("label") == F.col("chat_id")
-                heard = heard.withColumn("votes", F.when(echo, 1).otherwise(F.col("votes")))
-            of_users = materialize(_strongest(members_of(_strongest(heard, "chat_id")), "user_id"))
-    return of_users.where(F.col("position") == 1).select("user_id", "label")
+        strongest = partial(_strongest, labels=labels_per_node)
+        # At first a chat's own label is just its echo, and counts only as a last resort.
+        muted = F.when(F.col("label") == F.col("chat_id"), 1).otherwise(F.col("votes"))
+        heard = chats_of(strongest(own, "user_id")).withColumn("votes", muted)
+        best, best_score = None, -1.0
+        while True:
+            of_users = materialize(strongest(members_of(strongest(heard, "chat_id")), "user_id"))
+            labels = of_users.where(F.col("position") == 1).select("user_id", "label")
+            score = modularity(chats_of(labels))
+            if best is not None and score - best_score <= max(min_gain, 0):
+                return labels if score > best_score else best
+            best, best_score, heard = labels, score, chats_of(of_users)
+
+
+def modularity(memberships: DataFrame) -> float:
+    """The share of memberships within a community, less that expected by chance.
+
+    Rows have a `chat_id` and the member's `label`. A chat counts to the label that suits it best.
+    """
+    members = memberships.groupBy("chat_id", "label").agg(F.count("*").alias("members"))
+    sizes = members.groupBy("label").agg(F.sum("members").alias("of_label"))
+    chats = members.groupBy("chat_id").agg(F.sum("members").alias("of_chat"))
+    total = members.agg(F.sum("members")).scalar()
+    surplus = F.col("members") - F.col("of_chat") * (F.col("of_label") / total)
+    fits = members.join(sizes, "label").join(chats, "chat_id").withColumn("surplus", surplus)
+    best = fits.groupBy("chat_id", "of_chat").agg(F.max("surplus").alias("surplus"))
+    # Rounded, so that the order in which tasks are summed up cannot decide when to stop.
+    return round(best.agg(F.sum("surplus") / F.sum("of_chat")).first()[0] or 0.0, 9)
 
 
 def user_communities(
-    user_ids: DataFrame, memberships: DataFrame, iterations: int = ITERATIONS
+    user_ids: DataFrame,
+    memberships: DataFrame,
+    labels_per_node: int = LABELS_PER_NODE,
+    min_gain: float = MIN_GAIN,
 ) -> DataFrame:
     """Every user's community, named by its lowest user id. A user without chats is alone in one."""
-    labels = propagate_labels(materialize(memberships.select("user_id", "chat_id")), iterations)
+    pairs = materialize(memberships.select("user_id", "chat_id"))
+    labels = propagate_labels(pairs, labels_per_node, min_gain)
     communities = labels.groupBy("label").agg(
         F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
     )
@@ -100,11 +130,11 @@ def _with_strength(memberships: DataFrame) -> DataFrame:
     return weighted.select(*ends, (user_side * chat_side).alias("strength"))
 
 
-def _strongest(ballots: DataFrame, node: str) -> DataFrame:
+def _strongest(ballots: DataFrame, node: str, labels: int) -> DataFrame:
     """Each node's strongest labels, by `position`, with its own votes split among them."""
     weighted = F.ceil(F.col("votes") * F.col("strength"))
     tally = ballots.groupBy(node, "label").agg(F.sum(weighted).alias("votes"))
     order = [F.desc("votes"), F.xxhash64("label"), "label"]
     share = F.col("votes") / F.sum("votes").over(Window.partitionBy(node))
-    kept = top_per_group(tally, [node], order, LABELS_PER_NODE)
+    kept = top_per_group(tally, [node], order, labels)
     return kept.withColumn("votes", F.ceil(share * _VOTES))

@@ -47,17 +47,30 @@ def user_influence_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return influence_rank(senders, replies(tables.visible_messages))
 
 
-def user_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_communities(
+    spark: SparkSession,
+    data_dir: str,
+    labels_per_node: int = communities.LABELS_PER_NODE,
+    min_gain: float = communities.MIN_GAIN,
+) -> DataFrame:
     """Every user's community of people who share many chats, and its size.
 
     Unlike contact circles, which one stray link merges, communities follow where ties are dense.
-    Chats of any type count, large ones less. A community is named by its lowest user id.
+    Chats of any type count, large ones less. A community is named by its lowest user id. The search
+    ends when a round adds at most `min_gain` to the modularity. More `labels_per_node` give fewer
+    and larger communities.
     """
     tables = open_tables(spark, data_dir)
-    return communities.user_communities(contacts.user_ids(tables.users), _memberships(tables))
+    users, memberships = contacts.user_ids(tables.users), _memberships(tables)
+    return communities.user_communities(users, memberships, labels_per_node, min_gain)
 
 
-def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def community_activity(
+    spark: SparkSession,
+    data_dir: str,
+    labels_per_node: int = communities.LABELS_PER_NODE,
+    min_gain: float = communities.MIN_GAIN,
+) -> DataFrame:
     """Messages, listings and sales per community.
 
     Each community of `user_communities` gets its members, how many of them write and sell, and what
@@ -65,7 +78,7 @@ def community_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     tables = open_tables(spark, data_dir)
     tallies = tally_copies(tables.visible_copies, "sender_id")
-    members = user_communities(spark, data_dir)
+    members = user_communities(spark, data_dir, labels_per_node, min_gain)
     return communities.community_activity(members, tallies, tables.listings)
 
 

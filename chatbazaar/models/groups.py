@@ -6,6 +6,7 @@ places of a ranking, so they are joined to exactly those places and the work fol
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -21,15 +22,21 @@ from chatbazaar.scratch import materialize
 
 RECOMMENDATIONS = 10
 
+# Gives each user in some memberships the `label` of their community.
+Labeller = Callable[[DataFrame], DataFrame]
+
 
 def recommend_and_evaluate(
-    memberships: DataFrame, model_dir: str, train_before: date = training.TRAIN_BEFORE
+    memberships: DataFrame,
+    model_dir: str,
+    train_before: date = training.TRAIN_BEFORE,
+    label: Labeller = propagate_labels,
 ) -> DataFrame:
     """Recommend from earlier and undated memberships, and report the hit rate on later ones."""
     later = F.coalesce(F.col("joined_at") >= start_of_day(train_before), F.lit(False))
     split = materialize(memberships.select("user_id", "chat_id", later.alias("held_out")))
     train = split.where("NOT held_out").drop("held_out")
-    lists = materialize(recommend(train))
+    lists = materialize(recommend(train, label=label))
     judged = lookup_each(
         split.where("held_out"),
         [("chat_id", train.select("chat_id").distinct()), ("user_id", lists)],
@@ -43,9 +50,11 @@ def recommend_and_evaluate(
     return lists
 
 
-def recommend(memberships: DataFrame, n: int = RECOMMENDATIONS) -> DataFrame:
+def recommend(
+    memberships: DataFrame, n: int = RECOMMENDATIONS, label: Labeller = propagate_labels
+) -> DataFrame:
     """For every user with a group, `n` other groups, best first; fewer only if fewer exist."""
-    labels = propagate_labels(memberships)
+    labels = label(memberships)
     users = memberships.groupBy("user_id").agg(F.count("*").alias("known_groups"))
     users = materialize(users.join(labels, "user_id"))
     enough = F.sequence(F.lit(1), F.col("known_groups") + n)

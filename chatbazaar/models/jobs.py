@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.analytics.tallies import tally_copies
+from chatbazaar.graph import communities
 from chatbazaar.graph.contacts import known_memberships
 from chatbazaar.models import category, groups, price, sale, segments
 from chatbazaar.models.training import TRAIN_BEFORE
@@ -37,15 +39,21 @@ def predict_listing_sale(
     data_dir: str,
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    trimmed_share: float = price.TRIMMED_SHARE,
+    max_mark_up: float = sale.MAX_MARK_UP,
 ) -> DataFrame:
     """Every listing's chance of selling, judged by what is known when it is posted.
 
     A logistic regression weighs the price against the usual one for such an item, along with
     photos, description length and whether the price is negotiable. It learns from listings older
     than `train_before`, and reports the area under the ROC curve on the rest.
+
+    The usual price is learned as in `suggest_listing_price`. A log ratio to it counts up to
+    `max_mark_up` either way, so that placeholder prices do not dominate; 'inf' turns that off.
     """
     listings = open_tables(spark, data_dir).listings
-    return sale.predict_sales(listings, _folder(spark, model_dir), train_before)
+    folder = _folder(spark, model_dir)
+    return sale.predict_sales(listings, folder, train_before, trimmed_share, max_mark_up)
 
 
 def suggest_listing_price(
@@ -53,15 +61,17 @@ def suggest_listing_price(
     data_dir: str,
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    trimmed_share: float = price.TRIMMED_SHARE,
 ) -> DataFrame:
     """A suggested asking price for every listing, from its title and category.
 
     The model learns from listings older than `train_before`. Those without a positive price are
     'unpriced' and only get a suggestion. Reports the median test error, as a log ratio, next to
-    that of always suggesting the median price.
+    that of always suggesting the median price. For fitting, the `trimmed_share` of prices at either
+    end is pulled in to the rest, which tames placeholders such as 99999999.99; 0 turns that off.
     """
     listings = open_tables(spark, data_dir).listings
-    return price.suggest_prices(listings, _folder(spark, model_dir), train_before)
+    return price.suggest_prices(listings, _folder(spark, model_dir), train_before, trimmed_share)
 
 
 def user_segments(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -81,16 +91,23 @@ def recommend_group_chats(
     data_dir: str,
     model_dir: str | None = None,
     train_before: date = TRAIN_BEFORE,
+    labels_per_node: int = communities.LABELS_PER_NODE,
+    min_gain: float = communities.MIN_GAIN,
 ) -> DataFrame:
     """Ten group chats for every group member to join, learned from who is in which group.
 
     Suggestions are the groups most popular in the user's community, then overall, that they are not
     in yet. Memberships from `train_before` on are held out, and the share of users who later joined
-    a suggested group is reported.
+    a suggested group is reported. Communities are found as in `user_communities`.
     """
     tables = open_tables(spark, data_dir)
     memberships = known_memberships(tables.chat_members, tables.users, tables.chats, "group")
-    return groups.recommend_and_evaluate(memberships, _folder(spark, model_dir), train_before)
+    label = partial(
+        communities.propagate_labels, labels_per_node=labels_per_node, min_gain=min_gain
+    )
+    return groups.recommend_and_evaluate(
+        memberships, _folder(spark, model_dir), train_before, label
+    )
 
 
 def _folder(spark: SparkSession, model_dir: str | None) -> str:

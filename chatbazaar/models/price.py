@@ -23,7 +23,10 @@ LOWEST_PRICE, HIGHEST_PRICE = 0.01, 99_999_999.99
 
 
 def suggest_prices(
-    listings: DataFrame, model_dir: str, train_before: date = training.TRAIN_BEFORE
+    listings: DataFrame,
+    model_dir: str,
+    train_before: date = training.TRAIN_BEFORE,
+    trimmed_share: float = TRIMMED_SHARE,
 ) -> DataFrame:
     """Fit on earlier priced listings, score all, and report the test error against a flat guess."""
     split = F.when(F.col("price") > 0, training.time_split(train_before)).otherwise("unpriced")
@@ -36,7 +39,8 @@ def suggest_prices(
     if train.isEmpty():
         scored = examples.withColumn("suggested_price", F.lit(None).cast("double"))
     else:
-        scored = score(training.fit_and_store(*usual_price_stages(train), model_dir), examples)
+        model = training.fit_and_store(*usual_price_stages(train, trimmed_share), model_dir)
+        scored = score(model, examples)
     scored = materialize(scored.drop("tokens"))
 
     median = train.agg(F.percentile_approx("log_price", 0.5)).first()[0]
@@ -57,9 +61,9 @@ def with_features(listings: DataFrame) -> DataFrame:
     return listings.withColumns({"tokens": tokens, "log_price": log_price})
 
 
-def usual_price_stages(train: DataFrame) -> tuple[list, DataFrame]:
+def usual_price_stages(train: DataFrame, trimmed_share: float) -> tuple[list, DataFrame]:
     """Stages that predict `usual_log_price` from `tokens`, and `train` with their target added."""
-    bounds = F.percentile_approx("log_price", [TRIMMED_SHARE, 1 - TRIMMED_SHARE])
+    bounds = F.percentile_approx("log_price", [trimmed_share, 1 - trimmed_share])
     rows, (low, high) = train.agg(F.count("*"), bounds).first()
     target = F.least(F.greatest("log_price", F.lit(low)), F.lit(high))
     stages = [

@@ -21,9 +21,8 @@ from chatbazaar.functions.numbers import or_zero
 from chatbazaar.models import price, training
 from chatbazaar.scratch import materialize
 
-# Beyond this log ratio to the usual price, or this many photos, more makes no difference.
+# By default, a log ratio to the usual price beyond this makes no further difference.
 MAX_MARK_UP = 2.0
-MAX_IMAGES = 10
 # Scores are compared at this resolution for the ROC curve, which bounds its number of points.
 ROC_STEPS = 10_000
 
@@ -31,7 +30,11 @@ _PRESENTATION = ("images", "negotiable", "description_length")
 
 
 def predict_sales(
-    listings: DataFrame, model_dir: str, train_before: date = training.TRAIN_BEFORE
+    listings: DataFrame,
+    model_dir: str,
+    train_before: date = training.TRAIN_BEFORE,
+    trimmed_share: float = price.TRIMMED_SHARE,
+    max_mark_up: float = MAX_MARK_UP,
 ) -> DataFrame:
     """Fit on earlier listings, score all, and report the area under the ROC curve on later ones."""
     examples = materialize(
@@ -48,8 +51,9 @@ def predict_sales(
     if train.isEmpty():
         scored = examples.withColumn("sale_probability", F.lit(None).cast("double"))
     else:
-        stages, train = price.usual_price_stages(train)
-        mark_up = f"least(greatest(log_price - usual_log_price, -{MAX_MARK_UP}), {MAX_MARK_UP})"
+        stages, train = price.usual_price_stages(train, trimmed_share)
+        bound = f"double('{float(max_mark_up)}')"
+        mark_up = f"least(greatest(log_price - usual_log_price, -{bound}), {bound})"
         stages += [
             SQLTransformer(statement=f"SELECT *, {mark_up} AS mark_up FROM __THIS__"),
             VectorAssembler(inputCols=["mark_up", *_PRESENTATION], outputCol="features"),
@@ -67,7 +71,7 @@ def with_features(listings: DataFrame) -> DataFrame:
     images = or_zero(F.array_size(parse_string_array(F.col("image_urls"))))
     return price.with_features(listings).withColumns(
         {
-            "images": F.least(images, F.lit(MAX_IMAGES)),
+            "images": images,
             "negotiable": F.coalesce("is_negotiable", F.lit(True)).cast("int"),
             "description_length": F.log1p(or_zero(F.length("description"))),
         }

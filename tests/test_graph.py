@@ -8,10 +8,10 @@ from collections import Counter, defaultdict
 import pytest
 
 from chatbazaar.definitions import read_sql
-from chatbazaar.graph import queries
+from chatbazaar.graph import communities, queries
 from chatbazaar.session import overridden
-from tests.conftest import CLUSTER_LIKE
-from tests.support import dicts, run_sql, stored_rows, tuples, write_tables
+from chatbazaar.sources.tables import open_tables
+from tests.support import CLUSTER_LIKE, dicts, frame, run_sql, stored_rows, tuples, write_tables
 
 
 @pytest.fixture(params=["sample", "messy"])
@@ -123,6 +123,24 @@ def test_planted_communities_are_found_despite_a_group_that_holds_everyone(spark
         assert tuples(queries.user_communities(spark, data_dir)) == found
 
 
+@pytest.mark.alone
+def test_label_propagation_ends_with_the_first_round_without_gain(spark, small_dir, monkeypatch):
+    memberships, scores = open_tables(spark, small_dir).chat_members, []
+    measure = communities.modularity
+
+    def recording(labelled):
+        scores.append(measure(labelled))
+        return scores[-1]
+
+    monkeypatch.setattr(communities, "modularity", recording)
+    labels = communities.propagate_labels(memberships)
+    *gains, last = (later - earlier for earlier, later in zip(scores, scores[1:]))
+    assert min(gains) > communities.MIN_GAIN >= last
+    assert measure(memberships.join(labels, "user_id")) == max(scores)
+    two_apart = frame(spark, "chat_id bigint, label bigint", [(1, 1), (1, 1), (2, 2), (2, 2)])
+    assert measure(two_apart) == 0.5
+
+
 def test_communities_in_the_sample_are_far_from_random_and_account_for_everyone(spark, small_dir):
     found = tuples(queries.user_communities(spark, small_dir))
     community = {user: label for user, label, _ in found}
