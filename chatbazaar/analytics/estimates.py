@@ -31,6 +31,13 @@ def daily_activity_sketches(messages: DataFrame) -> DataFrame:
     )
 
 
+def with_earlier_sketches(sketches: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The days of `sketches`, each merged with its earlier sketches if it has any."""
+    both = sketches.unionByName(earlier.join(sketches, "date", "left_semi"))
+    merged = (F.hll_union_agg(name).alias(name) for name in ("senders", "chats"))
+    return both.groupBy("date").agg(*merged)
+
+
 def active_counts(sketches: DataFrame) -> DataFrame:
     """Distinct senders and chats per day, per month and overall, by merging daily sketches."""
     day = F.col("date").cast("string")

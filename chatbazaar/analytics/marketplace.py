@@ -16,6 +16,7 @@ from chatbazaar.operators.ordering import in_position_order, top, top_per_group
 
 STATUS_COUNTS = ("total_items", "active_items", "sold_items", "cancelled_items")
 LISTING_MEASURES = (*STATUS_COUNTS, "priced_items", "listed_value", "sold_value")
+TOP_SELLERS = 10
 SELLER_RANKINGS = {"sold": "sold_items", "listed": "total_items"}
 
 
@@ -70,7 +71,9 @@ def marketplace_statistics(totals: DataFrame) -> DataFrame:
     )
 
 
-def top_sellers(totals: DataFrame, users: DataFrame, by: str = "sold", n: int = 10) -> DataFrame:
+def top_sellers(
+    totals: DataFrame, users: DataFrame, by: str = "sold", n: int = TOP_SELLERS
+) -> DataFrame:
     """The `n` sellers with most 'sold' or most 'listed' items, ties going to the lower id."""
     sellers = totals.dropna(subset="seller_id").withColumn("items_sold", F.col(SELLER_RANKINGS[by]))
     return _named_leaders(top(sellers, [F.desc("items_sold"), "seller_id"], n), users)

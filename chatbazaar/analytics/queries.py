@@ -319,13 +319,15 @@ def approx_active_counts(spark: SparkSession, data_dir: str, store: str | None =
     """Estimated distinct senders and chats per day, month and overall, from stored daily sketches.
 
     Exact distinct counts of days cannot be added up, but sketches can be merged, so longer periods
-    need no second pass over the messages. The error is about one percent. Days already in the store
-    that the input no longer covers still count.
+    need no second pass over the messages. The error is about one percent. The input is merged into
+    what the store has, so it may be all messages or just new and late ones.
     """
     sketches = estimates.daily_activity_sketches(open_tables(spark, data_dir).visible_copies)
-    target = open_store(spark, store)
-    target.publish([Upsert("daily_activity_sketches", sketches, ["date"])])
-    return estimates.active_counts(target.read("daily_activity_sketches"))
+    target, table = open_store(spark, store), "daily_activity_sketches"
+    if table in target.tables():
+        sketches = estimates.with_earlier_sketches(sketches, target.read(table))
+    target.publish([Upsert(table, sketches, ["date"])])
+    return estimates.active_counts(target.read(table))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

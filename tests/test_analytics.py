@@ -190,6 +190,15 @@ def test_stored_sketches_of_earlier_days_still_count(spark, tmp_path):
     ]
 
 
+def test_a_late_message_adds_to_its_days_stored_sketch(spark, tmp_path, store):
+    for senders in (range(100), [500]):
+        messages = [{"id": s, "sender_id": s, "sent_at": "2024-01-01"} for s in senders]
+        counts = queries.approx_active_counts(
+            spark, write_tables(tmp_path, messages=messages), store
+        )
+    assert tuples(counts.where("grain = 'day'"), "unique_users") == [(101,)]
+
+
 def test_estimated_price_quantiles_are_close_in_rank(spark, large_dir):
     exact = run_sql(
         large_dir,
