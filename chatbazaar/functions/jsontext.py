@@ -6,6 +6,7 @@ A value of another type becomes null and costs nothing else in its record.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column
@@ -20,15 +21,40 @@ LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
+# Spark's parser refuses longer numbers. It also has limits on names and strings, from this size on.
+MAX_NUMBER_CHARACTERS = 1_000
+SMALLEST_TEXT_LIMIT = 50_000
+
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+# Tags the numbers that `quote_numbers` has turned into strings.
+_NUMBER_TAG = uuid.uuid4().hex
+
 
 def parse_sealed(text: Column) -> Column:
     """Parse the text as the first element of an array whose second is the text's checksum.
 
     Spark's parser stops after the first value and ignores the rest. Inside the array, trailing
     content either is an error or displaces the checksum, which `unseal` then misses.
+
+    Size never makes valid JSON pass as malformed. A text that fails is tried again with each run of
+    digits cut to 400, which changes no value of any declared type. If it is valid but for strings
+    that the parser cannot hold, the job fails instead of losing the record.
     """
     checksum = F.xxhash64(text).cast("string")
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]")))
+    sealed = F.concat(F.lit("["), text, F.lit(","), checksum, F.lit("]"))
+    long_digits = rf'\G((?:{_STRING}|[^"\d]++|\d{{1,400}}+(?!\d))*+\d{{400}})\d++'
+    shortened = F.regexp_replace(sealed, long_digits, "$1")
+    skeleton = F.regexp_replace(shortened, rf'\G([^"]*+){_STRING}', '$1""')
+    size = F.octet_length(text)
+    too_large = (size > SMALLEST_TEXT_LIMIT) & F.try_parse_json(skeleton).isNotNull()
+    complaint = F.concat(
+        F.lit("valid JSON beyond the parser's size limits: "), F.left(text, F.lit(80))
+    )
+    return F.coalesce(
+        F.try_parse_json(sealed),
+        F.when(size > MAX_NUMBER_CHARACTERS, F.try_parse_json(shortened)),
+        F.when(too_large, F.raise_error(complaint)),
+    )
 
 
 def unseal(sealed: Column, text: Column, sql_type: str) -> Column:
@@ -71,6 +97,17 @@ def read_as(value: Column, sql_type: str) -> Column:
     return F.when(json_type == sql_type.upper(), value.try_cast(sql_type))
 
 
+def quote_numbers(json_text: Column) -> Column:
+    """Turn every number into a tagged string, so that no reader passes it through a double."""
+    number = rf'\G((?:{_STRING}|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
+    return F.regexp_replace(json_text, number, f'$1"{_NUMBER_TAG}$2"')
+
+
+def unquote_numbers(json_text: Column) -> Column:
+    """Undo `quote_numbers`, also for a lone number that a reader has stripped of its quotes."""
+    return F.regexp_replace(json_text, f'"?{_NUMBER_TAG}([^"]*+)"?', "$1")
+
+
 def unescape_surrogates(json_text: Column) -> Column:
     """Write characters such as emoji, which Spark's JSON writer escapes, as themselves again."""
     pair = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
 from chatbazaar.files import RunFolder
-from chatbazaar.functions.jsontext import unescape_surrogates
+from chatbazaar.functions.jsontext import quote_numbers, unescape_surrogates, unquote_numbers
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.keyed import latest_per_key
 from chatbazaar.schemas import CHAT_MESSAGES
@@ -137,15 +137,18 @@ def read_listing_pages(spark: SparkSession, data_dir: str, store: str | None = N
 def _record_texts(pages: DataFrame) -> DataFrame:
     """Each element of each good response as JSON text.
 
-    Objects are taken from the text rather than from variants, which reorder keys and turn 1.0
-    into 1.
+    Elements are taken from the text rather than from variants, which reorder keys and round
+    numbers. Only a string needs its variant, as the text reader drops its quotes.
     """
 
     def as_text(value: Column, text: Column) -> Column:
         is_object = value.try_cast(record_type([])).isNotNull()
-        return F.when(is_object, text).otherwise(F.coalesce(F.to_json(value), F.lit("null")))
+        is_string = ~is_object & (F.schema_of_variant(value) == "STRING")
+        exact = F.coalesce(unquote_numbers(text), F.lit("null"))
+        return F.when(is_string, F.to_json(value)).otherwise(exact)
 
-    records = F.zip_with("items", F.from_json("body", "items array<string>")["items"], as_text)
+    texts = F.from_json(quote_numbers(F.col("body")), "items array<string>")["items"]
+    records = F.zip_with("items", texts, as_text)
     return (
         api.parse_responses(pages, element_type="variant")
         .select("resource", "fetch_id", F.posexplode(records).alias("position", "record"))

@@ -77,7 +77,7 @@ def refresh_stored_insights(spark: SparkSession, store: str | None = None) -> Da
 
 
 def insights_refresh(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
-    """Load the five analytic tables behind the insights, refresh those and return them stacked.
+    """Rebuild the five analytic tables behind the insights, refresh those and return them stacked.
 
     The insights are the 20 users and the 20 chats with most messages, and copies of the type, hour
     and day tables. They are made from what is stored, in the given `store` or that of
@@ -87,7 +87,7 @@ def insights_refresh(spark: SparkSession, data_dir: str, store: str | None = Non
     target = open_store(spark, store or spark.conf.get(STORE_SETTING, None))
     Load(target).run(
         lambda load: [
-            load.merge(ANALYTIC_TABLES[name], rows)
+            load.replace(ANALYTIC_TABLES[name], rows)
             for name, rows in analytic_tables(resources, SOURCES).items()
         ]
     )

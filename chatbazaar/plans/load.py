@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.numbers import or_zero
 from chatbazaar.operators.frames import one_row, stack_tagged, with_every_group
-from chatbazaar.operators.keyed import upsert
+from chatbazaar.operators.joins import with_key_not_in
 from chatbazaar.schemas import ANALYTIC_TABLES, ETL_RUNS, MARKETPLACE_HISTORY, Table
-from chatbazaar.scratch import scratch_scope
-from chatbazaar.stores import Append, Replace, Store, Write
+from chatbazaar.scratch import materialize, scratch_scope
+from chatbazaar.session import run_together
+from chatbazaar.stores import Append, Replace, Store, Upsert, Write
 
 log = logging.getLogger(__name__)
 
@@ -85,6 +87,10 @@ class Load:
         this_run = self.store.read(ETL_RUNS.name).where(F.col("run_id") == self.run_id)
         return not this_run.where(F.col("status") == SUCCESS).isEmpty()
 
+    def record_success(self, notes: str) -> None:
+        """Audit a run that has published its tables by itself, as a stream does."""
+        self._publish([], SUCCESS, notes)
+
     def record_failure(self, error: Exception) -> None:
         """Audit a failure without letting a broken store hide the error that caused it."""
         try:
@@ -95,20 +101,28 @@ class Load:
     def merge(self, table: Table, rows: DataFrame, insert_only: Sequence[str] = ()) -> Write:
         """Upsert by the table's key. `updated_at` keeps the time at which a row first appeared.
 
-        A batch result touches nearly every key, so the merged table is written whole.
+        Only the rows that are new or differ from the stored ones are written.
         """
-        merged = self._stamped(table, rows)
+        changed, fixed = self._stamped(table, rows), ["updated_at", *insert_only]
         if table.name in self.store.tables():
-            current = self.store.read(table.name)
-            merged = upsert(current, merged, table.key, ["updated_at", *insert_only])
-        return Replace(table.name, merged, table.key)
+            compared = [name for name in table.columns if name not in fixed]
+            changed = materialize(with_key_not_in(changed, self.store.read(table.name), compared))
+        return Upsert(table.name, changed, table.key, fixed)
+
+    def replace(self, table: Table, rows: DataFrame) -> Write:
+        """Make `rows` the whole table, so that no earlier row stays."""
+        return Replace(table.name, self._stamped(table, rows), table.key)
 
-    def add_to_history(self, totals: DataFrame) -> Write:
-        """Append the run's marketplace totals, under the id of its audit row."""
+    def add_to_history(self, totals: DataFrame, keep: bool = True) -> Write:
+        """Append the run's marketplace totals under the id of its audit row, or start anew."""
         row = totals.withColumns({"id": F.lit(self._serial()), "run_id": F.lit(self.run_id)})
+        if not keep:
+            return self.replace(MARKETPLACE_HISTORY, row)
         return Append(MARKETPLACE_HISTORY.name, self._stamped(MARKETPLACE_HISTORY, row))
 
-    def all_tables(self, results: Mapping[str, DataFrame], rebuild: bool = False) -> list[Write]:
+    def all_tables(
+        self, results: Mapping[str, DataFrame], rebuild: bool = False, keep_history: bool = True
+    ) -> list[Write]:
         """Merge the twelve keyed tables, or with `rebuild` replace them, and extend the history."""
         missing = sorted(set(ANALYTIC_TABLES) - set(results))
         if missing:
@@ -116,12 +130,11 @@ class Load:
 
         def write(table: Table, rows: DataFrame) -> Write:
             if table is MARKETPLACE_HISTORY:
-                return self.add_to_history(rows)
-            if rebuild:
-                return Replace(table.name, self._stamped(table, rows), table.key)
-            return self.merge(table, rows)
+                return self.add_to_history(rows, keep_history)
+            return self.replace(table, rows) if rebuild else self.merge(table, rows)
 
-        return [write(table, results[name]) for name, table in ANALYTIC_TABLES.items()]
+        writes = [partial(write, table, results[name]) for name, table in ANALYTIC_TABLES.items()]
+        return run_together(self.store.spark, writes)
 
     def _stamped(self, table: Table, rows: DataFrame | None) -> DataFrame:
         if rows is None:

@@ -17,8 +17,6 @@ from chatbazaar.session import is_set
 FIELD_TYPES = {name: kind for table in RESOURCES.values() for name, kind in table.columns.items()}
 
 _REPEATED_KEYS_SETTING = "spark.sql.variant.allowDuplicateKeys"
-# Between these sizes per core, an input is worth parsing in parallel but is read by few tasks.
-_BYTES_PER_CORE = (100_000, 2_000_000)
 
 
 def with_parsed_json(rows: DataFrame, name: str, text: Column, sql_type: str) -> DataFrame:
@@ -49,9 +47,12 @@ def typed_fields(fields: Iterable[str]) -> list[Column]:
 
 
 def _on_all_cores(rows: DataFrame) -> DataFrame:
-    """Spread out an input too small to be split for reading, since parsing costs far more."""
+    """Spread out an input that fewer tasks than cores would read, since parsing costs far more."""
     if rows.isStreaming:
         return rows
-    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile, splittable = _BYTES_PER_CORE
-    return rows.repartition(cores) if worthwhile < size / cores < splittable else rows
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    # Spark reads no piece of a file smaller than the cost of opening one.
+    smallest_piece = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    tasks = estimated_bytes(rows) / smallest_piece
+    return rows.repartition(cores) if tasks < cores else rows

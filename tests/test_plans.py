@@ -4,16 +4,28 @@ from __future__ import annotations
 
 import json
 import uuid
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
 
 from chatbazaar.errors import ValidationError
 from chatbazaar.files import RunFolder
-from chatbazaar.plans import backfill, browse, etl, export, extract, ingest, insights, transform
+from chatbazaar.plans import (
+    backfill,
+    browse,
+    documents,
+    etl,
+    export,
+    extract,
+    ingest,
+    insights,
+    transform,
+)
+from chatbazaar.plans.load import Load
 from chatbazaar.schemas import ANALYTIC_TABLES, MAIN_RESOURCES, RESOURCES
 from chatbazaar.session import overridden
-from chatbazaar.sources.lines import line_records, read_line_files
+from chatbazaar.sources.lines import line_records, parse_lines, read_line_files
 from chatbazaar.sources.tables import open_tables
 from chatbazaar.stores import open_store
 from tests.support import (
@@ -101,13 +113,78 @@ def test_a_database_receives_the_same_tables_as_a_folder(spark, tiny_dir, store)
 
 
 def test_insights_leave_no_earlier_rows(spark, tmp_path, store):
-    for first in (100, 0):
-        users = [
-            {"id": n, "username": f"u{n}", "is_active": True} for n in range(first, first + 25)
-        ]
-        insights.insights_refresh(spark, write_tables(tmp_path / str(first), users=users), store)
-    top_users = open_store(spark, store).read("spark_top_users")
-    assert tuples(top_users) == [(n + 1, f"u{n}", 0) for n in range(20)]
+    for name, day, kind in (("gone", "2024-01-01T05:00", "image"), ("new", "2024-02-02", "text")):
+        key = len(name)
+        data_dir = write_tables(
+            tmp_path / name,
+            users=[{"id": n, "username": f"u{n}", "is_active": n == key} for n in (3, 4)],
+            chats=[{"id": key, "name": name}],
+            messages=[dict(id=key, sender_id=key, chat_id=key, sent_at=day, message_type=kind)],
+        )
+        refreshed = insights.insights_refresh(spark, data_dir, store)
+    assert tuples(refreshed, "label") == [("00",), ("2024-02-02",), ("new",), ("text",), ("u3",)]
+
+
+def test_a_second_load_stages_only_the_rows_that_changed(spark):
+    database = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    table, staged = ANALYTIC_TABLES["hourly_message_stats"], []
+    for rows in ([(1, 5), (2, 5)], [(1, 5), (2, 6), (3, 1)]):
+        load = Load(database)
+        write = load.merge(table, frame(spark, "hour int, total_messages bigint", rows))
+        staged.append((load.started_at, tuples(write.rows, "hour")))
+        load.commit([write])
+    (first, _), (second, hours) = staged
+    assert hours == [(2,), (3,)]
+    assert tuples(database.read(table.name)) == [(1, 5, first), (2, 6, first), (3, 1, second)]
+
+
+def test_extracted_numbers_keep_every_digit(spark, tmp_path, work_dir):
+    numbers = "12345678901234567.89, 1e400, 1.00499999999999999999, -0.0"
+    body = f'{{"items": [{{"id": 1,\n "n\\"7": [{numbers}], "s": "1.50\\\\"}}, 2.50, [1.10], "3"]}}'
+    data_dir = write_tables(
+        tmp_path, api_pages=[{"fetch_id": 1, "resource": "users", "body": body}]
+    )
+    extract.extract_pages_to_ndjson(spark, data_dir, str(work_dir), "7")
+    lines = written_lines(work_dir / "run-7" / "lines")
+    exact = partial(json.loads, parse_float=lambda digits: ("number", digits))
+    assert [exact(text)["data"] for text in lines] == exact(body)["items"]
+
+
+def test_size_never_makes_a_valid_line_malformed(spark, tmp_path):
+    long_number = line(0, "users", id=1, n=10**1_200, username="%s")["line"]
+    lines = [
+        long_number % ("9" * 500), long_number[:-1], line(0, "users", bio="x" * 60_000)["line"][:-1]
+    ]
+    numbered = [{"line_no": n, "line": text} for n, text in enumerate(lines)]
+    parsed = parse_lines(frame(spark, "line_no bigint, line string", numbered), ["username"])
+    assert tuples(parsed.selectExpr("line_no", "reason", "string(data.username)")) == [
+        (0, None, "9" * 500),
+        (1, "malformed", None),
+        (2, "malformed", None),
+    ]
+    huge = line(1, "messages", id=1, content="x" * 21_000_000)
+    with pytest.raises(Exception, match="size limits"):
+        tuples(ingest.ndjson_quarantine(spark, write_tables(tmp_path, extract_lines=[huge])))
+
+
+def test_detail_documents_continue_in_parts_and_a_rerun_replaces_them(spark, tmp_path, work_dir):
+    documents.export_detail_documents(
+        spark, write_tables(tmp_path, chats=[{"id": 9}]), str(work_dir)
+    )
+    data_dir = write_tables(
+        tmp_path,
+        users=[{"id": n} for n in range(501)],
+        chats=[{"id": 1, "name": ""}],
+        chat_members=[{"chat_id": 1, "user_id": n} for n in range(-5, 501)],
+        marketplace_items=[{"id": 1, "price": "2.50", "image_urls": '["a"]'}],
+    )
+    documents.export_detail_documents(spark, data_dir, str(work_dir))
+    read = partial(documents.read_detail_documents, spark, str(work_dir))
+    assert tuples(read("chats"), "part", "name", "members.id") == [
+        (part + 1, "", list(range(501))[250 * part :][:250]) for part in range(3)
+    ]
+    listings = tuples(read("marketplace_items"), "price", "image_urls", "message")
+    assert listings == [(2.5, ["a"], None)]
 
 
 def test_extracted_lines_keep_their_values_and_a_rerun_replaces_them(spark, tmp_path, work_dir):
