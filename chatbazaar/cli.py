@@ -11,6 +11,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,21 +19,32 @@ from chatbazaar.analytics import queries as analytics
 from chatbazaar.graph import queries as graph
 from chatbazaar.maintenance import jobs as maintenance
 from chatbazaar.models import jobs as models
-from chatbazaar.plans import backfill, browse, etl, export, extract, ingest, insights, transform
+from chatbazaar.plans import (
+    backfill,
+    browse,
+    cycle,
+    documents,
+    etl,
+    export,
+    extract,
+    ingest,
+    insights,
+    transform,
+)
 from chatbazaar.quality import queries as quality
 from chatbazaar.serving import queries as serving
 from chatbazaar.session import build_session
 from chatbazaar.streaming import jobs as streaming
 
-_PLANS = (etl, extract, transform, backfill, insights, ingest, export, browse)
+_PLANS = (etl, extract, transform, backfill, insights, ingest, export, documents, cycle, browse)
 _MODULES = (*_PLANS, analytics, serving, maintenance, quality, streaming, graph, models)
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
+def commands(modules: Sequence[ModuleType] = _MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the job modules that take a session and return a DataFrame."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -42,11 +54,11 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = _MODULES) -> argparse.ArgumentParser:
     """One subcommand per job, whose parameters without a default are positional."""
     parser = argparse.ArgumentParser(prog="chatbazaar", description="Run a job or report on Spark.")
     subparsers = parser.add_subparsers(metavar="JOB", required=True)
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         doc = inspect.getdoc(function)
         command = subparsers.add_parser(name, help=doc.splitlines()[0], description=doc)
         hints = typing.get_type_hints(function)
@@ -58,9 +70,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = _MODULES) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(modules).parse_args(arguments))
     job, save, show = (options.pop(name) for name in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chatbazaar").setLevel(logging.INFO)

@@ -4,8 +4,8 @@ The service decides requests one at a time. These jobs reach the same decisions
 aggregates, by two conventions:
 
 * Every pending request has a `step`, its place in time order.
-* A table may have a `removed_at` column with the step at which each row disappears. A request sees
-  the rows that are not removed before its own step.
+* A table may have a `removed_at` column with the step at which each row disappears, and a
+  `born_at` with the step that creates it. A request sees the rows that are there at its own step.
 
 A `decide_*` function adds the `outcome` of each request. Other functions turn accepted requests
 into rows. `RequestLedger` publishes those together with the outcomes.

@@ -5,7 +5,9 @@ tables, the outcomes and the refused requests in the folder `store`. Jobs that s
 on each other's changes. Without a store they work in the session's scratch space.
 
 Requests take effect in the order of their time, then their id. A request gets the first outcome
-that applies, in the order in which a job names them, and is never applied again by a rerun.
+that applies, in the order in which a job names them, and never takes effect twice. One that is
+logged late still takes effect in its place, and the requests after it are decided again. Any report
+can read the result: give it the store in place of the data folder.
 """
 
 from __future__ import annotations
@@ -15,19 +17,18 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatbazaar import schemas
 from chatbazaar.errors import ValidationError
 from chatbazaar.functions.numbers import or_zero
-from chatbazaar.maintenance import categories, chats, listings, profiles, users
-from chatbazaar.maintenance.cascade import DELETE_KINDS, Cascade, describe_effects
+from chatbazaar.maintenance import categories, listings, profiles, repair, users
+from chatbazaar.maintenance.batches import CASCADING, DELETION_EFFECTS, catch_up, replay
 from chatbazaar.maintenance.decisions import is_accepted
-from chatbazaar.maintenance.ledger import SIGNUP, RequestLedger, upserts
-from chatbazaar.maintenance.replay import replay
+from chatbazaar.maintenance.ledger import OUTCOMES, SIGNUP, RequestLedger, highest_id_mark
 from chatbazaar.operators.frames import stack
 from chatbazaar.quality.tables import repeated_values
-from chatbazaar.scratch import materialize
+from chatbazaar.schemas import OPERATIONAL_TABLES, USERS
+from chatbazaar.scratch import scratch_scope
 from chatbazaar.sources.tables import open_tables
-from chatbazaar.stores import Append, Replace, open_store
+from chatbazaar.stores import Replace, Store, open_store
 
 
 def append_users(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -37,12 +38,7 @@ def append_users(spark: SparkSession, data_dir: str, store: str | None = None) -
     'exists' if a user has its username or email, and 'taken' if an earlier added signup has. A
     refused signup reserves nothing. Returns each outcome, with the new user's id if 'added'.
     """
-    ledger = RequestLedger(spark, data_dir, store)
-    # The stored users may come from a bulk import rather than from the source.
-    in_use = (ledger.source.users, ledger.tables.users)
-    decided = users.decide_signups(ledger.pending(SIGNUP), ledger.tables.users)
-    decided = ledger.with_new_ids(decided, SIGNUP, [rows.select("id") for rows in in_use])
-    ledger.commit([decided], [Append("users", users.new_users(decided))])
+    ledger = catch_up(RequestLedger(spark, data_dir, store), SIGNUP)
     return ledger.outcomes(SIGNUP).selectExpr(
         "request_id AS signup_id", "outcome", "new_id AS user_id"
     )
@@ -55,15 +51,8 @@ def append_chats(spark: SparkSession, data_dir: str, store: str | None = None) -
     'bad_members' if one is null, repeated or unknown. The first member is the creator. Returns each
     outcome, with the creator, member count and new id if 'added'.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "create_chat"
-    in_use = [ledger.source.chats.select("id"), ledger.source.chat_members.select("chat_id")]
-    decided = chats.decide_chats(ledger.pending(kind), ledger.tables.users)
-    decided = ledger.with_new_ids(decided, kind, in_use)
-    writes = [
-        Append("chats", chats.new_chats(decided)),
-        Append("chat_members", chats.new_members(decided)),
-    ]
-    ledger.commit([decided], writes)
+    kind = "create_chat"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).selectExpr(
         "request_id", "outcome", "created_by", "members_added", "new_id AS chat_id"
     )
@@ -76,10 +65,8 @@ def append_messages(spark: SparkSession, data_dir: str, store: str | None = None
     'unknown_chat' and an 'unknown_user'. Senders need not be members, and a post sent twice is
     added twice. Returns each outcome, with the type, time and new id if 'added'.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "create_message"
-    decided = chats.decide_messages(ledger.pending(kind), ledger.tables.chats, ledger.tables.users)
-    decided = ledger.with_new_ids(decided, kind, [ledger.source.message_copies.select("id")])
-    ledger.commit([decided], [Append("messages", chats.new_messages(decided))])
+    kind = "create_message"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).selectExpr(
         "request_id", "outcome", "message_type", "sent_at", "new_id AS message_id"
     )
@@ -93,14 +80,8 @@ def create_listings(spark: SparkSession, data_dir: str, store: str | None = None
     an earlier request got the message. A new listing is active and belongs to the message's sender.
     Returns each outcome, with the seller and the terms if 'added'.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "create_listing"
-    tables = ledger.tables
-    screened = listings.screen_new_listings(
-        ledger.pending(kind), tables.message_copies, tables.chats, tables.listings
-    )
-    decided = listings.decide_new_listings(screened, tables.categories)
-    decided = ledger.with_new_ids(decided, kind, [ledger.source.listings.select("id")])
-    ledger.commit([decided], [Append("marketplace_items", listings.new_listings(decided))])
+    kind = "create_listing"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).select(
         "request_id", "outcome", "seller_id", "currency", "is_negotiable", "image_count"
     )
@@ -113,11 +94,8 @@ def patch_listings(spark: SparkSession, data_dir: str, store: str | None = None)
     missing or a sent title, price or status is bad. `updates_applied` counts a listing's accepted
     updates.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "update_listing"
-    before = ledger.tables.listings
-    decided = materialize(listings.decide_updates(ledger.pending(kind), before))
-    changed = listings.updated_listings(before, decided)
-    ledger.commit([decided], upserts({"marketplace_items": changed}))
+    kind = "update_listing"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     after = ledger.tables.listings.select("id", *listings.PATCHABLE_FIELDS, "sold_at")
     return _with_update_counts(after, ledger.outcomes(kind), "item_id")
 
@@ -128,10 +106,8 @@ def append_categories(spark: SparkSession, data_dir: str, store: str | None = No
     A name is 'invalid' unless it has 1 to 100 characters. It 'exists' if a category has it, and is
     a 'repeat' if an earlier request got it. Returns each outcome, with the new id if 'added'.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "create_category"
-    decided = categories.decide_new_categories(ledger.pending(kind), ledger.tables.categories)
-    decided = ledger.with_new_ids(decided, kind, [ledger.source.categories.select("id")])
-    ledger.commit([decided], [Append("marketplace_categories", categories.new_categories(decided))])
+    kind = "create_category"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).selectExpr(
         "request_id", "name", "outcome", "new_id AS category_id"
     )
@@ -144,11 +120,8 @@ def patch_categories(spark: SparkSession, data_dir: str, store: str | None = Non
     if it sends a name that is invalid or belongs to another category at that moment.
     `updates_applied` counts a category's accepted updates.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "update_category"
-    before = ledger.tables.categories
-    decided = categories.decide_naming(ledger.pending(kind), before)
-    changed = categories.updated_categories(before, decided)
-    ledger.commit([decided], upserts({"marketplace_categories": changed}))
+    kind = "update_category"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     after = ledger.tables.categories.select("id", *categories.PATCHABLE_FIELDS)
     return _with_update_counts(after, ledger.outcomes(kind), "category_id")
 
@@ -160,14 +133,8 @@ def delete_categories(spark: SparkSession, data_dir: str, store: str | None = No
     of any status block it. Returns each outcome with the number of blocking listings or removed
     links.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "delete_category"
-    tables = ledger.tables
-    stock = categories.stock_changes(tables.listings)
-    decided = categories.decide_deletions(ledger.pending(kind), tables.categories, stock)
-    decided = materialize(categories.with_links_removed(decided, tables.seller_categories))
-    cascade = Cascade(tables, {schemas.CATEGORIES.name: categories.deleted_categories(decided)})
-    affected = [schemas.CATEGORIES, schemas.SELLER_CATEGORIES]
-    ledger.commit([decided], upserts(cascade.changes_to(affected)))
+    kind = "delete_category"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).select(
         "request_id", "category_id", "outcome", "blocking_items", "links_removed"
     )
@@ -188,21 +155,8 @@ def append_seller_profiles(
     of an earlier one. Unknown categories are dropped without refusing it. Returns each outcome,
     with the linked categories and the new id if 'added'.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "create_profile"
-    tables, source = ledger.tables, ledger.source
-    decided = profiles.decide_new_profiles(
-        ledger.pending(kind), tables.users, tables.seller_profiles, tables.categories
-    )
-    in_use = [
-        source.seller_profiles.select("id"),
-        source.seller_categories.select("seller_profile_id"),
-    ]
-    decided = ledger.with_new_ids(decided, kind, in_use)
-    writes = [
-        Append("seller_profiles", profiles.new_profiles(decided)),
-        Append("seller_categories", profiles.new_links(decided)),
-    ]
-    ledger.commit([decided], writes)
+    kind = "create_profile"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     return ledger.outcomes(kind).selectExpr(
         "request_id", "user_id", "outcome", "linked_categories", "new_id AS profile_id"
     )
@@ -217,16 +171,9 @@ def patch_seller_profiles(
     list of categories, even an empty one, replaces all links by those of its entries that exist.
     `updates_applied` counts a profile's accepted updates.
     """
-    ledger, kind = RequestLedger(spark, data_dir, store), "update_profile"
+    kind = "update_profile"
+    ledger = catch_up(RequestLedger(spark, data_dir, store), kind)
     tables = ledger.tables
-    decided = profiles.decide_updates(
-        ledger.pending(kind), tables.seller_profiles, tables.categories
-    )
-    changes = {
-        "seller_profiles": profiles.updated_profiles(tables.seller_profiles, decided),
-        "seller_categories": stack(profiles.replaced_links(tables.seller_categories, decided)),
-    }
-    ledger.commit([decided], upserts(changes))
     linked = tables.seller_categories.groupBy(F.col("seller_profile_id").alias("id")).agg(
         F.sort_array(F.collect_list("category_id")).alias("linked")
     )
@@ -243,15 +190,7 @@ def cascade_deletes(spark: SparkSession, data_dir: str, store: str | None = None
     category links. A chat outlives its creator and only loses that pointer. Each affected row is
     reported once, by table and key, as 'deleted' or 'creator_cleared'.
     """
-    ledger = RequestLedger(spark, data_dir, store)
-    requests = ledger.pending(*DELETE_KINDS)
-    if "deletion_effects" not in ledger.store.tables() or not requests.isEmpty():
-        cascade = Cascade.of_requests(requests, ledger.tables)
-        affected = [t for t in schemas.OPERATIONAL_TABLES.values() if t is not schemas.CATEGORIES]
-        changes = cascade.changes_to(affected)
-        effects = Append("deletion_effects", describe_effects(changes))
-        ledger.commit([cascade.decide(requests)], [*upserts(changes), effects])
-    return ledger.store.read("deletion_effects")
+    return catch_up(RequestLedger(spark, data_dir, store), CASCADING).store.read(DELETION_EFFECTS)
 
 
 def replay_request_log(
@@ -264,6 +203,8 @@ def replay_request_log(
     """Apply all signups and write requests in time order to the eight operational tables.
 
     Progress is published every `instalment_days` of the log, and a restart continues from there.
+    A new row's id is the highest that the source tables use for its kind, plus the request's place
+    among all signups and write requests, so later requests in the same log can name it.
     Returns each request's outcome and the id of the row that it created, if any.
     """
     ledger = RequestLedger(spark, data_dir, store)
@@ -277,7 +218,8 @@ def bulk_user_import(spark: SparkSession, data_dir: str, store: str | None = Non
     Where `append_users` refuses, this repairs: text is cut to fit, phone numbers are reduced to
     digits, and repeats of a username get '_1', '_2' and so on. A row is `loaded`, under its
     signup's id, if it is complete and no earlier row has its username or email. The others go to
-    `refused_signups`.
+    `refused_signups`. A store to which requests have been applied is refused, as they would be
+    lost.
     """
     decided = users.decide_import(open_tables(spark, data_dir).signups)
     loaded = users.new_users(decided.withColumn("new_id", F.col("signup_id")))
@@ -285,15 +227,42 @@ def bulk_user_import(spark: SparkSession, data_dir: str, store: str | None = Non
     target = open_store(spark, store)
     if "users" in target.tables() and "refused_signups" not in target.tables():
         raise ValidationError("the store already has users that were not imported")
-    target.publish([Replace("users", loaded), Replace("refused_signups", refused)])
-    stored = target.read("users")
-    if not stack(repeated_values(stored, field) for field in users.UNIQUE_FIELDS).isEmpty():
+    _require_no_requests(target)
+    if not stack(repeated_values(loaded, field) for field in users.UNIQUE_FIELDS).isEmpty():
         raise ValidationError("the imported users repeat a username or an email")
+    highest = {highest_id_mark(USERS): loaded.agg(F.max("id")).first()[0] or 0}
+    target.publish([Replace("users", loaded), Replace("refused_signups", refused)], highest)
     return decided.select(
         "signup_id", "username", "email", "full_name", "phone_number", is_accepted().alias("loaded")
     )
 
 
+def repair_operational_tables(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
+    """Store the eight tables with their unique and foreign keys mended; returns the changes.
+
+    A row is removed as a 'duplicate' if any row with a lower id shares a unique value with it, and
+    as an 'orphan' if a row that it needs is missing or removed. An optional pointer to such a row
+    is 'cleared'. The tables are verified, and then published together with `repairs`, which keeps
+    each removed row whole. Copies of a message become one row, and are no change.
+    """
+    target = open_store(spark, store)
+    _require_no_requests(target)
+    with scratch_scope(spark):
+        judged = repair.judge_tables(open_tables(spark, data_dir))
+        repaired = repair.kept(judged)
+        repair.require_consistent(repaired)
+        writes = [Replace(t.name, repaired.read(t), t.key) for t in OPERATIONAL_TABLES.values()]
+        target.publish([*writes, Replace("repairs", repair.changes(judged))])
+    return target.read("repairs").drop("record")
+
+
+def _require_no_requests(store: Store) -> None:
+    if OUTCOMES.name in store.tables():
+        raise ValidationError("requests have been applied to this store; load into a new one")
+
+
 def _with_update_counts(rows: DataFrame, outcomes: DataFrame, key: str) -> DataFrame:
     counts = outcomes.where(is_accepted()).groupBy(F.col(key).alias("id")).count()
     counted = rows.join(counts, "id", "left")

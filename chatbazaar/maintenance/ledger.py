@@ -2,22 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from datetime import datetime
+from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chatbazaar import schemas
+from chatbazaar.errors import ValidationError
 from chatbazaar.functions.jsontext import LOSSLESS_JSON
 from chatbazaar.maintenance.decisions import is_accepted, when_added
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup
 from chatbazaar.operators.ordering import numbered
-from chatbazaar.schemas import API_REQUESTS, OPERATIONAL_TABLES, SIGNUPS, Table
+from chatbazaar.schemas import API_REQUESTS, FOREIGN_KEYS, OPERATIONAL_TABLES, SIGNUPS, Table
 from chatbazaar.scratch import materialize, scratch_path
 from chatbazaar.session import run_together
-from chatbazaar.sources.tables import Tables, open_tables
+from chatbazaar.sources.database import is_database
+from chatbazaar.sources.tables import SOURCE_MARK, open_tables, stored_tables
 from chatbazaar.stores import (
     Append,
     FolderStore,
@@ -29,8 +32,18 @@ from chatbazaar.stores import (
 )
 
 SIGNUP = "signup"
-
-# One row per decided request. The columns after `new_id` are filled by the kinds that have them.
+# The kinds of request that create rows, with their table.
+CREATED_TABLES = {
+    SIGNUP: schemas.USERS,
+    "create_chat": schemas.CHATS,
+    "create_message": schemas.MESSAGES,
+    "create_listing": schemas.LISTINGS,
+    "create_category": schemas.CATEGORIES,
+    "create_profile": schemas.SELLER_PROFILES,
+}
+
+# One row per decided request, with the job that decided it and the store version that it saw.
+# The columns after `new_id` are filled by the kinds that have them.
 OUTCOMES = Table(
     "request_outcomes",
     key=("kind", "request_id"),
@@ -38,6 +51,8 @@ OUTCOMES = Table(
         "kind": "string",
         "request_id": "bigint",
         "received_at": "timestamp",
+        "job": "string",
+        "basis": "bigint",
         "outcome": "string",
         "new_id": "bigint",
         "user_id": "bigint",
@@ -60,75 +75,147 @@ OUTCOMES = Table(
 )
 QUARANTINE = "refused_requests"
 
+# Ids whose rows were undone for a late request. Only their own requests can get them again.
+_RESERVED_IDS = "reserved_ids"
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+# Decided requests, and the changes that they cause.
+Publication = tuple[Sequence[DataFrame], Sequence[Append | Upsert]]
+
 
 class RequestLedger:
     """The operational tables as requests have changed them.
 
     A table is read from the source until its first change, which stores a copy. From then on only
     changed rows are written. Tables, outcomes and refused requests are always published together.
-    A request with an outcome is never pending again, so reruns and restarts apply nothing twice.
+    A request with an outcome is not pending, so reruns and restarts apply nothing twice.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, store: str | None = None):
         self.source = open_tables(spark, data_dir)
         self.store = FolderStore(spark, store or scratch_path(spark, "operational"))
-        self.tables = Tables(self._read)
+        self.tables = stored_tables(self.store, self.source)
+        # A database URL may hold credentials, so it is not noted.
+        self._source_mark = {} if is_database(data_dir) else {SOURCE_MARK: str(data_dir)}
+        self._reserved = self._stored_reservations()
+
+    def has_run(self, job: str) -> bool:
+        return self.store.mark(f"job:{job}") is not None
 
-    def undecided(self, kinds: Sequence[str]) -> DataFrame:
+    def undecided(self, kinds: Sequence[str], before: datetime | None = None) -> DataFrame:
         """The requests of the given kinds that have no outcome yet. Signups are kind 'signup'."""
-        logs = []
-        if SIGNUP in kinds:
-            signups = self.source.signups.withColumnRenamed("signup_id", "request_id")
-            logs.append(signups.withColumn("kind", F.lit(SIGNUP)))
-        if set(kinds) - {SIGNUP}:
-            logs.append(self.source.api_requests.where(F.col("kind").isin(*kinds)))
-        return stack(logs).join(self.outcomes(*kinds), list(OUTCOMES.key), "left_anti")
+        requests = self._logged(kinds).join(self.outcomes(*kinds), list(OUTCOMES.key), "left_anti")
+        return requests if before is None else requests.where(F.col("received_at") < F.lit(before))
 
-    def pending(self, *kinds: str, before: datetime | None = None) -> DataFrame:
+    def earliest_pending(self, kinds: Sequence[str], before: datetime | None) -> datetime | None:
+        (micros,) = self.undecided(kinds, before).agg(F.unix_micros(F.min("received_at"))).first()
+        return None if micros is None else _EPOCH + timedelta(microseconds=micros)
+
+    def pending(self, kinds: Sequence[str], before: datetime | None = None) -> DataFrame:
         """Undecided requests with their `step`: by time, signups first, then by id."""
-        requests = self.undecided(kinds)
-        if before is not None:
-            requests = requests.where(F.col("received_at") < F.lit(before))
-        order = ["received_at", F.col("kind") != SIGNUP, "request_id"]
-        return numbered(requests, order).withColumnRenamed("position", "step").drop("total")
+        requests = numbered(self.undecided(kinds, before), _time_order())
+        return requests.withColumnRenamed("position", "step").drop("total")
 
     def outcomes(self, *kinds: str) -> DataFrame:
         journal = read_or_empty(self.store, OUTCOMES)
         return journal.where(F.col("kind").isin(*kinds)) if kinds else journal
 
-    def with_new_ids(self, decided: DataFrame, kind: str, in_use: Iterable[DataFrame]) -> DataFrame:
-        """Give added rows a `new_id` above all ids in the one-column frames `in_use`.
+    def go_back_for_late_requests(
+        self, kinds: Sequence[str], before: datetime | None
+    ) -> list[tuple[str, datetime]]:
+        """Undo every publication from the first that overtook a pending request of these kinds.
 
-        Ids follow time order. As with a database sequence, other requests leave gaps, and an id
-        is never handed out twice, even if its row is gone.
+        Returns the job of each and the time before which it had applied all, in the order in which
+        they must be made again. That needs their requests, so the log must still hold them.
+        """
+        if OUTCOMES.name not in self.store.tables():
+            return []
+        place = F.struct(*_time_order())
+        earliest = self.undecided(kinds, before).agg(F.min(place)).scalar()
+        (basis,) = self.outcomes(*kinds).where(place > earliest).agg(F.min("basis")).first()
+        if basis is None:
+            return []
+        undone = self.outcomes().where(F.col("basis") >= basis)
+        end = (F.unix_micros(F.max("received_at")) + 1).alias("end")
+        summary = undone.groupBy("basis", "job").agg(end, F.collect_set("kind").alias("kinds"))
+        publications = sorted(summary.collect())
+        logged = self._logged([kind for row in publications for kind in row.kinds])
+        lost = undone.join(logged, list(OUTCOMES.key), "left_anti").first()
+        if lost:
+            raise ValidationError(
+                f"a late request needs {lost.kind} {lost.request_id} to be decided again, "
+                "but the log no longer holds it"
+            )
+        ids = undone.select(*OUTCOMES.key, "new_id").dropna()
+        self._reserved = ids if self._reserved is None else ids.union(self._reserved)
+        self.store.go_back_to(basis)
+        return [(row.job, _EPOCH + timedelta(microseconds=row.end)) for row in publications]
+
+    def with_origins(self, kind: str) -> DataFrame:
+        """The table that a kind adds to. Rows that it has added before are marked `requested`."""
+        rows = self.tables.read(CREATED_TABLES[kind])
+        if OUTCOMES.name not in self.store.tables():
+            return rows
+        added = self.outcomes(kind).selectExpr("new_id AS id", "true AS requested").dropna()
+        return rows.join(added, "id", "left")
+
+    def with_new_ids(self, decided: DataFrame, kind: str, *pointing: Table) -> DataFrame:
+        """Give added rows a `new_id`: the source's highest id plus the request's place in the log.
+
+        The highest id includes those used by the `pointing` tables, so that none of their orphans
+        is adopted, but never one that a request names. As with a database sequence, other requests
+        leave gaps, and an id is never handed out twice, even if its row is gone.
         """
-        highest = stack(ids.toDF("id") for ids in in_use).agg(F.max("id")).first()[0]
-        floor = max(highest or 0, 0)
+        table = CREATED_TABLES[kind]
+        keys = (key for key in FOREIGN_KEYS if key.target is table and key.table in pointing)
+        columns = [(table, "id"), *((key.table, key.column) for key in keys)]
+        in_use = stack(self.source.read(owner).selectExpr(f"{name} id") for owner, name in columns)
+        imported = self.store.mark(highest_id_mark(table))
+        floor = max(in_use.agg(F.max("id")).first()[0] or 0, imported or 0, 0)
         if OUTCOMES.name in self.store.tables():
             handed_out = F.max(F.when(F.col("kind") == kind, F.col("new_id")))
             steps_taken, last = self.outcomes().agg(F.count("*"), handed_out).first()
             floor = max(floor + steps_taken, last or 0)
-        return when_added(decided, new_id=F.col("step") + floor)
-
-    def commit(self, decisions: Sequence[DataFrame], writes: Sequence[Append | Upsert]) -> None:
+        if self._reserved is None:
+            return when_added(decided, new_id=F.col("step") + floor)
+        reserved = self._reserved.where(F.col("kind") == kind)
+        floor = max(floor, reserved.agg(F.max("new_id")).first()[0] or 0)
+        with_former = decided.join(reserved, list(OUTCOMES.key), "left")
+        return when_added(with_former, new_id=F.coalesce("new_id", F.col("step") + floor))
+
+    def commit(
+        self, job: str, decisions: Sequence[DataFrame], writes: Sequence[Append | Upsert]
+    ) -> None:
         """Publish changes to the tables together with the decisions that caused them."""
         outcomes = (
             decided.select(*(name for name in OUTCOMES.columns if name in decided.columns))
             for decided in decisions
         )
-        spark = self.store.spark
+        spark, basis = self.store.spark, self.store.basis
         journal = stack([OUTCOMES.empty(spark), *outcomes])
-        self.store.publish(
-            [
-                *run_together(spark, [partial(self._on_stored_copy, write) for write in writes]),
-                Append(OUTCOMES.name, OUTCOMES.conform(journal)),
-                Append(QUARANTINE, stack(map(refusals, decisions))),
-            ]
-        )
-
-    def _read(self, table: Table) -> DataFrame:
-        stored = table.name in self.store.tables()
-        return self.store.read(table.name) if stored else self.source.read(table)
+        journal = journal.withColumns({"job": F.lit(job), "basis": F.lit(basis)})
+        writes = [
+            *run_together(spark, [partial(self._on_stored_copy, write) for write in writes]),
+            Append(OUTCOMES.name, OUTCOMES.conform(journal)),
+            Append(QUARANTINE, stack(map(refusals, decisions))),
+        ]
+        if self._reserved is not None:
+            unused = self._reserved.join(journal, self._reserved.columns, "left_anti")
+            writes.append(Replace(_RESERVED_IDS, unused))
+        self.store.publish(writes, {**self._source_mark, f"job:{job}": basis})
+        self._reserved = self._stored_reservations()
+
+    def _stored_reservations(self) -> DataFrame | None:
+        return self.store.read(_RESERVED_IDS) if _RESERVED_IDS in self.store.tables() else None
+
+    def _logged(self, kinds: Sequence[str]) -> DataFrame:
+        logs = []
+        if SIGNUP in kinds:
+            signups = self.source.signups.withColumnRenamed("signup_id", "request_id")
+            logs.append(signups.withColumn("kind", F.lit(SIGNUP)))
+        if set(kinds) - {SIGNUP}:
+            logs.append(self.source.api_requests.where(F.col("kind").isin(*kinds)))
+        return stack(logs)
 
     def _on_stored_copy(self, write: Append | Upsert) -> Write:
         """Turn the first change to a table into a copy of the source with that change made."""
@@ -144,6 +231,11 @@ class RequestLedger:
         return Replace(write.table, table.conform(kept.unionByName(not_removed(changes))))
 
 
+def highest_id_mark(table: Table) -> str:
+    """The mark under which a bulk load notes the highest id that it has put into a table."""
+    return f"highest_id:{table.name}"
+
+
 def upserts(changes: Mapping[str, DataFrame]) -> list[Upsert]:
     """The writes for changed rows of operational tables, given by table name."""
     return [Upsert(name, rows, OPERATIONAL_TABLES[name].key) for name, rows in changes.items()]
@@ -156,3 +248,7 @@ def refusals(decided: DataFrame) -> DataFrame:
     return decided.where(~is_accepted()).select(
         "kind", "request_id", F.col("outcome").alias("reason"), request.alias("request")
     )
+
+
+def _time_order() -> list[Column]:
+    return [F.col("received_at"), (F.col("kind") != SIGNUP).alias("later"), F.col("request_id")]

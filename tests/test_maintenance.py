@@ -6,15 +6,20 @@ import json
 
 import pytest
 
+from chatbazaar.analytics.queries import platform_summary
+from chatbazaar.definitions import sql_definition
 from chatbazaar.errors import ValidationError
 from chatbazaar.maintenance import jobs
 from chatbazaar.maintenance.ledger import QUARANTINE, RequestLedger
 from chatbazaar.maintenance.replay import WRITE_KINDS
+from chatbazaar.plans.cycle import reports_after_replay
+from chatbazaar.plans.etl import analytics_store_rebuild
+from chatbazaar.quality.queries import check_references
 from chatbazaar.schemas import OPERATIONAL_TABLES
 from chatbazaar.stores import FolderStore
 from tests.messy_data import messy_tables
 from tests.one_by_one import OneByOne
-from tests.support import assert_same_rows, at, dicts, request, tuples, write_tables
+from tests.support import assert_same_rows, at, dicts, request, run_sql, tuples, write_tables
 
 JOB_KINDS = {
     jobs.append_users: ["signup"],
@@ -68,6 +73,128 @@ def test_a_job_acts_as_if_one_by_one_and_a_rerun_changes_nothing(spark, messy_di
     assert_as_one_by_one(spark, messy_dir, str(tmp_path), JOB_KINDS[job])
 
 
+@pytest.mark.parametrize("job", JOB_KINDS)
+def test_a_log_that_grows_by_late_requests_ends_like_a_single_run(spark, messy_dir, tmp_path, job):
+    tables, store = messy_tables(seed=1), str(tmp_path / "store")
+    part = {log: tables[log][::2] for log in ("signups", "api_requests")}
+    job(spark, write_tables(tmp_path / "part", **{**tables, **part}), store)
+    columns = ("kind", "request_id", "new_id")
+    first = tuples(RequestLedger(spark, messy_dir, store).outcomes().select(*columns).dropna())
+
+    job(spark, messy_dir, store)
+    assert_as_one_by_one(spark, messy_dir, store, JOB_KINDS[job])
+    last = tuples(RequestLedger(spark, messy_dir, store).outcomes().select(*columns).dropna())
+    ever = {*first, *last}
+    assert len(ever) == len({row[:2] for row in ever}) == len({row[::2] for row in ever})
+
+
+def test_a_late_update_loses_to_a_newer_one_and_other_jobs_keep_their_work(spark, tmp_path, store):
+    def status(number, value, day):
+        return request(number, "update_listing", {"status": value}, item_id=1, received_at=day)
+
+    def folder(name, *requests):
+        return write_tables(tmp_path / name, marketplace_items=[{"id": 1}], api_requests=requests)
+
+    log = [status(1, "sold", "2025-01-02"), request(2, "create_category", {"name": "Lamps"})]
+    late = status(3, "pending", "2025-01-01")
+    jobs.patch_listings(spark, folder("first", *log), store)
+    jobs.append_categories(spark, folder("first", *log), store)
+    with pytest.raises(ValidationError, match="no longer holds"):
+        jobs.patch_listings(spark, folder("rotated", late), store)
+    patched = jobs.patch_listings(spark, folder("grown", *log, late), store)
+    assert tuples(patched, "status", "updates_applied") == [("sold", 2)]
+    categories = FolderStore(spark, store).read("marketplace_categories")
+    assert tuples(categories, "id", "name") == [(2, "Lamps")]
+
+
+def test_a_row_that_two_runs_affect_is_reported_once(spark, tmp_path, store):
+    log = [request(1, "delete_user", user_id=1), request(2, "delete_chat", chat_id=5)]
+    rows = {"users": [{"id": 1}], "chats": [{"id": 5, "created_by": 1}]}
+    for size in (1, 2):
+        data_dir = write_tables(tmp_path / str(size), **rows, api_requests=log[:size])
+        effects = jobs.cascade_deletes(spark, data_dir, store)
+    assert tuples(effects) == [("chats", "5", "deleted"), ("users", "1", "deleted")]
+
+
+def test_requests_can_name_rows_that_the_same_log_creates(spark, tmp_path, store):
+    lamp = {"title": "lamp", "price": 5}
+    # The first signup opens the log and the highest user id is 10, so that account gets id 11.
+    story = [
+        (request(2, "create_message", {"content": "early"}, user_id=11, chat_id=3), "unknown_chat"),
+        (request(3, "create_chat", {"chat_type": "group"}, member_ids=[11, 10]), "added"),
+        (request(4, "create_message", {"content": "a lamp"}, user_id=11, chat_id=3), "added"),
+        (request(5, "create_listing", lamp, message_id=4, chat_id=3), "added"),
+        (request(6, "create_category", {"name": "Lamps"}), "added"),
+        (request(7, "update_category", {"name": "Lights"}, category_id=6), "updated"),
+        (request(8, "create_category", {"name": "Lamps"}), "added"),
+        (request(9, "create_profile", user_id=10, category_ids=[6]), "added"),
+        (request(10, "update_profile", {"bio": "hi"}, profile_id=9, category_ids=[8]), "updated"),
+        (request(11, "delete_user", user_id=2**63 - 1), "not_found"),
+        (request(12, "delete_user", user_id=11), "deleted"),
+    ]
+    ana = {"username": "ana", "email": "ana@mail.example"}
+    data_dir = write_tables(
+        tmp_path,
+        users=[{"id": 10}],
+        signups=[{"signup_id": 1, **ana}, {"signup_id": 13, "received_at": "2025-01-02", **ana}],
+        api_requests=[asked for asked, _ in story],
+    )
+    outcomes = tuples(jobs.replay_request_log(spark, data_dir, store), "request_id", "outcome")
+    assert [row[1] for row in outcomes] == ["added", *(outcome for _, outcome in story), "added"]
+    assert_as_one_by_one(spark, data_dir, store, WRITE_KINDS)
+
+
+def test_a_report_reads_a_store_and_the_tables_that_it_has_not_changed(spark, tmp_path, store):
+    signup = {"signup_id": 1, "username": "ana", "email": "ana@mail.example"}
+    data_dir = write_tables(tmp_path, users=[{"id": 1}], chats=[{"id": 1}], signups=[signup])
+    jobs.append_users(spark, data_dir, store)
+    assert tuples(platform_summary(spark, store), "total_users", "total_chats") == [(2, 1)]
+
+
+def test_reports_after_a_replay_are_those_of_the_one_by_one_tables(
+    spark, messy_dir, tmp_path, store
+):
+    figures = tuples(reports_after_replay(spark, messy_dir, store))
+    journal = tuples(
+        RequestLedger(spark, messy_dir, store).outcomes(), "kind", "request_id", "new_id"
+    )
+    model = OneByOne(messy_dir, WRITE_KINDS, {row[:2]: row[2] for row in journal})
+    replayed = {
+        name: [{column: row[column] for column in table.columns} for row in model.tables[name]]
+        for name, table in OPERATIONAL_TABLES.items()
+    }
+    expected = {}
+    for data_dir in (messy_dir, write_tables(tmp_path, **replayed)):
+        for report in (platform_summary, check_references, analytics_store_rebuild):
+            for row in run_sql(data_dir, sql_definition(report)):
+                item = row.pop("reference", row.pop("table_name", "all"))
+                for figure, value in row.items():
+                    expected.setdefault((report.__name__, item, figure), []).append(value)
+    assert len(figures) == 72
+    assert figures == sorted((*key, *values) for key, values in expected.items())
+
+
+def test_repaired_tables_need_no_repair_and_removed_rows_are_kept_whole(spark, tmp_path, store):
+    data_dir = write_tables(
+        tmp_path,
+        users=[{"id": 1}, {"id": 2, "email": "other@mail.example"}],
+        chats=[{"id": 1, "created_by": 2}],
+        messages=[{"id": 1}, {"id": 1}, {"id": 2, "sender_id": 2}],
+        marketplace_items=[{"id": 1, "message_id": 2, "category_id": 9}],
+    )
+    assert tuples(jobs.repair_operational_tables(spark, data_dir, store)) == [
+        ("chats", "1", "cleared"),
+        ("marketplace_items", "1", "orphan"),
+        ("messages", "2", "orphan"),
+        ("users", "2", "duplicate"),
+    ]
+    repaired = FolderStore(spark, store)
+    assert tuples(repaired.read("messages"), "id") == [(1,)]
+    records = dict(tuples(repaired.read("repairs"), "table_name", "record"))
+    assert json.loads(records["marketplace_items"])["category_id"] == 9
+    assert jobs.repair_operational_tables(spark, store).isEmpty()
+
+
 @pytest.mark.parametrize("job", [jobs.append_users, jobs.patch_categories, jobs.replay_request_log])
 class TestJobsWithoutSqlDefinition:
     def test_on_sample_data(self, spark, small_dir, tmp_path, job):
@@ -124,7 +251,7 @@ def test_a_refused_signup_blocks_nobody_and_a_grown_log_adds_only_its_news(spark
     for size in (3, 5):
         data_dir = write_tables(tmp_path / str(size), users=[{"id": 7}], signups=signups[:size])
         outcomes = tuples(jobs.append_users(spark, data_dir, store))
-    assert [row[1] for row in outcomes] == ["added", "taken", "added", "exists", "added"]
+    assert [row[1] for row in outcomes] == ["added", "taken", "added", "taken", "added"]
     stored = FolderStore(spark, store)
     names = [name for _, name in tuples(stored.read("users"), "id", "username")]
     assert names == ["someone", "ana", "bob", "carl"]
@@ -141,12 +268,14 @@ def test_an_import_stores_loaded_rows_and_quarantines_the_rest(spark, messy_dir,
     assert tuples(store.read("refused_signups"), "signup_id") == refused
 
 
-def test_signups_after_an_import_get_ids_of_their_own(spark, tmp_path, store):
+def test_signups_after_an_import_get_their_own_ids_and_outlast_its_rerun(spark, tmp_path, store):
     for job, name in ((jobs.bulk_user_import, "ana"), (jobs.append_users, "bob")):
         signup = {"signup_id": 1, "username": name, "email": f"{name}@mail.example"}
         job(spark, write_tables(tmp_path / name, signups=[signup]), store)
     stored = FolderStore(spark, store).read("users")
     assert tuples(stored, "id", "username") == [(1, "ana"), (2, "bob")]
+    with pytest.raises(ValidationError, match="requests have been applied"):
+        jobs.bulk_user_import(spark, str(tmp_path / "ana"), store)
 
 
 def test_an_import_does_not_replace_maintained_users(spark, tiny_dir, tmp_path):
