@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from chatbazaar.errors import ValidationError
 from chatbazaar.files import Folder
 from chatbazaar.schemas import Table
 from chatbazaar.sources.database import is_database
@@ -23,7 +26,10 @@ def read_feed(
     spark: SparkSession, folder: str, table: Table, bytes_per_batch: int = BYTES_PER_BATCH
 ) -> DataFrame:
     """The Parquet files with a table's columns that arrive anywhere under a folder."""
-    return _reader(spark, bytes_per_batch).schema(table.ddl).parquet(folder)
+    # Values in folder names, such as chat_id=7, are read only without the recursive lookup.
+    partitioned = Folder(spark, folder).has_match("*=*")
+    reader = _reader(spark, bytes_per_batch).option("recursiveFileLookup", not partitioned)
+    return reader.schema(table.ddl).parquet(folder).select(*table.columns)
 
 
 def read_line_feed(
@@ -36,15 +42,24 @@ def read_line_feed(
 def backfill_feed(spark: SparkSession, data_dir: str, table: Table, work_dir: str) -> DataFrame:
     """A stored input table as a feed, to build a stream's tables from history.
 
-    A batch holds whole files. A table that is not a folder of several files is therefore cut into
-    some first, once, under `work_dir`.
+    A table that is a folder is read where it lies, so files added later arrive like any others. A
+    single file or a database table is first cut into several files, once, under `work_dir`.
     """
     files = None if is_database(data_dir) else Folder(spark, parquet_path(data_dir, table))
-    if files is None or files.count("*.parquet") < BACKFILL_BATCHES:
+    if files is None or not files.is_folder():
         files = _cut_into_files(open_tables(spark, data_dir).read(table), Folder(spark, work_dir))
+    keep_to_source(Folder(spark, work_dir), files)
     # The largest limit under which the files cannot fit into one batch fewer.
     limit = (files.size() - 1) // (BACKFILL_BATCHES - 1)
-    return read_feed(spark, files.path, table, min(limit, BYTES_PER_BATCH))
+    return read_feed(spark, files.path, table, max(min(limit, BYTES_PER_BATCH), 1))
+
+
+def keep_to_source(work_dir: Folder, source: Folder) -> None:
+    """Refuse another folder than a stream began with: it knows files by path, and would repeat."""
+    work_dir.create_text("source", source.qualified_path())
+    first = work_dir.read_text("source")
+    if first != source.qualified_path():
+        raise ValidationError(f"this stream began with {first}, so {source.path} needs a new store")
 
 
 def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
@@ -56,9 +71,16 @@ def _reader(spark: SparkSession, bytes_per_batch: int) -> DataStreamReader:
 
 def _cut_into_files(rows: DataFrame, work_dir: Folder) -> Folder:
     """The attempt that finished is noted by name, so that a resumed stream sees the same files."""
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).cast("string")
+    content = list(rows.agg(F.count("*"), checksum).first())
     if not work_dir.has("backfill"):
         attempt = f"files-{uuid.uuid4().hex}"
-        rows_per_file = math.ceil(rows.count() / BACKFILL_BATCHES)
+        rows_per_file = math.ceil(content[0] / BACKFILL_BATCHES)
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(work_dir.child(attempt).path)
-        work_dir.create_text("backfill", attempt)
-    return work_dir.child(work_dir.read_text("backfill"))
+        work_dir.create_text("backfill", json.dumps({"folder": attempt, "content": content}))
+    noted = json.loads(work_dir.read_text("backfill"))
+    if noted["content"] != content:
+        raise ValidationError(
+            "the table has changed since this stream copied it; keep a growing table as a folder"
+        )
+    return work_dir.child(noted["folder"])

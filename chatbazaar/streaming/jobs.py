@@ -1,23 +1,27 @@
 """The streaming jobs, ready to run on a schedule.
 
 Each works through the Parquet files that have arrived in the folder `feed` since its last run,
-updates its tables in the folder `store` after every batch, and returns the main one. Without a feed
-it backfills from the table of the same kind in `data_dir`, which also holds any static tables.
+updates its tables in `store`, a folder or a JDBC URL, after every batch, and returns the main one.
+Without a feed it follows the table of the same kind in `data_dir`, which also holds static tables.
 
-Checkpoints are kept inside the store, so a job that is stopped at any moment carries on without
-losing or repeating a row. Give streams that run at the same time a store each.
+Checkpoints are kept inside a folder store, and for a database in `spark.checkpoint.dir`. A job that
+is stopped at any moment carries on without losing or repeating a row. A stream keeps to the source
+that it began with. Give streams that run at the same time a store each.
 """
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from chatbazaar.files import Folder
 from chatbazaar.functions.times import hour_label
 from chatbazaar.operators.frames import stack_tagged
+from chatbazaar.plans.load import Load
 from chatbazaar.schemas import (
     ANALYTIC_TABLES,
     API_REQUESTS,
@@ -26,13 +30,18 @@ from chatbazaar.schemas import (
     MESSAGES,
     Table,
 )
-from chatbazaar.scratch import scratch_path
+from chatbazaar.scratch import application_folder, scratch_path, shared_folder
+from chatbazaar.sources.database import embedded_database, is_database, is_embedded
 from chatbazaar.sources.tables import open_tables
-from chatbazaar.stores import FolderStore, Store, read_or_empty
+from chatbazaar.stores import Store, open_store, read_or_empty
 from chatbazaar.streaming import etl, listings, messages, routing
-from chatbazaar.streaming.feeds import backfill_feed, read_feed, read_line_feed
+from chatbazaar.streaming.feeds import backfill_feed, keep_to_source, read_feed, read_line_feed
 from chatbazaar.streaming.runtime import Sink
 
+DATABASE_SETTING = "spark.chatbazaar.analytics.url"
+
+_FOLDER_MARK = "streams_folder"
+
 
 def stream_etl_run(
     spark: SparkSession,
@@ -51,6 +60,32 @@ def stream_etl_run(
     return _report(kept, "seller_statistics")
 
 
+def stream_etl_to_database(
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    feed: str | None = None,
+    text: bool = False,
+) -> DataFrame:
+    """Keep the dashboards' database current from extract lines; returns its chat statistics.
+
+    This is `stream_etl_run` into the JDBC URL `store`, by default that in the setting
+    `spark.chatbazaar.analytics.url`, or else a database inside a local Spark process. Each batch is
+    upserted in one transaction that leaves other rows alone, and each run is audited in `etl_runs`.
+    """
+    url = store or spark.conf.get(DATABASE_SETTING, None) or embedded_database(spark)
+    if not is_database(url):
+        raise ValueError("the store must be a JDBC URL; stream_etl_run fills a folder")
+    audit = Load(open_store(spark, url))
+    try:
+        _catch_up(spark, data_dir, url, feed, EXTRACT_LINES, etl.track_analytics, text=text)
+    except Exception as error:
+        audit.record_failure(error)
+        raise
+    audit.record_success("streamed the extract lines that had arrived")
+    return _report(audit.store, "chat_statistics")
+
+
 def stream_route_envelopes(
     spark: SparkSession,
     data_dir: str,
@@ -212,14 +247,23 @@ def _catch_up(
     text: bool = False,
 ) -> Store:
     """Run `track` on a feed of `table` rows until none are waiting, and return its store."""
-    root = store or scratch_path(spark, "store")
-    work_dir = f"{root}/_streams/{track.__name__}"
-    if not feed:
-        arriving = backfill_feed(spark, data_dir, table, work_dir)
-    elif text:
-        arriving = read_line_feed(spark, feed)
+    location = store or scratch_path(spark, "store")
+    target = open_store(spark, location)
+    work_dir = Folder(spark, f"{_streams_folder(target, location)}/{track.__name__}")
+    if feed:
+        keep_to_source(work_dir, Folder(spark, feed))
+        arriving = read_line_feed(spark, feed) if text else read_feed(spark, feed, table)
     else:
-        arriving = read_feed(spark, feed, table)
-    sink = Sink(FolderStore(spark, root), f"{work_dir}/checkpoint")
-    track(arriving, *static, sink).awaitTermination()
-    return sink.store
+        arriving = backfill_feed(spark, data_dir, table, work_dir.path)
+    track(arriving, *static, Sink(target, f"{work_dir.path}/checkpoint")).awaitTermination()
+    return target
+
+
+def _streams_folder(store: Store, location: str) -> str:
+    """A database names its folder itself, so that a new one never resumes another's streams."""
+    if not is_database(location):
+        return f"{location}/_streams"
+    if store.mark(_FOLDER_MARK) is None:
+        store.publish([], {_FOLDER_MARK: secrets.randbits(63)})
+    parent = application_folder if is_embedded(location) else shared_folder
+    return f"{parent(store.spark)}/streams-{store.mark(_FOLDER_MARK)}"

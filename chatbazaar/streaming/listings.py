@@ -12,12 +12,11 @@ from chatbazaar.functions.numbers import mean_price, money_total
 from chatbazaar.maintenance.decisions import is_accepted
 from chatbazaar.maintenance.ledger import QUARANTINE, refusals
 from chatbazaar.maintenance.listings import decide_updates, stored_value
-from chatbazaar.operators.joins import with_key_in
 from chatbazaar.operators.keyed import by_ids
 from chatbazaar.operators.patching import apply_sent, last_sent
 from chatbazaar.schemas import PRICE, Table
 from chatbazaar.scratch import materialize
-from chatbazaar.stores import Append, Upsert, Write, read_or_empty
+from chatbazaar.stores import Append, Upsert, Write
 from chatbazaar.streaming.runtime import Batch, Sink, mirror, stamped, start
 from chatbazaar.streaming.state import RunningTotals
 
@@ -128,13 +127,16 @@ def track_notifications(feed: DataFrame, members: DataFrame, sink: Sink) -> Stre
 
     def additions(listings: DataFrame) -> list[Write]:
         news = materialize(listing_news(listings, members))
-        told_before = with_key_in(read_or_empty(state, _CHATS_WITH_NEWS), news, pair)
-        firsts = news.select(*pair).join(told_before, pair, "left_anti")
+        firsts = news.select(*pair)
+        if _CHATS_WITH_NEWS.name in state.tables():
+            firsts = firsts.join(
+                state.read_keys(_CHATS_WITH_NEWS.name, news, pair), pair, "left_anti"
+            )
         gains = news.drop("chat_id").unionByName(
             firsts.select("user_id", F.lit(1).alias("chats_with_news")), allowMissingColumns=True
         )
         return [
-            Append(_CHATS_WITH_NEWS.name, firsts),
+            Upsert(_CHATS_WITH_NEWS.name, firsts, pair),
             _NEWS_COUNTS.plus(state, gains, touched=news),
         ]
 

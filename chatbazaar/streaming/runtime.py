@@ -125,9 +125,10 @@ def start(
 def mirror(aggregate: DataFrame, sink: Sink, table: str, key: Sequence[str]) -> StreamingQuery:
     """Keep a table equal to a streaming aggregate, by upserting the rows that a batch changes."""
     sink.begin_with(table, empty_like(aggregate), key)
+    insert_only = [name for name in aggregate.columns if name == "updated_at"]
 
     def handle(batch: Batch) -> None:
-        batch.publish(sink.store, [Upsert(table, batch.rows, key)])
+        batch.publish(sink.store, [Upsert(table, batch.rows, key, insert_only)])
 
     return start(aggregate, sink, handle)
 
@@ -140,8 +141,8 @@ def stamped(report: str, rows: DataFrame) -> DataFrame:
 
 
 def report_upsert(report: str, rows: DataFrame) -> Upsert:
-    """The write that merges changed rows into an analytic table by its key."""
-    return Upsert(report, stamped(report, rows), ANALYTIC_TABLES[report].key)
+    """The write that merges changed rows into an analytic table, keeping their `updated_at`."""
+    return Upsert(report, stamped(report, rows), ANALYTIC_TABLES[report].key, ["updated_at"])
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
@@ -157,6 +158,5 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         ),
         f"{state}.rocksdb.changelogCheckpointing.enabled": "true",
         f"{state}.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
     return {key: value for key, value in defaults.items() if not is_set(spark, key)}

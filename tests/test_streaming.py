@@ -10,17 +10,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from chatbazaar.definitions import sql_definition
+from chatbazaar.errors import ValidationError
 from chatbazaar.files import RunFolder
 from chatbazaar.plans.transform import write_snapshot
 from chatbazaar.schemas import ANALYTIC_TABLES, MESSAGES
+from chatbazaar.sources.database import embedded_database
 from chatbazaar.sources.tables import open_tables
 from chatbazaar.stores import FolderStore, open_store
 from chatbazaar.streaming import jobs, messages
 from chatbazaar.streaming.feeds import read_feed
-from chatbazaar.streaming.runtime import Sink
+from chatbazaar.streaming.runtime import Sink, report_upsert
 from tests.support import (
     assert_same_rows,
     dicts,
+    frame,
     line,
     run_sql,
     stored_rows,
@@ -141,6 +144,67 @@ def test_a_table_of_many_files_is_backfilled_where_it_lies(spark, tmp_path):
     assert not list(tmp_path.glob("store/_streams/*/files-*"))
 
 
+@pytest.mark.parametrize(
+    ("job", "count"),
+    [
+        (jobs.stream_marketplace_totals, "max(total_items)"),
+        (jobs.stream_route_envelopes, "sum(lines)"),
+        (jobs.stream_hourly_and_types, "sum(total_messages)"),
+    ],
+)
+def test_a_table_folder_is_followed_as_it_grows_from_one_file(spark, tmp_path, store, job, count):
+    table, totals = FEEDS[job], []
+    for number in range(4):
+        keys = range(3 * number, 3 * number + 3)
+        rows = [line(n, "users", id=n) if table == "extract_lines" else {"id": n} for n in keys]
+        write_rows(tmp_path / f"{table}.parquet" / f"{number}.parquet", table, rows)
+        totals += tuples(job(spark, str(tmp_path), store).selectExpr(count))
+    assert totals == [(3,), (6,), (9,), (12,)]
+
+
+def test_a_partitioned_table_is_read_in_place(spark, tmp_path, store):
+    rows = MESSAGES.conform(
+        frame(spark, MESSAGES.ddl, [{"id": n, "chat_id": 7 + n} for n in (0, 1)])
+    )
+    dated = rows.selectExpr("*", "'2024-01-01' AS day")
+    dated.write.parquet(str(tmp_path / "messages.parquet"), partitionBy=["day", "chat_id"])
+    stored = jobs.stream_dedup_messages(spark, str(tmp_path), store)
+    assert tuples(stored, "id", "chat_id") == [(0, 7), (1, 8)]
+    assert not list(tmp_path.glob("store/_streams/*/files-*"))
+
+
+def test_a_stream_refuses_a_changed_file_or_another_source(spark, tmp_path, store):
+    jobs.stream_dedup_messages(spark, write_tables(tmp_path, messages=[{"id": 1}]), store)
+    with pytest.raises(ValidationError, match="new store"):
+        jobs.stream_dedup_messages(spark, str(tmp_path), store, feed=str(tmp_path / "feed"))
+    with pytest.raises(ValidationError, match="has changed"):
+        jobs.stream_dedup_messages(spark, write_tables(tmp_path, messages=[{"id": 2}]), store)
+
+
+def test_a_database_is_kept_current_without_touching_other_rows(spark, tmp_path):
+    def listing(line_no, seller, status):
+        return line(line_no, "marketplace_items", id=seller, seller_id=seller, status=status)
+
+    url, feed = embedded_database(spark), tmp_path / "feed"
+    database = open_store(spark, url)
+    foreign = frame(spark, ANALYTIC_TABLES["top_sellers"].ddl, [{"seller_id": 99}])
+    database.publish([report_upsert("top_sellers", foreign)])
+    deliveries = [
+        [line(0, "chats", id=5, name="old"), *(listing(n, n, "sold") for n in range(1, 12))],
+        [line(20, "chats", id=5, name="néw 🙂 "), listing(21, 3, "active")],
+    ]
+    chats = []
+    for number, rows in enumerate(deliveries):
+        write_rows(feed / f"{number}.parquet", "extract_lines", rows)
+        jobs.stream_etl_to_database(spark, str(tmp_path), url, str(feed))
+        chats += tuples(database.read("chat_statistics"), "chat_name", "updated_at")
+    assert chats == [("old", chats[0][1]), ("néw 🙂 ", chats[0][1])]
+    leaders = [seller for (seller,) in tuples(database.read("top_sellers"), "seller_id")]
+    assert leaders == [1, 2, *range(4, 12), 99]
+    assert tuples(database.read("etl_runs"), "id", "status") == [(1, "success"), (2, "success")]
+    assert tuples(database.read("stream_progress"), "batch_id", "n_rows") == [(0, 12), (1, 2)]
+
+
 def test_a_stream_with_a_new_checkpoint_starts_its_table_afresh(spark, tmp_path):
     write_rows(tmp_path / "feed" / "0.parquet", "messages", [{"id": 1}, {"id": 2}])
     chats = open_tables(spark, write_tables(tmp_path, chats=[{"id": 1}])).chats
