@@ -76,7 +76,7 @@ def search_shards(
         while len(asked):
             alike = (rows < len(stored)) & (stored.take(rows, mode="clip") == digests[asked])
             asked, rows = asked[alike], rows[alike]
-            same = pc.equal(shard["key"].take(rows), keys.take(asked)).to_numpy(zero_copy_only=False)
+            same = np.asarray(pc.equal(shard["key"].take(rows), keys.take(asked)))
             found.append(shard["value"].take(rows[same]).cast(pa.string()))
             places[asked[same]] = count + np.arange(len(found[-1]))
             asked, rows, count = asked[~same], rows[~same] + 1, count + len(found[-1])

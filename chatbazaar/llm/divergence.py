@@ -153,7 +153,7 @@ def drop_low_quality(
 def _fit(
     reference: Column, classes: Column, common: Column, n_words: Column, rules: QualityRules
 ) -> Column:
-    """Both distances from a reference, led by `strain`, the greater of their ratios to the limits."""
+    """Both distances from a reference, led by `strain`, their greater ratio to its limit."""
 
     def strain(distance: Column, limit: float, shares: Column, sample: Column) -> Column:
         by_chance = (F.size(shares) - 1) / (8 * math.log(2) * sample)
@@ -161,7 +161,9 @@ def _fit(
 
     def summary(distances: Column) -> Column:
         worst = F.greatest(
-            strain(distances[0], rules.max_class_distance, reference["class_shares"], _sum(classes)),
+            strain(
+                distances[0], rules.max_class_distance, reference["class_shares"], _sum(classes)
+            ),
             strain(distances[1], rules.max_word_distance, reference["word_shares"], n_words),
         )
         return F.struct(

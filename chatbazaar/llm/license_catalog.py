@@ -28,7 +28,9 @@ LICENSES = {
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License, version 3"),
     "AGPL-3.0": ("copyleft", "AGPLv3", "GNU Affero General Public License, version 3"),
-    "CC-BY-NC-4.0": ("non_commercial", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    "CC-BY-NC-4.0": (
+        "non_commercial", "Creative Commons Attribution-NonCommercial 4.0 International"
+    ),
     "CC-BY-NC-SA-4.0": ("non_commercial",),
     "CC-BY-NC-ND-4.0": ("non_commercial",),
 }

@@ -62,9 +62,9 @@ def scan_licenses(
     """Per document, the licences of `catalog` (`license`, `category`, `text`) that it states.
 
     The result has `doc_id`, the `canonical_sha256` of the whole text, `whole_text_license` if that
-    is a known one, all `licenses` found, sorted, and the strictest `category` among them. A category
-    outside `CATEGORIES` counts as stricter than those. The default catalog is `known_licenses`.
-    'All rights reserved' counts only where no licence is stated.
+    is a known one, all `licenses` found, sorted, and the strictest `category` among them. A
+    category outside `CATEGORIES` counts as stricter than those. The default catalog is
+    `known_licenses`. 'All rights reserved' counts only where no licence is stated.
 
     A null or empty text, or one that states nothing known, has no licences and a null category.
     Repeated documents give one row. A text listed for several licences states them all, and the
@@ -132,6 +132,6 @@ def _canonical_lines() -> Column:
 
 
 def _joined(lines: Column) -> Column:
-    """Canonical lines as one text. Beside others, 'All rights reserved' is part of the copyright."""
+    """Canonical lines as one text. Beside others, 'All rights reserved' is a copyright line."""
     rest = F.concat_ws("", F.array_remove(lines, "allrightsreserved"))
     return F.when(rest == "", F.concat_ws("", lines)).otherwise(rest)

@@ -58,7 +58,9 @@ def plan_mix(
         lots = materialize(docs.select(_origin(), _lot(F.lit(seed)), tokens.alias("size")))
         sources = lots.groupBy("origin").agg(F.sum("size").alias("source_size"))
         weighed = weights.groupBy(_origin()).agg(F.max("weight").alias("weight"))
-        targets = materialize(_targets(sources.join(weighed, "origin", "left"), budgets, max_passes))
+        targets = materialize(
+            _targets(sources.join(weighed, "origin", "left"), budgets, max_passes)
+        )
         return targets.join(_thresholds(lots, targets), ["origin", "budget"], "left").select(
             "origin.source",
             "budget",
@@ -78,7 +80,8 @@ def count_copies(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     Rows of a source that the plan does not know have no size or target, and no copies.
     """
     origin, rule = spare_names(docs, "origin", "rule")
-    rules = plan.where(F.col("budget") == budget).select(_origin(), F.struct("*")).toDF(origin, rule)
+    chosen = plan.where(F.col("budget") == budget)
+    rules = chosen.select(_origin(), F.struct("*")).toDF(origin, rule)
     ruled = lookup(docs.withColumn(origin, _origin()), rules, origin, spread_by="doc_id")
     own = F.col(rule)
     copies = own["passes"] + (_lot(own["seed"]) < own["threshold"]).cast("int")
@@ -88,7 +91,9 @@ def count_copies(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
 
 def take_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """The mix for `budget`: each row of `docs`, unchanged, as often as the plan takes it."""
-    counted = count_copies(docs.select("doc_id", "source", F.struct("*").alias("row")), plan, budget)
+    counted = count_copies(
+        docs.select("doc_id", "source", F.struct("*").alias("row")), plan, budget
+    )
     return counted.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
@@ -97,6 +102,7 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_passes: float) ->
 
     Sources reach their limit in the order of limit per weight. Supposing that exactly those before
     some source do gives an amount per unit of weight, and the largest such amount is the true one.
+    The windows here see one row per source.
     """
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     limit = F.when(weight > 0, F.col("source_size") * float(max_passes)).otherwise(0.0)
@@ -111,7 +117,9 @@ def _targets(sources: DataFrame, budgets: Sequence[float], max_passes: float) ->
         .withColumn("rate", F.try_divide(wanted - exhausted, open_weight))
         .withColumn("target", F.least(limit, F.max("rate").over(everyone) * weight))
         .withColumn("rest", whole % F.greatest("source_size", F.lit(1)))
-        .withColumn("passes", F.floor((whole - F.col("rest")) / F.greatest("source_size", F.lit(1))))
+        .withColumn(
+            "passes", F.floor((whole - F.col("rest")) / F.greatest("source_size", F.lit(1)))
+        )
     )
 
 
@@ -144,4 +152,5 @@ def _origin() -> Column:
 
 
 def _lot(seed: Column) -> Column:
-    return F.shiftrightunsigned(F.xxhash64(F.lit("mix"), seed, "doc_id"), 64 - LOT_BITS).alias("lot")
+    digest = F.xxhash64(F.lit("mix"), seed, "doc_id")
+    return F.shiftrightunsigned(digest, 64 - LOT_BITS).alias("lot")

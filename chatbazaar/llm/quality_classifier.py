@@ -56,8 +56,9 @@ def train_quality_model(
     """Learn `labels` (`doc_id`, `quality` of 0 or 1) from the texts of those documents.
 
     Beyond `max_training_rows` labelled ids, a sample of about that many, and never more, is chosen
-    by a hash of the id. Labels that are null or neither 0 nor 1, that contradict each other, or that
-    lack a document are ignored. An id counts once. With nothing to learn from, all scores are 0.5.
+    by a hash of the id. Labels that are null or neither 0 nor 1, that contradict each other, or
+    that lack a document are ignored. An id counts once. With nothing to learn from, all scores are
+    0.5.
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit("training"), "doc_id"), 11) / 2**53
     agreed = (
@@ -109,10 +110,11 @@ def _block_statistics(texts: pa.Array) -> np.ndarray:
     owner, lengths = blocks.owners(words.counts), words.lengths
     word_traits = (lengths, lengths <= SHORT_WORD_BYTES, lengths >= LONG_WORD_BYTES)
     by_trait = [np.bincount(owner, trait, len(sizes)) for trait in word_traits]
+    distinct = hashed_sets(words, 1).sizes
     columns = [
         sizes,
         words.counts,
-        *(total / np.maximum(words.counts, 1) for total in (*by_trait, hashed_sets(words, 1).sizes)),
+        *(total / np.maximum(words.counts, 1) for total in (*by_trait, distinct)),
         hashed_sets(words, 3).sizes / np.maximum(words.counts - 2, 1),
         *(total / np.maximum(sizes, 1) for total in by_class),
     ]

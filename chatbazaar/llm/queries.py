@@ -53,7 +53,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each document's words lie in ten-word windows of benchmark items, and of which."""
+    """The words of each document that lie in ten-word windows of benchmark items, and of which."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.find_contamination(docs, benchmark).select(
         "doc_id",
@@ -66,7 +66,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(
-    spark: SparkSession, data_dir: str, max_training_rows: int = quality_classifier.MAX_TRAINING_ROWS
+    spark: SparkSession,
+    data_dir: str,
+    max_training_rows: int = quality_classifier.MAX_TRAINING_ROWS,
 ) -> DataFrame:
     """Each document's learned quality score. The labels of a quarter are held out of training."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
@@ -91,7 +93,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, length: int = 400) ->
 
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group under links of 0.75 or more Jaccard similarity on five-word shingles."""
+    """Each document's group, linked by a Jaccard similarity of 0.75 on five-word shingles."""
     return near_duplicates.near_duplicate_groups(read_table(spark, data_dir, "documents"))
 
 
@@ -100,12 +102,16 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
 
 
-def document_secrets(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+def document_secrets(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None
+) -> DataFrame:
     """Where each document holds assigned secrets, access keys, long hex or random strings."""
     scanned = secret_scan.find_secrets(read_table(spark, data_dir, "documents"), vocabulary)
     kinds = list(secret_scan.PATTERN_KINDS)
     by_pattern = F.filter("secrets", lambda span: span.kind.isin(kinds))
-    counts = {kind: F.size("secrets") - F.size(F.array_remove("secrets.kind", kind)) for kind in kinds}
+    counts = {
+        kind: F.size("secrets") - F.size(F.array_remove("secrets.kind", kind)) for kind in kinds
+    }
     return scanned.select(
         "doc_id",
         *(count.cast("long").alias(f"n_{kind}") for kind, count in counts.items()),

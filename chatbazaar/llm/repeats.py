@@ -106,7 +106,9 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
 def _passages(docs: DataFrame, length: int) -> DataFrame:
     """The texts cut into overlapping passages, of which exactly one holds each window."""
     long_enough = docs.where(F.octet_length("text") >= length)
-    whole = long_enough.select(document_key().alias("doc"), F.col("text").cast("binary").alias("all"))
+    whole = long_enough.select(
+        document_key().alias("doc"), F.col("text").cast("binary").alias("all")
+    )
     starts = F.sequence(F.lit(0), F.length("all") - length, F.lit(WINDOWS_PER_PASSAGE))
     data = F.substring("all", F.col("start") + 1, WINDOWS_PER_PASSAGE + length - 1)
     return whole.withColumn("start", F.explode(starts)).select("doc", "start", data.alias("data"))
@@ -198,7 +200,9 @@ def _joined_routes(routes: Column) -> Column:
 
 def _excerpts(passages: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """The text of every route, with each group's rows together in one partition."""
-    routed = passages.join(routes, ["doc", "start"]).select("doc", "start", "data", F.inline("routes"))
+    routed = passages.join(routes, ["doc", "start"]).select(
+        "doc", "start", "data", F.inline("routes")
+    )
     excerpts = routed.selectExpr(
         "doc",
         "start + first AS start",

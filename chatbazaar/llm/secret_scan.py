@@ -28,7 +28,7 @@ MAX_VOCABULARY_BYTES = 64 << 20
 # How byte-level vocabularies cut text into the pieces within which they merge bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# The kinds that a pattern alone reveals: the pattern, the group that is the secret, its least length.
+# Kinds that a pattern alone reveals: the pattern, the group that is the secret, its least length.
 PATTERN_KINDS = {
     "assign": (
         r"(?i:(password|passwd|secret|token|api_?key))"
@@ -43,7 +43,9 @@ RANDOM_KIND = "random"
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
 # Strings that may look random to a tokenizer but are not keys.
 HARMLESS_SHAPES = {
-    "MD5, SHA-1 or SHA-2 digest": "|".join(f"[0-9a-fA-F]{{{n}}}" for n in (32, 40, 56, 64, 96, 128)),
+    "MD5, SHA-1 or SHA-2 digest": "|".join(
+        f"[0-9a-fA-F]{{{n}}}" for n in (32, 40, 56, 64, 96, 128)
+    ),
     "named digest": r"(?i:md5|sha-?(?:1|224|256|384|512))[-_].+",
     "UUID": r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
     "word, number, name or path": r"[+/_-]*(?:(?:(?:[A-Z]?[a-z]+|[A-Z]+)\d*|\d+)(?:[+/_-]+|$))*",
@@ -65,9 +67,9 @@ def find_secrets(
 ) -> DataFrame:
     """Add `secrets`: each span's `kind`, `start` and `end`, in code points from 0, end exclusive.
 
-    Every kind of `PATTERN_KINDS` has its own leftmost matches without overlaps. Kind 'random' is any
-    run of `min_length` or more key characters that is not within those, has no harmless shape, and
-    takes fewer than `max_chars_per_token`. Spans are sorted by start, then kind in that order.
+    Every kind of `PATTERN_KINDS` has its own leftmost matches without overlaps. Kind 'random' is
+    any run of `min_length` or more key characters that is not within those, has no harmless shape,
+    and takes fewer than `max_chars_per_token`. Spans are sorted by start, then kind in that order.
 
     `vocabulary` is a tiktoken rank file, by default `DEFAULT_VOCABULARY` in the folder that
     TOKENIZER_DIR names. A null or empty text has no spans, and repeated rows get the same.
@@ -92,7 +94,7 @@ def find_secrets(
         for texts in batches:
             yield pa.array(_scan(texts, kinds, is_random), _ARROW_SPANS)
 
-    return docs.withColumn("secrets", scan("text"))
+    return docs.withColumn("secrets", scan(F.make_valid_utf8("text")))
 
 
 def mask_secrets(scanned: DataFrame, mask: str = "<secret>") -> DataFrame:
@@ -134,7 +136,9 @@ def _without_known(spans: list[tuple]) -> Iterator[tuple]:
 def _tokenizer(rank_file: bytes) -> tiktoken.Encoding:
     entries = (line.split() for line in rank_file.splitlines() if line.strip())
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-    return tiktoken.Encoding("scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def _token_count(tokenizer: tiktoken.Encoding, run: str) -> int:

@@ -129,7 +129,9 @@ def _refine(sizes: DataFrame, cells: list[_Cell], probes: int) -> list[_Cell]:
         tied = cell.low[0] == cell.high[0]
         width = cell.high[1] - cell.low[1] if tied else cell.high[0] - cell.low[0]
         shift = (width // probes).bit_length()
-        ranges.append({"low": _key(cell.low), "high": _key(cell.high), "tied": tied, "shift": shift})
+        ranges.append(
+            {"low": _key(cell.low), "high": _key(cell.high), "tied": tied, "shift": shift}
+        )
     key, span = F.col("key"), F.col("span")
     found = last_at_or_below(ranges, f"low: {_KEY}, high: {_KEY}, tied: boolean, shift: int", key)
     step = F.expr("shiftright(if(span.tied, key.minor, key.major), span.shift)")
@@ -151,7 +153,9 @@ def _pieces_at(cuts: list[int], cells: list[_Cell], per_shard: int) -> list[dict
             shard = index // per_shard
             first_slot = rows_below[start] - rows_below[cuts[shard * per_shard]]
             low = _key(cells[start].low)
-            pieces.append({"low": low, "task": len(pieces), "shard": shard, "first_slot": first_slot})
+            pieces.append(
+                {"low": low, "task": len(pieces), "shard": shard, "first_slot": first_slot}
+            )
     return pieces
 
 

@@ -24,7 +24,7 @@ def repeated_line_count(text: Column) -> Column:
 
 
 def sorted_windows(words: Column) -> Column:
-    """Every run of `WINDOW_WORDS` words with its `start`, sorted so that equal runs are adjacent."""
+    """Every run of `WINDOW_WORDS` words with its `start`, sorted so that equal runs adjoin."""
     count = F.greatest(F.size(words) - WINDOW_WORDS + 1, F.lit(0))
     shifted = (F.slice(words, place + 1, count).alias(f"w{place}") for place in range(WINDOW_WORDS))
     starts = F.slice(F.sequence(F.lit(0), count), 1, count).alias("start")

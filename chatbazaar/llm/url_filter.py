@@ -89,8 +89,12 @@ def _candidates(depths: list[int], lengths: list[int]) -> Column:
     """The rules that would fit `host` and `path`, from the shortest host to the longest."""
     host, path = F.col("host"), F.col("path")
     depths, lengths = (constant(values, "array<int>") for values in (depths, lengths))
-    suffixes = F.transform(depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n))
-    prefixes = F.transform(F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.left(path, n))
+    suffixes = F.transform(
+        depths, lambda n: F.call_function("substring_index", host, F.lit("."), -n)
+    )
+    prefixes = F.transform(
+        F.filter(lengths, lambda n: n <= F.length(path)), lambda n: F.left(path, n)
+    )
 
     def combinations(starts: Column) -> Column:
         return F.transform(
@@ -103,4 +107,6 @@ def _candidates(depths: list[int], lengths: list[int]) -> Column:
 def _fit(rule: Column, position: Column, verdict: Column) -> Column:
     """A fitting rule in a form of which the greatest wins, or null if there is no verdict."""
     order = (F.length(rule).alias("length"), position.alias("position"))
-    return F.when(verdict.isNotNull(), F.struct(*order, rule.alias("rule"), verdict.alias("verdict")))
+    return F.when(
+        verdict.isNotNull(), F.struct(*order, rule.alias("rule"), verdict.alias("verdict"))
+    )

@@ -80,7 +80,9 @@ def test_verdicts_on_sample_data_agree_with_its_labels(spark, small_dir):
     rows = {row["doc_id"]: row for row in dicts(quality_verdicts(spark, small_dir))}
     for doc in stored_rows(small_dir, "documents"):
         assert plain_counts(doc["text"]).items() <= rows[doc["doc_id"]].items()
-    judged = [(rows[label["doc_id"]], label["quality"]) for label in stored_rows(small_dir, "labels")]
+    judged = [
+        (rows[label["doc_id"]], label["quality"]) for label in stored_rows(small_dir, "labels")
+    ]
     good = [row["kept"] for row, quality in judged if quality and not row["base_failed"]]
     bad = [row["kept"] for row, quality in judged if not quality]
     assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.1 * len(bad)

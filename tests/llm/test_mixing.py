@@ -18,7 +18,9 @@ def reshared_targets(sizes, weights, budget):
     while len(targets) < len(sizes):
         unit = left / sum(weights[source] for source in sizes.keys() - targets)
         shares = {source: unit * weights[source] for source in sizes.keys() - targets}
-        full = {source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]}
+        full = {
+            source: 2 * sizes[source] for source in shares if shares[source] > 2 * sizes[source]
+        }
         targets |= full or shares
         left -= sum(full.values())
     return targets

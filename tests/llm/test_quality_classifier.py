@@ -65,7 +65,9 @@ def test_statistics_by_hand():
 
 def test_held_out_accuracy_on_sample_data(spark, small_dir):
     rows = {row["doc_id"]: row for row in dicts(quality_scores(spark, small_dir))}
-    labels = [label for label in stored_rows(small_dir, "labels") if rows[label["doc_id"]]["held_out"]]
+    labels = [
+        label for label in stored_rows(small_dir, "labels") if rows[label["doc_id"]]["held_out"]
+    ]
     right = [rows[label["doc_id"]]["predicted"] == label["quality"] for label in labels]
     assert len(right) > 50 and np.mean(right) > 0.95
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import inspect
 from collections import Counter
 
 import duckdb
 import pytest
 
 import corpus_pipeline
+from chatbazaar.cli import commands
 from chatbazaar.definitions import sql_definition
 from chatbazaar.llm import queries
 from chatbazaar.llm.corpus import TABLES, read_table
@@ -16,11 +16,7 @@ from chatbazaar.scratch import materialize
 from tests.llm.corpora import ODD_TEXTS, edited, prose, with_clashes, write_corpus
 from tests.support import assert_same_rows, tuples
 
-REPORTS = {
-    name: report
-    for name, report in inspect.getmembers(queries, inspect.isfunction)
-    if report.__module__ == queries.__name__
-}
+REPORTS = commands([queries])
 WITHOUT_PYTHON = {"shard_assignments", "quality_verdicts", "benchmark_overlap", "source_mix"}
 
 

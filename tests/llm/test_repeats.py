@@ -83,7 +83,9 @@ def test_crowds_of_copies_and_a_common_line_take_further_rounds(spark):
 
 def test_short_strings_over_a_small_alphabet(spark):
     rng = random.Random(0)
-    check(spark, ["".join(rng.choices("abé", k=rng.randrange(150))) for _ in range(60)], 11, crowd=8)
+    check(
+        spark, ["".join(rng.choices("abé", k=rng.randrange(150))) for _ in range(60)], 11, crowd=8
+    )
 
 
 def test_sample_data(spark, tiny_dir):

@@ -12,7 +12,9 @@ from chatbazaar.llm.secret_scan import find_secrets, mask_secrets
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashes, write_corpus
 from tests.support import dicts, tuples
 
-ASSIGNMENT = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 
 
 def plain_spans(text):

@@ -21,8 +21,12 @@ RULES = [
     ("whole.example", None, "block"),
     ("both.example", "/", "allow"),
     *[("both.example", "/", "block")] * 2,
-    *[(None, "/", "block"), ("", "", "block"), ("example", "x", "block"), ("example", "/", "maybe")],
+    (None, "/", "block"),
+    ("", "", "block"),
+    ("example", "x", "block"),
+    ("example", "/", "maybe"),
 ]
+LONG_PATH = "/" + "x" * 99_999
 CASES = [
     ("https://WWW.Shop.TEST/en/é?q=/de/", "www.shop.test", "/en/é", "shop.test/en/", "allow"),
     ("http://shop.test/EN/", "shop.test", "/EN/", "test/", "block"),
@@ -31,7 +35,7 @@ CASES = [
     ("http://contest/", "contest", "/", None, "allow"),
     ("http://a.b.example/xyz", "a.b.example", "/xyz", "a.b.example/", "allow"),
     ("ftp://É.whole.example?u=http://test/", "É.whole.example", "", "whole.example", "block"),
-    ("://both.example/" + "x" * 99_999, "both.example", "/" + "x" * 99_999, "both.example/", "block"),
+    (f"://both.example{LONG_PATH}", "both.example", LONG_PATH, "both.example/", "block"),
     ("http://example/x", "example", "/x", None, "allow"),
     *[(url, "", "", None, "allow") for url in (None, None, "", "shop.test/en/", "http://")],
 ]
