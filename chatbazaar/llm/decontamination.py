@@ -20,11 +20,12 @@ from chatbazaar.llm.expressions import (
     whole_text,
     words_of,
 )
-from chatbazaar.llm.frames import MAX_BROADCAST_BYTES, probe, settle, spare_names
+from chatbazaar.llm.frames import MAX_BROADCAST_BYTES, join_findings, probe, settle, spare_names
 from chatbazaar.scratch import materialize
 
-# ASCII characters other than letters and digits separate words.
-SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+# ASCII characters other than letters and digits separate words. Listed one by one, they are matched
+# by a table lookup, where ranges would be tried in turn.
+SEPARATORS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 
 
 def find_contamination(
@@ -76,7 +77,7 @@ def drop_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of `docs`, unchanged, in which `find_contamination` found nothing."""
     (key,) = spare_names(docs, "doc")
     hit = settle(findings.where("n_hit > 0").select(F.col("doc").alias(key)))
-    return docs.join(hit, document_key() == F.col(key), "left_anti")
+    return join_findings(docs, document_key(), hit, "left_anti")
 
 
 def cut_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -92,8 +93,7 @@ def cut_contaminated_spans(docs: DataFrame, findings: DataFrame) -> DataFrame:
     lead = F.regexp_extract("text", f"^[{SEPARATORS}]*", 0)
     rest = bind(words_of(F.col("text"), f"[^{SEPARATORS}]+[{SEPARATORS}]*"), remaining)
     text = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.concat(lead, rest))
-    marked = docs.join(hit, document_key() == F.col(key), "left")
-    return marked.withColumn("text", text).drop(key, spans)
+    return join_findings(docs, document_key(), hit, "left").withColumn("text", text).drop(spans)
 
 
 def _window_index(benchmark: DataFrame, window_words: int) -> DataFrame:

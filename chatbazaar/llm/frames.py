@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.operators.frames import computed_once
-from chatbazaar.operators.joins import lookup
+from chatbazaar.operators.joins import fits_broadcast, lookup
+from chatbazaar.operators.sieve import may_be_in
 from chatbazaar.scratch import materialize
 from chatbazaar.session import overridden
 
@@ -47,6 +48,21 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def join_findings(docs: DataFrame, key: Column, findings: DataFrame, how: str) -> DataFrame:
+    """Join texts to written `findings` on some of them, whose first column matches `key`.
+
+    Unless the findings fit a broadcast, a Bloom filter of their keys leads the other texts past the
+    shuffle. `how` is 'inner', 'left' or 'left_anti'. The findings' key column is dropped.
+    """
+    name = findings.columns[0]
+    if fits_broadcast(findings):
+        return docs.join(findings, key == F.col(name), how).drop(name)
+    is_suspect = may_be_in(findings.select(name), key)
+    joined = docs.where(is_suspect).join(findings, key == F.col(name), how).drop(name)
+    blanks = (F.lit(None) for _ in joined.columns[len(docs.columns) :])
+    return joined if how == "inner" else joined.union(docs.where(~is_suspect).select("*", *blanks))
+
+
 def probe(
     rows: DataFrame, table: DataFrame, on: str, spread_by: list[str], max_broadcast_bytes: int
 ) -> DataFrame:
