@@ -96,7 +96,7 @@ def track_updates(requests: DataFrame, listings: DataFrame, sink: Sink) -> Strea
         concerned = by_ids(listings.select("id", *TRACKED_FIELDS), batch.rows.select("item_id"))
         concerned = materialize(concerned)
         # Static listings never disappear, so any step sees the same ones.
-        decided = decide_updates(batch.rows.withColumn("step", F.lit(0)), concerned)
+        decided = decide_updates(batch.rows.withColumn("step", F.lit(1)), concerned)
         if not batch.is_in(state):
             folded = (
                 decided.where(is_accepted())
