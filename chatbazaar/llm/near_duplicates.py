@@ -2,12 +2,13 @@
 
 1. Equal texts become one *node*, named by their lowest id.
 2. A text with too many shingles that nobody else has cannot have a partner, and is not indexed.
-3. `segment_index` sends the rest to pools, such that any two similar sets share one.
+3. `segment_index` sends the rest to pools, such that any two similar sets meet in one.
 4. Pools are cut into tiles of bounded size, in which the shingles themselves are compared.
 
-Groups need only enough links to connect them. A tile therefore returns a spanning forest, and the
-tiles of a large pool meet each other only for the members outside its largest group. A huge family
-of near copies costs its size, not its square, and no link that would join two groups is missed.
+Groups need only enough links to connect them, so a tile returns a spanning forest. Sets in long
+lists are first compared with the leaders of those lists, which joins up each family of near copies.
+The exact search that follows for them then looks only across groups. A huge family costs its size,
+not its square, and no link that would join two groups is missed.
 """
 
 from __future__ import annotations
@@ -24,22 +25,30 @@ from pyspark.sql import functions as F
 
 from chatbazaar.llm import blocks
 from chatbazaar.llm.expressions import whole_text
-from chatbazaar.llm.frames import settle, spare_names
-from chatbazaar.llm.segment_index import Similarity, candidate_pools
+from chatbazaar.llm.frames import join_findings, settle, spare_names
+from chatbazaar.llm.segment_index import (
+    Similarity,
+    neighbourhood_pools,
+    short_list_pools,
+    subset_probes,
+)
 from chatbazaar.llm.shingles import ShingleSets, exact_sets, hashed_sets, split_words
 from chatbazaar.operators.components import connected_components
 from chatbazaar.operators.joins import lookup
+from chatbazaar.operators.ordering import top_per_group
 from chatbazaar.scratch import materialize_outcome
 
 # Step 2 looks at this many times the share of shingles that a text may have to itself.
 SCREEN_MARGIN = 1.5
+# More than one, so that a family does not fall apart by which of its members lead the lists.
+LEADERS_PER_SET = 3
 
 _TOKENS_PER_PRODUCT = 8_192
 _LINKS_PER_BATCH = 10_000
 
 
 class Limits(NamedTuple):
-    """How the work is divided. None of this changes a result."""
+    """How the work is divided; a tile's limits hold per side. None of this changes a result."""
 
     long_list: int = 16
     tile_texts: int = 256
@@ -58,8 +67,7 @@ def near_duplicate_groups(
 
     def groups() -> DataFrame:
         members, texts = _nodes(docs, similarity)
-        pools = _sized_pools(texts, similarity, limits)
-        linked = _connect(pools, texts, similarity, limits)
+        linked = _connect(texts, similarity, limits)
         return lookup(members, linked, "node", spread_by="doc_id").select(
             "doc_id", "n_shingles", F.coalesce("label", "node").alias("component_id"), "n_rows"
         )
@@ -73,13 +81,13 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
     def among(condition: str, how: str) -> DataFrame:
         ids = groups.where(condition).select(F.col("doc_id").alias(other))
-        return docs.join(ids, F.col("doc_id") == F.col(other), how)
+        return join_findings(docs, F.col("doc_id").cast("long"), settle(ids), how)
 
     single = among("doc_id != component_id OR n_rows > 1", "left_anti")
     is_repeated = "doc_id = component_id AND n_rows > 1"
     if groups.where(is_repeated).isEmpty():
         return single
-    rows = among(is_repeated, "left_semi").select("doc_id", "text", F.struct("*").alias("row"))
+    rows = among(is_repeated, "inner").select("doc_id", "text", F.struct("*").alias("row"))
     chosen = rows.groupBy("doc_id").agg(F.min_by("row", _digest()).alias("row"))
     return single.union(chosen.select("row.*"))
 
@@ -99,15 +107,18 @@ def jaccard_join(
         return [nodes[a], nodes[b], *(size[a, b] for size in sizes)]
 
     members, texts = _nodes(docs, similarity)
-    met = _sized_pools(texts, similarity, limits).withColumn("other", _each_of("tiles"))
-    pair = F.sort_array(F.array(_one_of("tiles"), "other"))
-    tiles = met.select(F.xxhash64("pool", pair).alias("tile"), "node", F.col("node").alias("label"))
-    links = _verify(tiles, texts, similarity, all_links, ["a", "b", "intersection", "union"])
+    probes = subset_probes(texts, similarity, limits.long_list)
+    pools = short_list_pools(probes).union(neighbourhood_pools(_crowded(texts, probes), similarity))
+    names = ["a", "b", "intersection", "union"]
+    links = _verify(_tiles(pools, texts, limits), texts, similarity, all_links, names)
     return links.distinct(), members.select("doc_id", "n_shingles", "node")
 
 
 def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Each document's `node` and `n_shingles`; and the `text` of each node that may have links."""
+    """Each document's `node` and `n_shingles`; and the `text` of each node that may have links.
+
+    As no links are known yet, each of those has itself as its group's `label`.
+    """
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
     digest = _digest().alias("digest")
 
@@ -134,9 +145,10 @@ def _nodes(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
         .where((F.col("n_rows") > 1) | (whole * shareable >= part * F.col("n_shingles")))
         .select("node", "digest", "n_shingles")
     )
-    texts = rows.select(F.col("doc_id").alias("node"), digest, "text")
-    texts = texts.join(hopeful, ["node", "digest"]).distinct().drop("digest")
-    return members.drop("digest"), settle(texts)
+    fetched = join_findings(rows, F.col("doc_id"), hopeful, "inner")
+    own = fetched.where(F.col("digest") == _digest()).distinct()
+    texts = own.selectExpr("doc_id AS node", "n_shingles", "text")
+    return members.drop("digest"), settle(texts).withColumn("label", F.col("node"))
 
 
 def _digest() -> Column:
@@ -153,74 +165,70 @@ def _private_shingles(rows: DataFrame, similarity: Similarity) -> DataFrame:
             for part in blocks.block_slices(batch["text"]):
                 tokens, sizes = hashed_sets(split_words(batch["text"][part]), similarity.width)
                 ids, is_low = np.repeat(batch["doc_id"][part].to_numpy(), sizes), tokens <= highest
-                yield pa.record_batch({"doc_id": ids[is_low], "token": tokens[is_low].view(np.int64)})
+                yield pa.record_batch(
+                    {"doc_id": ids[is_low], "token": tokens[is_low].view(np.int64)}
+                )
 
     tokens = rows.mapInArrow(low_shingles, "doc_id bigint, token bigint").groupBy("token")
     held = tokens.agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"))
     return held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
 
 
-def _sized_pools(texts: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    """The members of pools of two or more, with the pool's `tiles` and its lowest node, `pivot`."""
-    pools = settle(candidate_pools(texts, similarity, limits.long_list))
-    members = pools.join(texts.select("node", "n_shingles"), "node")
-    shapes = members.groupBy("pool").agg(
-        F.count("*").alias("texts"), _tile_count(limits).alias("tiles"), F.min("node").alias("pivot")
-    )
-    shapes = shapes.where("texts > 1").drop("texts")
-    return settle(lookup(members, shapes, "pool", spread_by="node", how="inner", profile=pools))
+def _connect(texts: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
+    """Each `node` of `texts` with its `label`, the lowest node of its group."""
 
+    def forest(pools: DataFrame, labelled: DataFrame) -> DataFrame:
+        tiles = _tiles(pools, labelled, limits)
+        return settle(_verify(tiles, labelled, similarity, _forest, ["a", "b"]))
 
-def _connect(pools: DataFrame, texts: DataFrame, similarity: Similarity, limits: Limits) -> DataFrame:
-    """Each linked `node` with its `label`, the lowest node of its group."""
+    def groups(links: DataFrame) -> DataFrame:
+        components = connected_components(texts.select("node"), links)
+        return settle(components.selectExpr("node", "component_id AS label"))
 
-    def forest(*placements: tuple[DataFrame, list]) -> DataFrame:
-        first, second = (
-            rows.select(F.xxhash64("pool", *place).alias("tile"), "node", "label")
-            for rows, place in placements
-        )
-        return settle(_verify(first.union(second), texts, similarity, _forest, ["a", "b"]))
-
-    alone = pools.withColumn("label", F.col("node"))
-    pivots = alone.where("node = pivot").withColumn("each", _each_of("tiles"))
-    groups = _groups(forest((alone.where("node != pivot"), [_one_of("tiles")]), (pivots, ["each"])))
-
-    large = pools.where("tiles > 1")
-    if large.isEmpty():
-        return groups
-    large = settle(large.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
-    largest = F.max(F.struct("count", "label"))["label"].alias("largest")
-    leaders = large.groupBy("pool", "label").count().groupBy("pool").agg(largest)
-    strays = settle(lookup(large, leaders, "pool", spread_by="node").where("label != largest"))
-    if strays.isEmpty():
-        return groups
-    bundles = settle(strays.groupBy("pool").agg(_tile_count(limits).alias("bundles")))
-    strays, large = (
-        lookup(rows, bundles, "pool", spread_by="node", how="inner") for rows in (strays, large)
-    )
-    bridges = forest(
-        (strays.withColumn("each", _each_of("tiles")), [_one_of("bundles"), "each"]),
-        (large.withColumn("each", _each_of("bundles")), ["each", _one_of("tiles")]),
-    )
-    return groups if bridges.isEmpty() else _groups(bridges.union(groups))
+    probes = subset_probes(texts, similarity, limits.long_list)
+    found = groups(forest(short_list_pools(probes).union(_leader_pools(probes)), texts))
+    crowded = settle(_crowded(texts, probes).drop("label").join(found, "node"))
+    if crowded.isEmpty():
+        return found
+    bridges = forest(neighbourhood_pools(crowded, similarity), crowded)
+    return found if bridges.isEmpty() else groups(bridges.union(found))
 
 
-def _groups(links: DataFrame) -> DataFrame:
-    nodes = links.select(F.explode(F.array("a", "b"))).distinct()
-    return settle(connected_components(nodes, links).selectExpr("node", "component_id AS label"))
+def _crowded(texts: DataFrame, probes: DataFrame) -> DataFrame:
+    return texts.join(probes.where("is_long"), "node", "left_semi")
 
 
-def _tile_count(limits: Limits) -> Column:
-    load = F.greatest(F.count("*") / limits.tile_texts, F.sum("n_shingles") / limits.tile_shingles)
-    return F.least(F.ceil(load), F.count("*"))
+def _leader_pools(probes: DataFrame) -> DataFrame:
+    """Pools in which each set meets the nodes that lead most of its long lists."""
+    order = [F.desc("count"), "leader"]
+    chosen = top_per_group(probes.where("is_long"), ["node"], order, LEADERS_PER_SET)
+    followers = chosen.selectExpr("xxhash64(leader, is_long) AS pool", "node", "false AS probes")
+    leaders = chosen.selectExpr("xxhash64(leader, is_long)", "leader", "true").distinct()
+    return followers.union(leaders)
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("node", "pool"), F.col(count))
+def _tiles(pools: DataFrame, texts: DataFrame, limits: Limits) -> DataFrame:
+    """Cut both sides of each pool into parts. Every two opposite parts make a `tile` of nodes."""
+    members = settle(pools.join(texts.select("node", "n_shingles"), "node"))
 
+    def parts(side: Column) -> Column:
+        count, shingles = F.count_if(side), F.sum(F.when(side, F.col("n_shingles")))
+        load = F.greatest(count / limits.tile_texts, shingles / limits.tile_shingles)
+        return F.least(F.ceil(load), count)
 
-def _each_of(count: str) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    probes = F.col("probes")
+    shapes = members.groupBy("pool").agg(
+        parts(probes).alias("rows"), parts(~probes).alias("columns")
+    )
+    own = F.pmod(F.xxhash64("node", "pool"), F.expr("if(probes, rows, columns)"))
+    other = F.explode(F.expr("sequence(0L, if(probes, columns, rows) - 1)"))
+    return (
+        lookup(members, shapes, "pool", spread_by="node", how="inner")
+        .select("pool", "node", "probes", own.alias("own"), other.alias("other"))
+        .selectExpr("xxhash64(pool, if(probes, array(own, other), array(other, own))) tile", "node")
+        .repartition("node")
+        .distinct()
+    )
 
 
 def _verify(

@@ -10,8 +10,8 @@ which steers around boilerplate and empty segments.
 Neighbourhoods take an index entry per shingle, so they are built only for the sets that cannot
 avoid long lists with single units.
 
-The result is never a list of pairs. Each list that is probed sends its sets to the *pool* of its
-lowest node, and any two similar sets share a pool.
+The result is never a list of pairs but *pools*, as rows of `pool`, `node` and `probes`. The
+candidates are the members that probe with those that do not, and a node may be both.
 
 See Deng, Li, Wen and Feng, "An efficient partition based method for exact set similarity joins"
 (PVLDB 2015).
@@ -34,7 +34,7 @@ from chatbazaar.llm.frames import settle
 from chatbazaar.llm.shingles import ShingleSets, hashed_sets, split_words
 from chatbazaar.operators.joins import lookup
 
-_ENTRY = "node bigint, band int, spare int, segment int, signature bigint, deleted boolean"
+_ENTRY = "node long, label long, band int, spare int, segment int, signature long, deleted boolean"
 
 
 @dataclass(frozen=True)
@@ -54,37 +54,48 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
-def candidate_pools(texts: DataFrame, similarity: Similarity, long_list: int) -> DataFrame:
-    """Distinct (`pool`, `node`) rows for a written table of `node` and `text` with words.
+def subset_probes(texts: DataFrame, similarity: Similarity, long_list: int) -> DataFrame:
+    """Allocate single units, for a written table of `node` and `text` with words.
 
-    With single units every set probes its subsets in the same order, by list length, so two similar
-    sets both probe some list. If that list is short they share its pool. If it has more than
-    `long_list` holders, both go on to the index with neighbourhoods.
+    Gives each `node` the `count` of the shared lists that it probes, by their lowest node,
+    `leader`, and by whether they have more than `long_list` holders, `is_long`. All sets prefer
+    lists in the same order, so two similar sets both probe some list.
     """
-    costliest_first = Window.partitionBy("node", "band").orderBy(F.desc("subsets"), "signature")
-    probes = (
-        _shared_entries(texts, similarity, deletions=False)
+    entries = _index(texts.withColumn("label", F.col("node")), similarity, deletions=False)
+    lists = entries.groupBy("signature").agg(
+        F.count("*").alias("cost"), F.min("node").alias("leader")
+    )
+    costliest_first = Window.partitionBy("node", "band").orderBy(F.desc("cost"), "signature")
+    return settle(
+        lookup(entries, settle(lists.where("cost > 1")), "signature", spread_by="node", how="inner")
         .withColumn("rank", F.row_number().over(costliest_first))
         .where("rank > spare")
+        .groupBy("node", "leader", (F.col("cost") > long_list).alias("is_long"))
+        .count()
+    )
+
+
+def short_list_pools(probes: DataFrame) -> DataFrame:
+    """Pools with every similar pair, unless both of its sets probe a long list."""
+    both_roles = F.explode(F.lit([True, False])).alias("probes")
+    return probes.where("NOT is_long").select(
+        F.xxhash64("leader").alias("pool"), "node", both_roles
     )
-    pool = F.when(F.col("subsets") <= long_list, F.col("pool"))
-    pooled = settle(probes.select(pool.alias("pool"), "node").distinct())
-    cheap = pooled.where("pool IS NOT NULL")
-    costly = settle(texts.join(pooled.where("pool IS NULL"), "node", "left_semi"))
-    if costly.isEmpty():
-        return cheap
-    return cheap.union(_pools_with_neighbourhoods(costly, similarity)).distinct()
-
-
-def _pools_with_neighbourhoods(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Allocate greedily by cost; pool each probing set with the holders of the lists it probes."""
-    entries = settle(_shared_entries(texts, similarity, deletions=True))
+
+
+def neighbourhood_pools(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pools with every similar pair of `texts` whose `label` differs, by greedy allocation.
+
+    A list costs a set only the holders that it still has to meet. Lists are pooled by their main
+    label, that of most holders: once for the probes from inside that label, and once for the rest.
+    """
+    entries = _entries_across_labels(_index(texts, similarity, deletions=True))
     is_subset, subsets, deletions = ~F.col("deleted"), F.col("subsets"), F.col("deletions")
-    first_cost = F.when(is_subset, subsets - 1).otherwise(0)
+    first_cost = F.when(is_subset, subsets).otherwise(0)
     second_cost = F.when(is_subset, deletions).otherwise(subsets)
 
     def unit(level: int, priority: Column, cost: Column, wants_deleted: Column) -> Column:
-        probe = F.struct("pool", "signature", wants_deleted.alias("deleted"))
+        probe = F.struct("pool", "signature", wants_deleted.alias("deleted"), "inside")
         probes = F.collect_list(F.when(cost > 0, probe))
         return F.struct(priority.alias("cost"), F.lit(level).alias("level"), probes.alias("probes"))
 
@@ -103,37 +114,53 @@ def _pools_with_neighbourhoods(texts: DataFrame, similarity: Similarity) -> Data
         .agg(ranked.alias("units"))
         .select("node", F.flatten(allocated).alias("probes"))
     )
-    probed = probes.select(F.inline("probes")).drop("pool").distinct()
-    holders = lookup(entries, probed, ["signature", "deleted"], spread_by="node", how="left_semi")
-    probers = probes.select(F.explode(F.array_distinct("probes.pool")).alias("pool"), "node")
-    return probers.union(holders.select("pool", "node"))
+    probed = settle(probes.select(F.inline("probes")).distinct().withColumnRenamed("inside", "own"))
+    held = lookup(
+        entries.drop("pool"), probed, ["signature", "deleted"], spread_by="node", how="inner"
+    )
+    holders = held.where("NOT (inside AND own)").selectExpr("pool", "node", "false AS probes")
+    probers = probes.selectExpr("explode(array_distinct(probes.pool))", "node", "true")
+    return holders.union(probers).distinct()
+
+
+def _entries_across_labels(entries: DataFrame) -> DataFrame:
+    """The entries in lists of several labels, with the `subsets` and `deletions` to be met."""
+    held = entries.groupBy("signature", "label").agg(
+        F.count_if(~F.col("deleted")).alias("subsets"), F.count_if("deleted").alias("deletions")
+    )
+    counts = ("subsets", "deletions")
+    main = F.min(F.struct(F.expr("-subsets - deletions"), "label", *counts)).alias("main")
+    lists = held.groupBy("signature").agg(
+        main, F.count("*").alias("labels"), *(F.sum(name).alias(name) for name in counts)
+    )
+    mixed = settle(lists.where("labels > 1 AND subsets > 0").drop("labels"))
+    inside = F.col("label") == F.col("main.label")
+    others = {
+        name: F.col(name) - F.when(inside, F.col("main")[name]).otherwise(0) for name in counts
+    }
+    placed = {"inside": inside, "pool": F.xxhash64("main.label", inside)}
+    matched = lookup(entries, mixed, "signature", spread_by="node", how="inner")
+    return settle(matched.withColumns({**others, **placed}).drop("main", "label"))
 
 
-def _shared_entries(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
-    """The index entries that meet another set's, with their list's lengths and its `pool`.
+def _index(texts: DataFrame, similarity: Similarity, deletions: bool) -> DataFrame:
+    """The written index entries of all texts.
 
-    All other entries cost nothing to probe. `spare` is the number of units that a set can leave
-    unallocated in a band, so allocation is leaving out that many of the costliest.
+    An entry that meets no other costs nothing to probe. `spare` is the number of units that a set
+    can leave unallocated in a band, so to allocate is to leave out that many of the costliest.
     """
 
     def index_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in blocks.block_slices(batch["text"]):
-                sets = hashed_sets(split_words(batch["text"][rows]), similarity.width)
-                yield _entries(batch["node"][rows].to_numpy(), sets, similarity, deletions)
+            for rows in (batch[part] for part in blocks.block_slices(batch["text"])):
+                sets = hashed_sets(split_words(rows["text"]), similarity.width)
+                yield _entries(rows, sets, similarity, deletions)
 
-    entries = settle(texts.select("node", "text").mapInArrow(index_entries, _ENTRY))
-    lists = entries.groupBy("signature").agg(
-        F.count_if(~F.col("deleted")).alias("subsets"),
-        F.count_if("deleted").alias("deletions"),
-        F.min("node").alias("pool"),
-    )
-    shared = settle(lists.where("subsets > 0 AND subsets + deletions > 1"))
-    return lookup(entries, shared, "signature", spread_by="node", how="inner")
+    return settle(texts.select("node", "label", "text").mapInArrow(index_entries, _ENTRY))
 
 
 def _entries(
-    nodes: np.ndarray, sets: ShingleSets, similarity: Similarity, deletions: bool
+    rows: pa.RecordBatch, sets: ShingleSets, similarity: Similarity, deletions: bool
 ) -> pa.RecordBatch:
     """Every segment subset of some sets, and if asked every such subset less one shingle.
 
@@ -154,7 +181,7 @@ def _entries(
         subset = np.append(subset, token_subset)
     spare = (2 if deletions else 1) * segments - needed
     columns = {
-        "node": nodes[member][owner[subset]],
+        **{name: rows[name].to_numpy()[member][owner[subset]] for name in ("node", "label")},
         "band": band.astype(np.int32)[owner[subset]],
         "spare": spare.astype(np.int32)[owner[subset]],
         "segment": segment.astype(np.int32)[subset],

@@ -9,6 +9,7 @@ from itertools import combinations
 import pyarrow as pa
 import pytest
 
+from chatbazaar.llm import near_duplicates
 from chatbazaar.llm.near_duplicates import (
     Limits,
     drop_near_duplicates,
@@ -36,7 +37,9 @@ def shingle_set(text, width=5):
 
 def all_links(texts, similarity):
     sets = {texts.index(text): shingle_set(text, similarity.width) for text in texts}
-    sized = ((a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2))
+    sized = (
+        (a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in combinations(sets, 2)
+    )
     threshold = Fraction(str(similarity.threshold))
     return sorted(link for link in sized if link[2] and link[2] >= threshold * link[3])
 
@@ -86,7 +89,9 @@ def test_groups_are_those_of_all_links(spark, limits):
 @pytest.mark.parametrize(["threshold", "long_list"], [(0.75, 1), (0.75, 999), (0.4, 4)])
 def test_the_join_finds_every_link_among_small_dense_sets(spark, threshold, long_list):
     rng, similarity = random.Random(1), Similarity(threshold, width=1)
-    universes = [[f"w{n}-{k}" for k in range(size)] for n, size in enumerate([3, 6, 11, 20, 40] * 3)]
+    universes = [
+        [f"w{n}-{k}" for k in range(size)] for n, size in enumerate([3, 6, 11, 20, 40] * 3)
+    ]
     drawn = (rng.sample(own, rng.randint(len(own) // 2, len(own))) for own in universes * 12)
     texts = [" ".join(words) for words in drawn]
     limits = Limits(long_list, tile_texts=8)
@@ -94,6 +99,23 @@ def test_the_join_finds_every_link_among_small_dense_sets(spark, threshold, long
     assert tuples(links) == all_links(texts, similarity)
 
 
+def test_large_families_with_a_common_line_need_few_comparisons(spark, monkeypatch):
+    line, compared, verify = prose(0, 20), [], near_duplicates._verify
+    texts = [
+        edited(f"{line} {prose(1 + n % 3, 100)}", n, 1 + 6 * (n % 100 == 99)) for n in range(900)
+    ]
+
+    def counting(tiles, *rest):
+        compared.append(tiles.count())
+        return verify(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_verify", counting)
+    groups = near_duplicate_groups(documents(spark, enumerate(texts)), limits=Limits(tile_texts=10))
+    assert tuples(groups, "doc_id", "n_shingles", "component_id") == plain_groups(texts)
+    # Comparing each family with itself would put every text into 30 tiles on either side.
+    assert sum(compared) < len(texts) * 60 / 4
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 100)
     rows = [*[(1, text)] * 3, (2, edited(text, 0, 1)), (3, None), (4, None), (None, text)]
