@@ -29,7 +29,7 @@ from chatbazaar.llm.expressions import (
     span_total,
     whole_text,
 )
-from chatbazaar.llm.frames import settle, spare_names
+from chatbazaar.llm.frames import join_findings, settle, spare_names
 from chatbazaar.llm.suffix_array import adjacent_prefixes, suffix_array
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup
@@ -100,7 +100,7 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
         "text": F.when(untouched, F.col("text")).otherwise(valid),
     }
     found = repeats.select("doc", "spans").toDF(key, name)
-    return docs.join(found, document_key() == F.col(key), "left").withColumns(added).drop(key, name)
+    return join_findings(docs, document_key(), found, "left").withColumns(added).drop(name)
 
 
 def _passages(docs: DataFrame, length: int) -> DataFrame:
@@ -170,7 +170,7 @@ def _slide(values: np.ndarray, span: int, width: int, combine: Callable) -> np.n
 
 
 def _routes(stretches: DataFrame, slack: int, crowd: int) -> DataFrame:
-    """Per passage, the `routes`: its runs of windows that must be compared, and in which group."""
+    """Per `passage`, the `routes`: its runs of windows to be compared, and in which group."""
     # A stretch has about half a window per byte of slack, so some 64 anchors share a home.
     home = F.xxhash64("doc", "start", F.floor(F.col("first") / (32 * (slack + 1))))
     anchors = stretches.groupBy("anchor").agg(
@@ -184,7 +184,11 @@ def _routes(stretches: DataFrame, slack: int, crowd: int) -> DataFrame:
     route = F.struct("first", "last", group.alias("group"), crowded.alias("crowded"))
     routed = lookup(stretches, shared, "anchor", spread_by=["doc", "start"], how="inner")
     routes = bind(F.sort_array(F.collect_set(route)), _joined_routes)
-    return routed.groupBy("doc", "start").agg(routes.alias("routes"))
+    return settle(routed.groupBy(_passage_key().alias("passage")).agg(routes.alias("routes")))
+
+
+def _passage_key() -> Column:
+    return F.struct("doc", "start")
 
 
 def _joined_routes(routes: Column) -> Column:
@@ -200,10 +204,8 @@ def _joined_routes(routes: Column) -> Column:
 
 def _excerpts(passages: DataFrame, routes: DataFrame, length: int) -> DataFrame:
     """The text of every route, with each group's rows together in one partition."""
-    routed = passages.join(routes, ["doc", "start"]).select(
-        "doc", "start", "data", F.inline("routes")
-    )
-    excerpts = routed.selectExpr(
+    routed = join_findings(passages, _passage_key(), routes, "inner")
+    excerpts = routed.select("doc", "start", "data", F.inline("routes")).selectExpr(
         "doc",
         "start + first AS start",
         f"substring(data, first + 1, last - first + {length}) AS data",
