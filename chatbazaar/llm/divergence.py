@@ -11,6 +11,7 @@ Fitting aggregates over the whole corpus. Judging needs only a document's own ro
 from __future__ import annotations
 
 import math
+import string
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -22,7 +23,7 @@ from chatbazaar.llm.expressions import bind, constant, whole_text, words_of
 from chatbazaar.llm.frames import spare_names, with_computed
 
 # Lower-case letters, and the letters and marks of scripts without case.
-PLAIN_LETTERS = r"a-z\p{Ll}\p{Lo}\p{Lm}\p{M}"
+PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 # The character classes besides plain letters, blanks and everything else.
 MARKED_CLASSES = {
     "capitals": r"\p{Lu}\p{Lt}",
@@ -204,8 +205,9 @@ def _class_counts(text: Column) -> Column:
             lambda marked: F.concat(unmarked, marked, F.array(F.length(rest) - _sum(marked))),
         )
 
-    # One pass removes most of the text, so the passes for the marked classes are short.
-    return bind(F.regexp_replace(text, f"[ {PLAIN_LETTERS}]+", ""), counts)
+    # A cheap first pass removes most of the text, so the passes for Unicode classes are short.
+    unusual = F.regexp_replace(text, f"[ {string.ascii_lowercase}]+", "")
+    return bind(F.regexp_replace(unusual, f"[{PLAIN_LETTERS}]+", ""), counts)
 
 
 def _median_class_shares(texts: DataFrame) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WORD = r"[^\x20\x09-\x0D]+"
+# To Java, white space is the blank and the characters 9 to 13.
+WORD = r"\S+"
 
 
 def whole_text() -> Column:
