@@ -6,6 +6,7 @@ The rows themselves move once, when all splitters are known.
 
 A shard is cut further into pieces, so that there is work for every shuffle partition however few
 the shards. The histogram knows the rows below each piece, so pieces are numbered independently.
+No splitter can part rows with one key, so where masses of them are in the way they get new keys.
 
 See Kale and Krishnan, "A comparison based parallel sorting algorithm" (ICPP 1993).
 """
@@ -23,6 +24,7 @@ from pyspark.sql import functions as F
 from chatbazaar.llm.expressions import last_at_or_below, whole_text
 from chatbazaar.llm.frames import spare_names
 from chatbazaar.operators.frames import computed_once
+from chatbazaar.operators.ordering import numbered
 from chatbazaar.scratch import materialize, scratch_scope
 
 # A stored record is its text and a 64-bit length.
@@ -65,31 +67,37 @@ def assign_shards(
     Each boundary lies within `tolerance` of a shard's `size` from its ideal place, or else at the
     nearest edge of a row. Shards stay empty if there are too few rows, or one text outweighs them.
 
-    Rows that agree in `order_by` and `doc_id`, null or not, get neighbouring slots in one shard.
-    A null or negative size counts as 0. An empty table gives no rows.
+    Rows that agree in `order_by` and `doc_id`, null or not, get neighbouring slots in one shard,
+    unless that would unbalance shards or tasks. They are then shuffled like rows with ids of their
+    own. A null or negative size counts as 0. An empty table gives no rows.
     """
     if shards < 1:
         raise ValueError(f"the number of shards must be positive, not {shards}")
     shuffled = F.xxhash64(F.lit(f"shard {seed}"), "doc_id")
     major = F.lit(0) if order_by is None else F.coalesce(order_by.cast("long"), F.lit(-(2**63)))
-    key = F.struct(major.cast("long").alias("major"), shuffled.alias("minor"))
     weight = F.greatest((record_size() if size is None else size).cast("long"), F.lit(0))
+    key_name, piece, task = spare_names(docs, "key", "piece", "task")
+    parts = (major.cast("long").alias("major"), shuffled.alias("minor"))
+    keyed, key = docs.withColumn(key_name, F.struct(*parts)), F.col(key_name)
 
     spark = docs.sparkSession
     pieces_per_shard = math.ceil(int(spark.conf.get("spark.sql.shuffle.partitions")) / shards)
-    with scratch_scope(spark):
-        sizes = materialize(docs.select(key.alias("key"), weight.alias("size")))
-        pieces = _find_pieces(sizes, shards, pieces_per_shard, tolerance)
+    while True:
+        with scratch_scope(spark):
+            sizes = materialize(keyed.select(key.alias("key"), weight.alias("size")))
+            pieces, massed = _find_pieces(sizes, shards, pieces_per_shard, tolerance)
+        if not massed:
+            break
+        keyed = _scatter(keyed, key_name, weight, massed)
 
-    piece, task = spare_names(docs, "piece", "task")
     found = last_at_or_below(pieces, f"low: {_KEY}, task: int, shard: int, first_slot: bigint", key)
-    placed = docs.withColumn(piece, found).withColumn(task, F.col(piece)["task"])
+    placed = keyed.withColumn(piece, found).withColumn(task, F.col(piece)["task"])
     place_in_piece = F.row_number().over(Window.partitionBy(task).orderBy(key)) - 1
     return (
         placed.repartitionById(max(len(pieces), 1), task)
         .withColumn("shard", F.col(piece)["shard"])
         .withColumn("slot", F.col(piece)["first_slot"] + place_in_piece)
-        .drop(piece, task)
+        .drop(key_name, piece, task)
     )
 
 
@@ -98,25 +106,45 @@ def write_shards(sharded: DataFrame, path: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def _find_pieces(sizes: DataFrame, shards: int, per_shard: int, tolerance: float) -> list[dict]:
-    """The non-empty pieces in key order, each with its lowest key, its shard and its first slot."""
+def _scatter(keyed: DataFrame, key_name: str, weight: Column, massed: set[int]) -> DataFrame:
+    """Rehash each row whose minor key is in `massed` with its number among the rows of its key."""
+    key = F.col(key_name)
+    is_massed = key["minor"].isin(massed)
+    # Arrival numbers differ between evaluations, so they are written down before they are sorted.
+    columns = (key, weight, F.monotonically_increasing_id(), F.struct("*"))
+    copies = materialize(keyed.where(is_massed).select(*columns).toDF("key", "size", "at", "row"))
+    rehashed = F.col("row").withField(f"{key_name}.minor", F.xxhash64("key.minor", "position"))
+    scattered = numbered(copies, ["size", "at"], ["key"]).select(rehashed.alias("row"))
+    return keyed.where(~is_massed).union(materialize(scattered).select("row.*"))
+
+
+def _find_pieces(
+    sizes: DataFrame, shards: int, per_shard: int, tolerance: float
+) -> tuple[list[dict], set[int]]:
+    """The non-empty pieces in key order, each with its lowest key, its shard and its first slot.
+
+    With them come the minor keys whose many rows keep a boundary far from its place, if any.
+    """
     cells = _count_cells(sizes.withColumn("probe", F.lit(0)))
     total, count = sum(cell.size for cell in cells), shards * per_shard
     if not cells:
-        return []
+        return [], set()
     while True:
         below = [0, *accumulate(cell.size for cell in cells)]
-        cuts, missed = [0], []
+        cuts, missed, massed = [0], [], set()
         for index in range(1, count):
             target = total * index // count
             inside = min(bisect_right(below, target), len(cells)) - 1
             cuts.append(min(inside, inside + 1, key=lambda edge: abs(below[edge] - target)))
             slack = PIECE_TOLERANCE / count if index % per_shard else tolerance / shards
-            divisible = cells[inside].low != cells[inside].high
-            if divisible and abs(below[cuts[-1]] - target) > slack * total:
-                missed.append(cells[inside])
+            cell, error = cells[inside], abs(below[cuts[-1]] - target)
+            if cell.low != cell.high:
+                if error > slack * total:
+                    missed.append(cell)
+            elif error > max(PIECE_TOLERANCE * total / count, cell.size / cell.rows):
+                massed.add(cell.low[1])
         if not missed:
-            return _pieces_at(cuts, cells, per_shard)
+            return _pieces_at(cuts, cells, per_shard), massed
         coarse = set(missed)
         probes = max(MIN_PROBES_PER_ROUND, PROBES_PER_SPLITTER * len(missed)) // len(coarse)
         cells = sorted([*(set(cells) - coarse), *_refine(sizes, sorted(coarse), probes)])

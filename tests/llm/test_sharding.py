@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from itertools import accumulate
 
 import pyarrow.parquet as pq
@@ -55,3 +56,25 @@ def test_rows_move_once_and_files_hold_them_by_slot(spark, work_dir):
         files = sorted((work_dir / f"shard={shard}").glob("*.parquet"))
         slots = [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()]
         assert len(files) > 1 and slots == list(range(200))
+
+
+def test_masses_of_rows_with_one_id_or_none_are_spread_over_all_shards(spark):
+    rows = [
+        *((n, "x" * (n % 40)) for n in range(1_000)),
+        *((None, "y" * (n % 40)) for n in range(1_000)),
+        *[(7, "the same row again")] * 1_000,
+    ]
+    docs = with_clashes(documents(spark, rows), "position", "total", "at")
+    sharded = assign_shards(docs, 8)
+    assert sharded.columns == [*docs.columns, "shard", "slot"]
+    placed, sizes = tuples(sharded, "shard", "slot", "doc_id", "text"), Counter()
+    for shard, _, _, text in placed:
+        sizes[shard] += len(text) + 8
+
+    assert_gapless(placed)
+    assert Counter(row[2:] for row in placed) == Counter(rows)
+    assert all(abs(sizes[shard] - sizes.total() / 8) <= 48 for shard in range(8))
+    for doc_id in (None, 7):
+        assert {row[0] for row in placed if row[2] == doc_id} == set(range(8))
+    reordered = assign_shards(documents(spark, rows[::-1]), 8)
+    assert tuples(reordered, "shard", "slot", "doc_id", "text") == placed
