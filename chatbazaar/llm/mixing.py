@@ -50,7 +50,8 @@ def plan_mix(
     its target by at most half a document.
 
     Null is a source like any other. A source without a positive weight or without any size supplies
-    nothing. A null text has size 0. Rows that share an id all count, and are taken together.
+    nothing. A null text has size 0. Rows that share an id all count, and are taken together. So
+    are rows without an id that share a text.
     """
 
     def plan() -> DataFrame:
@@ -91,12 +92,16 @@ def count_copies(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
 
 def take_mix(docs: DataFrame, plan: DataFrame, budget: float) -> DataFrame:
     """The mix for `budget`: each row of `docs`, unchanged, as often as the plan takes it."""
-    counted = count_copies(
-        docs.select("doc_id", "source", F.struct("*").alias("row")), plan, budget
-    )
+    rows = docs.select("doc_id", identifying_text(), "source", F.struct("*").alias("row"))
+    counted = count_copies(rows, plan, budget)
     return counted.select(F.inline(F.array_repeat("row", F.col("copies").cast("int"))))
 
 
+def identifying_text() -> Column:
+    """All that lots need of `text`: it stands in for a missing id, and is null beside an id."""
+    return F.when(F.col("doc_id").isNull(), F.col("text")).alias("text")
+
+
 def _targets(sources: DataFrame, budgets: Sequence[float], max_passes: float) -> DataFrame:
     """Share each budget by weight, up to each source's limit.
 
@@ -152,5 +157,5 @@ def _origin() -> Column:
 
 
 def _lot(seed: Column) -> Column:
-    digest = F.xxhash64(F.lit("mix"), seed, "doc_id")
+    digest = F.xxhash64(F.lit("mix"), seed, "doc_id", identifying_text())
     return F.shiftrightunsigned(digest, 64 - LOT_BITS).alias("lot")

@@ -131,7 +131,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str, budget: float = MIX_BUDGET) -> DataFrame:
     """The words that a mix of the sources, weighing 3, 1 and 2 in turn, takes of each document."""
     docs = read_table(spark, data_dir, "documents")
-    sized = materialize(docs.select("doc_id", "source", word_count(whole_text()).alias("size")))
+    size = word_count(whole_text()).alias("size")
+    sized = materialize(docs.select("doc_id", mixing.identifying_text(), "source", size))
     weights = mixing.cyclic_weights(sized, SOURCE_WEIGHT_CYCLE)
     plan = mixing.plan_mix(sized, weights, [budget], size=F.col("size"))
     return mixing.count_copies(sized, plan, budget).selectExpr(

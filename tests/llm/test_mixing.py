@@ -72,3 +72,10 @@ def test_odd_rows_and_weights(spark):
         (2, "mine"): 2,
         (None, "mine"): 2,
     }
+
+
+def test_documents_without_ids_are_drawn_one_by_one(spark):
+    docs = documents(spark, [(None, f"text {n}", None, "a") for n in range(100)])
+    plan = plan_mix(docs, cyclic_weights(docs, [1]), [1.3])
+    copies = Counter(tuples(take_mix(docs, plan, 1.3), "text"))
+    assert Counter(copies.values()) == {1: 70, 2: 30}
