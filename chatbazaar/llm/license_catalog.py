@@ -24,6 +24,7 @@ LICENSES = {
     "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0 International"),
     "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0 International"),
     "MPL-2.0": ("copyleft", "Mozilla Public License 2.0", "Mozilla Public License, Version 2.0"),
+    "LGPL-2.1": ("copyleft", "LGPLv2.1", "GNU Lesser General Public License, version 2.1"),
     "LGPL-3.0": ("copyleft", "LGPLv3", "GNU Lesser General Public License, version 3"),
     "GPL-2.0": ("copyleft", "GPLv2", "GNU General Public License, version 2"),
     "GPL-3.0": ("copyleft", "GPLv3", "GNU General Public License, version 3"),
@@ -35,6 +36,30 @@ LICENSES = {
     "CC-BY-NC-ND-4.0": ("non_commercial",),
 }
 
+# What `license_scan.license_digests` gives for the published texts of the long licences. A second
+# digest is that of a copy which stops at "END OF TERMS AND CONDITIONS", before the appendix.
+LONG_TEXT_DIGESTS = {
+    "CC0-1.0": ("982e930b05041091f8768f9064644a6f44c73c335d341fef43dacb909b81004a",),
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+    ),
+    "MPL-2.0": ("e9af5613d12178ca32b91b2ade7529235ddbb410b0f44d3d1f6d47044bf9c363",),
+    "LGPL-2.1": (
+        "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c",
+        "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9",
+    ),
+    "LGPL-3.0": ("a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98",),
+    "GPL-2.0": (
+        "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68",
+        "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017",
+    ),
+    "GPL-3.0": (
+        "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1",
+        "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903",
+    ),
+}
+
 # The parts of a one-sentence notice, such as "This work is licensed under the MIT License."
 NOTICE_SUBJECTS = ("", "This work is", "This project is", "This software is", "This file is")
 NOTICE_VERBS = ("licensed", "released", "distributed", "available")
@@ -55,3 +80,13 @@ def known_licenses(spark: SparkSession) -> DataFrame:
             texts += [f"{title}\n{stored.read_text(encoding='utf-8')}" for title in titles]
         entries += [(identifier, category, text) for text in texts]
     return spark.createDataFrame(pa.table(list(zip(*entries)), ["license", "category", "text"]))
+
+
+def long_license_digests(spark: SparkSession) -> DataFrame:
+    """`digest`, `license` and `category` of the licence texts that are known by digest alone."""
+    entries = [
+        (digest, identifier, LICENSES[identifier][0])
+        for identifier, digests in LONG_TEXT_DIGESTS.items()
+        for digest in digests
+    ]
+    return spark.createDataFrame(pa.table(list(zip(*entries)), ["digest", "license", "category"]))

@@ -13,7 +13,12 @@ from pyspark.sql import functions as F
 
 from chatbazaar.llm.expressions import constant, document_key, whole_text
 from chatbazaar.llm.frames import MAX_BROADCAST_BYTES, probe, with_computed
-from chatbazaar.llm.license_catalog import ALL_RIGHTS_RESERVED, CATEGORIES, known_licenses
+from chatbazaar.llm.license_catalog import (
+    ALL_RIGHTS_RESERVED,
+    CATEGORIES,
+    known_licenses,
+    long_license_digests,
+)
 from chatbazaar.scratch import materialize
 
 # Words that mean the same in a licence, each with the spelling that stands for it.
@@ -63,18 +68,18 @@ def scan_licenses(
 
     The result has `doc_id`, the `canonical_sha256` of the whole text, `whole_text_license` if that
     is a known one, all `licenses` found, sorted, and the strictest `category` among them. A
-    category outside `CATEGORIES` counts as stricter than those. The default catalog is
-    `known_licenses`. 'All rights reserved' counts only where no licence is stated.
+    category outside `CATEGORIES` counts as stricter than those. The default is `known_licenses` and
+    `long_license_digests`. 'All rights reserved' counts only where no licence is stated.
 
     A null or empty text, or one that states nothing known, has no licences and a null category.
     Repeated documents give one row. A text listed for several licences states them all, and the
     first by name is its whole-text licence. Catalog rows without a name or words are ignored.
     """
-    catalog = known_licenses(docs.sparkSession) if catalog is None else catalog
-    named = catalog.where("license IS NOT NULL").select("license", "category", "text")
-    lines = F.col("lines")
-    known = with_computed(named, {"lines": _canonical_lines()}).where(_joined(lines) != "")
-    known = known.select(F.sha2(_joined(lines), 256).alias("digest"), "license", "category")
+    spark, lines = docs.sparkSession, F.col("lines")
+    if catalog is None:
+        known = license_digests(known_licenses(spark)).union(long_license_digests(spark))
+    else:
+        known = license_digests(catalog)
 
     paragraphs = F.transform(
         F.split(F.concat_ws("\n", lines), "\n\n+"), lambda text: _joined(F.split(text, "\n"))
@@ -105,6 +110,14 @@ def scan_licenses(
     )
 
 
+def license_digests(catalog: DataFrame) -> DataFrame:
+    """The canonical `digest`, `license` and `category` of each row that has a name and words."""
+    named = catalog.where("license IS NOT NULL").select("license", "category", "text")
+    whole = _joined(F.col("lines"))
+    worded = with_computed(named, {"lines": _canonical_lines()}).where(whole != "")
+    return worded.select(F.sha2(whole, 256).alias("digest"), "license", "category")
+
+
 def _strictest(categories: Column) -> Column:
     order = F.lit(list(reversed(CATEGORIES)))
     ranked = F.transform(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import textwrap
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -12,6 +13,9 @@ from chatbazaar.llm.license_scan import scan_licenses
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 from tests.support import frame, tuples
 
+# Where Debian and its relatives keep the published texts of common licences.
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def stored_text(name):
     return (files("chatbazaar.llm") / "license_texts" / f"{name}.txt").read_text()
@@ -57,3 +61,21 @@ def test_an_odd_catalog(spark, max_broadcast_bytes):
         (1, None, [], None),
         (2, None, [], None),
     ]
+
+
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = ["CC0-1.0", "Apache-2.0", "MPL-2.0", "LGPL-2.1", "LGPL-3.0", "GPL-2.0", "GPL-3.0"]
+    file_names = [name.removesuffix(".0") if "GPL" in name else name for name in names]
+    texts = {name: (PUBLISHED / file).read_text() for name, file in zip(names, file_names)}
+    apache = texts["Apache-2.0"]
+    # The holder is made up.
+    filled_in = apache.replace("[yyyy] [name of copyright owner]", "2020 Ada Example")
+    cases = [
+        *texts.items(),
+        ("Apache-2.0", filled_in.replace("http:", "https:").replace("\n", "\r\n")),
+        ("Apache-2.0", apache.partition("APPENDIX")[0]),
+        (None, apache.replace("irrevocable", "revocable")),
+    ]
+    found = scan_licenses(documents(spark, enumerate(text for _, text in cases)))
+    assert tuples(found, "doc_id", "whole_text_license") == [(n, c[0]) for n, c in enumerate(cases)]
