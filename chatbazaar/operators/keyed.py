@@ -42,3 +42,16 @@ def upsert(
     newest, oldest = F.coalesce("_new", "_old"), F.coalesce("_old", "_new")
     merged = {name: (oldest if name in insert_only else newest)[name] for name in values}
     return old.join(new, list(keys), "full").withColumns(merged).select(*current.columns)
+
+
+def with_stored_values(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`rows` with the values that `stored` has for their key, null included, in place of theirs."""
+    old = F.col("_old")
+    same_key = [F.col(key).eqNullSafe(old[key]) for key in keys]
+    values = {
+        name: F.when(old.isNull(), F.col(name)).otherwise(old[name])
+        for name in stored.columns
+        if name not in keys
+    }
+    joined = rows.join(stored.select(F.struct("*").alias("_old")), same_key, "left")
+    return joined.withColumns(values).drop("_old")

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chatbazaar.errors import ConcurrentPublishError
 from chatbazaar.files import Folder
-from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import fits_broadcast, with_key_in, with_key_not_in
-from chatbazaar.operators.keyed import latest_per_key, upsert
+from chatbazaar.operators.keyed import latest_per_key, with_stored_values
 from chatbazaar.operators.sieve import within_ranges_of
 from chatbazaar.session import run_together
 from chatbazaar.stores.writes import (
@@ -89,23 +88,31 @@ class FolderStore:
         changes = self._latest_changes(entry, entry.changes).drop("_version")
         return with_key_not_in(rows, changes, entry.key).unionByName(not_removed(changes))
 
-    def read_some(self, table: str, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def read_some(
+        self, table: str, choose: Callable[[DataFrame], DataFrame], only: Sequence[str] = ()
+    ) -> DataFrame:
         """The current rows that `choose` keeps, judging by key columns alone.
 
         Unlike a filter on `read`, it acts before upserts are resolved, so that resolving them
-        shuffles only the chosen rows.
+        shuffles only the chosen rows. `only` cuts the columns as early, and must include the key.
         """
         entry = self._entry(table)
+        columns = {name: entry.columns[name] for name in only or entry.columns}
         if not entry.changes:
-            return choose(self._scan(entry.columns, entry.parts))
-        versions = self._scan({**entry.columns, **_CHANGE_COLUMNS}, entry.parts + entry.changes)
+            return choose(self._scan(columns, entry.parts))
+        versions = self._scan({**columns, **_CHANGE_COLUMNS}, entry.parts + entry.changes)
         latest = latest_per_key(choose(versions), entry.key, ["_version"])
-        return not_removed(latest).select(*entry.columns)
+        return not_removed(latest).select(*columns)
 
     def read_keys(
-        self, table: str, wanted: DataFrame, key: Sequence[str], ranged: Sequence[str] = ()
+        self,
+        table: str,
+        wanted: DataFrame,
+        key: Sequence[str],
+        ranged: Sequence[str] = (),
+        only: Sequence[str] = (),
     ) -> DataFrame:
-        """The current rows whose `key` occurs in `wanted`.
+        """The current rows whose `key` occurs in `wanted`, with all columns or `only` some.
 
         Upserted rows lie in key order, so the scan of a large table skips all that is outside the
         wanted ranges of the `ranged` columns, by default the first of the key.
@@ -113,7 +120,7 @@ class FolderStore:
         entry = self._entry(table)
         is_small = fits_broadcast(self._scan(entry.columns, entry.parts + entry.changes))
         near = "true" if is_small else within_ranges_of(wanted, *(ranged or key[:1]))
-        return self.read_some(table, lambda rows: with_key_in(rows.where(near), wanted, key))
+        return self.read_some(table, lambda rows: with_key_in(rows.where(near), wanted, key), only)
 
     def last_written(self, table: str) -> DataFrame:
         """The rows that a table's latest write added or replaced."""
@@ -166,8 +173,9 @@ class FolderStore:
     def _upserted(self, write: Upsert) -> DataFrame:
         rows = write.rows
         if write.insert_only and write.table in self._tables:
-            earlier = stack([rows.limit(0), self.read_keys(write.table, rows, write.key)])
-            rows = upsert(earlier, rows, write.key, write.insert_only)
+            fixed = [*write.key, *write.insert_only]
+            stored = self.read_keys(write.table, rows, write.key, only=fixed)
+            rows = with_stored_values(rows, stored, write.key)
         return rows.sortWithinPartitions(*write.key)
 
     def _stage_change(self, write: Append | Upsert) -> _Entry:

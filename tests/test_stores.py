@@ -49,6 +49,19 @@ def test_insert_only_columns_keep_their_first_value(spark, location):
     assert tuples(store.read("keyed")) == [("a", 2, 1), ("b", 2, None), ("c", 2, 2)]
 
 
+def test_insert_only_columns_under_a_null_key_and_after_a_removal(spark, store):
+    kept = FolderStore(spark, store)
+    for rows in (
+        [(None, 1, 1, False), ("a", 1, 1, False)],
+        [("a", 2, 2, True)],
+        [(None, 3, 3, False), ("a", 3, 3, False)],
+    ):
+        changes = frame(spark, f"{DDL}, born int, {REMOVED} boolean", rows)
+        kept.publish([Upsert("keyed", changes, ["name"], ["born"])])
+    assert tuples(kept.last_written("keyed")) == [(None, 3, 1), ("a", 3, 3)]
+    assert tuples(kept.read("keyed")) == [(None, 3, 1), ("a", 3, 3)]
+
+
 @pytest.mark.alone
 def test_the_length_of_text_keys_in_a_database_is_a_setting(spark):
     store = open_store(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
