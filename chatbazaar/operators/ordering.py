@@ -67,25 +67,30 @@ def running_sum(
     rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
 ) -> DataFrame:
     """Add the sum of `value` up to and including each row as `name`, and the group's `total`."""
-    sliced = _in_slices(rows, [*keys, *order])
-    pieces = sliced.groupBy("_slice", *keys).agg(F.sum(value).alias("_sum"))
-    carries = (
-        _with_carries(pieces, keys)
-        .where(F.col("_pieces") > 1)
-        .select(_piece(keys), "_before", "_total")
-    )
-    in_piece = Window.partitionBy("_slice", *keys).orderBy("_row")
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        _one_per_task(sliced)
-        .withColumns({name: F.sum(value).over(so_far), "total": F.sum(value).over(whole)})
-        .select("*", _piece(keys))
-        .join(F.broadcast(carries), "_piece", "left")
-        .withColumn(name, F.col(name) + or_zero("_before"))
-        .withColumn("total", F.coalesce("_total", "total"))
-        .drop(*_HELPERS)
+    return _summed_in_slices(rows, keys, order, value, name).drop(*_HELPERS)
+
+
+def nested_pages(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: str, page_size: int
+) -> DataFrame:
+    """One row per group and `page`, with the group's `total` and the page's values as `entries`.
+
+    Each page is nested by the task that numbered its rows. Only the few that straddle slices are
+    shuffled again, to be put together. The result is written down, so it is cheap to read twice.
+    """
+    placed = _summed_in_slices(rows, keys, order, F.lit(1), "position")
+    page_key = [*keys, "page", "total"]
+    due = F.least(F.col("total") - (F.col("page") - 1) * page_size, F.lit(page_size))
+    parts = materialize(
+        placed.withColumn("page", ceil_div(F.col("position"), page_size))
+        .groupBy("_slice", *page_key)
+        .agg(F.min("position").alias("position"), in_position_order(value).alias("entries"))
+        .withColumn("is_whole", F.size("entries") == due),
+        partition_by="is_whole",
     )
+    torn = parts.where("NOT is_whole").groupBy(*page_key)
+    mended = torn.agg(F.flatten(in_position_order("entries")))
+    return parts.where("is_whole").select(*page_key, "entries").union(mended)
 
 
 def with_previous(
@@ -126,6 +131,30 @@ def quantiles(
     ]
 
 
+def _summed_in_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str
+) -> DataFrame:
+    """The rows of `running_sum`, still with their `_slice` and partitioned by it."""
+    sliced = _in_slices(rows, [*keys, *order])
+    pieces = sliced.groupBy("_slice", *keys).agg(F.sum(value).alias("_sum"))
+    carries = (
+        _with_carries(pieces, keys)
+        .where(F.col("_pieces") > 1)
+        .select(_piece(keys), "_before", "_total")
+    )
+    in_piece = Window.partitionBy("_slice", *keys).orderBy("_row")
+    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        _one_per_task(sliced)
+        .withColumns({name: F.sum(value).over(so_far), "total": F.sum(value).over(whole)})
+        .select("*", _piece(keys))
+        .join(F.broadcast(carries), "_piece", "left")
+        .withColumn(name, F.col(name) + or_zero("_before"))
+        .withColumn("total", F.coalesce("_total", "total"))
+    )
+
+
 def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
     """Sort the rows and note each one's `_slice` and its consecutive `_row` number in it.
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatbazaar.functions.numbers import ceil_div
-from chatbazaar.operators.ordering import Order, numbered, top
+from chatbazaar.operators.ordering import Order, nested_pages, numbered, top
 
 # Page sizes that the service allows.
 DEFAULT_PAGE_SIZE = 50
@@ -36,6 +36,14 @@ def paginate(
     )
 
 
+def pages_of(
+    rows: DataFrame, value: str, order: Order, page_size: int, keys: Sequence[str]
+) -> DataFrame:
+    """One row per key and `page`, with `total` and each row's `value`, in order, as `entries`."""
+    _check_size(page_size)
+    return nested_pages(rows, keys, order, value, page_size)
+
+
 def with_page_fields(pages: DataFrame, page_size: int) -> DataFrame:
     """Derive `total_pages`, `has_next`, `next_page` and `prev_page` from `page` and `total`."""
     page = F.col("page")

@@ -11,10 +11,8 @@ from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.functions.labels import message_type_label
 from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
-from chatbazaar.operators.ordering import in_position_order
-from chatbazaar.operators.paging import MAX_PAGE_SIZE, paginate
+from chatbazaar.operators.paging import MAX_PAGE_SIZE, pages_of
 from chatbazaar.schemas import DETAIL_DOCUMENTS
-from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import Tables, messages_by_id
 
 
@@ -143,11 +141,8 @@ def detail_documents(tables: Tables) -> dict[str, DataFrame]:
 def _chats_in_parts(chats: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
     """Each chat once per `part` of its known `members`, so that no row grows with a group."""
     known = lookup(members.drop("joined_at"), users, "user_id", spread_by="chat_id", how="inner")
-    parts = materialize(
-        paginate(known, ["user_id"], MAX_PAGE_SIZE, keys=["chat_id"])
-        .groupBy(F.col("chat_id").alias("id"), F.col("page").alias("part"))
-        .agg(in_position_order("user").alias("members"))
-    )
+    pages = pages_of(known, "user", ["user_id"], MAX_PAGE_SIZE, ["chat_id"])
+    parts = pages.selectExpr("chat_id AS id", "page AS part", "entries AS members")
     empty = chats.join(parts.where("part = 1"), "id", "left_anti")
     return stack(
         [

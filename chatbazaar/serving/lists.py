@@ -13,10 +13,10 @@ from chatbazaar.operators.paging import (
     DEFAULT_PAGE_SIZE,
     newest_first,
     one_page,
+    pages_of,
     paginate,
     with_page_fields,
 )
-from chatbazaar.scratch import materialize
 
 CATEGORY_ORDER = ("name", "id")
 NEWEST_CHATS = 500
@@ -108,9 +108,7 @@ def _pages_per_chat(
 ) -> DataFrame:
     """Page `entries` (chat_id, id, ...) within each known chat, nesting each page's ids."""
     known = chats.select(F.col("id").alias("chat_id"))
-    placed = paginate(entries, order, page_size, keys=["chat_id"])
-    nested = in_position_order("id").alias(ids)
-    pages = materialize(placed.groupBy("chat_id", "page", "total").agg(nested))
+    pages = pages_of(entries, "id", order, page_size, ["chat_id"]).withColumnRenamed("entries", ids)
     # Each chat has one first page, so only the later pages need a join that copes with skew.
     first = known.join(pages.where(F.col("page") == 1), "chat_id", "left").select(
         "chat_id",

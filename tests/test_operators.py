@@ -58,6 +58,18 @@ def test_running_sums_continue_across_slices(skewed, many_slices):
     assert tuples(sums, "id", "so_far") == sorted(expected)
 
 
+@pytest.mark.parametrize("size", [7, 150])
+def test_pages_are_whole_even_if_they_span_several_slices(skewed, many_slices, size):
+    rows, groups = skewed
+    expected = {
+        (group[0][0], start // size + 1, len(group)): [r[1] for r in group[start : start + size]]
+        for group in groups
+        for start in range(0, len(group), size)
+    }
+    pages = tuples(paging.pages_of(rows, "id", ["id"], size, ["key"]))
+    assert len(pages) == len(expected) and {page[:3]: page[3] for page in pages} == expected
+
+
 def test_predecessors_are_found_across_slices(skewed, many_slices):
     rows, groups = skewed
     linked = ordering.with_previous(rows, ["key"], ["id"], ["id", "value"])
