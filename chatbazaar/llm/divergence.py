@@ -5,7 +5,8 @@ ones and all the rest. Lists, shouting, symbol noise and keyword stuffing lie fa
 reference by Jensen-Shannon distance. Short texts are guarded twice: below a minimum length they
 fail outright, and above it the limits widen by the distance that chance gives a sample so small.
 
-Fitting aggregates over the whole corpus. Judging needs only a document's own row, and no shuffle.
+Fitting aggregates over the whole corpus. Judging compares each document with every reference, and
+needs no shuffle unless the references are too many to collect.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from chatbazaar.llm import text_counts
 from chatbazaar.llm.expressions import bind, constant, whole_text, words_of
 from chatbazaar.llm.frames import spare_names, with_computed
+from chatbazaar.operators.joins import lookup
+from chatbazaar.scratch import materialize
 
 # Lower-case letters, and the letters and marks of scripts without case.
 PLAIN_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
@@ -61,36 +64,43 @@ class QualityRules:
     chance_allowance: float = 1.5
 
 
-def fit_references(
-    docs: DataFrame, *, common_words: int = 20, min_words: int = 1_000, min_share: float = 0.001
-) -> list[LanguageReference]:
+def fit_reference_table(
+    docs: DataFrame, *, common_words: int = 20, min_words: int = 1_000
+) -> DataFrame:
     """Learn a reference per `lang` from all of `docs`, a trusted corpus or the one to be judged.
 
-    Class shares are medians over documents, so a minority of junk does not move them. A language,
-    which may be null, needs `min_words` words and `min_share` of the non-empty documents. There are
-    thus at most 1 / `min_share` references, and none for an empty table.
+    The result is a written table with the fields of `LanguageReference`. Every language with
+    `min_words` words has a row, null included, however small its share of the corpus.
+
+    Class shares are medians over documents, so a minority of junk does not move them. A language
+    that is mostly junk makes such junk look ordinary; a trusted corpus avoids that.
     """
     texts = docs.where(F.col("text") != "").select(F.struct("lang").alias("language"), "text")
-    classes = _median_class_shares(texts)
-    share = F.col("documents") / F.sum("documents").over(Window.partitionBy())
-    frequent = classes.withColumn("share", share).where(F.col("share") >= min_share)
-    fitted = frequent.join(_commonest_words(texts, common_words), "language")
-    references = []
-    for row in fitted.where(F.col("total") >= min_words).collect():
-        counts = [word["count"] for word in row.commonest]
-        references.append(
-            LanguageReference(
-                lang=row.language.lang,
-                class_shares=_shares(row.medians),
-                words=[word["word"] for word in row.commonest],
-                word_shares=_shares([*counts, row.total - sum(counts)]),
-            )
-        )
-    return sorted(references, key=lambda reference: (reference.lang is None, reference.lang))
+    fitted = _median_class_shares(texts).join(_commonest_words(texts, common_words), "language")
+    counts = F.col("commonest.count")
+    others = F.col("total") - _sum(counts).cast("long")
+    references = fitted.where(F.col("total") >= min_words).select(
+        "language.lang",
+        _shares(F.col("medians")).alias("class_shares"),
+        F.col("commonest.word").alias("words"),
+        _shares(F.array_append(counts, others)).alias("word_shares"),
+    )
+    return materialize(references)
+
+
+def fit_references(
+    docs: DataFrame, *, common_words: int = 20, min_words: int = 1_000
+) -> list[LanguageReference]:
+    """The rows of `fit_reference_table` in order of language, to inspect or keep for later."""
+    return _collected(fit_reference_table(docs, common_words=common_words, min_words=min_words))
 
 
 def judge_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: DataFrame | Sequence[LanguageReference],
+    rules: QualityRules = QualityRules(),
+    *,
+    block_size: int = 1_000,
 ) -> DataFrame:
     """Add each row's counts, its distances from the reference that it fits best, and `kept`.
 
@@ -102,12 +112,22 @@ def judge_quality(
     Distances do not count against a text whose stated language has no reference, or if there are no
     references at all. A null or empty text has counts of 0 and no distances, and fails. Repeated
     rows are judged alike.
+
+    A table of over `block_size` references is joined in blocks instead of being collected. Either
+    way every text meets every reference, so the result does not depend on `block_size`.
     """
     text = whole_text()
-    words, windows, classes, common, nearest = spare_names(
-        docs, "words", "windows", "classes", "common", "nearest"
-    )
-    vocabulary = sorted({word for reference in references for word in reference.words})
+    words, windows, outcome = spare_names(docs, "words", "windows", "outcome")
+    is_table = isinstance(references, DataFrame)
+    blocks = math.ceil(references.count() / block_size) if is_table else 1
+    if blocks > 1:
+        joined = _compared_in_blocks(docs, references, blocks, rules, outcome)
+        compared = joined.withColumn(words, words_of(text))
+    else:
+        listed = _collected(references) if is_table else references
+        split = docs.withColumn(words, words_of(text))
+        compared = _compared_in_place(split, F.col(words), listed, rules, outcome)
+
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
@@ -115,42 +135,101 @@ def judge_quality(
         "n_dup_lines": text_counts.repeated_line_count(text),
         "n_repeat_words": text_counts.repeated_word_count(F.col(windows)),
     }
-    histograms = {
-        classes: _class_counts(text),
-        common: text_counts.tally(F.filter(words, lambda word: word.isin(vocabulary))),
-    }
-    split = docs.withColumn(words, words_of(text))
     counted = with_computed(
-        split.withColumn(windows, text_counts.sorted_windows(F.col(words))),
-        {**{name: count.cast("long") for name, count in counts.items()}, **histograms},
+        compared.withColumn(windows, text_counts.sorted_windows(F.col(words))),
+        {name: count.cast("long") for name, count in counts.items()},
     )
 
-    n_words, best = F.col("n_words"), F.col(nearest)
-    fits = F.transform(
-        constant([asdict(reference) for reference in references], _REFERENCES),
-        lambda reference: _fit(reference, F.col(classes), F.col(common), n_words, rules),
-    )
+    n_words, best = F.col("n_words"), F.col(outcome)["nearest"]
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * n_words
     base_failed = (n_words < rules.min_words) | too_repetitive
-    known = [reference.lang for reference in references if reference.lang is not None]
-    diverges = (F.col("lang").isNull() | F.col("lang").isin(known)) & (best["strain"] > 1)
+    diverges = (F.col("lang").isNull() | F.col(outcome)["is_known"]) & (best["strain"] > 1)
     verdict = {
         "base_failed": base_failed,
         "kept": ~base_failed & ~F.coalesce(diverges, F.lit(False)),
         **{name: best[name] for name in ("nearest_lang", "class_distance", "word_distance")},
     }
-    compared = with_computed(counted, {nearest: F.when(n_words > 0, F.array_min(fits))})
-    return compared.withColumns(verdict).drop(words, windows, classes, common, nearest)
+    return counted.withColumns(verdict).drop(words, windows, outcome)
 
 
 def drop_low_quality(
-    docs: DataFrame, references: Sequence[LanguageReference], rules: QualityRules = QualityRules()
+    docs: DataFrame,
+    references: DataFrame | Sequence[LanguageReference],
+    rules: QualityRules = QualityRules(),
 ) -> DataFrame:
     """The rows of `docs` that `judge_quality` keeps, unchanged."""
     rows = docs.select("text", "lang", F.struct("*").alias("row"))
     return judge_quality(rows, references, rules).where("kept").select("row.*")
 
 
+def _collected(references: DataFrame) -> list[LanguageReference]:
+    listed = (LanguageReference(**row.asDict()) for row in references.collect())
+    return sorted(listed, key=lambda reference: (reference.lang is None, reference.lang))
+
+
+def _compared_in_place(
+    docs: DataFrame,
+    words: Column,
+    references: Sequence[LanguageReference],
+    rules: QualityRules,
+    name: str,
+) -> DataFrame:
+    """Add each row's `_outcome` as `name`, with the references as a constant of the plan."""
+    classes, common = spare_names(docs, "classes", "common")
+    vocabulary = sorted({word for reference in references for word in reference.words})
+    histograms = {
+        classes: _class_counts(whole_text()),
+        common: text_counts.tally(F.filter(words, lambda word: word.isin(vocabulary))),
+    }
+    block = constant([asdict(reference) for reference in references], _REFERENCES)
+    outcome = _outcome(block, F.col(classes), F.col(common), F.size(words), rules)
+    return with_computed(with_computed(docs, histograms), {name: outcome}).drop(classes, common)
+
+
+def _compared_in_blocks(
+    docs: DataFrame, references: DataFrame, blocks: int, rules: QualityRules, name: str
+) -> DataFrame:
+    """Add each row's `_outcome` as `name`, taking the best over all blocks of the references."""
+    packed = references.groupBy(F.pmod(F.hash("lang"), F.lit(blocks))).agg(
+        F.collect_list(F.struct(*references.columns)).alias("block")
+    )
+    texts = docs.select("text", "lang", words_of(whole_text()).alias("words"))
+    identity = F.struct(F.sha2(whole_text(), 256).alias("digest"), "lang")
+    histograms = {
+        "key": identity,
+        "classes": _class_counts(whole_text()),
+        "tally": text_counts.tally(F.col("words")),
+        "n_words": F.size("words"),
+    }
+    pairs = with_computed(texts, histograms).crossJoin(packed.select("block"))
+    # Looking up a word scans the map, so that is first cut down to the words of the block.
+    common = bind(
+        F.array_intersect(F.flatten("block.words"), F.map_keys("tally")),
+        lambda own: F.map_from_arrays(own, F.transform(own, lambda word: F.col("tally")[word])),
+    )
+    outcome = bind(
+        common, lambda own: _outcome(F.col("block"), F.col("classes"), own, F.col("n_words"), rules)
+    )
+    best = F.struct(
+        F.min("outcome.nearest").alias("nearest"), F.max("outcome.is_known").alias("is_known")
+    )
+    (key,) = spare_names(docs, "key")
+    by_text = with_computed(pairs, {"outcome": outcome}).groupBy(F.col("key").alias(key))
+    outcomes = materialize(by_text.agg(best.alias(name)))
+    return lookup(docs.withColumn(key, identity), outcomes, key, spread_by=[]).drop(key)
+
+
+def _outcome(
+    block: Column, classes: Column, common: Column, n_words: Column, rules: QualityRules
+) -> Column:
+    """The `nearest` fit in an array of references, and whether `lang` `is_known` among them."""
+    fits = F.transform(block, lambda reference: _fit(reference, classes, common, n_words, rules))
+    return F.struct(
+        F.when(n_words > 0, F.array_min(fits)).alias("nearest"),
+        F.array_contains(block["lang"], F.col("lang")).alias("is_known"),
+    )
+
+
 def _fit(
     reference: Column, classes: Column, common: Column, n_words: Column, rules: QualityRules
 ) -> Column:
@@ -215,9 +294,7 @@ def _median_class_shares(texts: DataFrame) -> DataFrame:
     counted = with_computed(texts, {"classes": _class_counts(F.col("text")), "n": F.length("text")})
     places = range(len(MARKED_CLASSES) + 3)
     medians = (F.median(F.round(1000 * F.col("classes")[place] / F.col("n"))) for place in places)
-    return counted.groupBy("language").agg(
-        F.count("*").alias("documents"), F.array(*medians).alias("medians")
-    )
+    return counted.groupBy("language").agg(F.array(*medians).alias("medians"))
 
 
 def _commonest_words(texts: DataFrame, wanted: int) -> DataFrame:
@@ -238,6 +315,8 @@ def _sum(values: Column) -> Column:
     return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
 
-def _shares(counts: Sequence[float]) -> list[float]:
-    total = sum(counts) or 1
-    return [count / total for count in counts]
+def _shares(counts: Column) -> Column:
+    return bind(
+        _sum(counts),
+        lambda total: F.transform(counts, lambda n: F.when(total > 0, n / total).otherwise(0.0)),
+    )

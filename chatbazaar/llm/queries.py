@@ -49,7 +49,8 @@ def shard_assignments(spark: SparkSession, data_dir: str, shards: int = SHARDS)
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's repetition counts, its distance from ordinary text, and whether it stays."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
-    return divergence.judge_quality(docs, divergence.fit_references(docs)).drop("text", "lang")
+    references = divergence.fit_reference_table(docs)
+    return divergence.judge_quality(docs, references).drop("text", "lang")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

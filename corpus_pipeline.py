@@ -16,7 +16,7 @@ from chatbazaar.llm.queries import MIX_BUDGET, SHARDS, SOURCE_WEIGHT_CYCLE
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, short, repetitive or unlike ordinary text in every language."""
-    return divergence.drop_low_quality(docs, divergence.fit_references(docs))
+    return divergence.drop_low_quality(docs, divergence.fit_reference_table(docs))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,9 +8,23 @@ from collections import Counter
 
 import pytest
 
-from chatbazaar.llm.divergence import drop_low_quality, fit_references, judge_quality
+from chatbazaar.llm.divergence import (
+    drop_low_quality,
+    fit_reference_table,
+    fit_references,
+    judge_quality,
+)
 from chatbazaar.llm.queries import quality_verdicts
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, prose, with_clashes, words_in
+from corpus_pipeline import apply_quality_rules
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_TEXTS,
+    documents,
+    prose,
+    with_clashes,
+    words_in,
+    write_corpus,
+)
 from tests.support import dicts, stored_rows, tuples
 
 
@@ -76,6 +90,39 @@ def test_junk_goes_and_prose_stays_whatever_its_stated_language(spark):
     assert row["word_distance"] == pytest.approx(distance(words, english.word_shares))
 
 
+def test_a_language_with_under_a_thousandth_of_the_rows_is_judged_like_any_other(spark, tmp_path):
+    # The prose and its corrupted forms are made up for the test.
+    sample = prose(50, 300, "de")
+    keywords = " ".join(word for word in sample.split() if len(word) > 4)
+    junk = [sample.upper(), sample.replace(" ", "### "), keywords]
+    clean = [(n, prose(n, 300, "de"), lang) for n, lang in enumerate([*["de"] * 6, None, "en"])]
+    rare = [*clean, *((n, text, "de") for n, text in enumerate(junk, 8))]
+    rows = [*rare, *((n, prose(n, 60), "en") for n in range(100, 10_100))]
+    folder = write_corpus(tmp_path, documents=rows)
+
+    verdicts = quality_verdicts(spark, folder).where("doc_id < 100")
+    expected = [(n, False, n < 8) for n in range(11)]
+    assert sorted(tuples(verdicts, "doc_id", "base_failed", "kept")) == expected
+    kept = apply_quality_rules(spark, documents(spark, rows), folder).where("doc_id < 100")
+    assert tuples(kept, "doc_id") == [(n,) for n in range(8)]
+
+
+def test_references_joined_in_blocks_judge_as_collected_ones_do(spark, either_plan):
+    # The languages, the prose and its corrupted forms are made up for the test.
+    labels = [None, *(f"l{n}" for n in range(8))]
+    clean = [(n, prose(n, 1_100, ["en", "de"][n % 9 % 2]), labels[n % 9]) for n in range(27)]
+    texts = [*ODD_TEXTS, prose(50, 200, "de"), prose(51, 200).upper()]
+    odd = [(None, text, lang) for text, lang in zip(texts, labels[1:], strict=True)]
+    unknown = [(60, texts[-1], "el"), (61, texts[-1], None)]
+    docs = with_clashes(documents(spark, [*clean, clean[0], *odd, *unknown]), "block", "_key")
+    table = fit_reference_table(docs)
+    collected, joined = (judge_quality(docs, table, block_size=size) for size in (9, 2))
+    assert joined.dtypes == collected.dtypes
+    rows = joined.collect()
+    assert Counter(rows) == Counter(collected.collect())
+    assert Counter(row.doc_id for row in rows if row.kept) == Counter([*range(27), 0, None, 60])
+
+
 def test_verdicts_on_sample_data_agree_with_its_labels(spark, small_dir):
     rows = {row["doc_id"]: row for row in dicts(quality_verdicts(spark, small_dir))}
     for doc in stored_rows(small_dir, "documents"):
