@@ -41,6 +41,9 @@ PATTERN_KINDS = {
 }
 RANDOM_KIND = "random"
 KEY_CHARACTER = "[A-Za-z0-9+/_-]"
+# More letters in a row may be a long word or a key, which only their tokens can tell apart.
+MAX_WORD_LETTERS = 15
+_ONLY_WORDS = f"(?!.*(?:[A-Za-z][a-z]{{{MAX_WORD_LETTERS}}}|[A-Z]{{{MAX_WORD_LETTERS + 1}}}))"
 # Strings that may look random to a tokenizer but are not keys.
 HARMLESS_SHAPES = {
     "MD5, SHA-1 or SHA-2 digest": "|".join(
@@ -48,8 +51,10 @@ HARMLESS_SHAPES = {
     ),
     "named digest": r"(?i:md5|sha-?(?:1|224|256|384|512))[-_].+",
     "UUID": r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    "word, number, name or path": r"[+/_-]*(?:(?:(?:[A-Z]?[a-z]+|[A-Z]+)\d*|\d+)(?:[+/_-]+|$))*",
-    "camel-case name": r"(?:[a-z]{2,})?(?:[A-Z][a-z]{2,})+\d{0,4}",
+    "word, number, name or path": (
+        _ONLY_WORDS + r"[+/_-]*(?:(?:(?:[A-Z]?[a-z]+|[A-Z]+)\d*|\d+)(?:[+/_-]+|$))*"
+    ),
+    "camel-case name": _ONLY_WORDS + r"(?:[a-z]{2,})?(?:[A-Z][a-z]{2,})+\d{0,4}",
 }
 
 _SPANS = "array<struct<kind: string, start: int, end: int>>"

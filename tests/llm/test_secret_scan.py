@@ -62,6 +62,22 @@ def test_random_strings_are_found_but_no_names_or_digests(spark):
     assert [texts[n] for n in range(101, len(texts)) if found[n]] == []
 
 
+def test_random_letters_of_one_case_are_found_but_no_long_words(spark):
+    # The keys are made up for the test.
+    rng = random.Random(0)
+    letters = ["".join(rng.choices(string.ascii_lowercase, k=32)) for _ in range(5)]
+    keys = [key for run in letters for key in (f"sk_{run}", run.upper(), run.title(), f"{run}42")]
+    harmless = [
+        "Donaudampfschifffahrtsgesellschaft",
+        "docs/internationalization/index",
+        "x86_64-linux-gnu/libxkbcommon",
+    ]
+    texts = [*keys, *harmless]
+    found = dict(tuples(find_secrets(documents(spark, enumerate(texts))), "text", "secrets"))
+    expected = {key: [{"kind": "random", "start": 0, "end": len(key)}] for key in keys}
+    assert found == {**expected, **{name: [] for name in harmless}}
+
+
 def test_masking_covers_overlapping_spans_once(spark):
     text = f'é token = "{"ab12" * 10}.x" and AKIA{"Q" * 16}'
     docs = with_clashes(documents(spark, [(1, text), (1, text), (None, None), (2, "")]), "secrets")
