@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from functools import partial
+import math
+from contextlib import closing
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.functions.numbers import money_total, or_zero
-from chatbazaar.operators.joins import lookup, lookup_each, repeated_lookups
+from chatbazaar.operators.frames import stack
+from chatbazaar.operators.joins import lookup, lookup_each, salts_per_key
 from chatbazaar.operators.ordering import top_per_group
 from chatbazaar.scratch import materialize
 
@@ -19,6 +21,9 @@ MIN_GAIN = 0.001
 CLOSE_KNIT_SIZE = 50
 # Every node casts this many whole votes. Integer sums make the result exactly repeatable.
 _VOTES = 1_000_000
+# Fewer ties are not worth a task, and more than the most make its tally outgrow the caches.
+_LEAST_TASK_TIES = 20_000
+_MOST_TASK_TIES = 250_000
 
 
 def propagate_labels(
@@ -37,23 +42,25 @@ def propagate_labels(
     See Gregory, "Finding overlapping communities in networks by label propagation" (2010).
     """
     ties = materialize(_with_strength(memberships))
+    tasks = _task_count(ties)
     with (
-        repeated_lookups(ties, "user_id", spread_by="chat_id") as chats_of,
-        repeated_lookups(ties, "chat_id", spread_by="user_id") as members_of,
+        closing(_Side(ties, "user_id", labels_per_node, tasks)) as users,
+        closing(_Side(ties, "chat_id", labels_per_node, tasks)) as chats,
     ):
-        own = ties.withColumns({"label": F.col("chat_id"), "votes": F.lit(_VOTES)})
-        strongest = partial(_strongest, labels=labels_per_node)
+        own = ties.withColumns({"label_1": F.col("chat_id"), "votes_1": F.lit(_VOTES)})
+        heard = users.ties_with(users.strongest(own))
         # At first a chat's own label is just its echo, and counts only as a last resort.
-        muted = F.when(F.col("label") == F.col("chat_id"), 1).otherwise(F.col("votes"))
-        heard = chats_of(strongest(own, "user_id")).withColumn("votes", muted)
+        heard = heard.withColumns(
+            {f"votes_{n}": F.expr(f"if(label_{n} = chat_id, 1, votes_{n})") for n in _places(heard)}
+        )
         best, best_score = None, -1.0
         while True:
-            of_users = materialize(strongest(members_of(strongest(heard, "chat_id")), "user_id"))
-            labels = of_users.where(F.col("position") == 1).select("user_id", "label")
-            score = modularity(chats_of(labels))
+            of_users = materialize(users.strongest(chats.ties_with(chats.strongest(heard))))
+            labels = of_users.select("user_id", F.col("label_1").alias("label"))
+            score = modularity(users.ties_with(labels))
             if best is not None and score - best_score <= max(min_gain, 0):
                 return labels if score > best_score else best
-            best, best_score, heard = labels, score, chats_of(of_users)
+            best, best_score, heard = labels, score, users.ties_with(of_users)
 
 
 def modularity(memberships: DataFrame) -> float:
@@ -66,8 +73,9 @@ def modularity(memberships: DataFrame) -> float:
     chats = members.groupBy("chat_id").agg(F.sum("members").alias("of_chat"))
     total = members.agg(F.sum("members")).scalar()
     surplus = F.col("members") - F.col("of_chat") * (F.col("of_label") / total)
-    fits = members.join(sizes, "label").join(chats, "chat_id").withColumn("surplus", surplus)
-    best = fits.groupBy("chat_id", "of_chat").agg(F.max("surplus").alias("surplus"))
+    # Both tables grow with the graph, and a broadcast would take them through the driver.
+    fits = members.join(sizes.hint("merge"), "label").join(chats.hint("merge"), "chat_id")
+    best = fits.groupBy("chat_id", "of_chat").agg(F.max(surplus).alias("surplus"))
     # Rounded, so that the order in which tasks are summed up cannot decide when to stop.
     return round(best.agg(F.sum("surplus") / F.sum("of_chat")).first()[0] or 0.0, 9)
 
@@ -85,7 +93,7 @@ def user_communities(
         F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
     )
     placed = lookup(labels, communities, "label", spread_by="user_id")
-    return user_ids.join(placed, "user_id", "left").select(
+    return user_ids.join(placed.hint("merge"), "user_id", "left").select(
         "user_id",
         F.coalesce("community_id", "user_id").alias("community_id"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
@@ -130,11 +138,75 @@ def _with_strength(memberships: DataFrame) -> DataFrame:
     return weighted.select(*ends, (user_side * chat_side).alias("strength"))
 
 
-def _strongest(ballots: DataFrame, node: str, labels: int) -> DataFrame:
-    """Each node's strongest labels, by `position`, with its own votes split among them."""
-    weighted = F.ceil(F.col("votes") * F.col("strength"))
-    tally = ballots.groupBy(node, "label").agg(F.sum(weighted).alias("votes"))
-    order = [F.desc("votes"), F.xxhash64("label"), "label"]
-    share = F.col("votes") / F.sum("votes").over(Window.partitionBy(node))
-    kept = top_per_group(tally, [node], order, labels)
-    return kept.withColumn("votes", F.ceil(share * _VOTES))
+def _task_count(ties: DataFrame) -> int:
+    """Whole waves of tasks for these ties, up to the session's number of shuffle partitions."""
+    spark, size = ties.sparkSession, ties.count()
+    cores = spark.sparkContext.defaultParallelism
+    wanted = min(size // _LEAST_TASK_TIES, cores * math.ceil(size / cores / _MOST_TASK_TIES))
+    return min(max(wanted, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def _places(ballots: DataFrame) -> range:
+    return range(1, sum(name.startswith("label_") for name in ballots.columns) + 1)
+
+
+class _Side:
+    """The users or the chats, with each one's ties cached where its ballots are counted.
+
+    A ballot is one row per tie with all the sender's choices: `label_1`, `votes_1`, `label_2` and
+    so on. A single shuffle brings it to the task that tallies, ranks and answers it. Only the few
+    hubs that would overload a task stay spread out, and their choices are broadcast to their ties.
+    """
+
+    def __init__(self, ties: DataFrame, node: str, labels: int, tasks: int):
+        self._node, self._labels, self._tasks = node, labels, tasks
+        self._is_hub = salts_per_key(ties, [node]) > 1
+        of_hubs = ties.where(self._is_hub)
+        self._hub_ties = None if of_hubs.isEmpty() else materialize(of_hubs.repartition(tasks))
+        self._ties = self._gathered(ties).sortWithinPartitions(node).persist()
+
+    def close(self) -> None:
+        self._ties.unpersist()
+
+    def strongest(self, ballots: DataFrame) -> DataFrame:
+        """One row per node with its strongest labels, and its own votes split among them."""
+        weighted = ballots.withColumns(
+            {f"votes_{n}": F.expr(f"ceil(votes_{n} * strength)") for n in _places(ballots)}
+        )
+        chosen = self._choices(self._gathered(weighted))
+        if self._hub_ties is None:
+            return chosen
+        return materialize(stack([chosen, self._choices(weighted.where(self._is_hub))]))
+
+    def ties_with(self, nodes: DataFrame) -> DataFrame:
+        """Every tie with the columns of its node's row in `nodes`."""
+        tied = self._ties.join(self._gathered(nodes).hint("merge"), self._node)
+        if self._hub_ties is None:
+            return tied
+        hubs = F.broadcast(nodes.where(self._is_hub))
+        return stack([tied, self._hub_ties.join(hubs, self._node)])
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        ordinary = rows if self._hub_ties is None else rows.where(~self._is_hub)
+        return ordinary.repartition(self._tasks, self._node)
+
+    def _choices(self, ballots: DataFrame) -> DataFrame:
+        node, places = self._node, range(1, self._labels + 1)
+        cast = ", ".join(f"struct(label_{n} label, votes_{n} votes)" for n in _places(ballots))
+        single = ballots.selectExpr(node, f"inline(array({cast}))").where("votes IS NOT NULL")
+        tally = single.groupBy(node, "label").agg(F.sum("votes").alias("votes"))
+        order = [F.desc("votes"), F.xxhash64("label"), "label"]
+        side_by_side = (
+            F.max(F.when(F.col("position") == n, F.col(name))).alias(f"{name}_{n}")
+            for n in places
+            for name in ("label", "votes")
+        )
+        return (
+            top_per_group(tally, [node], order, self._labels)
+            .groupBy(node)
+            .agg(F.sum("votes").alias("kept"), *side_by_side)
+            .withColumns(
+                {f"votes_{n}": F.ceil(F.col(f"votes_{n}") / F.col("kept") * _VOTES) for n in places}
+            )
+            .drop("kept")
+        )

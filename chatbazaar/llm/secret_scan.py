@@ -69,12 +69,14 @@ def find_secrets(
     *,
     min_length: int = 20,
     max_chars_per_token: float = 2.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add `secrets`: each span's `kind`, `start` and `end`, in code points from 0, end exclusive.
 
     Every kind of `PATTERN_KINDS` has its own leftmost matches without overlaps. Kind 'random' is
     any run of `min_length` or more key characters that is not within those, has no harmless shape,
     and takes fewer than `max_chars_per_token`. Spans are sorted by start, then kind in that order.
+    An assignment's span is its value, or with `whole_matches` all from its keyword on.
 
     `vocabulary` is a tiktoken rank file, by default `DEFAULT_VOCABULARY` in the folder that
     TOKENIZER_DIR names. A null or empty text has no spans, and repeated rows get the same.
@@ -97,7 +99,7 @@ def find_secrets(
             return len(run) < max_chars_per_token * _token_count(tokenizer(), run)
 
         for texts in batches:
-            yield pa.array(_scan(texts, kinds, is_random), _ARROW_SPANS)
+            yield pa.array(_scan(texts, kinds, is_random, whole_matches), _ARROW_SPANS)
 
     return docs.withColumn("secrets", scan(F.make_valid_utf8("text")))
 
@@ -115,14 +117,16 @@ def span_list(spans: Column) -> Column:
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)))
 
 
-def _scan(texts: pa.Array, kinds: dict, is_random: Callable[[str], bool]) -> list[list[tuple]]:
+def _scan(
+    texts: pa.Array, kinds: dict, is_random: Callable[[str], bool], whole_matches: bool
+) -> list[list[tuple]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, group, least) in kinds.items():
         compiled = re.compile(pattern, re.ASCII)
         # Arrow's automaton rules out most texts many times faster than Python could search them.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, pattern)).to_pylist():
             found[row] += [
-                (kind, *match.span(group))
+                (kind, *match.span(0 if whole_matches else group))
                 for match in compiled.finditer(texts[row].as_py())
                 if len(match[group]) >= least and (kind != RANDOM_KIND or is_random(match[group]))
             ]

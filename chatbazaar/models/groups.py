@@ -2,6 +2,7 @@
 
 No user is scored against every chat. Someone in k groups finds n new ones within the first n + k
 places of a ranking, so they are joined to exactly those places and the work follows memberships.
+Tables with a row per user, chat or membership are joined by shuffle, so none reaches the driver.
 """
 
 from __future__ import annotations
@@ -42,6 +43,7 @@ def recommend_and_evaluate(
         [("chat_id", train.select("chat_id").distinct()), ("user_id", lists)],
         spread_by=["user_id", "chat_id"],
         how="inner",
+        broadcast=False,
     )
     hit = F.max(F.array_contains("recommended", F.col("chat_id")).cast("int"))
     per_user = judged.groupBy("user_id").agg(hit.alias("hit"))
@@ -56,18 +58,20 @@ def recommend(
     """For every user with a group, `n` other groups, best first; fewer only if fewer exist."""
     labels = label(memberships)
     users = memberships.groupBy("user_id").agg(F.count("*").alias("known_groups"))
-    users = materialize(users.join(labels, "user_id"))
+    users = materialize(users.join(labels.hint("merge"), "user_id"))
+    last_place = (users.agg(F.max("known_groups")).first()[0] or 0) + n
     enough = F.sequence(F.lit(1), F.col("known_groups") + n)
     places = users.select("user_id", "label", F.explode(enough).alias("place"))
-    labelled = lookup(memberships, labels, "user_id", spread_by="chat_id")
+    labelled = lookup(memberships, labels, "user_id", spread_by="chat_id", broadcast=False)
 
     def suggestions(tier: int, within: list[str]) -> DataFrame:
         popularity = labelled.groupBy(*within, "chat_id").count()
         ranking = numbered(popularity, [F.desc("count"), "chat_id"], within).select(
             *within, F.col("position").alias("place"), "chat_id"
         )
+        wanted, key = materialize(ranking.where(F.col("place") <= last_place)), [*within, "place"]
         offered = lookup(
-            places, materialize(ranking), [*within, "place"], spread_by="user_id", how="inner"
+            places, wanted, key, spread_by="user_id", how="inner", broadcast=not within
         )
         merit = F.struct(F.lit(tier).alias("tier"), "place")
         return offered.select("user_id", "chat_id", merit.alias("merit"))
@@ -76,13 +80,13 @@ def recommend(
         stack([suggestions(0, ["label"]), suggestions(1, [])])
         .groupBy("user_id", "chat_id")
         .agg(F.min("merit").alias("merit"))
-        .join(memberships, ["user_id", "chat_id"], "left_anti")
+        .join(memberships.hint("merge"), ["user_id", "chat_id"], "left_anti")
     )
     lists = (
         top_per_group(unjoined, ["user_id"], ["merit"], n)
         .groupBy("user_id")
         .agg(in_position_order("chat_id").alias("recommended"))
     )
-    return users.join(lists, "user_id", "left").select(
+    return users.join(lists.hint("merge"), "user_id", "left").select(
         "user_id", "known_groups", F.coalesce("recommended", F.array()).alias("recommended")
     )

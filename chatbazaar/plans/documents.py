@@ -19,22 +19,27 @@ from chatbazaar.session import run_together
 from chatbazaar.sources.tables import open_tables
 
 _EDITIONS = "_editions"
+# A compressed file is read by one task, so it must not grow with the table.
+_FILE_OPTIONS = {"maxRecordsPerFile": "500000", "zlib.compress.level": "BEST_SPEED"}
 
 
 def export_detail_documents(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data_dir: str, output: str | None = None, compression: str = "gzip"
 ) -> DataFrame:
     """Write every chat, message, listing and seller profile with its related rows nested whole.
 
     A chat's members continue in further documents of 250 each, numbered by `part`. Each run writes
     a new edition under `output` and then makes it the current one, which replaces the earlier
     export for `read_detail_documents`. Returns each document's key and nested rows, as read back.
+
+    Every message repeats its sender, so the files are compressed unless `compression` is 'none'.
     """
     root = Folder(spark, output or scratch_path(spark, "documents"))
     edition = f"edition-{uuid.uuid4().hex}"
+    options = {**LOSSLESS_JSON, **_FILE_OPTIONS, "compression": compression}
     with scratch_scope(spark):
         writes = [
-            partial(rows.write.options(**LOSSLESS_JSON).json, f"{root.path}/{edition}/{name}")
+            partial(rows.write.options(**options).json, f"{root.path}/{edition}/{name}")
             for name, rows in detail_documents(open_tables(spark, data_dir)).items()
         ]
         run_together(spark, writes)
@@ -51,7 +56,8 @@ def read_detail_documents(spark: SparkSession, output: str, resource: str) -> Da
     """One table's documents in the current edition of an export, with their declared types."""
     root = Folder(spark, output)
     edition = root.child(_EDITIONS).read_text(str(_last_edition(root)))
-    reader = spark.read.options(**LOSSLESS_JSON, mode="FAILFAST")
+    # Spark reads ISO times faster without a pattern.
+    reader = spark.read.options(timeZone="UTC", mode="FAILFAST")
     return reader.json(f"{root.path}/{edition}/{resource}", DETAIL_DOCUMENTS[resource].ddl)
 
 

@@ -13,7 +13,7 @@ from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
 from chatbazaar.operators.paging import MAX_PAGE_SIZE, pages_of
 from chatbazaar.schemas import DETAIL_DOCUMENTS
-from chatbazaar.sources.tables import Tables, messages_by_id
+from chatbazaar.sources.tables import Tables, messages_by_id, whole_messages
 
 
 def chat_with_members(
@@ -128,7 +128,7 @@ def detail_documents(tables: Tables) -> dict[str, DataFrame]:
     documents = {
         "chats": _chats_in_parts(tables.chats, tables.chat_members, whole(users, "user")[1]),
         "messages": lookup_each(
-            copies.distinct(), [whole(users, "sender")], spread_by="id", profile=copies
+            whole_messages(copies), [whole(users, "sender")], spread_by="id", profile=copies
         ),
         "marketplace_items": lookup_each(listings, origins, spread_by="id"),
         "seller_profiles": with_categories(

@@ -18,12 +18,13 @@ ASSIGNMENT = (
 
 
 def plain_spans(text):
+    assignments = re.finditer(ASSIGNMENT, text, re.I | re.A)
     kinds = [
-        ("assign", 6, [match.span(2) for match in re.finditer(ASSIGNMENT, text, re.I | re.A)]),
-        ("access", 20, [match.span() for match in re.finditer("AKIA[A-Z0-9]+", text)]),
-        ("hex", 24, [match.span() for match in re.finditer("[0-9a-f]+", text)]),
+        ("assign", [m.span() for m in assignments if len(m[2]) >= 6]),
+        ("access", [m.span() for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]),
+        ("hex", [m.span() for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]),
     ]
-    spans = [(a, f"{kind}:{a}:{b}") for kind, least, own in kinds for a, b in own if b - a >= least]
+    spans = [(a, f"{kind}:{a}:{b}") for kind, own in kinds for a, b in own]
     return [written for _, written in sorted(spans, key=lambda span: span[0])]
 
 
@@ -41,6 +42,16 @@ def test_pattern_spans_in_jumbled_texts(spark, tmp_path):
             assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in expected)
 
 
+def test_an_assignment_is_reported_from_its_keyword_but_judged_by_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"ab12" * 6}"', "password = short", "my_secret:sixsix"]
+    found = document_secrets(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert tuples(found, "doc_id", "n_assign", "spans") == [
+        (0, 1, "assign:2:35,hex:11:35"),
+        (1, 0, ""),
+        (2, 1, "assign:3:16"),
+    ]
+
+
 def test_random_strings_are_found_but_no_names_or_digests(spark):
     rng = random.Random(0)
     keys = ["".join(rng.choices(string.ascii_letters + string.digits, k=32)) for _ in range(100)]
