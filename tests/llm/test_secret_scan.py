@@ -97,3 +97,16 @@ def test_masking_covers_overlapping_spans_once(spark):
         ("", "mine"),
         *[('é token = "<secret>" and <secret>', "mine")] * 2,
     ]
+
+
+def test_the_digest_counts_code_points_and_a_dropped_match_hides_what_it_covers(spark, tmp_path):
+    # The credentials and odd characters are made up for the test.
+    spans = {
+        "\ufeff\x00\uffff\U0010ffff APIKEY':'abc.def": "assign:5:21",
+        "token=token: abcdefgh": "",
+        "to\u212aen=abcdefgh secret=\tabcdefgh": "",
+        f"passwd=AKIA{'7' * 24}": "assign:0:35,access:7:35,hex:11:35",
+    }
+    found = document_secrets(spark, write_corpus(tmp_path, documents=enumerate(spans)))
+    digests = (hashlib.sha256(written.encode()).hexdigest() for written in spans.values())
+    assert tuples(found, "doc_id", "base_sha256") == list(enumerate(digests))
