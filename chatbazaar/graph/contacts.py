@@ -17,10 +17,14 @@ from chatbazaar.sources.tables import chats_of_type
 def known_memberships(
     members: DataFrame, users: DataFrame, chats: DataFrame, chat_type: str | None = None
 ) -> DataFrame:
-    """The memberships whose user and chat exist, optionally in chats of one type."""
+    """The memberships whose user and chat exist, optionally in chats of one type.
+
+    Users and chats grow with the memberships, so their ids are shuffled and never broadcast.
+    """
     chat_ids = chats_of_type(chats, chat_type) if chat_type else chats.select("id").toDF("chat_id")
     known = [("chat_id", chat_ids), ("user_id", user_ids(users))]
-    return lookup_each(members, known, spread_by=["user_id", "chat_id"], how="left_semi")
+    ends = ["user_id", "chat_id"]
+    return lookup_each(members, known, spread_by=ends, how="left_semi", broadcast=False)
 
 
 def user_ids(users: DataFrame) -> DataFrame:

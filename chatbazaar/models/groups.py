@@ -73,7 +73,7 @@ def recommend(
         offered = lookup(
             places, wanted, key, spread_by="user_id", how="inner", broadcast=not within
         )
-        merit = F.struct(F.lit(tier).alias("tier"), "place")
+        merit = F.col("place").cast("bigint") + tier * last_place
         return offered.select("user_id", "chat_id", merit.alias("merit"))
 
     unjoined = (

@@ -7,8 +7,10 @@ import re
 import pytest
 
 from chatbazaar.analytics import queries as analytics
+from chatbazaar.graph.contacts import known_memberships
 from chatbazaar.quality import queries as quality
 from chatbazaar.serving import queries as serving
+from chatbazaar.sources.tables import open_tables
 
 TEXTLESS_REPORTS = [
     analytics.user_statistics,
@@ -82,3 +84,11 @@ def test_leaders_are_found_without_sorting_everyone(plan_of, query):
 
 def test_a_ranking_per_chat_is_cut_before_the_shuffle(plan_of):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(analytics.chat_top_sellers))
+
+
+def test_the_ids_of_users_and_chats_never_pass_through_the_driver(plan_of):
+    def group_memberships(spark, data_dir):
+        tables = open_tables(spark, data_dir)
+        return known_memberships(tables.chat_members, tables.users, tables.chats, "group")
+
+    assert "Broadcast" not in plan_of(group_memberships)
