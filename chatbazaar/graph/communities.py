@@ -3,31 +3,31 @@
 from __future__ import annotations
 
 import math
-from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatbazaar.analytics.marketplace import listing_totals
 from chatbazaar.functions.numbers import money_total, or_zero
-from chatbazaar.operators.frames import stack
-from chatbazaar.operators.joins import lookup, lookup_each, salts_per_key
-from chatbazaar.operators.ordering import top_per_group
-from chatbazaar.scratch import materialize
+from chatbazaar.graph.ballots import Side
+from chatbazaar.operators.joins import lookup
+from chatbazaar.operators.ordering import numbered
+from chatbazaar.scratch import materialize, materialize_outcome
 
 LABELS_PER_NODE = 3
 MIN_GAIN = 0.001
 # Ties to a chat with more members than this, or to a user in more chats, weaken in proportion.
 CLOSE_KNIT_SIZE = 50
-# Every node casts this many whole votes. Integer sums make the result exactly repeatable.
-_VOTES = 1_000_000
-# Fewer ties are not worth a task, and more than the most make its tally outgrow the caches.
-_LEAST_TASK_TIES = 20_000
-_MOST_TASK_TIES = 250_000
+# A task tallies about this many ties in memory, and fewer than the least are not worth one.
+TASK_TIES = 250_000
+_LEAST_TASK_TIES = 50_000
 
 
 def propagate_labels(
-    memberships: DataFrame, labels_per_node: int = LABELS_PER_NODE, min_gain: float = MIN_GAIN
+    memberships: DataFrame,
+    labels_per_node: int = LABELS_PER_NODE,
+    min_gain: float = MIN_GAIN,
+    task_ties: int = TASK_TIES,
 ) -> DataFrame:
     """One `label` for every user in `memberships`, which should be a written table.
 
@@ -37,44 +37,41 @@ def propagate_labels(
     weighted by the strength of the tie, or a huge public group would merge all communities.
 
     Rounds go on until one raises the `modularity` by no more than `min_gain`, and the best round
-    counts. More `labels_per_node` give fewer and larger communities.
+    counts. More `labels_per_node` give fewer and larger communities. `task_ties` steers only how
+    the work is cut up, never the result.
 
     See Gregory, "Finding overlapping communities in networks by label propagation" (2010).
     """
-    ties = materialize(_with_strength(memberships))
-    tasks = _task_count(ties)
-    with (
-        closing(_Side(ties, "user_id", labels_per_node, tasks)) as users,
-        closing(_Side(ties, "chat_id", labels_per_node, tasks)) as chats,
-    ):
-        own = ties.withColumns({"label_1": F.col("chat_id"), "votes_1": F.lit(_VOTES)})
-        heard = users.ties_with(users.strongest(own))
-        # At first a chat's own label is just its echo, and counts only as a last resort.
-        heard = heard.withColumns(
-            {f"votes_{n}": F.expr(f"if(label_{n} = chat_id, 1, votes_{n})") for n in _places(heard)}
-        )
-        best, best_score = None, -1.0
-        while True:
-            of_users = materialize(users.strongest(chats.ties_with(chats.strongest(heard))))
-            labels = of_users.select("user_id", F.col("label_1").alias("label"))
-            score = modularity(users.ties_with(labels))
-            if best is not None and score - best_score <= max(min_gain, 0):
-                return labels if score > best_score else best
-            best, best_score, heard = labels, score, users.ties_with(of_users)
+
+    def labels() -> DataFrame:
+        sizes = memberships.groupBy("chat_id").agg(F.count("*").alias("chat_ties"))
+        # Equal votes go to the lower number, which should not favour old chats.
+        chats = numbered(sizes, [F.xxhash64("chat_id"), "chat_id"])
+        chats = chats.selectExpr("chat_id", "position AS chat", "chat_ties")
+        best = _best_round(_ties(memberships, chats), labels_per_node, min_gain, task_ties)
+        best = materialize(best.toDF("user_id", "chat"))
+        named = lookup(best, chats, "chat", spread_by="user_id", broadcast=False)
+        return named.select("user_id", F.col("chat_id").alias("label"))
+
+    return materialize_outcome(memberships.sparkSession, labels)
 
 
 def modularity(memberships: DataFrame) -> float:
     """The share of memberships within a community, less that expected by chance.
 
     Rows have a `chat_id` and the member's `label`. A chat counts to the label that suits it best.
+    They may come counted: one per chat and label, with its `members` and all those `of_chat`.
     """
-    members = memberships.groupBy("chat_id", "label").agg(F.count("*").alias("members"))
+    members = memberships
+    # Chats and labels grow with the graph, and a broadcast would take them through the driver.
+    if not {"members", "of_chat"} <= set(members.columns):
+        members = members.groupBy("chat_id", "label").agg(F.count("*").alias("members"))
+        chats = members.groupBy("chat_id").agg(F.sum("members").alias("of_chat"))
+        members = members.join(chats.hint("merge"), "chat_id")
     sizes = members.groupBy("label").agg(F.sum("members").alias("of_label"))
-    chats = members.groupBy("chat_id").agg(F.sum("members").alias("of_chat"))
     total = members.agg(F.sum("members")).scalar()
     surplus = F.col("members") - F.col("of_chat") * (F.col("of_label") / total)
-    # Both tables grow with the graph, and a broadcast would take them through the driver.
-    fits = members.join(sizes.hint("merge"), "label").join(chats.hint("merge"), "chat_id")
+    fits = members.join(sizes.hint("merge"), "label")
     best = fits.groupBy("chat_id", "of_chat").agg(F.max(surplus).alias("surplus"))
     # Rounded, so that the order in which tasks are summed up cannot decide when to stop.
     return round(best.agg(F.sum("surplus") / F.sum("of_chat")).first()[0] or 0.0, 9)
@@ -122,91 +119,45 @@ def community_activity(
     )
 
 
-def _with_strength(memberships: DataFrame) -> DataFrame:
-    ends = ["user_id", "chat_id"]
-    hubs = [
-        (
-            end,
-            memberships.groupBy(end)
-            .agg((CLOSE_KNIT_SIZE / F.count("*")).alias(f"{end}_strength"))
-            .where(F.col(f"{end}_strength") < 1),
-        )
-        for end in ends
-    ]
-    user_side, chat_side = (F.coalesce(f"{end}_strength", F.lit(1.0)) for end in ends)
-    weighted = lookup_each(memberships, hubs, spread_by=ends)
-    return weighted.select(*ends, (user_side * chat_side).alias("strength"))
-
-
-def _task_count(ties: DataFrame) -> int:
-    """Whole waves of tasks for these ties, up to the session's number of shuffle partitions."""
-    spark, size = ties.sparkSession, ties.count()
-    cores = spark.sparkContext.defaultParallelism
-    wanted = min(size // _LEAST_TASK_TIES, cores * math.ceil(size / cores / _MOST_TASK_TIES))
-    return min(max(wanted, 2), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _places(ballots: DataFrame) -> range:
-    return range(1, sum(name.startswith("label_") for name in ballots.columns) + 1)
-
-
-class _Side:
-    """The users or the chats, with each one's ties cached where its ballots are counted.
-
-    A ballot is one row per tie with all the sender's choices: `label_1`, `votes_1`, `label_2` and
-    so on. A single shuffle brings it to the task that tallies, ranks and answers it. Only the few
-    hubs that would overload a task stay spread out, and their choices are broadcast to their ties.
-    """
-
-    def __init__(self, ties: DataFrame, node: str, labels: int, tasks: int):
-        self._node, self._labels, self._tasks = node, labels, tasks
-        self._is_hub = salts_per_key(ties, [node]) > 1
-        of_hubs = ties.where(self._is_hub)
-        self._hub_ties = None if of_hubs.isEmpty() else materialize(of_hubs.repartition(tasks))
-        self._ties = self._gathered(ties).sortWithinPartitions(node).persist()
-
-    def close(self) -> None:
-        self._ties.unpersist()
-
-    def strongest(self, ballots: DataFrame) -> DataFrame:
-        """One row per node with its strongest labels, and its own votes split among them."""
-        weighted = ballots.withColumns(
-            {f"votes_{n}": F.expr(f"ceil(votes_{n} * strength)") for n in _places(ballots)}
-        )
-        chosen = self._choices(self._gathered(weighted))
-        if self._hub_ties is None:
-            return chosen
-        return materialize(stack([chosen, self._choices(weighted.where(self._is_hub))]))
-
-    def ties_with(self, nodes: DataFrame) -> DataFrame:
-        """Every tie with the columns of its node's row in `nodes`."""
-        tied = self._ties.join(self._gathered(nodes).hint("merge"), self._node)
-        if self._hub_ties is None:
-            return tied
-        hubs = F.broadcast(nodes.where(self._is_hub))
-        return stack([tied, self._hub_ties.join(hubs, self._node)])
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        ordinary = rows if self._hub_ties is None else rows.where(~self._is_hub)
-        return ordinary.repartition(self._tasks, self._node)
-
-    def _choices(self, ballots: DataFrame) -> DataFrame:
-        node, places = self._node, range(1, self._labels + 1)
-        cast = ", ".join(f"struct(label_{n} label, votes_{n} votes)" for n in _places(ballots))
-        single = ballots.selectExpr(node, f"inline(array({cast}))").where("votes IS NOT NULL")
-        tally = single.groupBy(node, "label").agg(F.sum("votes").alias("votes"))
-        order = [F.desc("votes"), F.xxhash64("label"), "label"]
-        side_by_side = (
-            F.max(F.when(F.col("position") == n, F.col(name))).alias(f"{name}_{n}")
-            for n in places
-            for name in ("label", "votes")
-        )
-        return (
-            top_per_group(tally, [node], order, self._labels)
-            .groupBy(node)
-            .agg(F.sum("votes").alias("kept"), *side_by_side)
-            .withColumns(
-                {f"votes_{n}": F.ceil(F.col(f"votes_{n}") / F.col("kept") * _VOTES) for n in places}
-            )
-            .drop("kept")
-        )
+def _ties(memberships: DataFrame, chats: DataFrame) -> DataFrame:
+    """Each membership's `user` and numbered `chat`, how many ties each has, and its `strength`."""
+    counts = memberships.groupBy("user_id").agg(F.count("*").alias("user_ties"))
+    busy = materialize(counts.where(F.col("user_ties") > CLOSE_KNIT_SIZE))
+    pairs = memberships.select("user_id", "chat_id").dropna()
+    ties = lookup(pairs, busy, "user_id", spread_by="chat_id")
+    ties = lookup(ties, chats, "chat_id", spread_by="user_id", profile=pairs, broadcast=False)
+    ends = ("user_ties", "chat_ties")
+    user_side, chat_side = (F.least(CLOSE_KNIT_SIZE / F.col(end), F.lit(1.0)) for end in ends)
+    strength = (user_side * chat_side).alias("strength")
+    return materialize(ties.select(F.col("user_id").alias("user"), "chat", *ends, strength))
+
+
+def _best_round(ties: DataFrame, places: int, min_gain: float, task_ties: int) -> DataFrame:
+    """Each user's label in the round with the highest modularity."""
+    tasks = _task_count(ties, task_ties)
+    users, chats = (
+        Side(node, _hubs(ties, node, task_ties), places, tasks) for node in ("user", "chat")
+    )
+    own = users.first_ballots(ties.select("*", users.task(), chats.task()))
+    # At first a chat's own label is just its echo, and counts only as a last resort.
+    heard = materialize(chats.answer(users.answer(own), mute_echo=True))
+    best, best_score = None, -1.0
+    while True:
+        answered = materialize(chats.answer(users.answer(heard), count=True))
+        score = modularity(answered.dropna(subset="members"))
+        if best is not None and score - best_score <= max(min_gain, 0):
+            return users.winners(heard if score > best_score else best)
+        best, best_score, heard = heard, score, answered
+
+
+def _task_count(ties: DataFrame, task_ties: int) -> int:
+    """Enough tasks for these ties, in whole waves if there are enough to fill them."""
+    size, cores = ties.count(), ties.sparkSession.sparkContext.defaultParallelism
+    needed = math.ceil(size / task_ties)
+    return max(1, needed, min(size // _LEAST_TASK_TIES, cores * math.ceil(needed / cores)))
+
+
+def _hubs(ties: DataFrame, node: str, task_ties: int) -> list[int]:
+    """The nodes that would fill over half a task, of which there are at most two per task."""
+    hubs = ties.where(F.col(f"{node}_ties") > task_ties // 2).select(node).distinct()
+    return [hub for (hub,) in hubs.collect()]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
 
@@ -181,3 +182,38 @@ def test_communities_in_the_sample_are_far_from_random_and_account_for_everyone(
 )
 def test_empty_tables_give_empty_reports(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).isEmpty()
+
+
+def plain_first_rounds(pairs, rank):
+    """Each user's label after the first and after the second round."""
+    degrees = [Counter(ends) for ends in zip(*pairs)]
+    strengths = [min(50 / degrees[0][u], 1) * min(50 / degrees[1][c], 1) for u, c in pairs]
+
+    def answer(side, ballots):
+        tallies, choices = defaultdict(Counter), {}
+        for pair, strength, ballot in zip(pairs, strengths, ballots):
+            for label, votes in ballot:
+                tallies[pair[side]][label] += math.ceil(votes * strength)
+        for node, tally in tallies.items():
+            best = sorted(tally.items(), key=lambda item: (-item[1], rank[item[0]]))[:3]
+            kept = sum(votes for _, votes in best)
+            choices[node] = [(label, math.ceil(votes / kept * 10**6)) for label, votes in best]
+        return [choices[pair[side]] for pair in pairs]
+
+    first = zip(pairs, answer(0, [[(chat, 10**6)] for _, chat in pairs]))
+    heard = [[(label, 1 if label == c else n) for label, n in ballot] for (_, c), ballot in first]
+    for _ in range(2):
+        heard = answer(0, answer(1, heard))
+        yield sorted({(user, ballot[0][0]) for (user, _), ballot in zip(pairs, heard)})
+
+
+@pytest.mark.parametrize("task_ties", [150, communities.TASK_TIES])
+def test_labels_match_a_plain_count_however_hubs_are_spread(spark, task_ties):
+    rng = random.Random(0)
+    pairs = [(user, user // 20 * 10 + rng.randrange(10)) for user in range(160) for _ in range(3)]
+    pairs += [(user, -1) for user in range(160)] + [(2**62, chat) for chat in range(-1, 80)]
+    memberships = frame(spark, "user_id bigint, chat_id bigint", pairs)
+    rank = dict(tuples(memberships.selectExpr("chat_id", "xxhash64(chat_id)")))
+    _, second = plain_first_rounds(pairs, rank)
+    labels = communities.propagate_labels(memberships, min_gain=1, task_ties=task_ties)
+    assert tuples(labels) == second
