@@ -89,7 +89,7 @@ def user_communities(
     communities = labels.groupBy("label").agg(
         F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    placed = lookup(labels, communities, "label", spread_by="user_id")
+    placed = lookup(labels, communities, "label", spread_by="user_id", broadcast=False)
     return user_ids.join(placed.hint("merge"), "user_id", "left").select(
         "user_id",
         F.coalesce("community_id", "user_id").alias("community_id"),

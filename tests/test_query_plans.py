@@ -8,6 +8,7 @@ import pytest
 
 from chatbazaar.analytics import queries as analytics
 from chatbazaar.graph.contacts import known_memberships
+from chatbazaar.graph.queries import user_communities
 from chatbazaar.quality import queries as quality
 from chatbazaar.serving import queries as serving
 from chatbazaar.sources.tables import open_tables
@@ -92,3 +93,7 @@ def test_the_ids_of_users_and_chats_never_pass_through_the_driver(plan_of):
         return known_memberships(tables.chat_members, tables.users, tables.chats, "group")
 
     assert "Broadcast" not in plan_of(group_memberships)
+
+
+def test_communities_reach_their_members_without_a_broadcast(plan_of):
+    assert "Broadcast" not in plan_of(user_communities, min_gain=1)
