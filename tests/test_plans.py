@@ -366,3 +366,13 @@ def test_only_the_newest_chats_are_exported(spark, tmp_path):
     assert tuples(exported, "message_id", "chat_position") == [(20, 2)]
     (written,) = map(json.loads, written_lines(tmp_path / "out"))
     assert (written["resource"], written["data"]["id"]) == ("chat_messages", 20)
+
+
+def test_detail_documents_are_compressed_without_loss(spark, cluster_like, tmp_path):
+    user = {"id": 1, "bio": "é🙂" * 50, "last_seen": "2024-03-04T05:06:07.000008"}
+    messages = [{"id": n} for n in (*range(1_000), 7, 7)]
+    data_dir = write_tables(tmp_path / "data", users=[user], messages=messages)
+    exported = documents.export_detail_documents(spark, data_dir, str(tmp_path / "out"))
+    (sender,) = stored_rows(data_dir, "users")
+    assert tuples(exported, "id", "sender") == [(n, sender) for n in range(1_000)]
+    assert 0 < sum(part.stat().st_size for part in tmp_path.glob("out/*/messages/part-*")) < 50_000
