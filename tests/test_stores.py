@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from pathlib import Path
 
@@ -203,3 +204,16 @@ def test_a_scope_frees_only_its_own_scratch_tables(spark):
         (inside, *_) = materialize(spark.range(3)).inputFiles()
     assert not Path(inside.removeprefix("file://")).exists()
     assert outside.count() == 3
+
+
+def test_untouched_rows_of_a_large_table_are_not_shuffled(spark, cluster_like, tmp_path, capsys):
+    store, ddl = FolderStore(spark, str(tmp_path)), f"id bigint, n bigint, {REMOVED} boolean"
+    store.publish([Replace("t", spark.range(50_000).selectExpr("nullif(id, 0) id", "id n"))])
+    changes = [(None, -1, False), (1, None, True), (2, -2, False), (50_000, 50_000, False)]
+    store.publish([Upsert("t", frame(spark, ddl, changes), ["id"])])
+    rows = store.read("t")
+    expected = [(None, -1), (2, -2), *((n, n) for n in range(3, 50_001))]
+    assert sorted(rows.collect(), key=lambda row: row.id or 0) == expected
+    rows.explain("formatted")
+    shuffled = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", capsys.readouterr().out)
+    assert max(map(float, shuffled)) < 5_000
