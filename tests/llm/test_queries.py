@@ -65,3 +65,11 @@ def test_the_pipeline_on_an_empty_corpus(spark, tmp_path):
     shards = corpus_pipeline.run(spark, write_corpus(tmp_path))
     assert shards.columns == ["doc_id", "text", "lang", "source", "n_chars", "shard", "slot"]
     assert shards.isEmpty()
+
+
+def test_a_repeat_is_judged_by_its_bytes_and_n_bytes_is_the_size_before(spark, tmp_path):
+    # The passages are made up for the test: 80 words each, in 399 and in 400 bytes.
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) for letter in "ab")
+    texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"]
+    found = queries.repeated_passages(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert tuples(found, "n_bytes", "n_removed") == [(401, 0)] * 2 + [(402, 400)] * 2
