@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from chatbazaar.functions.jsontext import parse_string_array
 from chatbazaar.functions.labels import message_type_label
-from chatbazaar.operators.frames import stack
 from chatbazaar.operators.joins import lookup, lookup_each
-from chatbazaar.operators.paging import MAX_PAGE_SIZE, pages_of
+from chatbazaar.operators.paging import MAX_PAGE_SIZE, paginate
 from chatbazaar.schemas import DETAIL_DOCUMENTS
+from chatbazaar.scratch import materialize
 from chatbazaar.sources.tables import Tables, messages_by_id, whole_messages
 
 
@@ -124,11 +124,13 @@ def detail_documents(tables: Tables) -> dict[str, DataFrame]:
 
     users, copies, categories = tables.users, tables.message_copies, tables.categories
     listings = tables.listings.withColumn("image_urls", parse_string_array(F.col("image_urls")))
+    messages = whole_messages(copies)
     origins = [whole(users, "seller"), whole(messages_by_id(copies, listings), "message")]
     documents = {
         "chats": _chats_in_parts(tables.chats, tables.chat_members, whole(users, "user")[1]),
+        # A shuffle puts each sender's messages in a row, where the repeats compress far better.
         "messages": lookup_each(
-            whole_messages(copies), [whole(users, "sender")], spread_by="id", profile=copies
+            messages, [whole(users, "sender")], spread_by="id", profile=copies, broadcast=False
         ),
         "marketplace_items": lookup_each(listings, origins, spread_by="id"),
         "seller_profiles": with_categories(
@@ -139,17 +141,24 @@ def detail_documents(tables: Tables) -> dict[str, DataFrame]:
 
 
 def _chats_in_parts(chats: DataFrame, members: DataFrame, users: DataFrame) -> DataFrame:
-    """Each chat once per `part` of its known `members`, so that no row grows with a group."""
-    known = lookup(members.drop("joined_at"), users, "user_id", spread_by="chat_id", how="inner")
-    pages = pages_of(known, "user", ["user_id"], MAX_PAGE_SIZE, ["chat_id"])
-    parts = pages.selectExpr("chat_id AS id", "page AS part", "entries AS members")
-    empty = chats.join(parts.where("part = 1"), "id", "left_anti")
-    return stack(
-        [
-            lookup(parts, chats, "id", spread_by="part", how="inner"),
-            empty.withColumns({"part": F.lit(1), "members": F.array()}),
-        ]
+    """Each chat once per `part` of its known `members`, so that no row grows with a group.
+
+    Parts are numbered on ids alone, so a whole member is shuffled only once, into its part.
+    """
+    # The hash tells apart users under one id.
+    users, user_key = users.withColumn("check", F.hash("user")), ["user_id", "check"]
+    links = members.select("chat_id", "user_id")
+    known = lookup(links, users.select(*user_key), "user_id", spread_by="chat_id", how="inner")
+    paged = paginate(known, user_key, MAX_PAGE_SIZE, ["chat_id"])
+    places = materialize(paged.selectExpr("chat_id AS id", "page AS part", "slot", *user_key))
+    nested = (
+        lookup(places, users, user_key, spread_by="id", how="inner", broadcast=False)
+        .groupBy("id", "part")
+        .agg(F.sort_array(F.collect_set(F.struct("slot", "user")))["user"].alias("members"))
     )
+    parts = chats.join(places.where("slot = 1").select("id", "part"), "id", "left")
+    documents = parts.fillna({"part": 1}).join(nested, ["id", "part"], "left")
+    return documents.withColumn("members", F.coalesce("members", F.array()))
 
 
 def _nested(rows: DataFrame, key: str, name: str, fields: Sequence[str]) -> DataFrame:

@@ -55,11 +55,11 @@ def whole_messages(copies: DataFrame) -> DataFrame:
 def messages_by_id(copies: DataFrame, wanting: DataFrame) -> DataFrame:
     """The messages that `wanting.message_id` names, each once. Pass only the columns needed.
 
-    Few others reach a shuffle: the scan is cut by the ids if they fit a broadcast, and else by a
-    Bloom filter of them.
+    Few others reach a shuffle: a large scan is cut by a Bloom filter of the ids. That holds even if
+    they seem to fit a broadcast, which Spark gives up when it sees their true size.
     """
     wanted = wanting.select("message_id")
-    if not fits_broadcast(wanted):
+    if not fits_broadcast(copies):
         copies = copies.where(may_be_in(wanted, "id"))
     return by_ids(copies.distinct(), wanted)
 

@@ -376,3 +376,18 @@ def test_detail_documents_are_compressed_without_loss(spark, cluster_like, tmp_p
     (sender,) = stored_rows(data_dir, "users")
     assert tuples(exported, "id", "sender") == [(n, sender) for n in range(1_000)]
     assert 0 < sum(part.stat().st_size for part in tmp_path.glob("out/*/messages/part-*")) < 50_000
+
+
+def test_repeated_users_and_links_each_take_one_place_in_a_part(spark, cluster_like, tmp_path):
+    users = [*({"id": n} for n in range(250)), {"id": 3}, {"id": 4, "bio": "another"}]
+    links = [{"chat_id": 1, "user_id": n} for n in (*range(250), 5, None)]
+    chats = [{"id": 1}, {"id": 2}, {"id": None}]
+    data_dir = write_tables(tmp_path / "data", users=users, chats=chats, chat_members=links)
+    exported = documents.export_detail_documents(spark, data_dir, str(tmp_path / "out"))
+    ids = sorted([*range(250), 3, 4, 5])
+    assert tuples(exported.selectExpr("id", "part", "members.id AS member_ids")) == [
+        (None, 1, []),
+        (1, 1, ids[:250]),
+        (1, 2, ids[250:]),
+        (2, 1, []),
+    ]

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from chatbazaar.analytics import queries as analytics
 from chatbazaar.graph.contacts import known_memberships
 from chatbazaar.graph.queries import user_communities
+from chatbazaar.operators.joins import estimated_bytes
 from chatbazaar.quality import queries as quality
 from chatbazaar.serving import queries as serving
-from chatbazaar.sources.tables import open_tables
+from chatbazaar.serving.details import detail_documents
+from chatbazaar.session import overridden
+from chatbazaar.sources.tables import messages_by_id, open_tables
 
 TEXTLESS_REPORTS = [
     analytics.user_statistics,
@@ -97,3 +102,26 @@ def test_the_ids_of_users_and_chats_never_pass_through_the_driver(plan_of):
 
 def test_communities_reach_their_members_without_a_broadcast(plan_of):
     assert "Broadcast" not in plan_of(user_communities, min_gain=1)
+
+
+@pytest.mark.alone
+def test_message_texts_are_sifted_even_if_the_wanted_ids_seem_few(spark, tiny_dir, capsys):
+    tables = open_tables(spark, tiny_dir)
+    just_enough = estimated_bytes(tables.listings.select("message_id"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": str(just_enough)}):
+        messages_by_id(tables.message_copies, tables.listings).explain("formatted")
+    assert re.search(r"Condition : .*[sS]ubquery", capsys.readouterr().out)
+
+
+def test_the_parts_of_a_chat_are_numbered_without_its_members_details(spark, tiny_dir):
+    chats = detail_documents(open_tables(spark, tiny_dir))["chats"]
+    written = [path.removeprefix("file://") for path in chats.inputFiles() if tiny_dir not in path]
+    kinds = [kind for path in written for kind in pq.read_schema(path).types]
+    assert kinds and all(map(pa.types.is_integer, kinds))
+
+
+def test_message_documents_meet_their_senders_in_sender_order(plan_of):
+    def message_documents(spark, data_dir):
+        return detail_documents(open_tables(spark, data_dir))["messages"]
+
+    assert re.findall(r"\) (\w+Join)", plan_of(message_documents)) == ["SortMergeJoin"]
