@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chatbazaar.llm import blocks
+from chatbazaar.llm import blocks, shingles
 from chatbazaar.llm.expressions import (
     bind,
     document_key,
@@ -43,6 +43,7 @@ _DOC = "doc struct<doc_id: bigint, check: int>"
 _HASH_BLOCK_BYTES = 1 << 15
 _POSITION_MASK = np.uint64((1 << 24) - 1)
 _MAX_LENGTH = 1 << 20
+_WORD_BYTES = 4
 
 
 def find_repeats(docs: DataFrame, length: int = 400, *, crowd: int = 64) -> DataFrame:
@@ -54,22 +55,31 @@ def find_repeats(docs: DataFrame, length: int = 400, *, crowd: int = 64) -> Data
     copies of each other. An anchor with more than `crowd` holders is dealt out; that changes only
     the work, never the result.
     """
-    if not 2 <= length <= _MAX_LENGTH or crowd < 2:
-        raise ValueError(f"length must be from 2 to {_MAX_LENGTH}, and crowd at least 2")
+    texts = docs.where(F.octet_length("text") >= length).select(*_keyed_bytes())
+    return _repeated_spans(texts, length, crowd)
 
-    def search() -> DataFrame:
-        passages, slack, found = _passages(docs, length), 2 * length // 3, []
-        while not found or not passages.isEmpty():
-            stretches = settle(_anchor_stretches(passages, length, slack, seed=len(found)))
-            excerpts = _excerpts(passages, _routes(stretches, slack, crowd), length)
-            outcome = settle(_compare(excerpts, length))
-            found.append(outcome.where("data IS NULL"))
-            passages = outcome.where("data IS NOT NULL").select("doc", "start", "data")
-            slack //= SLACK_DIVISOR
-        spans = merged_spans(F.collect_set(F.struct("start", "end")))
-        return stack(found).groupBy("doc").agg(spans.alias("spans"))
 
-    return materialize_outcome(docs.sparkSession, search)
+def find_repeated_words(docs: DataFrame, words: int = 50, *, crowd: int = 64) -> DataFrame:
+    """The words covered by a run of `words` words that also starts somewhere else.
+
+    A passage of many short words can have too few bytes for `find_repeats`. The rows are like those
+    of that function, but with `word_spans`, which count words. Words are as in `shingles`, so
+    neither spacing nor the case of A to Z matters. The suffix arrays sort a 32-bit hash of each
+    word: no repeat is missed, and two different words pass as equal once in four billion times.
+    """
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in blocks.block_slices(batch["all"]):
+                codes = shingles.word_codes(shingles.split_words(batch["all"][rows]), _WORD_BYTES)
+                yield pa.record_batch([batch["doc"][rows], codes.cast(pa.binary())], ["doc", "all"])
+
+    length = words * _WORD_BYTES
+    coded = docs.select(*_keyed_bytes()).mapInArrow(encode, f"{_DOC}, all binary")
+    found = _repeated_spans(coded.where(F.length("all") >= length), length, crowd)
+    # A window that starts inside a code has one whole word too few.
+    spans = F.filter(F.transform("spans", _whole_words), lambda run: run.end - run.start >= words)
+    return found.select("doc", spans.alias("word_spans")).where(F.size("word_spans") > 0)
 
 
 def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
@@ -103,15 +113,41 @@ def remove_repeats(docs: DataFrame, repeats: DataFrame) -> DataFrame:
     return join_findings(docs, document_key(), found, "left").withColumns(added).drop(name)
 
 
-def _passages(docs: DataFrame, length: int) -> DataFrame:
+def _keyed_bytes() -> list[Column]:
+    return [document_key().alias("doc"), F.col("text").cast("binary").alias("all")]
+
+
+def _whole_words(span: Column) -> Column:
+    """The words whose codes lie wholly within a span of bytes."""
+    start, end = F.ceil(span.start / _WORD_BYTES), F.floor(span.end / _WORD_BYTES)
+    return F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
+
+
+def _repeated_spans(texts: DataFrame, length: int, crowd: int) -> DataFrame:
+    """Per `doc`, the `spans` of `all` that repeated windows cover. Each text holds a window."""
+    if not 2 <= length <= _MAX_LENGTH or crowd < 2:
+        raise ValueError(f"length must be from 2 to {_MAX_LENGTH}, and crowd at least 2")
+
+    def search() -> DataFrame:
+        passages, slack, found = _passages(texts, length), 2 * length // 3, []
+        while not found or not passages.isEmpty():
+            stretches = settle(_anchor_stretches(passages, length, slack, seed=len(found)))
+            excerpts = _excerpts(passages, _routes(stretches, slack, crowd), length)
+            outcome = settle(_compare(excerpts, length))
+            found.append(outcome.where("data IS NULL"))
+            passages = outcome.where("data IS NOT NULL").select("doc", "start", "data")
+            slack //= SLACK_DIVISOR
+        spans = merged_spans(F.collect_set(F.struct("start", "end")))
+        return stack(found).groupBy("doc").agg(spans.alias("spans"))
+
+    return materialize_outcome(texts.sparkSession, search)
+
+
+def _passages(texts: DataFrame, length: int) -> DataFrame:
     """The texts cut into overlapping passages, of which exactly one holds each window."""
-    long_enough = docs.where(F.octet_length("text") >= length)
-    whole = long_enough.select(
-        document_key().alias("doc"), F.col("text").cast("binary").alias("all")
-    )
     starts = F.sequence(F.lit(0), F.length("all") - length, F.lit(WINDOWS_PER_PASSAGE))
     data = F.substring("all", F.col("start") + 1, WINDOWS_PER_PASSAGE + length - 1)
-    return whole.withColumn("start", F.explode(starts)).select("doc", "start", data.alias("data"))
+    return texts.withColumn("start", F.explode(starts)).select("doc", "start", data.alias("data"))
 
 
 def _anchor_stretches(passages: DataFrame, length: int, slack: int, seed: int) -> DataFrame:

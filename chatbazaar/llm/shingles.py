@@ -60,6 +60,12 @@ def exact_sets(words: Words, width: int) -> ShingleSets:
     return _distinct(_numbered(blocks.binary_array(shingles.view(np.uint8), lengths)), counts)
 
 
+def word_codes(words: Words, size: int) -> pa.Array:
+    """Each text with every word replaced by `size` bytes, at most eight, of its hash."""
+    codes = _word_hashes(words).view(np.uint8).reshape(-1, 8)[:, :size]
+    return blocks.binary_array(codes.flatten(), words.counts * size)
+
+
 def _word_hashes(words: Words) -> np.ndarray:
     """Hash each word in lanes of eight bytes, mixed with the bytes that remain from each."""
     lanes = (words.lengths + 7) >> 3

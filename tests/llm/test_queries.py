@@ -73,3 +73,19 @@ def test_a_repeat_is_judged_by_its_bytes_and_n_bytes_is_the_size_before(spark, t
     texts = [f"({short})", f"[{short}]", f"({long}.)", f"[{long}.]"]
     found = queries.repeated_passages(spark, write_corpus(tmp_path, documents=enumerate(texts)))
     assert tuples(found, "n_bytes", "n_removed") == [(401, 0)] * 2 + [(402, 400)] * 2
+
+
+def test_a_repeat_of_many_short_words_is_reported_though_it_stays(spark, tmp_path):
+    # The passages are made up for the test: 60 words in 239 bytes, and 100 words in 499.
+    short = " ".join(f"a{n:02}" for n in range(60))
+    long = " ".join(f"b{n:03}" for n in range(100))
+    texts = [f"one {short}", f"{short} two", long, long, prose(1, 200), None]
+    found = queries.repeated_passages(spark, write_corpus(tmp_path, documents=enumerate(texts)))
+    assert tuples(found, "doc_id", "n_removed", "n_repeated_words") == [
+        (0, 0, 60),
+        (1, 0, 60),
+        (2, 499, 100),
+        (3, 499, 100),
+        (4, 0, 0),
+        (5, 0, 0),
+    ]

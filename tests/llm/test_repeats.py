@@ -10,9 +10,18 @@ from itertools import pairwise
 import numpy as np
 import pytest
 
-from chatbazaar.llm.repeats import find_repeats, remove_repeats
+from chatbazaar.llm.repeats import find_repeated_words, find_repeats, remove_repeats
 from chatbazaar.llm.suffix_array import adjacent_prefixes, suffix_array
-from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, prose, with_clashes
+from tests.llm.corpora import (
+    CLASHING,
+    ODD_TEXTS,
+    ascii_lower,
+    documents,
+    edited,
+    prose,
+    with_clashes,
+    words_in,
+)
 from tests.support import dicts, stored_rows, tuples
 
 
@@ -104,3 +113,33 @@ def test_odd_ids_and_a_cut_through_a_character(spark):
         (3, None, b"", 0),
     ]
     assert {row[name] for row in dicts(cleaned) for name in CLASHING} == {"mine"}
+
+
+def plain_word_spans(texts, length):
+    def windows(text):
+        words = words_in(ascii_lower(text))
+        return [tuple(words[at : at + length]) for at in range(len(words) - length + 1)]
+
+    times = Counter(window for text in texts for window in windows(text))
+    for doc_id, text in enumerate(texts):
+        starts = (at for at, window in enumerate(windows(text)) if times[window] > 1)
+        covered = {at + step for at in starts for step in range(length)}
+        edges = sorted(covered ^ {at + 1 for at in covered})
+        if edges:
+            yield doc_id, [{"start": a, "end": b} for a, b in zip(edges[::2], edges[1::2])]
+
+
+def test_repeated_words_equal_a_count_of_every_run(spark, tiny_dir):
+    long = prose(9, 6_000)
+    texts = [
+        *(f"before{n} {prose(1, 50)} after{n}" for n in range(12)),
+        *(f"before{n} {prose(2, 49)} after{n}" for n in range(300)),
+        prose(3, 60),
+        prose(3, 60).replace(" ", " \n").replace("a", "A"),
+        long,
+        " ".join(long.split()[2_020:2_080]),
+        *ODD_TEXTS,
+        *(row["text"] for row in stored_rows(tiny_dir, "documents")),
+    ]
+    found = find_repeated_words(documents(spark, enumerate(texts)), crowd=4)
+    assert tuples(found, "doc.doc_id", "word_spans") == list(plain_word_spans(texts, 50))
